@@ -4,23 +4,37 @@ Everything is derived from seconds since the epoch, so neither the session's nor
 zone can move a purchase into another month or hour.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
+MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
+MONTHS_PER_YEAR = 12
 SECONDS_PER_DAY = SECONDS_PER_HOUR * HOURS_PER_DAY
 
+_EPOCH = date(1970, 1, 1)
+
 
 def utc_midnight(year: int, month: int, day: int) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime(year, month, day, tzinfo=timezone.utc)
 
 
+def in_micros(duration: timedelta) -> int:
+    """A duration in microseconds, the unit of Spark's timestamps."""
+    return duration // timedelta(microseconds=1)
+
+
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The time between two instants. Subtracting them would follow the session's summer time."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
@@ -36,6 +50,16 @@ def utc_hour(instant: ColumnOrName) -> Column:
     return (F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """The month of a date, counted from January 1970."""
+    return (F.year(day) - _EPOCH.year) * MONTHS_PER_YEAR + F.month(day) - 1
+
+
+def month_of_number(number: ColumnOrName) -> Column:
+    """The first day of the month with the given :func:`month_number`."""
+    return F.add_months(F.lit(_EPOCH.isoformat()).cast("date"), number)
+
+
 def month_label(day: ColumnOrName) -> Column:
     """The month of a date as ``2024-03``."""
     return F.date_format(day, "yyyy-MM")
@@ -51,9 +75,9 @@ def month_of_label(label: ColumnOrName) -> Column:
     return as_column(label).cast("date")
 
 
-def hour_label(instant: ColumnOrName) -> Column:
-    """The UTC hour of a timestamp as ``0000`` to ``2300``."""
-    return F.lpad((utc_hour(instant) * 100).cast("string"), 4, "0")
+def hour_label(hour: ColumnOrName) -> Column:
+    """An hour of the day as ``0000`` to ``2300``."""
+    return F.lpad((as_column(hour) * 100).cast("string"), 4, "0")
 
 
 def hour_of_label(label: ColumnOrName) -> Column:

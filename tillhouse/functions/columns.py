@@ -19,3 +19,9 @@ def quoted(name: str) -> str:
 def or_zero(column: ColumnOrName) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(column, F.lit(0))
+
+
+def floor_div(number: ColumnOrName, divisor: int) -> Column:
+    """Whole-number division that rounds down, exact for all 64-bit values."""
+    number = as_column(number)
+    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -1,7 +1,7 @@
 """Arithmetic on amounts that is exact to the cent, whatever the order of the rows.
 
 The layers store amounts as doubles. Adding those directly makes the last digits, and with them
-every tie in a ranking, depend on partitioning. Decimals cure that but aggregate about six times
+every tie in a ranking, depend on partitioning. Decimals cure that but aggregate several times
 slower. So an amount is split into a whole number of cents, which doubles add without error up to
 2**53, and a remainder, which is zero unless the amount has more than two decimals.
 
@@ -22,13 +22,25 @@ def _split(amount: ColumnOrName) -> tuple[Column, Column]:
     return cents, value - cents / 100
 
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum as a double. Skips nulls and is null without values."""
+def exact_sum(amount: ColumnOrName, times: Column | int = 1) -> Column:
+    """Aggregate: the sum as a double, each row counting ``times`` times. Null without values."""
     cents, remainder = _split(amount)
-    return F.sum(cents) / 100 + F.sum(remainder)
+    return F.sum(cents * times) / 100 + F.sum(remainder * times)
 
 
-def exact_multiple(amount: ColumnOrName, factor: Column) -> Column:
+def money_sum(amount: ColumnOrName, times: Column | int = 1) -> Column:
+    """Aggregate: like :func:`exact_sum`, as a decimal with two places. Null if it doesn't fit.
+
+    Whole units are added apart from the cents, since a decimal shows more digits than one double.
+    """
+    cents, remainder = _split(amount)
+    units = F.rint(cents / 100)
+    small_change = F.sum((cents - units * 100) * times) / 100 + F.sum(remainder * times)
+    total = F.sum(units * times).try_cast("decimal(24,0)") + small_change.try_cast("decimal(32,8)")
+    return total.try_cast(MONEY)
+
+
+def exact_multiple(amount: ColumnOrName, factor: Column | int) -> Column:
     """The amount times a whole number: three times 0.10 is 0.30, not 0.30000000000000004."""
     cents, remainder = _split(amount)
     return cents * factor / 100 + remainder * factor
@@ -43,8 +55,3 @@ def in_cents(amount: ColumnOrName) -> Column:
 def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` to two places, exact halves away from zero. Null if the count is 0."""
     return F.round(F.try_divide(in_cents(total), count)) / 100
-
-
-def as_money(amount: ColumnOrName) -> Column:
-    """The amount as a decimal with two places, or null if it doesn't fit."""
-    return as_column(amount).try_cast(MONEY)

@@ -12,6 +12,7 @@ from tillhouse.functions.columns import ColumnOrName
 _DAY = r"\d{4}-\d\d?-\d\d?"
 _TIME = r"[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r" ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?)"
+_WHOLE = r"[+-]?\d+"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _EXPONENT = r"(?:[eE][+-]?\d+)?"
 
@@ -33,6 +34,24 @@ def parse_instant(text: ColumnOrName) -> Column:
     return F.coalesce(with_zone.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
 
 
+def parse_day(text: ColumnOrName) -> Column:
+    """An ISO date without a time."""
+    text = F.trim(text)
+    return F.when(_matches(text, _DAY), text.try_cast("date"))
+
+
+def parse_flag(text: ColumnOrName) -> Column:
+    """``true`` or ``false`` in any case."""
+    text = F.lower(F.trim(text))
+    return F.when(text.isin("true", "false"), text == "true")
+
+
+def parse_whole(text: ColumnOrName) -> Column:
+    """Digits with an optional sign. Null beyond 64 bits."""
+    text = F.trim(text)
+    return F.when(_matches(text, _WHOLE), text.try_cast("bigint"))
+
+
 def parse_amount(text: ColumnOrName) -> Column:
     """A decimal number with an optional exponent, as a finite double."""
     text = F.trim(text)

@@ -1,5 +1,6 @@
 """Rules for ids, names and categories. Text is compared as stored unless a rule here applies."""
 
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -34,3 +35,9 @@ def category_or_unknown(category: ColumnOrName = "category") -> Column:
 def category_is_missing(category: ColumnOrName = "category") -> Column:
     """Whether the category is null or already carries the default label."""
     return category_or_unknown(category) == UNKNOWN_CATEGORY
+
+
+def joined_labels(conditions: Mapping[str, Column]) -> Column:
+    """The labels whose condition holds, joined with commas; null if none does."""
+    labels = [F.when(condition, label) for label, condition in conditions.items()]
+    return non_empty(F.concat_ws(",", *labels))

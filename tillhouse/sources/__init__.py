@@ -1 +1 @@
-"""Reading and writing: input tables, merchant CSV, partitioned Parquet, run records, the catalog."""
+"""Reading and writing: input tables, merchant CSV, partitioned Parquet and records of past runs."""

@@ -1,12 +1,17 @@
 """Folder-level operations through Hadoop's file system API, so they work wherever Spark reads."""
 
+from collections.abc import Mapping
+from itertools import combinations
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, named by a path or a URI such as ``hdfs://`` or ``s3a://``."""
+    """A file or folder, named by a path or a URI such as ``hdfs://`` or ``s3a://``.
+
+    As with Spark's readers, the path may be a glob pattern.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         if not str(uri).strip():
@@ -19,24 +24,32 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def count(self) -> int:
+        """The number of files and folders that the path matches."""
+        return len(self._fs.globStatus(self._path) or ())
+
     def exists(self) -> bool:
-        """Whether anything lies here. As with Spark's readers, the path may be a glob pattern."""
-        return bool(self._fs.globStatus(self._path))
+        """Whether anything lies here."""
+        return self.count() > 0
+
+    def names(self) -> list[str]:
+        """The names of the matches in alphabetical order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._path) or ()]
+
+    def first_name(self) -> str | None:
+        """The name of the first match in alphabetical order, if there is one."""
+        matches = self._fs.globStatus(self._path)
+        return matches[0].getPath().getName() if matches else None
+
+    def absolute(self) -> str:
+        """The full URI, which means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same place, or one lies inside the other."""
-        mine, theirs = self._as_prefix(), other._as_prefix()
+        mine, theirs = (place.absolute().rstrip("/") + "/" for place in (self, other))
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def _as_prefix(self) -> str:
-        return self._fs.makeQualified(self._path).toString().rstrip("/") + "/"
-
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder is absent."""
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._path)
@@ -79,3 +92,21 @@ class OwnFolder(Location):
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+
+def check_paths(spark: SparkSession, inputs: Mapping[str, str], outputs: Mapping[str, str]) -> None:
+    """Refuse blank paths, missing inputs, and outputs whose replacement would destroy other data.
+
+    Both mappings lead from the role of a path, which the error names, to the path.
+    """
+    paths = {**inputs, **outputs}
+    for role, path in paths.items():
+        if not str(path or "").strip():
+            raise ValueError(f"the {role} path is blank")
+    places = {role: Location(spark, path) for role, path in paths.items()}
+    for role in inputs:
+        if not places[role].exists():
+            raise FileNotFoundError(f"the {role} input is missing: {paths[role]}")
+    for other, role in combinations(places, 2):
+        if role in outputs and places[role].overlaps(places[other]):
+            raise ValueError(f"the {role} path overlaps the {other} path: {paths[role]}")

@@ -1,41 +1,40 @@
 """The stored record of what a job has done, from which a later run knows where to continue."""
 
 import json
-import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Location
 
-_SUFFIX = ".json"
-_VALID_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+Entry = dict[str, Any]
 
 
 class Ledger:
-    """A folder of small JSON entries. Each is written once, whole or not at all."""
+    """A folder of small, numbered JSON entries. Each is written once, whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
 
-    def __contains__(self, name: str) -> bool:
-        return (self._folder / _file_name(name)).exists()
+    def __len__(self) -> int:
+        return (self._folder / "*.json").count()
 
-    def __getitem__(self, name: str) -> dict[str, Any]:
-        if name not in self:
-            raise KeyError(f"{self._folder.uri} has no entry {name!r}")
-        return json.loads((self._folder / _file_name(name)).read_text())
+    def append(self, **entry: Any) -> None:
+        """Add an entry at the end."""
+        self._folder.add_text(_file_name(len(self)), json.dumps(entry))
 
-    def record(self, name: str, /, **details: Any) -> None:
-        """Add an entry. Fails if the name is taken."""
-        self._folder.add_text(_file_name(name), json.dumps(details))
+    def entries(self, skip: int = 0) -> list[Entry]:
+        """The entries in order, without the first ``skip``."""
+        return [self._read(number) for number in range(skip, len(self))]
 
-    def count(self, prefix: str) -> int:
-        """The number of entries whose name starts with ``prefix``."""
-        return sum(name.startswith(prefix) for name in self._folder.names())
+    def last(self) -> Entry:
+        """The latest entry, or an empty one if there is none yet."""
+        length = len(self)
+        return self._read(length - 1) if length else {}
 
+    def _read(self, number: int) -> Entry:
+        return json.loads((self._folder / _file_name(number)).read_text())
 
-def _file_name(name: str) -> str:
-    if not _VALID_NAME.fullmatch(name):
-        raise ValueError(f"{name!r} may hold only letters, digits, '.', '_' and '-'")
-    return name + _SUFFIX
+
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"

@@ -1,12 +1,14 @@
-"""Partitioned Parquet folders that can be replaced whole or one partition at a time.
+"""Partitioned Parquet folders that can be replaced whole or a few partitions at a time.
 
 They are ordinary Hive-style folders, which any engine can read. Jobs keep their records about a
 table in subfolders that start with an underscore: readers skip those, and replacing the whole table
 resets them along with the rows that they describe. A table has one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,54 +36,138 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
-        rows = self._read_folder(self.path)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        rows = self.spark.read.parquet(self.path)
+        rows = rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
+        return rows if partitions is None else rows.where(self.within(partitions))
+
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs to one of the given partitions."""
+        column = F.col(self.column)
+        named = column.isin([partition for partition in partitions if partition is not None])
+        return named | column.isNull() if None in partitions else named
+
+    def stored_partitions(self) -> list[str]:
+        """The partitions that have a folder, as text and without that of null."""
+        folders = Location(self.spark, f"{self.path}/{self.column}=*").names()
+        values = [folder.removeprefix(f"{self.column}=") for folder in folders]
+        return [value for value in values if value != _NULL_PARTITION]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into, in order and with null last."""
         values = [row[0] for row in rows.select(self.column).distinct().collect()]
         return sorted(values, key=lambda value: (value is None, value))
 
+    def record_path(self, name: str) -> str:
+        """A place for records that describe the table and end when it is replaced whole."""
+        return f"{self.path}/_records/{name}"
+
+    def ledger(self, name: str) -> Ledger:
+        """A ledger among the table's records."""
+        return Ledger(self.spark, self.record_path(name))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, self.path, "static")
+        self._write(rows, "static")
         if not self.exists():
             self._write_empty(rows, None)
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def replace(
+        self, partitions: Collection[Partition], rows: DataFrame, label: str | None = None
+    ) -> None:
         """Make the given partitions hold exactly ``rows``; files of the others stay untouched.
 
         ``rows`` must not be computed from those partitions, so that a stopped call can simply be
         repeated. Use :meth:`rewrite` where they are.
         """
-        if not partitions and self.exists():
-            return
-        before = {partition: self._folder(partition).names() for partition in partitions}
-        self._write(rows.where(self._within(partitions)), self.path, "dynamic")
-        # A dynamic overwrite skips partitions that get no rows, which would keep their old ones.
-        for partition, files in before.items():
-            if files and files == self._folder(partition).names():
-                self._write_empty(rows, partition)
+        if partitions:
+            before = {partition: self._first_file(partition) for partition in partitions}
+            self._write(rows.where(self.within(partitions)), "dynamic")
+            # A dynamic overwrite skips partitions that get no rows, and so keeps their old ones.
+            for partition, file in before.items():
+                if file and file == self._first_file(partition):
+                    self._write_empty(rows, partition)
+            self._changes.append(partitions=list(partitions), label=label)
         if not self.exists():
             self._write_empty(rows, None)
 
-    def _read_folder(self, path: str) -> DataFrame:
-        rows = self.spark.read.parquet(path)
-        return rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
-
-    def _within(self, partitions: Collection[Partition]) -> Column:
-        column = F.col(self.column)
-        named = column.isin([partition for partition in partitions if partition is not None])
-        return named | column.isNull() if None in partitions else named
+    def rewrite(
+        self, partitions: Collection[Partition], rows: DataFrame, label: str | None = None
+    ) -> None:
+        """Like :meth:`replace`, for rows that are computed from the partitions they replace.
 
-    def _folder(self, partition: Partition) -> Location:
-        value = _NULL_PARTITION if partition is None else partition
-        return Location(self.spark, f"{self.path}/{self.column}={value}")
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        The rows are staged and recorded before the first partition changes. A call that stops has
+        thus either done nothing, or is completed by :meth:`recover`.
+        """
+        if self._changes.last().get("staged"):
+            raise RuntimeError(f"{self.path} has an unfinished rewrite; recover it before reading")
+        if not partitions:
+            self.replace(partitions, rows)
+            return
+        staged = Location(self.spark, self.record_path("staged")).new_folder("rows")
+        rows.write.mode("append").parquet(staged.uri)
+        self._changes.append(partitions=list(partitions), label=label, staged=staged.name)
+        self.replace(partitions, self.spark.read.schema(rows.schema).parquet(staged.uri), label)
+        staged.remove()
+
+    def recover(self) -> str | None:
+        """Complete a rewrite that stopped halfway. Returns the label of the latest change."""
+        change = self._changes.last()
+        if change.get("staged"):
+            rows = self.spark.read.parquet(self.record_path(f"staged/{change['staged']}"))
+            self.replace(change["partitions"], rows, change["label"])
+        return change.get("label")
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+    ) -> None:
+        """Fold ``rows`` into the partitions that they belong to.
+
+        ``combine`` gets the stored and the new rows together and returns the rows to keep. Where
+        doing so twice would be wrong, as with sums, give the batch a ``label``: a call that repeats
+        the latest label does nothing.
+        """
+        if self.recover() == label and label is not None:
+            return
+        rows.persist()
+        try:
+            partitions = self.partitions_of(rows)
+            together = rows.unionByName(self.read(partitions)) if self.exists() else rows
+            self.rewrite(partitions, combine(together), label)
+        finally:
+            rows.unpersist()
+
+    @contextmanager
+    def changes_unseen_by(self, dependent_path: str) -> Iterator[list[Partition]]:
+        """The partitions that were replaced since a dependent table was last brought up to date.
+
+        They count as seen only once the ``with`` block has ended without an error.
+        """
+        self.recover()
+        dependent = Location(self.spark, dependent_path).absolute()
+        progress = self.ledger(f"dependents/{sha256(dependent.encode()).hexdigest()}")
+        seen = progress.last().get("seen", 0)
+        unseen = self._changes.entries(skip=seen)
+        yield list({partition: None for change in unseen for partition in change["partitions"]})
+        if unseen:
+            progress.append(dependent=dependent, seen=seen + len(unseen))
+
+    @property
+    def _changes(self) -> Ledger:
+        return self.ledger("changes")
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"
+
+    def _first_file(self, partition: Partition) -> str | None:
+        return Location(self.spark, f"{self._folder(partition)}/*.parquet").first_name()
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.column).parquet(path)
+        writer.partitionBy(self.column).parquet(self.path)
 
     def _write_empty(self, like: DataFrame, partition: Partition) -> None:
         """Leave a file without rows, which keeps the schema readable even in an empty table."""
-        like.drop(self.column).limit(0).write.mode("overwrite").parquet(self._folder(partition).uri)
+        like.drop(self.column).limit(0).write.mode("overwrite").parquet(self._folder(partition))

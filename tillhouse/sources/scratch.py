@@ -5,10 +5,11 @@ because the DataFrames that jobs return read from them lazily.
 """
 
 import tempfile
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import run_together
 from tillhouse.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,8 +46,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, purpose: str, condition: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows that meet a condition in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, F.count_if(F.expr(condition)).alias("matches"))
-    return materialize(observed, purpose), observation.get["matches"]
+def materialize_together(**tables: DataFrame) -> list[DataFrame]:
+    """Like :func:`materialize` for independent results at once, each given under its purpose."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(materialize, rows, purpose) for purpose, rows in tables.items()]
+    return run_together(spark, writes)
