@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.definitions import sql_definition
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of the folder as a view."""
@@ -20,6 +22,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over ``purchases``: the history with its defaults and labels."""
+    purchases = sql_definition("labelled_purchases")
+    return connect(data_dir).sql(f"WITH purchases AS ({purchases}) {sql}").fetchall()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Plain tuples, with timestamps as microseconds so that no time zone can interfere."""
     if isinstance(result, DataFrame):

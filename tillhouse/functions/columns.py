@@ -25,3 +25,13 @@ def floor_div(number: ColumnOrName, divisor: int) -> Column:
     """Whole-number division that rounds down, exact for all 64-bit values."""
     number = as_column(number)
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
+def weighted_sum(value: ColumnOrName, weight: Column | None) -> Column:
+    """Aggregate: the sum in which each row counts ``weight`` times, or once without a weight."""
+    return F.sum(value if weight is None else as_column(value) * weight)
+
+
+def sum_where(count: ColumnOrName, condition: Column) -> Column:
+    """Aggregate: the sum of a count over the rows that meet a condition; 0 if none does."""
+    return or_zero(F.sum(F.when(condition, as_column(count))))

@@ -11,7 +11,7 @@ A total is again the double nearest to its exact value, so totals can be totalle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column, weighted_sum
 
 MONEY = "decimal(20,2)"
 
@@ -22,22 +22,25 @@ def _split(amount: ColumnOrName) -> tuple[Column, Column]:
     return cents, value - cents / 100
 
 
-def exact_sum(amount: ColumnOrName, times: Column | int = 1) -> Column:
-    """Aggregate: the sum as a double, each row counting ``times`` times. Null without values."""
+def _add(cents: Column, remainder: Column, weight: Column | None) -> Column:
+    return weighted_sum(cents, weight) / 100 + weighted_sum(remainder, weight)
+
+
+def exact_sum(amount: ColumnOrName, weight: Column | None = None) -> Column:
+    """Aggregate: the sum as a double, rows counting ``weight`` times. Null without values."""
     cents, remainder = _split(amount)
-    return F.sum(cents * times) / 100 + F.sum(remainder * times)
+    return _add(cents, remainder, weight)
 
 
-def money_sum(amount: ColumnOrName, times: Column | int = 1) -> Column:
+def money_sum(amount: ColumnOrName, weight: Column | None = None) -> Column:
     """Aggregate: like :func:`exact_sum`, as a decimal with two places. Null if it doesn't fit.
 
     Whole units are added apart from the cents, since a decimal shows more digits than one double.
     """
     cents, remainder = _split(amount)
     units = F.rint(cents / 100)
-    small_change = F.sum((cents - units * 100) * times) / 100 + F.sum(remainder * times)
-    total = F.sum(units * times).try_cast("decimal(24,0)") + small_change.try_cast("decimal(32,8)")
-    return total.try_cast(MONEY)
+    small_change = _add(cents - units * 100, remainder, weight).try_cast("decimal(32,8)")
+    return (weighted_sum(units, weight).try_cast("decimal(24,0)") + small_change).try_cast(MONEY)
 
 
 def exact_multiple(amount: ColumnOrName, factor: Column | int) -> Column:

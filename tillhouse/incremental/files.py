@@ -1,5 +1,6 @@
 """Daily loads that append each delivered file to Silver exactly once."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ class FileLoads:
     """
 
     def __init__(self, spark: SparkSession, silver_path: str):
-        self._silver = PartitionedTable(spark, silver_path, LOAD_RUN, "int")
-        self._files = PartitionedTable(spark, self._silver.record_path("files"), LOAD_RUN, "int")
+        self._silver = PartitionedTable(spark, silver_path, LOAD_RUN, "int", rebalance=False)
+        self._files = replace(self._silver, path=self._silver.record_path("files"))
         self._finished = self._silver.ledger("finished_loads")
 
     def load(self, feed: DataFrame, merchants: DataFrame, before: datetime | None = None) -> int:
@@ -44,7 +45,8 @@ class FileLoads:
         # File ids tend to rise, so this bound lets the scan skip most of the older feed.
         recent = feed.where(F.col("file_id") >= F.lit(lowest))
         rows = to_silver(lookup(recent, new_files, ["file_id"], "left_semi"), merchants)
-        self._silver.replace([run], with_leading(rows, feed.columns).withColumn(LOAD_RUN, F.lit(run)))
+        rows = with_leading(rows, feed.columns).withColumn(LOAD_RUN, F.lit(run))
+        self._silver.replace([run], rows)
         self._finished.append(files=file_count)
         return file_count
 

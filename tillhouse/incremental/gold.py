@@ -1,11 +1,9 @@
 """Bring Gold up to date after months of Silver have been merged into, corrected or rerun.
 
-Silver records which months were replaced, and each table here remembers how far it has caught up.
-So the calls need no arguments about what changed, and a stopped one is finished by the next.
+Silver records which months were replaced, and how far each table here has caught up with that. So
+the calls need no arguments about what changed, and a stopped one is finished by the next.
 """
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
 from tillhouse.jobs.layers import (
@@ -17,35 +15,41 @@ from tillhouse.jobs.layers import (
     GoldTable,
     silver_table,
 )
-from tillhouse.plans.gold import MERCHANT_GRAIN
+from tillhouse.plans.gold import MERCHANT_GRAIN, sales_of_cells
 from tillhouse.plans.sales import Sales, SilverSales, TotalledSales
 from tillhouse.session import run_together
 from tillhouse.sources.partitioned import PartitionedTable
 
-# The tables that span all months, by the name and grain of the monthly totals that answer them.
-_SPANNING_TABLES = {
-    ("merchant_totals", MERCHANT_GRAIN): (AVERAGE_SALE, MERCHANT_POPULARITY),
-    ("hour_totals", ("year_month", "category", "hour")): (PEAK_HOURS,),
-}
-
 
 def update_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Update all five published Gold tables, reading only the months of Silver that changed.
 
-    The tables that span all months are rebuilt from monthly totals kept beside Silver. Those are
-    computed for every month once, by the first update after a full refresh.
+    The tables that span all months are rebuilt from monthly totals: the peak hours from the sales
+    cells, and the two merchant tables from totals that are kept beside Silver. The first update
+    after a full refresh computes those for every month.
     """
     silver = silver_table(spark, silver_path)
-    silver.recover()
-    monthly = [
-        partial(update_months, spark, table, silver_path, gold_path)
-        for table in (TOP_MERCHANTS, SALES_CELLS)
-    ]
-    spanning = [
-        partial(_update_spanning, silver, name, grain, tables, gold_path)
-        for (name, grain), tables in _SPANNING_TABLES.items()
-    ]
-    run_together(spark, monthly + spanning)
+
+    def ranking() -> None:
+        update_months(spark, TOP_MERCHANTS, silver_path, gold_path)
+
+    def cells_and_hours() -> None:
+        update_months(spark, SALES_CELLS, silver_path, gold_path)
+        PEAK_HOURS.overwrite(sales_of_cells(SALES_CELLS.read(spark, gold_path)), gold_path)
+
+    def merchant_tables() -> None:
+        totals = _merchant_totals(silver)
+        run_together(
+            spark,
+            [
+                lambda: AVERAGE_SALE.overwrite(totals, gold_path),
+                lambda: MERCHANT_POPULARITY.overwrite(totals, gold_path),
+            ],
+        )
+
+    with silver.changes_unseen_by(gold_path) as months:
+        if months:
+            run_together(spark, [merchant_tables, cells_and_hours, ranking])
 
 
 def update_months(spark: SparkSession, table: GoldTable, silver_path: str, gold_path: str) -> None:
@@ -58,26 +62,13 @@ def update_months(spark: SparkSession, table: GoldTable, silver_path: str, gold_
             stored.replace(months, table.question(SilverSales(silver.read(months))))
 
 
-def _update_spanning(
-    silver: PartitionedTable,
-    name: str,
-    grain: tuple[str, ...],
-    tables: tuple[GoldTable, ...],
-    gold_path: str,
-) -> None:
-    with silver.changes_unseen_by(f"{gold_path}/{tables[0].name}") as months:
-        if months:
-            totals = _monthly_totals(silver, name, grain)
-            run_together(silver.spark, [partial(t.overwrite, totals, gold_path) for t in tables])
-
-
-def _monthly_totals(silver: PartitionedTable, name: str, grain: tuple[str, ...]) -> Sales:
-    totals = PartitionedTable(silver.spark, silver.record_path(name))
-    builds = totals.ledger("builds")
+def _merchant_totals(silver: PartitionedTable) -> Sales:
+    totals = PartitionedTable(silver.spark, silver.record_path("merchant_totals"))
+    full_builds = totals.ledger("full_builds")
     with silver.changes_unseen_by(totals.path) as months:
-        if builds:
-            totals.replace(months, SilverSales(silver.read(months)).by(*grain))
+        if len(full_builds):
+            totals.replace(months, SilverSales(silver.read(months)).by(*MERCHANT_GRAIN))
         else:
-            totals.overwrite(SilverSales(silver.read()).by(*grain))
-            builds.append(grain=grain)
+            totals.overwrite(SilverSales(silver.read()).by(*MERCHANT_GRAIN))
+            full_builds.append(grain=MERCHANT_GRAIN)
     return TotalledSales(totals.read())

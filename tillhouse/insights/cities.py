@@ -144,7 +144,10 @@ def subtotals(transactions: DataFrame) -> DataFrame:
         exact_sum("sales_amount").alias("sales_amount"),
         F.count_distinct("merchant_id").alias("merchant_count"),
     )
-    return totals.select("grain", *keys, "tx_count", "sales_amount", "merchant_count")
+    # A rollup of no rows has no grand total, but a reader of this table can count on one.
+    no_sales = transactions.sparkSession.sql(f"VALUES ('{ALL}', NULL, NULL, NULL, 0, NULL, 0)")
+    totals = totals.select("grain", *keys, "tx_count", "sales_amount", "merchant_count")
+    return totals.union(no_sales.where(~transactions.exists()))
 
 
 def _category() -> Column:

@@ -1,7 +1,5 @@
 """Expected demand per city, category and month, by iterative proportional fitting."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +12,14 @@ from tillhouse.sources.tables import having
 _KEYS = ("city_id", "category", "month")
 
 # The totals that the fit must reproduce, in the order in which it matches them.
-_MARGINS = dict(zip(("taste", "trend", "season"), combinations(_KEYS, 2)))
+_MARGINS = {
+    "taste": ("city_id", "category"),
+    "trend": ("city_id", "month"),
+    "season": ("category", "month"),
+}
 
-_ITERATIONS_PER_PLAN = 2
+_ITERATIONS_PER_PLAN = 4
+_MAX_TASKS = 64
 
 
 def expected_demand(transactions: DataFrame, iterations: int = 10) -> DataFrame:
@@ -31,14 +34,14 @@ def expected_demand(transactions: DataFrame, iterations: int = 10) -> DataFrame:
     )
     cells = _plausible_cells(materialize(keyed.groupBy(*_KEYS).count(), "observed"))
     cells = cells.withColumn("expected", F.lit(1.0))
+    # The cells are few bytes but many sorts, so adaptive execution would give them too few tasks.
+    tasks = min(transactions.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             cells = materialize(cells, "fit")
         # One shuffle by city serves the first two margins.
-        cells = cells.repartition("city_id")
-        for margin, keys in _MARGINS.items():
-            fitted = F.sum("expected").over(Window.partitionBy(*keys))
-            cells = cells.withColumn("expected", F.col("expected") * F.col(margin) / fitted)
+        cells = _rescale(_rescale(cells.repartition(tasks, "city_id"), "taste"), "trend")
+        cells = _rescale(cells.repartition(tasks, *_MARGINS["season"]), "season")
     return cells.select(
         "city_id",
         "category",
@@ -49,6 +52,11 @@ def expected_demand(transactions: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
 
+def _rescale(cells: DataFrame, margin: str) -> DataFrame:
+    fitted = F.sum("expected").over(Window.partitionBy(*_MARGINS[margin]))
+    return cells.withColumn("expected", F.col("expected") * F.col(margin) / fitted)
+
+
 def _plausible_cells(observed: DataFrame) -> DataFrame:
     """The cells whose three pairs of keys all occur, with the pairs' totals and their own count."""
     taste, trend, season = (

@@ -13,10 +13,10 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import having
 
 
-def merchant_sketches(transactions: DataFrame, precision: int = 14) -> DataFrame:
+def merchant_sketches(transactions: DataFrame, precision: int = 13) -> DataFrame:
     """A HyperLogLog sketch of the active merchants per city and month, to be stored.
 
-    Each takes at most ``2**precision`` bytes; the default gives a standard error of 0.8%.
+    Each takes at most ``2**precision`` bytes; the default gives a standard error of about 1%.
     """
     # Hashed first, because the sketch would skip an empty id.
     sketch = F.hll_sketch_agg(F.xxhash64("merchant_id"), precision)
@@ -40,7 +40,7 @@ def merchant_density(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(transactions: DataFrame, accuracy: int = 2000) -> DataFrame:
+def amount_quantiles(transactions: DataFrame, accuracy: int = 4000) -> DataFrame:
     """The median, 90th and 99th percentile of the amounts per state and category.
 
     Each is an actual amount whose position is off by about ``1 / accuracy`` of the group at most.

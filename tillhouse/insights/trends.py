@@ -36,6 +36,7 @@ def seasonality(transactions: DataFrame) -> DataFrame:
         .agg(exact_sum("purchase_amount").alias("amount"))
         .withColumn("month_of_year", F.month("month"))
     )
+    monthly = materialize(monthly, "category-months")
     years = monthly.groupBy("month_of_year").agg(F.count_distinct("month").alias("years"))
     observed = years.agg(_by_month_of_year("years")).scalar()
     totals = (
@@ -75,6 +76,7 @@ def monthly_growth(transactions: DataFrame) -> DataFrame:
         .agg(or_zero(in_cents(exact_sum("purchase_amount"))).alias("cents"))
         .withColumn("month", month_number("month"))
     )
+    totals = materialize(totals, "city-months")
     months = fill_gaps(totals, ["city_id"], "month", "cents", totals.agg(F.max("month")).scalar())
     in_time = Window.partitionBy("city_id").orderBy("month")
 
@@ -142,9 +144,10 @@ def merchant_cohorts(transactions: DataFrame) -> DataFrame:
         .withColumn("cohort", F.min("month").over(Window.partitionBy("merchant_id")))
         .withColumn("month_age", month_number("month") - month_number("cohort"))
     )
-    active = materialize(merchant_months.select(*cohort, "cents"), "merchant-months")
+    active = materialize(merchant_months.groupBy(*cohort, "cents").count(), "merchant-months")
     totals = active.groupBy(*cohort).agg(
-        F.count("*").alias("active_merchants"), (F.sum("cents") / 100).alias("sales_amount")
+        F.sum("count").alias("active_merchants"),
+        (F.sum(F.col("cents") * F.col("count")) / 100).alias("sales_amount"),
     )
     middle = values_at(
         active, cohort, "cents", lower=at_percent(50), upper=lambda count: floor_div(count, 2) + 1

@@ -7,7 +7,6 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.columns import quoted
-from tillhouse.jobs.layers import Layers
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import store
 
@@ -50,10 +49,10 @@ JOIN hours AS h ON p.category = h.category AND p.hour <=> h.hour
 """
 
 
-def layer_tables(layers: Layers) -> dict[str, str]:
+def layer_tables(silver_path: str, gold_path: str) -> dict[str, str]:
     """The published name and the folder of Silver and of every Gold table."""
-    gold = {name: f"{layers.gold}/{folder}" for folder, name in GOLD_TABLE_NAMES.items()}
-    return {SILVER_TABLE: layers.silver, **gold}
+    gold = {name: f"{gold_path}/{folder}" for folder, name in GOLD_TABLE_NAMES.items()}
+    return {SILVER_TABLE: silver_path, **gold}
 
 
 def register_tables(

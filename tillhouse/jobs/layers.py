@@ -105,12 +105,12 @@ GOLD_TABLES = (TOP_MERCHANTS, AVERAGE_SALE, PEAK_HOURS, MERCHANT_POPULARITY, SAL
 
 def bronze_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored Bronze layer."""
-    return PartitionedTable(spark, path, BRONZE_MONTH)
+    return PartitionedTable(spark, path, BRONZE_MONTH, rebalance=False)
 
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored Silver layer."""
-    return PartitionedTable(spark, path)
+    return PartitionedTable(spark, path, rebalance=False)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -40,7 +40,8 @@ def catalog_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = layers.TOP_MERCHANTS
     ranking.overwrite(SilverSales(layers.read_silver(spark, paths.silver)), paths.gold)
     names = (catalog.SILVER_TABLE, catalog.GOLD_TABLE_NAMES[ranking.name])
-    database = _scratch_database(spark, {name: catalog.layer_tables(paths)[name] for name in names})
+    folders = catalog.layer_tables(paths.silver, paths.gold)
+    database = _scratch_database(spark, {name: folders[name] for name in names})
     return catalog.query(spark, database, catalog.LEADER_SHARE_SQL)
 
 
@@ -50,7 +51,7 @@ def adhoc_catalog_sql(
     """The stored answer to SQL over all published tables; by default, installments at peak hours."""
     paths = _stored_silver(spark, data_dir)
     layers.publish(spark, paths.silver, paths.gold)
-    database = _scratch_database(spark, catalog.layer_tables(paths))
+    database = _scratch_database(spark, catalog.layer_tables(paths.silver, paths.gold))
     return catalog.extract(spark, database, sql, scratch_folder(spark, "extract"))
 
 

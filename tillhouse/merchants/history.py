@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
+from tillhouse.incremental.upsert import CHANGE_VERSION
 from tillhouse.merchants.directory import changed_states, listed_states
+from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.groups import latest_per_key
-from tillhouse.operators.scans import following, last_known, previous, running_sum, scan_in_order
+from tillhouse.operators.scans import following, previous, running_sum, scan_in_order
 from tillhouse.plans.cleaning import name_or_id
 
 
@@ -40,38 +43,13 @@ def name_history(merchants: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def name_at_purchase(transactions: DataFrame, merchants: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each purchase with the name that its merchant had then, and the change that gave that name.
+def name_at_purchase(purchases: DataFrame, merchants: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the name that each purchase's merchant had then, and the ``change_id`` that gave it.
 
     A closed merchant keeps its last name. Undated purchases, and those before the first change, get
-    the listed name. Names and purchases are laid on one timeline per merchant and each name is
-    carried forward, so the work is linear however many of both a merchant has.
+    the listed name.
     """
-    states = listed_states(merchants).unionByName(changed_states(changes).where("is_active"))
-    namings = states.select(
-        "merchant_id",
-        F.col("changed_at").alias("at"),
-        F.lit(False).alias("is_purchase"),
-        F.col("change_id").alias("id"),
-        F.struct("merchant_name", "change_id").alias("naming"),
-    )
-    purchases = transactions.select(
-        "merchant_id",
-        F.col("purchase_date").alias("at"),
-        F.lit(True).alias("is_purchase"),
-        F.col("transaction_id").alias("id"),
-    )
-    # The input split comes last in the order, so that even exact copies can fill several blocks.
-    timeline = scan_in_order(
-        purchases.unionByName(namings, allowMissingColumns=True),
-        keys=["merchant_id"],
-        order=["at", "is_purchase", "id", F.spark_partition_id()],
-        in_force=last_known("naming"),
-    )
-    return timeline.where("is_purchase").select(
-        F.col("id").alias("transaction_id"),
-        "merchant_id",
-        F.col("at").alias("purchase_date"),
-        name_or_id("in_force.merchant_name").alias("merchant_name"),
-        "in_force.change_id",
-    )
+    namings = listed_states(merchants).unionByName(changed_states(changes).where("is_active"))
+    named = as_of_join(purchases, namings, ["merchant_id"], "purchase_date", CHANGE_VERSION)
+    name = name_or_id("version.merchant_name").alias("merchant_name")
+    return named.select(*map(quoted, purchases.columns), name, "version.change_id")

@@ -37,7 +37,8 @@ def merchant_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_at_purchase_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the name that its merchant had at the time."""
     tables = Tables(spark, data_dir)
-    return history.name_at_purchase(tables.transactions, tables.merchants, tables.merchant_changes)
+    purchases = tables.transactions.select("transaction_id", "merchant_id", "purchase_date")
+    return history.name_at_purchase(purchases, tables.merchants, tables.merchant_changes)
 
 
 def name_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:

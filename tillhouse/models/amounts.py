@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
@@ -19,13 +20,13 @@ _LEVELS = (["_category", "_is_split"], ["state_id"], ["city_id"])
 # A group with this many purchases gets half of the effect that they suggest.
 _PRIOR_PURCHASES = 5
 
-# Residuals are counted in steps of about 0.5% of the amount.
-_STEPS_PER_UNIT = 200
+# Sizes are counted in steps of about 1% of the amount.
+_STEP = 0.01
 
 
 @dataclass(frozen=True)
 class AmountModel:
-    """Median polish: an overall median, and for each level the median of what is still unexplained.
+    """Median polish: an overall median, and per level the median of what is still unexplained.
 
     Amounts are taken on the inverse hyperbolic sine scale, on which effects multiply like those of
     logarithms while zeros and refunds stay valid. Medians make the model immune to huge amounts.
@@ -36,14 +37,17 @@ class AmountModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "AmountModel":
-        """Learn from the purchases that have an amount, with one scan per level."""
-        rows = _with_features(having(training, "purchase_amount"))
-        model = cls(cls(overall=0.0)._median_residuals(rows, []).first()["median"])
+        """Learn from one scan of the purchases, which counts them by group and size."""
+        size = _in_steps(F.asinh(F.col("purchase_amount").cast("double"))).alias("size")
+        groups = _with_features(having(training, "purchase_amount")).groupBy(*chain(*_LEVELS), size)
+        histogram = materialize(groups.count(), "sizes")
+
+        model = cls(histogram.agg(_median(F.col("size"))).first()[0])
+        trust = F.sum("count") / (F.sum("count") + _PRIOR_PURCHASES)
+        effect = (_median(F.col("size") - F.col("_estimate")) * trust).alias("_effect")
         for keys in _LEVELS:
-            trust = F.col("count") / (F.col("count") + _PRIOR_PURCHASES)
-            effect = (F.col("median") * trust).alias("_effect")
-            effects = materialize(model._median_residuals(rows, keys).select(*keys, effect), "effects")
-            model = cls(model.overall, (*model.effects, effects))
+            effects = model._with_estimate(histogram).groupBy(*keys).agg(effect)
+            model = cls(model.overall, (*model.effects, materialize(effects, "effects")))
         return model
 
     def predict(self, purchases: DataFrame) -> DataFrame:
@@ -53,19 +57,22 @@ class AmountModel:
 
     def _with_estimate(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_estimate", F.lit(self.overall).cast("double"))
+        adjusted = F.col("_estimate") + or_zero("_effect")
         for keys, effects in zip(_LEVELS, self.effects):
             rows = lookup(rows, effects, keys, match_nulls=True)
-            rows = rows.withColumn("_estimate", F.col("_estimate") + or_zero("_effect")).drop("_effect")
+            rows = rows.withColumn("_estimate", adjusted).drop("_effect")
         return rows
 
-    def _median_residuals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Medians from histograms, which are small and the same for any order of the rows."""
-        residual = F.asinh(F.col("purchase_amount").cast("double")) - F.col("_estimate")
-        step = F.rint(residual * _STEPS_PER_UNIT).alias("step")
-        histograms = self._with_estimate(rows).groupBy(*keys, step).count()
-        median = F.percentile("step", 0.5, F.col("count")) / _STEPS_PER_UNIT
-        return histograms.groupBy(*keys).agg(median.alias("median"), F.sum("count").alias("count"))
-
 
 def _with_features(purchases: DataFrame) -> DataFrame:
-    return purchases.withColumns({"_category": category_or_unknown(), "_is_split": is_installment()})
+    features = {"_category": category_or_unknown(), "_is_split": is_installment()}
+    return purchases.withColumns(features)
+
+
+def _in_steps(size: Column) -> Column:
+    return F.rint(size / _STEP) * _STEP
+
+
+def _median(size: Column) -> Column:
+    """Aggregate over counted rows. It keeps one number per step, so a few thousand at most."""
+    return F.percentile(_in_steps(size), 0.5, F.col("count"))

@@ -66,4 +66,6 @@ def _cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    return KMeans(k=k, seed=seed, maxIter=50, predictionCol="segment").fit(points).transform(points)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    k_means = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points)

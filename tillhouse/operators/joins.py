@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
+from tillhouse.functions.columns import quoted
+
 SALT = "_salt"
 
+_SALTS_PER_PARTITION = 16
 _MAX_SALTS = 1024
 _HOT_KEY_SAMPLE = 0.01
 
 
 def salt_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is split: about one per shuffle partition."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    """Into how many pieces a hot key is split: enough for hashing to deal them out evenly."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * _SALTS_PER_PARTITION, _MAX_SALTS)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -72,10 +76,11 @@ def _among_commonest(rows: DataFrame, keys: Sequence[str], count: int) -> Column
 
     The sample decides only where rows are joined, never which.
     """
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    # Written as SQL, because a thousand literals would each cost a call into the JVM.
+    fingerprint = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
     sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
-    commonest = sample.groupBy(fingerprint).count().orderBy(F.desc("count")).take(count)
-    return fingerprint.isin([row[0] for row in commonest])
+    commonest = sample.groupBy(F.expr(fingerprint)).count().orderBy(F.desc("count")).take(count)
+    return F.expr(f"{fingerprint} IN ({', '.join(str(row[0]) for row in commonest) or 'NULL'})")
 
 
 def _stable_scatter(rows: DataFrame, keys: Sequence[str]) -> Column:

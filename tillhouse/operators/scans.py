@@ -36,6 +36,10 @@ def _before(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_sum(value: ColumnOrName) -> Scan:
     """The sum of ``value`` up to and including each row; nulls count as 0."""
     return Scan(
@@ -45,12 +49,12 @@ def running_sum(value: ColumnOrName) -> Scan:
     )
 
 
-def last_known(value: ColumnOrName) -> Scan:
-    """The latest ``value`` that isn't null, up to and including each row."""
+def group_sum(value: ColumnOrName) -> Scan:
+    """The sum of ``value`` over the whole group."""
     return Scan(
-        F.max_by(value, F.when(F.isnotnull(value), F.col(_POSITION))),
-        lambda summary, blocks: F.last(summary, True).over(_before(blocks)),
-        lambda inherited, rows: F.coalesce(F.last(value, True).over(_so_far(rows)), inherited),
+        F.sum(value),
+        lambda summary, blocks: F.sum(summary).over(_whole(blocks)),
+        lambda inherited, rows: F.coalesce(inherited, F.sum(value).over(_whole(rows))),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import GroupTotal, with_group_totals
 from tillhouse.operators.ranking import top_k
-from tillhouse.plans.sales import Sales
+from tillhouse.plans.sales import Sales, TotalledSales
 
 MONTH_AND_CITY = ("year_month", "city_id")
 
@@ -34,7 +34,7 @@ def average_sale(sales: Sales) -> DataFrame:
     """Question 2: the mean sale of each merchant in each state, largest first."""
     mean = F.try_divide("amount", "amount_count").alias("avg_amount")
     means = sales.by("merchant_name", "state_id").select("merchant_name", "state_id", mean)
-    return means.orderBy(F.desc_nulls_last("avg_amount"))
+    return means.orderBy(F.desc_nulls_last("avg_amount"), "merchant_name", "state_id")
 
 
 def peak_hours(sales: Sales, k: int = 3) -> DataFrame:
@@ -85,5 +85,16 @@ def as_sales_cells(totals: DataFrame) -> DataFrame:
     )
 
 
+def sales_of_cells(cells: DataFrame) -> Sales:
+    """Stored sales cells as sales at their grain. They don't tell how many rows had an amount."""
+    measures = {
+        "amount": F.col("sales_amount"),
+        "tx_count": F.col("sales_count"),
+        "amount_count": F.lit(None).cast("bigint"),
+        "installment_total": F.rint(F.col("avg_installments") * F.col("sales_count")),
+    }
+    return TotalledSales(cells.withColumns(measures))
+
+
 def _share_of_city() -> Column:
     return F.col("category_tx_count") / F.col("city_tx_total")

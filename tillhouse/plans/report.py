@@ -34,7 +34,7 @@ def average_sale(sales: Sales) -> DataFrame:
 
 def by_average_sale(means: DataFrame) -> DataFrame:
     """The order of :func:`average_sale`."""
-    return means.orderBy(F.desc_nulls_last("avg_purchase_amount"))
+    return means.orderBy(F.desc_nulls_last("avg_purchase_amount"), "merchant_name", "state_id")
 
 
 def peak_hours(sales: Sales, k: int = 3) -> DataFrame:

@@ -7,21 +7,36 @@ Silver, or of totals that a job or a stream keeps up to date.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hour_label, month_label, utc_hour, utc_month
+from tillhouse.functions.columns import weighted_sum
 from tillhouse.functions.money import exact_sum
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.plans.cleaning import listings, name_or_id, normalize
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 
-AmountSum = Callable[[str, Column | int], Column]
+AmountSum = Callable[[str, Column | None], Column]
 
 _COUNTS = ("tx_count", "amount_count", "installment_total")
 
 
+class _TimeKey(NamedTuple):
+    number: Callable[[str], Column]
+    label: Callable[[str], Column]
+
+
+# Raw purchases are grouped by the number of their month and hour, and only totals get the labels.
+_TIME_KEYS = {
+    "year_month": _TimeKey(utc_month, month_label),
+    "hour": _TimeKey(utc_hour, hour_label),
+}
+
+
 class Sales(ABC):
     """Purchases that can be totalled by the columns of Silver."""
 
@@ -52,7 +67,7 @@ class SilverSales(Sales):
     silver: DataFrame
 
     def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
-        return _add_up(_with_measures(self.silver), keys, amount_sum)
+        return _add_up(self.silver.withColumns(_measures()), keys, amount_sum)
 
 
 @dataclass(frozen=True)
@@ -68,11 +83,9 @@ class RawSales(Sales):
     merchants: DataFrame
 
     def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
-        # Numbers group much faster than text, so month and hour get their labels afterwards.
-        codes = {"year_month": utc_month("purchase_date"), "hour": utc_hour("purchase_date")}
-        labels = {"year_month": month_label("year_month"), "hour": hour_label("hour")}
-        purchases = _with_measures(normalize(self.transactions.drop("merchant_name")))
-        purchases = purchases.withColumns(codes)
+        coded = {key: _TIME_KEYS[key] for key in keys if key in _TIME_KEYS}
+        numbers = {key: time.number("purchase_date") for key, time in coded.items()}
+        purchases = normalize(self.transactions).withColumns({**_measures(), **numbers})
 
         by_name = "merchant_name" in keys
         weights = self._weights(by_name)
@@ -83,17 +96,20 @@ class RawSales(Sales):
             purchases = _add_up(purchases, ["merchant_id", *others], exact_sum)
         weighted = purchases.join(weights, "merchant_id", "left")
         if by_name:
-            weighted = weighted.withColumn("merchant_name", name_or_id())
+            weighted = weighted.withColumn("merchant_name", name_or_id("_listed_name"))
 
         totals = _add_up(weighted, keys, amount_sum, F.coalesce("_copies", F.lit(1)))
-        return totals.withColumns({key: labels[key] for key in keys if key in labels})
+        return totals.withColumns({key: time.label(key) for key, time in coded.items()})
 
     def _weights(self, by_name: bool) -> DataFrame:
         listed = listings(self.merchants, self.transactions)
         copies = F.count("*").alias("_copies")
         if by_name:
-            return listed.groupBy("merchant_id", "merchant_name").agg(copies)
-        return listed.groupBy("merchant_id").agg(copies).where(F.col("_copies") > 1)
+            name = F.col("merchant_name").alias("_listed_name")
+            return listed.groupBy("merchant_id", name).agg(copies)
+        repeated = listed.groupBy("merchant_id").agg(copies).where(F.col("_copies") > 1)
+        # Until they are written, the repeated ids are judged by the size of the whole export.
+        return repeated if fits_broadcast(repeated) else materialize(repeated, "repeated-ids")
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> Sales:
@@ -102,19 +118,18 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     return RawSales(tables.transactions, tables.merchants)
 
 
-def _with_measures(purchases: DataFrame) -> DataFrame:
-    return purchases.withColumns(
-        {
-            "amount": F.col("purchase_amount"),
-            "tx_count": F.lit(1),
-            "amount_count": F.isnotnull("purchase_amount").cast("int"),
-            "installment_total": F.col("installments"),
-        }
-    )
+def _measures() -> dict[str, Column]:
+    """What a single purchase adds to each measure."""
+    return {
+        "amount": F.col("purchase_amount"),
+        "tx_count": F.lit(1),
+        "amount_count": F.isnotnull("purchase_amount").cast("int"),
+        "installment_total": F.col("installments"),
+    }
 
 
 def _add_up(
-    rows: DataFrame, keys: Sequence[str], amount_sum: AmountSum, times: Column | int = 1
+    rows: DataFrame, keys: Sequence[str], amount_sum: AmountSum, weight: Column | None = None
 ) -> DataFrame:
-    counts = [F.sum(F.col(name) * times).alias(name) for name in _COUNTS]
-    return rows.groupBy(*keys).agg(amount_sum("amount", times).alias("amount"), *counts)
+    counts = [weighted_sum(name, weight).alias(name) for name in _COUNTS]
+    return rows.groupBy(*keys).agg(amount_sum("amount", weight).alias("amount"), *counts)

@@ -8,7 +8,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.functions.money import exact_sum
 from tillhouse.functions.text import category_is_missing
 from tillhouse.operators.ranking import standing
-from tillhouse.operators.scans import running_sum, scan_in_order
+from tillhouse.operators.scans import group_sum, running_sum, scan_in_order
 
 
 def missing_counts() -> list[Column]:
@@ -54,7 +54,7 @@ def missing_by_merchant(transactions: DataFrame) -> DataFrame:
         order=[standing("missing_count", "merchant_id")],
         rank=running_sum(F.lit(1)),
         missing_so_far=running_sum("missing_count"),
+        all_missing=group_sum("missing_count"),
     )
-    all_missing = transactions.agg(F.count_if(category_is_missing())).scalar()
-    cumulative_share = (F.col("missing_so_far") / all_missing).alias("cumulative_share")
+    cumulative_share = (F.col("missing_so_far") / F.col("all_missing")).alias("cumulative_share")
     return ranked.select(*counts.columns, missing_share(), "rank", cumulative_share)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import MICROS_PER_SECOND, micros_between, month_label, utc_month
-from tillhouse.functions.columns import floor_div, or_zero
+from tillhouse.functions.columns import floor_div, or_zero, sum_where
 from tillhouse.operators.quantiles import at_percent, values_at
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import having
 
 
@@ -63,16 +64,17 @@ def arrival_delays(transactions: DataFrame) -> DataFrame:
     later month, and those that claim to have landed before they were made.
     """
     micros = micros_between("purchase_date", "received_at")
-    delays = having(transactions, "purchase_date").select(
+    delays = having(transactions, "purchase_date").groupBy(
         utc_month("purchase_date").alias("month"),
-        utc_month("received_at").alias("landed_in"),
+        (utc_month("received_at") > utc_month("purchase_date")).alias("after_month"),
         floor_div(micros, MICROS_PER_SECOND).alias("delay"),
     )
+    delays = materialize(delays.count(), "delays")
     counts = delays.groupBy("month").agg(
-        F.count("*").alias("tx_count"),
+        F.sum("count").alias("tx_count"),
         F.max("delay").alias("max_seconds"),
-        F.count_if(F.col("landed_in") > F.col("month")).alias("after_month_count"),
-        F.count_if(F.col("delay") < 0).alias("early_count"),
+        sum_where("count", F.col("after_month")).alias("after_month_count"),
+        sum_where("count", F.col("delay") < 0).alias("early_count"),
     )
     quantiles = values_at(
         delays, ["month"], "delay", p50_seconds=at_percent(50), p99_seconds=at_percent(99)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -85,7 +86,7 @@ def _sort_files(spark: SparkSession, paths: list[str]) -> Iterator[tuple[Generat
     if generation:
         yield generation, paths
         return
-    files = sorted(spark.read.parquet(*paths, recursiveFileLookup=True).inputFiles())
+    files = sorted(map(unquote, spark.read.parquet(*paths, recursiveFileLookup=True).inputFiles()))
     if len(files) == 1:
         raise ValueError(f"{files[0]} fits no generation of the schema: {_misfit(layout)}")
     yield from _sort_files(spark, files[: len(files) // 2])

@@ -59,11 +59,10 @@ def layout_findings(files: DataFrame, required: Mapping[str, str] = REQUIRED_COL
     return findings.dropna(subset="finding").withColumn("blocking", F.col("finding") != "extra")
 
 
-def hold_back_files(files: DataFrame, held_path: str) -> DataFrame:
-    """Store the list of files that have a blocking finding, and return all findings."""
-    findings = layout_findings(files)
-    held = findings.where("blocking").groupBy("file_id").agg(F.count("*").alias("blocking_count"))
-    store(held, held_path)
+def hold_back_files(files: DataFrame, output_path: str) -> DataFrame:
+    """Store and return all ``findings``, and list the files with a blocking one in ``held``."""
+    findings = store(layout_findings(files), f"{output_path}/findings")
+    store(findings.where("blocking").select("file_id").distinct(), f"{output_path}/held")
     return findings
 
 

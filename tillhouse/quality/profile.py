@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tillhouse.functions.columns import or_zero, quoted
+from tillhouse.functions.columns import or_zero, quoted, sum_where
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -16,32 +16,34 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     ``top_count`` is the number of rows that hold the commonest value, which reveals hot keys. Each
     column is scanned and counted on its own, so a columnar table is read just once in all.
     """
-    profiles = [_profile(rows, rows.schema[name]) for name in columns or rows.columns]
+    value, count = F.col("value"), F.col("count")
+    statistics = [
+        or_zero(F.sum(count)).alias("row_count"),
+        sum_where(count, value.isNull()).alias("null_count"),
+        sum_where(count, F.col("is_blank")).alias("blank_count"),
+        sum_where(count, F.col("is_negative")).alias("negative_count"),
+        F.count(value).alias("distinct_count"),
+        or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
+    ]
+    profiles = [
+        _frequencies(rows, column).agg(
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            *statistics,
+        )
+        for column in (rows.schema[name] for name in columns or rows.columns)
+    ]
     return reduce(DataFrame.union, profiles)
 
 
 def describe_types(typed: DataFrame) -> DataFrame:
     """What type inference made of each column, and how many values it leaves null and distinct."""
-    inferred_type = F.col("data_type").alias("inferred_type")
-    return profile_columns(typed).select("column_name", inferred_type, "null_count", "distinct_count")
-
+    profile = profile_columns(typed).withColumnRenamed("data_type", "inferred_type")
+    return profile.select("column_name", "inferred_type", "null_count", "distinct_count")
 
-def _profile(rows: DataFrame, column: StructField) -> DataFrame:
-    value, count = F.col("value"), F.col("count")
-    is_blank = F.trim(value) == "" if isinstance(column.dataType, StringType) else F.lit(False)
-    is_negative = value < 0 if isinstance(column.dataType, NumericType) else F.lit(False)
-
-    def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, count)))
 
-    frequencies = rows.groupBy(F.col(quoted(column.name)).alias("value")).count()
-    return frequencies.agg(
-        F.lit(column.name).alias("column_name"),
-        F.lit(column.dataType.simpleString()).alias("data_type"),
-        or_zero(F.sum(count)).alias("row_count"),
-        rows_where(value.isNull()).alias("null_count"),
-        rows_where(is_blank).alias("blank_count"),
-        rows_where(is_negative).alias("negative_count"),
-        F.count(value).alias("distinct_count"),
-        or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
-    )
+def _frequencies(rows: DataFrame, column: StructField) -> DataFrame:
+    is_blank = "trim(value) = ''" if isinstance(column.dataType, StringType) else "false"
+    is_negative = "value < 0" if isinstance(column.dataType, NumericType) else "false"
+    counts = rows.groupBy(F.col(quoted(column.name)).alias("value")).count()
+    return counts.selectExpr("*", f"{is_blank} AS is_blank", f"{is_negative} AS is_negative")

@@ -1,6 +1,6 @@
 """The merchant export: CSV files with a header line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,23 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def read_merchant_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_merchant_csv(
+    spark: SparkSession, path: str, *, columns: Sequence[str] = (), multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them, keeping every value as text.
 
     Empty fields are null. Within double quotes a backslash escapes a quote or a backslash. A short
-    line is filled with nulls and a long one cut. Set ``multi_line`` only if quoted fields hold line
-    breaks, because each file is then read by a single task.
+    line is filled with nulls and a long one cut. The ``columns`` are those of the first header,
+    unless they are given, in which case even an empty folder can be read. Set ``multi_line`` only
+    if quoted fields hold line breaks, because each file is then read by a single task.
     """
     return spark.read.csv(
-        path, header=True, mode="PERMISSIVE", multiLine=multi_line, recursiveFileLookup=True
+        path,
+        schema=", ".join(f"{quoted(name)} string" for name in columns) or None,
+        header=True,
+        mode="PERMISSIVE",
+        multiLine=multi_line,
+        recursiveFileLookup=True,
     )
 
 
@@ -44,18 +52,11 @@ def infer_types(text: DataFrame) -> DataFrame:
     for numbers, and its choice can depend on the order of the rows. One aggregation decides here.
     """
     columns = {name: F.col(quoted(name)) for name in text.columns}
-    chosen = text.agg(*map(_fitting_type, columns.values())).first()
-    return text.select(
-        *(
-            (_PARSERS[type_name](column) if type_name else column).alias(name)
-            for (name, column), type_name in zip(columns.items(), chosen)
-        )
-    )
-
-
-def _fitting_type(column: Column) -> Column:
-    """Aggregate: the name of the type; null if none fits or the column has no values."""
-    values = F.nullif(F.count(column), F.lit(0))
-    return F.coalesce(
-        *(F.when(F.count(parse(column)) == values, name) for name, parse in _PARSERS.items())
-    )
+    values = text.unpivot([], list(columns.values()), "name", "value").where(F.isnotnull("value"))
+    fitting = [
+        F.when(F.bool_and(parse(F.col("value")).isNotNull()), type_name)
+        for type_name, parse in _PARSERS.items()
+    ]
+    types = dict(values.groupBy("name").agg(F.coalesce(*fitting)).collect())
+    typed = {name: _PARSERS[types[name]](columns[name]) for name in columns if types.get(name)}
+    return text.withColumns(typed)

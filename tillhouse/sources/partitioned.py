@@ -23,12 +23,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet folder partitioned by one column of month labels or small numbers."""
+    """A Parquet folder partitioned by one column of month labels or small numbers.
+
+    With ``rebalance``, rows are shuffled into files of even size before they are written, large
+    partitions into many. That suits totals, which would otherwise leave a tiny file per task and
+    partition, but isn't worth a shuffle of all purchases.
+    """
 
     spark: SparkSession
     path: str
     column: str = "year_month"
     column_type: str = "string"
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
@@ -165,6 +171,8 @@ class PartitionedTable:
         return Location(self.spark, f"{self._folder(partition)}/*.parquet").first_name()
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.column)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self.column).parquet(self.path)
 

@@ -73,12 +73,12 @@ class StreamJob(ABC):
                 for name, writer in self._writers(arriving).items()
             ]
 
-    def drain(self) -> None:
-        """Process what has arrived, then stop."""
-        queries = self.start()
+    def run(self, interval: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the end. If one query fails, the others are stopped."""
+        queries = running = self.start(interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
@@ -88,7 +88,7 @@ class BatchFolders:
     """An append-only Parquet table with a folder per batch, which a replayed batch overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, "batch_id", "bigint")
+        self._table = PartitionedTable(spark, path, "batch_id", "bigint", rebalance=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
