@@ -1,4 +1,4 @@
-"""Small input tables in which every kind of dirt is common. All values are made up for the tests."""
+"""Small input tables in which every kind of dirt is common. All values are made up for tests."""
 
 import random
 from datetime import date, datetime, timedelta, timezone
@@ -143,7 +143,8 @@ class _Maker(random.Random):
                 "purchase_amount": self.choice(_AMOUNT_TEXTS),
                 "installments": self.choice(_COUNT_TEXTS),
             }
-            row = {"transaction_id": self.size + self.randrange(-80, 80), **self.purchase(), **texts}
+            transaction_id = self.size + self.randrange(-80, 80)
+            row = {"transaction_id": transaction_id, **self.purchase(), **texts}
             rows.append({**row, "file_id": file_id, "line_no": line_no, "received_at": landed})
         return self.repeated(rows)
 
@@ -156,7 +157,8 @@ class _Maker(random.Random):
             if self.random() < 0.98
         ]
         if self.random() < 0.2:
-            entries.append({"column_name": self.choice(["City_id", "É", ""]), "data_type": "bigint"})
+            surplus = self.choice(["City_id", "É", ""])
+            entries.append({"column_name": surplus, "data_type": "bigint"})
         return self.sample(entries, len(entries))
 
     def feed_files(self) -> list[dict]:
@@ -186,10 +188,8 @@ class _Maker(random.Random):
         return self.repeated(rows)
 
     def merchant_changes(self) -> list[dict]:
-        edits = [
-            (self.choice(_IDS[:1] * 25 + _IDS + [""]), self.instant(), self.choice([None, "", "M05"]))
-            for _ in range(150)
-        ]
+        ids, successors = _IDS[:1] * 25 + _IDS + [""], [None, "", "M05"]
+        edits = [(self.choice(ids), self.instant(), self.choice(successors)) for _ in range(150)]
         chain = zip(_IDS[10:28], _IDS[11:29])
         circles = [("M30", "M31"), ("M31", "M32"), ("M32", "M31"), ("M33", "M33")]
         takeovers = [(old, _utc("2024-12-31"), new) for old, new in (*chain, *circles)]

@@ -27,7 +27,8 @@ def test_from_raw_files_through_updates_to_sql(spark, run, tmp_path):
     assert run("restart", gold) == 0
     assert run("reconcile", raw.transactions, *layers) == 0
 
-    lines = feed_lines(spark, {"transaction_id": 8}, {"transaction_id": 9, "received_at": "2025-02-01"})
+    too_recent = {"transaction_id": 9, "received_at": "2025-02-01"}
+    lines = feed_lines(spark, {"transaction_id": 8}, too_recent)
     store(lines, str(tmp_path / "feed"))
     run("merge-feed", tmp_path / "feed", raw.merchants, *layers, "--before", "2025-02-01")
     assert total() == 30
@@ -51,13 +52,15 @@ def test_a_stream_by_name(spark, run, tmp_path):
     raw = raw_inputs(purchases(spark, {}), tmp_path / "raw")
     with pytest.raises(ValueError, match="merchants"):
         run("stream", "top-merchants", raw.transactions, tmp_path / "live")
-    run("stream", "top-merchants", raw.transactions, tmp_path / "live", "--merchants", raw.merchants)
+    listed = ("--merchants", raw.merchants)
+    run("stream", "top-merchants", raw.transactions, tmp_path / "live", *listed)
     assert spark.read.parquet(str(tmp_path / "live" / "q1")).first().merchant_name == "Alpha"
 
 
 def test_queries_by_name(run, awkward_dir, capsys):
     run("queries")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    listing = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in listing] == list(named_queries())
     run("query", "top_cities", awkward_dir)
     assert "total_sales" in capsys.readouterr().out
     with pytest.raises(ValueError, match="overlaps"):

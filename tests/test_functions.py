@@ -25,7 +25,7 @@ INSTANTS = {
     "2025-01-31T23:00:00-03:00": micros("2025-02-01T02:00"),
     "2025-01-05 10:30": micros("2025-01-05T10:30"),
     "2024-03-10 02:30:00": micros("2024-03-10T02:30"),
-    **dict.fromkeys(["", "n/a", "2025-02-30", "31/01/2025", "10:30:00", "2025-01-05 25:00:00", None]),
+    **dict.fromkeys(["", "n/a", "2025-02-30", "31/01/2025", "10:30:00", "2025-01-05 25:00", None]),
 }
 AMOUNTS = {
     **{"12.50": 12.5, "+12.5": 12.5, "1.25E+01": 12.5, " -3 ": -3.0, ".5": 0.5, "5.": 5.0},
@@ -71,18 +71,21 @@ def test_sums_keep_fractions_of_cents(spark):
 
 def test_money_sums_are_exact_beyond_the_digits_of_a_double(spark):
     rows = table(spark, "amount double", [(9999999999.99,)] * 1001)
-    assert rows.agg(money.money_sum("amount", F.lit(99))).first()[0] == Decimal("9999999999.99") * 99099
+    total = rows.agg(money.money_sum("amount", F.lit(99))).first()[0]
+    assert total == Decimal("9999999999.99") * 1001 * 99
     assert rows.agg(money.money_sum("amount", F.lit(10**6))).first()[0] is None
 
 
 def test_means_round_exact_halves_away_from_zero(spark):
     rows = table(spark, "total double, n int", [(2.01, 2), (-2.01, 2), (3.01, 3), (None, 0)])
-    assert rows_of(rows.select(money.rounded_mean("total", "n"))) == [(1.01,), (-1.01,), (1.0,), (None,)]
+    means = rows.select(money.rounded_mean("total", "n"))
+    assert rows_of(means) == [(1.01,), (-1.01,), (1.0,), (None,)]
 
 
 def test_labels_are_in_utc_whatever_the_session_zone(spark):
     def labels(value):
-        return F.concat_ws(" ", calendar.year_month(value), calendar.hour_label(calendar.utc_hour(value)))
+        hour = calendar.hour_label(calendar.utc_hour(value))
+        return F.concat_ws(" ", calendar.year_month(value), hour)
 
     expected = {
         utc("2024-03-01"): "2024-03 0000",

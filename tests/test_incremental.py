@@ -1,7 +1,6 @@
 """Incremental jobs end up where a full refresh would, however they are batched or interrupted."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import changes, crash, data_files, feed_lines, merchants, purchases, utc
 from tests.comparing import assert_same_rows
@@ -56,11 +55,12 @@ def assert_gold_of(spark, gold_path, listed, *rows):
 
 def untouched_files(folder):
     files = data_files(folder).items()
-    return {path: time for path, time in files if path.match("*=2023-06/*") and "_records" not in path.parts}
+    of_that_month = {path: time for path, time in files if path.match("*=2023-06/*")}
+    return {path: time for path, time in of_that_month.items() if "_records" not in path.parts}
 
 
 @pytest.mark.parametrize("step", [1, 3, 5, 8])
-def test_a_feed_merge_that_fails_at_any_step_is_finished_by_the_next(spark, listed, paths, tmp_path, step):
+def test_a_failed_feed_merge_is_finished_by_the_next(spark, listed, paths, tmp_path, step):
     layers.build_layers(purchases(spark, *HISTORY), listed, paths)
     before = untouched_files(tmp_path)
     feed = feed_lines(spark, {**MOVED, "purchase_amount": "1"}, MOVED, {"transaction_id": 9})
@@ -148,11 +148,12 @@ def test_a_misspelt_month_is_refused(spark, listed, tmp_path):
 
 def test_only_news_is_stored_for_the_next_merge(spark, tmp_path):
     respelt = {"purchase_date": "2024-01-15T09:00:00-03:00", "purchase_amount": "1E1"}
-    feed = feed_lines(spark, {**respelt, "installments": "0"}, {"city_id": None, "category": ""}, {})
+    amended = {"city_id": None, "category": ""}
+    feed = feed_lines(spark, {**respelt, "installments": "0"}, amended, {})
     verdicts = detection.detect_changes(feed, purchases(spark, {}, {}), str(tmp_path))
     assert_same_rows(
         verdicts.select("transaction_id", "status", "changed_columns"),
         [(1, "unchanged", None), (2, "changed", "category,city_id"), (3, "new", None)],
     )
     pending = spark.read.parquet(str(tmp_path))
-    assert_same_rows(pending.select("transaction_id", F.col("purchase_amount")), [(2, 10.0), (3, 10.0)])
+    assert_same_rows(pending.select("transaction_id", "purchase_amount"), [(2, 10.0), (3, 10.0)])

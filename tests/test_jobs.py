@@ -137,7 +137,8 @@ MONTHS_SQL = "WITH s AS (FROM silver_transactions) SELECT year_month FROM s ORDE
 
 
 def test_registering_again_shows_refreshed_data(spark, paths, database):
-    assert rows_of(catalog.query(spark, database, MONTHS_SQL)) == [(None,), ("2024-01",), ("2024-02",)]
+    months = rows_of(catalog.query(spark, database, MONTHS_SQL))
+    assert months == [(None,), ("2024-01",), ("2024-02",)]
     newer = purchases(spark, {"purchase_date": "2025-06-01"})
     layers.write_silver(newer, merchants(spark), paths.silver)
     catalog.register_tables(spark, database, {catalog.SILVER_TABLE: paths.silver})

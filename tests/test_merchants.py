@@ -11,7 +11,8 @@ from tillhouse.merchants.directory import MerchantDirectory
 def change(change_id, day, name, merchant_id="M1"):
     op = "delete" if name is None else "upsert"
     when = f"2024-01-{day:02d}"
-    return dict(change_id=change_id, merchant_id=merchant_id, op=op, changed_at=when, merchant_name=name)
+    names = {"merchant_id": merchant_id, "merchant_name": name}
+    return {"change_id": change_id, "op": op, "changed_at": when, **names}
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
@@ -30,15 +31,26 @@ def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path, orde
     )
 
 
-TIMELINE = [change(1, 2, "A"), change(2, 3, "Lost"), change(3, 3, "B"), change(4, 5, None), change(5, 7, "B")]
+TIMELINE = [
+    change(1, 2, "A"),
+    change(2, 3, "Lost"),
+    change(3, 3, "B"),
+    change(4, 5, None),
+    change(5, 7, "B"),
+]
 
 
 def test_versions_end_with_a_new_name_or_a_closure(spark):
-    versions = history.name_history(merchants(spark, ("M1", "A")), merchant_changes(spark, *TIMELINE))
+    listed = merchants(spark, ("M1", "A"))
+    versions = history.name_history(listed, merchant_changes(spark, *TIMELINE))
     third, fifth, seventh = (micros(f"2024-01-0{day}") for day in (3, 5, 7))
     assert_same_rows(
         versions.drop("merchant_id"),
-        [(1, "A", None, third, False), (2, "B", third, fifth, False), (3, "B", seventh, None, True)],
+        [
+            (1, "A", None, third, False),
+            (2, "B", third, fifth, False),
+            (3, "B", seventh, None, True),
+        ],
     )
 
 
@@ -55,7 +67,8 @@ def test_a_purchase_gets_the_name_of_its_time(spark):
 
 
 def test_shared_names_chain_ids_together(spark):
-    listed = [("M3", "a"), ("M2", " A"), ("M2", "b"), ("M1", "B"), ("a", " "), ("M5", " "), ("", "a")]
-    groups = identity.identity_groups(purchases(spark, {"merchant_id": "M2"}), merchants(spark, *listed))
+    linked = [("M3", "a"), ("M2", " A"), ("M2", "b"), ("M1", "B")]
+    listed = merchants(spark, *linked, ("a", " "), ("M5", " "), ("", "a"))
+    groups = identity.identity_groups(purchases(spark, {"merchant_id": "M2"}), listed)
     chained = [(member, "M1", 3, 1, 10.0) for member in ("M1", "M2", "M3")]
     assert_same_rows(groups, [*chained, ("a", "a", 1, 0, 0.0), ("M5", "M5", 1, 0, 0.0)])

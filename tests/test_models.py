@@ -22,13 +22,16 @@ def data_dir(request, data_root):
     return str(data_root / request.param)
 
 
+def of_training(data_dir, aggregate):
+    return select(data_dir, f"SELECT {aggregate} FROM purchases WHERE {TRAINING}")[0][0]
+
+
 def test_categories_beat_each_merchants_commonest(spark, data_dir):
     known = f"FROM purchases WHERE {TRAINING} AND category <> 'Unknown category'"
     ((overall,),) = select(data_dir, f"SELECT mode(category) {known}")
-    counts = f"SELECT merchant_id, category, count(*) AS n {known} AND merchant_id NOT NULL GROUP BY ALL"
-    commonest = dict(
-        select(data_dir, f"SELECT merchant_id, first(category ORDER BY -n, category) FROM ({counts}) GROUP BY 1")
-    )
+    counts = f"SELECT merchant_id, category, count(*) AS n {known} GROUP BY ALL"
+    firsts = f"SELECT merchant_id, first(category ORDER BY -n, category) FROM ({counts})"
+    commonest = dict(select(data_dir, f"{firsts} WHERE merchant_id NOT NULL GROUP BY 1"))
     held_out = queries.category_imputation(spark, data_dir).where("category <> 'Unknown category'")
     rows = rows_of(held_out.select("merchant_id", "category", "predicted_category"))
     hits = sum(category == predicted for _, category, predicted in rows)
@@ -37,27 +40,31 @@ def test_categories_beat_each_merchants_commonest(spark, data_dir):
 
 def test_the_forecast_beats_repeating_the_last_month(spark, data_dir):
     rows = queries.city_sales_forecast(spark, data_dir).toPandas()
-    error, naive = ((rows[name] - rows.actual_sales).abs().sum() for name in ("forecast_sales", "naive_sales"))
+    error = (rows.forecast_sales - rows.actual_sales).abs().sum()
+    naive = (rows.naive_sales - rows.actual_sales).abs().sum()
     assert error < (0.6 if data_dir.endswith("sf0.1") else 0.95) * naive
 
 
 def test_installment_probabilities_beat_the_overall_share(spark, data_dir):
-    ((share,),) = select(data_dir, f"SELECT avg((installments > 1)::INT) FROM purchases WHERE {TRAINING}")
+    share = of_training(data_dir, "avg((installments > 1)::INT)")
     rows = queries.installment_propensity(spark, data_dir).toArrow().to_pandas()
-    error, naive = (((guess - rows.is_installment) ** 2).mean() for guess in (rows.probability, share))
+    error = ((rows.probability - rows.is_installment) ** 2).mean()
+    naive = ((share - rows.is_installment) ** 2).mean()
     assert error < 0.6 * naive
 
 
 def test_amounts_beat_the_overall_median(spark, data_dir):
-    ((median,),) = select(data_dir, f"SELECT median(purchase_amount::DOUBLE) FROM purchases WHERE {TRAINING}")
+    median = of_training(data_dir, "median(purchase_amount::DOUBLE)")
     rows = queries.expected_sale_amount(spark, data_dir).toArrow().to_pandas()
-    error, naive = ((guess - rows.purchase_amount).abs().mean() for guess in (rows.predicted_amount, median))
+    error = (rows.predicted_amount - rows.purchase_amount).abs().mean()
+    naive = (median - rows.purchase_amount).abs().mean()
     assert error < 0.65 * naive
 
 
 def test_segments_are_tight_and_distances_right(spark, data_dir):
     counts = defaultdict(lambda: np.zeros(24))
-    hourly = "SELECT merchant_id, hour(utc_time), count(*) FROM purchases WHERE hour NOT NULL GROUP BY ALL"
+    hourly = """SELECT merchant_id, hour(utc_time), count(*) FROM purchases
+                WHERE hour NOT NULL GROUP BY ALL"""
     for merchant_id, hour, count in select(data_dir, hourly):
         counts[merchant_id][hour] = count
     rows = queries.merchant_hour_segments(spark, data_dir).collect()
@@ -92,7 +99,8 @@ def test_recommendations_beat_the_most_popular_cities(spark, data_dir):
     popular = sorted(sellers, key=lambda city: (-sellers[city], city))
     naive = [(m, c) for m, own in known.items() for c in [c for c in popular if c not in own][:3]]
     found = queries.merchant_city_recommendations(spark, data_dir).select("merchant_id", "city_id")
-    hits, naive_hits = (sum(c in later.get(m, ()) for m, c in pairs) for pairs in (rows_of(found), naive))
+    hits = sum(city in later.get(merchant, ()) for merchant, city in rows_of(found))
+    naive_hits = sum(city in later.get(merchant, ()) for merchant, city in naive)
     assert hits > 2 * naive_hits
 
 
@@ -113,7 +121,10 @@ def test_every_merchant_gets_three_new_cities_or_all_that_remain(spark, tmp_path
 
 
 PREDICTIONS = {
-    queries.category_imputation: (["transaction_id", "predicted_category", "confidence"], "category"),
+    queries.category_imputation: (
+        ["transaction_id", "predicted_category", "confidence"],
+        "category",
+    ),
     queries.city_sales_forecast: (["city_id", "year_month", "forecast_sales"], "purchase_amount"),
     queries.installment_propensity: (["transaction_id", "probability"], "installments"),
     queries.expected_sale_amount: (["transaction_id", "predicted_amount"], "purchase_amount"),
@@ -122,7 +133,9 @@ PREDICTIONS = {
 
 
 @pytest.mark.parametrize("query", PREDICTIONS, ids=lambda query: query.__name__)
-def test_odd_rows_get_predictions_that_ignore_later_outcomes(spark, awkward_dir, tmp_path, as_if_large, query):
+def test_odd_rows_get_predictions_that_ignore_later_outcomes(
+    spark, awkward_dir, tmp_path, as_if_large, query
+):
     columns, outcome = PREDICTIONS[query]
     predictions = rows_of(query(spark, awkward_dir).select(*columns))
     assert predictions and all(None not in row and math.isfinite(row[-1]) for row in predictions)
@@ -133,13 +146,14 @@ def test_odd_rows_get_predictions_that_ignore_later_outcomes(spark, awkward_dir,
     other = F.lit(77).cast(history.schema[outcome].dataType)
     is_outcome = (F.col("purchase_date") >= queries.DEFAULT_CUTOFF) & F.isnotnull(outcome)
     altered = F.when(is_outcome, other).otherwise(F.col(outcome))
-    store(history.withColumn(outcome, altered), Tables(spark, str(tmp_path)).path("card_transactions"))
+    store(history.withColumn(outcome, altered), f"{tmp_path}/card_transactions.parquet")
     assert_same_rows(query(spark, str(tmp_path)).select(*columns), predictions)
 
 
 def test_the_forecast_repeats_last_years_season_at_this_years_level(spark):
     sales = {"2023-09": "10", "2023-10": "30", "2023-11": "40", "2024-09": "20"}
-    history = purchases(spark, *({"purchase_date": f"{m}-05", "purchase_amount": a} for m, a in sales.items()))
+    rows = [{"purchase_date": f"{month}-05", "purchase_amount": sales[month]} for month in sales]
+    history = purchases(spark, *rows)
     forecast = forecast_city_sales(history, utc("2024-10-01"), months=2)
     assert_same_rows(forecast, [(1, "2024-10", 0.0, 20.0, 60.0), (1, "2024-11", 0.0, 20.0, 80.0)])
 
@@ -147,5 +161,6 @@ def test_the_forecast_repeats_last_years_season_at_this_years_level(spark):
 def test_fewer_patterns_than_segments(spark):
     rows = [{"merchant_id": name} for name in ("a", "b") for _ in range(20)] + [{"merchant_id": ""}]
     segmentation = segment_by_hours(purchases(spark, *rows, {"purchase_date": None}))
-    assert_same_rows(segmentation.merchants, [("a", 20, 0, 0.0), ("b", 20, 0, 0.0), ("", 1, None, None)])
+    expected = [("a", 20, 0, 0.0), ("b", 20, 0, 0.0), ("", 1, None, None)]
+    assert_same_rows(segmentation.merchants, expected)
     assert_same_rows(segmentation.segments, [(0, 2, [0.0] * 12 + [1.0] + [0.0] * 11)])

@@ -133,7 +133,8 @@ def test_as_of_join_equals_a_search_per_row(spark, skewed, any_size, chunk_size)
         begun = [
             (-99 if begins is None else begins, number)
             for owner, number, begins in versions
-            if key is not None and owner == key and (begins is None or at is not None and begins <= at)
+            if key is not None and owner == key
+            if begins is None or (at is not None and begins <= at)
         ]
         return max(begun)[1] if begun else None
 
@@ -220,12 +221,14 @@ def test_fill_gaps(spark):
 
 
 def test_spans_merge_across_a_pause_of_exactly_the_limit_but_no_more(spark):
-    times = [("00:00", "09:00"), ("05:00", "06:00"), ("11:00", "11:00"), ("13:00:00.000001", "14:00")]
-    spans = [("a", utc(f"2024-01-01T{first}"), utc(f"2024-01-01T{last}"), 1) for first, last in times]
+    firsts = ["00:00", "05:00", "11:00", "13:00:00.000001"]
+    lasts = ["09:00", "06:00", "11:00", "14:00"]
+    day = "2024-01-01T"
+    spans = [("a", utc(day + first), utc(day + last), 1) for first, last in zip(firsts, lasts)]
     spans = table(spark, "key string, first timestamp, last timestamp, n bigint", spans)
     merged = merge_spans(spans, ["key"], ("first", "last"), timedelta(hours=2), n=F.sum)
     assert_same_rows(
-        merged.select("last", "n"), [(micros("2024-01-01T11:00"), 3), (micros("2024-01-01T14:00"), 1)]
+        merged.select("last", "n"), [(micros(day + "11:00"), 3), (micros(day + "14:00"), 1)]
     )
 
 

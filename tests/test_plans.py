@@ -102,7 +102,8 @@ def test_unknown_columns_pass_through(spark, any_size):
     ],
 )
 def test_dates_without_a_zone_are_utc(spark, data_type, value, instant):
-    columns = f"purchase_date {data_type}, purchase_amount float, installments double, category string"
+    others = "purchase_amount float, installments double, category string"
+    columns = f"purchase_date {data_type}, {others}"
     normalized = cleaning.normalize(table(spark, columns, [(value, 2.5, -1.7, "")]))
     assert rows_of(normalized) == [(micros(instant), 2.5, -1, "")]
 

@@ -32,7 +32,8 @@ def test_quarantine_fails_before_writing_if_a_column_is_missing(spark, tmp_path)
 
 
 def test_files_with_a_blocking_finding_are_held(spark, awkward_dir, tmp_path):
-    findings = layouts.hold_back_files(Tables(spark, awkward_dir).feed_files, str(tmp_path)).collect()
+    files = Tables(spark, awkward_dir).feed_files
+    findings = layouts.hold_back_files(files, str(tmp_path)).collect()
     blocked = {(row.file_id,) for row in findings if row.finding != "extra"}
     assert 0 < len(blocked) < len({row.file_id for row in findings})
     assert_same_rows(spark.read.parquet(f"{tmp_path}/held"), blocked)
@@ -68,10 +69,10 @@ def generations(spark):
 def test_generations_may_share_a_folder(spark, generations, tmp_path):
     for rows in generations:
         rows.write.mode("append").parquet(str(tmp_path / "all files"))
-    columns = ("purchase_date", "purchase_amount", "category", "installments", "memo", "schema_version")
+    columns = ("purchase_date", "purchase_amount", "category", "installments", "memo")
     same = (micros("2024-01-15T12:00"), 10.0, "food")
     assert_same_rows(
-        read_generations(spark, str(tmp_path)).select(*columns),
+        read_generations(spark, str(tmp_path)).select(*columns, "schema_version"),
         [(*same, 0, None, 1), (*same, 3, None, 2), (*same, 3, "note", 3)],
     )
 

@@ -5,7 +5,6 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.builders import data_files, merchants, micros, purchases

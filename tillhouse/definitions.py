@@ -1,6 +1,6 @@
 """The meaning of each query, stated in plain SQL for DuckDB over the input tables.
 
-The files in each package's ``sql`` folder are written for clarity, not for scale. The tests hold the
+The files in each package's ``sql`` folder are written for clarity, not for scale. Tests hold the
 Spark code to them. ``${name}`` stands for the file of that name as a subquery.
 """
 

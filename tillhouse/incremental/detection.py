@@ -40,7 +40,7 @@ def compare_with_history(feed: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def detect_changes(feed: DataFrame, history: DataFrame, pending_path: str) -> DataFrame:
-    """Store the typed new and changed lines for the next merge, and return each purchase's verdict."""
+    """Store the typed new and changed lines for the next merge; return each purchase's verdict."""
     compared = materialize(compare_with_history(feed, history), "compared-lines")
     store(compared.where(F.col("status") != "unchanged"), pending_path)
     return compared.select(*PURCHASE_KEY, "file_id", "line_no", "status", "changed_columns")

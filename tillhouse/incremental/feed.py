@@ -32,7 +32,9 @@ def merge_feed(
     require_columns(feed, (*PURCHASE_KEY, *PURCHASE_COLUMNS, *FEED_VERSION), "feed")
     spark = feed.sparkSession
     bronze = bronze_table(spark, layers.bronze)
-    _take_in(feed if before is None else feed.where(F.col("received_at") < before), merchants, bronze)
+    if before is not None:
+        feed = feed.where(F.col("received_at") < before)
+    _take_in(feed, merchants, bronze)
     with bronze.changes_unseen_by(layers.silver) as months:
         if months:
             rows = derive_features(bronze.read(months).drop(BRONZE_MONTH))

@@ -14,6 +14,7 @@ WITH compared AS (
     LEFT JOIN ${dedupe_transactions} AS h ON f.transaction_id = h.transaction_id
 )
 SELECT transaction_id, file_id, line_no,
-       CASE WHEN is_new THEN 'new' WHEN differing = '' THEN 'unchanged' ELSE 'changed' END AS status,
+       CASE WHEN is_new THEN 'new' WHEN differing = '' THEN 'unchanged'
+            ELSE 'changed' END AS status,
        if(status = 'changed', differing, NULL) AS changed_columns
 FROM compared

@@ -37,7 +37,8 @@ def category_association(transactions: DataFrame) -> DataFrame:
         return F.sum("observed").over(Window.partitionBy("period", *keys)).cast("decimal(18,0)")
 
     # Scaled by n, observed and expected counts are whole numbers, so their differences are exact.
-    cells = cells.withColumn("n", margin()).withColumn("scaled", margin("city_id") * margin("category"))
+    cells = cells.withColumn("n", margin())
+    cells = cells.withColumn("scaled", margin("city_id") * margin("category"))
     n, scaled = F.col("n"), F.col("scaled")
     in_observed_cells = F.sum(F.pow(F.col("observed") * n - scaled, 2) / scaled)
     in_empty_cells = (n * n - F.sum(scaled)).cast("double")

@@ -100,7 +100,7 @@ def draw_sample(spark: SparkSession, path: str, one_in: int, seed: int) -> DataF
 
 
 def monthly_trend_from_sample(sample: DataFrame, one_in: int) -> DataFrame:
-    """Horvitz-Thompson estimates of each month's count and sales, with the latter's standard error."""
+    """Horvitz-Thompson estimates of each month's count and sales, and the sales' standard error."""
     amount = or_zero(F.col("purchase_amount").cast("double"))
     drawn = sample.groupBy(utc_month("purchase_date").alias("month")).agg(
         F.count("*").alias("sample_rows"),

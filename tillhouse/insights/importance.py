@@ -11,7 +11,7 @@ DAMPING = 0.85
 
 
 def city_merchant_importance(transactions: DataFrame, steps: int = 10) -> DataFrame:
-    """One row per merchant and city with its score after an even number of ``steps``; they sum to 1.
+    """Each merchant's and city's score after an even number of ``steps``. The scores sum to 1.
 
     The links are partitioned by merchant once. A pass over them carries the city scores to the
     merchants and back without shuffling them again, and so advances two steps. Even and odd steps
@@ -19,13 +19,16 @@ def city_merchant_importance(transactions: DataFrame, steps: int = 10) -> DataFr
     """
     if steps < 2 or steps % 2:
         raise ValueError("steps must be a positive even number")
-    counts = having(transactions, "merchant_id", "city_id").groupBy("merchant_id", "city_id").count()
+    pair = ("merchant_id", "city_id")
+    counts = having(transactions, *pair).groupBy(*pair).count()
     links = materialize(counts.withColumnRenamed("count", "weight"), "links")
     cities = _city_scores(links, steps // 2)
     merchants = (
         lookup(links, cities.drop("neighbour_count"), ["city_id"], "inner")
         .groupBy("merchant_id")
-        .agg(F.count("*").alias("neighbour_count"), _damped(F.sum(_from_city("odd"))).alias("score"))
+        .agg(
+            F.count("*").alias("neighbour_count"), _damped(F.sum(_from_city("odd"))).alias("score")
+        )
     )
     nodes = merchants.withColumn("node_type", F.lit("merchant")).unionByName(
         cities.withColumns({"node_type": F.lit("city"), "score": F.col("even")}),

@@ -7,7 +7,8 @@ WITH located AS (
            of_city::DOUBLE * of_category / sum(seen) OVER (PARTITION BY period) AS expected
     FROM (SELECT period, city_id, count(*) AS of_city FROM located GROUP BY ALL)
     JOIN (SELECT period, category, count(*) AS of_category FROM located GROUP BY ALL) USING (period)
-    LEFT JOIN (SELECT *, count(*) AS seen FROM located GROUP BY ALL) USING (period, city_id, category)
+    LEFT JOIN (SELECT *, count(*) AS seen FROM located GROUP BY ALL)
+        USING (period, city_id, category)
 )
 SELECT period,
        sum(observed)::BIGINT AS tx_count,

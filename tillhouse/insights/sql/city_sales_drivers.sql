@@ -16,7 +16,8 @@ FROM (SELECT city_id, count(*) AS tx_count, sum(purchase_amount)::DOUBLE AS sale
       FROM located
       GROUP BY ALL)
 LEFT JOIN (SELECT city_id, count(*) AS merchant_count, avg(n) AS tx_per_merchant,
-                  fsum(share) FILTER (place <= 5) AS top5_share, fsum(share * share) AS concentration
+                  fsum(share) FILTER (place <= 5) AS top5_share,
+                  fsum(share * share) AS concentration
            FROM merchant_shares
            GROUP BY ALL) USING (city_id)
 JOIN (SELECT city_id, 0 - fsum(share * ln(share)) AS category_entropy

@@ -11,5 +11,6 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month,
        cohort_size, count(*) AS active_merchants, count(*) / cohort_size AS active_share,
        sum(sales)::DOUBLE AS sales_amount, median(sales::DOUBLE) AS median_merchant_sales
 FROM active
-JOIN (SELECT cohort, count(DISTINCT merchant_id) AS cohort_size FROM active GROUP BY ALL) USING (cohort)
+JOIN (SELECT cohort, count(DISTINCT merchant_id) AS cohort_size FROM active GROUP BY ALL)
+    USING (cohort)
 GROUP BY cohort, month, cohort_size

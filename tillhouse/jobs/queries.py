@@ -48,7 +48,7 @@ def catalog_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_catalog_sql(
     spark: SparkSession, data_dir: str, sql: str = catalog.PEAK_HOUR_INSTALLMENTS_SQL
 ) -> DataFrame:
-    """The stored answer to SQL over all published tables; by default, installments at peak hours."""
+    """The stored answer to SQL over the published tables; by default installments at peak hours."""
     paths = _stored_silver(spark, data_dir)
     layers.publish(spark, paths.silver, paths.gold)
     database = _scratch_database(spark, catalog.layer_tables(paths.silver, paths.gold))

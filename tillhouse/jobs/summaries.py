@@ -61,7 +61,7 @@ def summarize_layers(spark: SparkSession, layers: Layers) -> DataFrame:
 
 
 def stack_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    """The five Gold tables as one, for tools that import a single table. Unused columns are null."""
+    """The five Gold tables as one, for tools that import a single table, with null where unused."""
     tables = [
         table.read(spark, gold_path)
         .withColumnsRenamed(_STACKED_NAMES)
@@ -79,11 +79,12 @@ def reconcile_layers(transactions: DataFrame, layers: Layers) -> DataFrame:
     merchant rows have multiplied purchases, and otherwise ``ok``.
     """
     spark = transactions.sparkSession
+    cells = SALES_CELLS.read(spark, layers.gold)
     by_month = {
         "raw": _by_purchase_month(normalize(transactions)),
         "bronze": _by_purchase_month(read_bronze(spark, layers.bronze)),
         "silver": _monthly(read_silver(spark, layers.silver), F.count("*"), "purchase_amount"),
-        "gold": _monthly(SALES_CELLS.read(spark, layers.gold), F.sum("sales_count"), "sales_amount"),
+        "gold": _monthly(cells, F.sum("sales_count"), "sales_amount"),
     }
     tagged = [totals.withColumn("layer", F.lit(layer)) for layer, totals in by_month.items()]
 
@@ -110,7 +111,8 @@ def reconcile_layers(transactions: DataFrame, layers: Layers) -> DataFrame:
 
 
 def _monthly(rows: DataFrame, row_count: Column, amount: str) -> DataFrame:
-    return rows.groupBy("year_month").agg(row_count.alias("rows"), exact_sum(amount).alias("amount"))
+    total = exact_sum(amount).alias("amount")
+    return rows.groupBy("year_month").agg(row_count.alias("rows"), total)
 
 
 def _by_purchase_month(purchases: DataFrame) -> DataFrame:

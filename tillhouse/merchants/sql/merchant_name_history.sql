@@ -2,7 +2,8 @@ WITH states AS (
     SELECT merchant_id, NULL::TIMESTAMPTZ AS since, true AS active, merchant_name
     FROM ${smallest_names}
     UNION ALL
-    SELECT merchant_id, changed_at, op <> 'delete', if(op <> 'delete', nullif(merchant_name, ''), NULL)
+    SELECT merchant_id, changed_at, op <> 'delete',
+           if(op <> 'delete', nullif(merchant_name, ''), NULL)
     FROM merchant_changes
     WHERE merchant_id <> ''
     QUALIFY row_number() OVER (PARTITION BY merchant_id, changed_at ORDER BY change_id DESC) = 1

@@ -1,5 +1,6 @@
 SELECT transaction_id, t.merchant_id, purchase_date,
-       coalesce(if(c.change_id IS NULL, m.merchant_name, nullif(c.merchant_name, '')), t.merchant_id)
+       coalesce(if(c.change_id IS NULL, m.merchant_name, nullif(c.merchant_name, '')),
+                t.merchant_id)
            AS merchant_name,
        c.change_id
 FROM (SELECT *, row_number() OVER () AS row_no FROM card_transactions) AS t

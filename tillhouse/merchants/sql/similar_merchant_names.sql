@@ -1,5 +1,8 @@
 WITH names AS (
-    SELECT merchant_name, plain, count(*) AS n FROM ${plain_names} WHERE plain IS NOT NULL GROUP BY ALL
+    SELECT merchant_name, plain, count(*) AS n
+    FROM ${plain_names}
+    WHERE plain IS NOT NULL
+    GROUP BY ALL
 ), shortened AS (
     SELECT plain, position, left(plain, position - 1) || substr(plain, position + 1) AS rest
     FROM (SELECT DISTINCT plain, unnest(generate_series(1, length(plain))) AS position FROM names)

@@ -71,7 +71,7 @@ class CategoryModel:
         )
 
     def _own_evidence(self, purchases: DataFrame) -> DataFrame:
-        """For each merchant and context to predict, its best own category and its total evidence."""
+        """For each merchant and context to predict, its best own category and total evidence."""
         situations = purchases.select("merchant_id", *_CONTEXT).distinct()
         options = lookup(
             situations.join(self.merchants, "merchant_id"),

@@ -12,7 +12,7 @@ from tillhouse.functions.calendar import (
     utc_midnight,
     utc_month,
 )
-from tillhouse.functions.columns import or_zero
+from tillhouse.functions.columns import or_zero, sum_where
 from tillhouse.functions.money import exact_sum
 from tillhouse.models.features import split_at
 from tillhouse.sources.scratch import materialize
@@ -69,8 +69,9 @@ def _without_outliers(training: DataFrame) -> Column:
     amount = F.col("purchase_amount").cast("double")
     # Powers of two make a tiny histogram, and one that doesn't depend on the order of the rows.
     sizes = training.groupBy(F.ceil(F.log2(F.abs(amount) + 1)).alias("size")).count()
-    limit = sizes.agg(F.pow(2, F.percentile("size", 0.99, F.col("count"))) * _OUTLIER_FACTOR).first()[0]
-    return F.when(F.abs(amount) > F.lit(limit), F.signum(amount) * F.lit(limit)).otherwise(amount)
+    usual_maximum = F.pow(2, F.percentile("size", 0.99, F.col("count")))
+    limit = F.lit(sizes.agg(usual_maximum * _OUTLIER_FACTOR).first()[0])
+    return F.when(F.abs(amount) > limit, F.signum(amount) * limit).otherwise(amount)
 
 
 def _recency() -> Column:
@@ -91,13 +92,13 @@ def _city_shares(history: DataFrame) -> DataFrame:
 
 
 def _all_cities_forecast(history: DataFrame, months: int) -> Column:
-    """An array with the total for each month ahead. Without a year of history it is the recent mean."""
+    """An array with the total of each month ahead; the recent mean where last year's is lacking."""
     same_month = Window.partitionBy(F.pmod("offset", F.lit(MONTHS_PER_YEAR))).orderBy("offset")
     a_year_before = same_month.rangeBetween(-MONTHS_PER_YEAR, -MONTHS_PER_YEAR)
     totals = _all_cities(history).withColumn("earlier", F.max("regular").over(a_year_before))
 
     comparable = (F.col("offset") >= -MONTHS_PER_YEAR) & (F.col("earlier") > 0)
-    growth = F.sum(F.when(comparable, F.col("regular"))) / F.sum(F.when(comparable, F.col("earlier")))
+    growth = F.try_divide(sum_where("regular", comparable), sum_where("earlier", comparable))
     recent_mean = F.try_divide(F.sum(F.col("regular") * _recency()), F.sum(_recency()))
 
     def ahead(offset: int) -> Column:

@@ -41,7 +41,7 @@ class InstallmentModel:
         rate = self.counts.agg(F.sum("split") / F.sum("all")).scalar()
         for depth, keys in enumerate(_LEVELS):
             split, seen = f"_split_{depth}", f"_all_{depth}"
-            level = self.counts.groupBy(*keys).agg(F.sum("split").alias(split), F.sum("all").alias(seen))
+            level = self.counts.groupBy(*keys).sum("split", "all").toDF(*keys, split, seen)
             rows = lookup(rows, level, keys)
             rate = (or_zero(split) + _PRIOR_PURCHASES * rate) / (or_zero(seen) + _PRIOR_PURCHASES)
         return rows.select(*purchases.columns, rate.alias("probability"))

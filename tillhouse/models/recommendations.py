@@ -30,7 +30,7 @@ def recommend_cities(training: DataFrame, k: int = 3) -> DataFrame:
     )
     keys = ["of_peers", "home_state", "position"]
     scores = (
-        lookup(wanted, materialize(_rankings(presence), "rankings"), keys, "inner", match_nulls=True)
+        lookup(wanted, rankings, keys, "inner", match_nulls=True)
         .groupBy("merchant_id", "city_id")
         .agg(F.max("score").alias("score"))
         .join(presence, ["merchant_id", "city_id"], "left_anti")
@@ -41,19 +41,20 @@ def recommend_cities(training: DataFrame, k: int = 3) -> DataFrame:
 
 def _presence(training: DataFrame) -> DataFrame:
     """One row per merchant and city that it sells in, with the merchant's home state."""
-    places = having(training, "merchant_id", "city_id").groupBy("merchant_id", "city_id", "state_id")
+    located = having(training, "merchant_id", "city_id")
+    places = located.groupBy("merchant_id", "city_id", "state_id")
     busiest_first = Window.partitionBy("merchant_id").orderBy(*best_first("count", "state_id"))
     home_state = F.first("state_id").over(busiest_first).alias("home_state")
     return places.count().select("merchant_id", "city_id", home_state).distinct()
 
 
 def _rankings(presence: DataFrame) -> DataFrame:
-    """The cities by ``position``: in one ranking ``of_peers`` per home state, and in one overall."""
+    """The cities by ``position``, in a ranking ``of_peers`` per home state and in one overall."""
     peers = presence.groupBy("home_state", "city_id").count()
     sellers = F.sum("count").over(Window.partitionBy("city_id"))
     scored = peers.withColumn("reach", sellers / (sellers + peers.agg(F.max("count")).scalar()))
     local = scored.withColumns({"of_peers": F.lit(True), "score": F.col("count") + F.col("reach")})
-    overall = scored.select("city_id", F.lit(False).alias("of_peers"), F.col("reach").alias("score"))
+    overall = scored.selectExpr("city_id", "false AS of_peers", "reach AS score")
     ranking = Window.partitionBy("of_peers", "home_state").orderBy(*best_first("score", "city_id"))
     return local.unionByName(overall.distinct(), allowMissingColumns=True).select(
         "of_peers", "home_state", F.row_number().over(ranking).alias("position"), "city_id", "score"

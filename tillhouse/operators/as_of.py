@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import floor_div, or_zero
@@ -44,7 +44,8 @@ def as_of_join(
     located = rows.withColumn("_chunk", F.lit(0).cast("bigint"))
     for span in _spans_below(most, chunk_size):
         number, wider = F.col("number"), span * chunk_size
-        borders = _in_chunks(numbered.where((number % span == 0) & (number % wider > 0)), keys, wider)
+        is_border = (number % span == 0) & (number % wider > 0)
+        borders = _in_chunks(numbered.where(is_border), keys, wider)
         located = lookup(located, materialize(borders.drop("_versions"), "borders"), chunk)
         narrowed = F.col("_chunk") * chunk_size + begun_count
         located = located.withColumn("_chunk", narrowed).drop("_beginnings")

@@ -40,7 +40,8 @@ def with_group_totals(rows: DataFrame, spread_by: str, **totals: GroupTotal) ->
     totalled, one row per piece takes part in the window, and rows are joined to their own piece.
     """
     piece = [*dict.fromkeys(key for total in totals.values() for key in total.keys), SALT]
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salt_count(rows.sparkSession)))
+    salts = salt_count(rows.sparkSession, per_partition=2)
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
     of_pieces = salted.groupBy(*piece).agg(
         *(total.function(total.value).alias(name) for name, total in totals.items())
     )

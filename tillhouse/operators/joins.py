@@ -10,15 +10,14 @@ from tillhouse.functions.columns import quoted
 
 SALT = "_salt"
 
-_SALTS_PER_PARTITION = 16
 _MAX_SALTS = 1024
 _HOT_KEY_SAMPLE = 0.01
 
 
-def salt_count(spark: SparkSession) -> int:
+def salt_count(spark: SparkSession, per_partition: int = 16) -> int:
     """Into how many pieces a hot key is split: enough for hashing to deal them out evenly."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _SALTS_PER_PARTITION, _MAX_SALTS)
+    return min(partitions * per_partition, _MAX_SALTS)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -1,6 +1,6 @@
 """The sections of the business report: the Gold questions rounded and ordered for readers.
 
-Rounding comes before ranking and sorting, so that the order agrees with the figures shown. The city,
+Rounding comes before ranking and sorting, so the order agrees with the figures shown. The city,
 month and hour sections add up cells that are already rounded, so that all sections tally.
 """
 

@@ -1,6 +1,7 @@
 -- The feed lines with null for every unreadable value; the text as delivered is in "raw".
 SELECT * REPLACE (
-    CASE WHEN regexp_full_match(trim(purchase_date, ' '), '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?')
+    CASE WHEN regexp_full_match(trim(purchase_date, ' '),
+                                '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?')
          THEN timezone('UTC', try_cast(trim(purchase_date) AS TIMESTAMP))
          WHEN regexp_full_match(trim(purchase_date, ' '),
                                 '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')

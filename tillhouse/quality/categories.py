@@ -12,8 +12,9 @@ from tillhouse.operators.scans import group_sum, running_sum, scan_in_order
 
 
 def missing_counts() -> list[Column]:
-    """Aggregates: ``tx_count`` of all purchases and ``missing_count`` of those without a category."""
-    return [F.count("*").alias("tx_count"), F.count_if(category_is_missing()).alias("missing_count")]
+    """Aggregates: ``tx_count`` of all purchases, ``missing_count`` of those without a category."""
+    missing = F.count_if(category_is_missing())
+    return [F.count("*").alias("tx_count"), missing.alias("missing_count")]
 
 
 def missing_share() -> Column:

@@ -14,7 +14,7 @@ def reconcile_deliveries(files: DataFrame, feed: DataFrame) -> DataFrame:
     """Compare the lines that landed for each file with the number that its sender declared.
 
     ``status`` is ``complete``, ``short`` or ``over``; or ``undeclared`` without a declared number,
-    or ``unregistered`` for lines of a file that the register lacks. A line stored twice counts once.
+    or ``unregistered`` for a file that the register lacks. A line stored twice counts once.
     """
     landed = feed.groupBy("file_id").agg(
         F.count("*").alias("stored_rows"), F.count_distinct("line_no").alias("distinct_lines")

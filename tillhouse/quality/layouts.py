@@ -34,7 +34,7 @@ _FILE_ORDER = ("business_date", "delivered_at", "file_id")
 
 
 def layout_findings(files: DataFrame, required: Mapping[str, str] = REQUIRED_COLUMNS) -> DataFrame:
-    """One row per file and column that is ``repeated``, ``missing``, ``extra`` or of ``wrong_type``.
+    """Each file's columns that are ``repeated``, ``missing``, ``extra`` or of ``wrong_type``.
 
     Only an extra column is not ``blocking``, since unknown columns pass through.
     """
@@ -128,7 +128,8 @@ def _declared_entries() -> Column:
     """The declared columns that have a name, lower-cased. A null list is empty."""
     named = F.filter("declared_columns", lambda entry: entry["column_name"].isNotNull())
     lowered = F.transform(
-        named, lambda entry: _entry(ascii_lower(entry["column_name"]), ascii_lower(entry["data_type"]))
+        named,
+        lambda entry: _entry(ascii_lower(entry["column_name"]), ascii_lower(entry["data_type"])),
     )
     return F.coalesce(lowered, F.array())
 

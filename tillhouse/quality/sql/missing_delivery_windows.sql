@@ -7,7 +7,8 @@ owed AS (
     GROUP BY acquirer
 ), uncovered AS (
     SELECT *,
-           business_date - row_number() OVER (PARTITION BY acquirer ORDER BY business_date)::INT AS run
+           business_date - row_number() OVER (PARTITION BY acquirer ORDER BY business_date)::INT
+               AS run
     FROM owed
     ANTI JOIN feed_files USING (acquirer, business_date)
 )

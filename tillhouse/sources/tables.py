@@ -92,7 +92,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in all given columns. Unlike ``dropna``, this filter reaches the scan."""
+    """The rows with a value in all given columns. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(and_, map(F.isnotnull, columns)))
 
 

@@ -58,7 +58,7 @@ class StreamJob(ABC):
         """The job's queries, by the name of their checkpoint."""
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        """Start a batch every ``interval``, such as ``"5 minutes"``, or else run until caught up."""
+        """Start a batch every ``interval``, such as ``"5 minutes"``, or run until caught up."""
         reader = self.spark.readStream.schema(self.schema)
         arriving = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -56,11 +56,13 @@ class TradingSessions(StreamJob):
         sessions = merge_spans(
             spans, ["merchant_id"], _BOUNDS, self.max_pause, tx_count=F.sum, sales_amount=exact_sum
         )
-        stored.rewrite(months, sessions.withColumn(stored.column, year_month("last_purchase")), label)
+        sessions = sessions.withColumn(stored.column, year_month("last_purchase"))
+        stored.rewrite(months, sessions, label)
 
     def _months_within_reach(self, spans: DataFrame) -> list[Partition]:
         """The batch's own months, and all in which a session may end that it could join."""
-        reach = F.timestamp_micros(F.unix_micros(F.min("first_purchase")) - in_micros(self.max_pause))
+        first = F.unix_micros(F.min("first_purchase"))
+        reach = F.timestamp_micros(first - in_micros(self.max_pause))
         reaches = dict(spans.groupBy(year_month("last_purchase")).agg(year_month(reach)).collect())
         if not reaches:
             return []
