@@ -141,6 +141,19 @@ def test_reruns_replace_exactly_their_months(spark, listed, silver_path):
     assert months.finished_reruns(spark, silver_path) == [window, window]
 
 
+def test_corrections_survive_a_feed_merge_and_return_after_a_rerun(spark, listed, paths):
+    history, correction = purchases(spark, *HISTORY), changes(spark, MOVED)
+    layers.build_layers(history, listed, paths)
+    merge_corrections(correction, listed, paths.silver)
+    merge_feed(feed_lines(spark, {"transaction_id": 9}), listed, paths)
+    corrected = [UNTOUCHED, HISTORY[3], MOVED]
+    assert_silver_of(spark, paths.silver, listed, *corrected, {"transaction_id": 9})
+
+    months.rerun_months(history, listed, paths.silver, ["2024-01"])
+    merge_corrections(correction, listed, paths.silver)
+    assert_silver_of(spark, paths.silver, listed, *corrected)
+
+
 def test_a_misspelt_month_is_refused(spark, listed, tmp_path):
     with pytest.raises(ValueError, match="2024-1"):
         months.rerun_months(purchases(spark), listed, str(tmp_path), ["2024-1"])

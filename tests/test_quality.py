@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import feed_lines, micros, purchases
 from tests.comparing import assert_same_rows
-from tillhouse.quality import layouts, profile
+from tillhouse.quality import deliveries, layouts, profile, values
 from tillhouse.quality.generations import read_generations
 from tillhouse.quality.quarantine import quarantine
 from tillhouse.sources.tables import Tables
@@ -50,6 +50,23 @@ def test_versions_and_alerts_are_stored(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/alerts"), alerts)
 
 
+def test_a_file_counts_as_resent_only_if_every_line_agrees(spark):
+    def file(file_id, day, *amounts):
+        sent = {"file_id": file_id, "received_at": f"2025-01-0{day}", "transaction_id": 1}
+        return [{**sent, "line_no": at, "purchase_amount": text} for at, text in enumerate(amounts)]
+
+    original, again = file(9, 1, "5", None), file(2, 3, "5", None)
+    others = file(3, 3, "5") + file(4, 3, None, "5") + file(5, 3, "5.0", None)
+    found = deliveries.resent_files(feed_lines(spark, *original, *again, again[0], *others))
+    assert_same_rows(found.drop("arrived_at"), [(2, 2, 9)])
+
+
+def test_categories_in_another_unicode_form_are_variants(spark):
+    spellings = ["caf\u00e9", "caf\u00e9", " Cafe\u0301", "cafe"]
+    found = values.category_variants(purchases(spark, *({"category": s} for s in spellings)))
+    assert_same_rows(found, [(spellings[2], 1, 10.0, spellings[0])])
+
+
 def test_an_empty_table_still_has_a_profile(spark):
     found = profile.profile_columns(purchases(spark), ["category"])
     assert_same_rows(found, [("category", "string", 0, 0, 0, 0, 0, 0)])

@@ -56,7 +56,7 @@ def test_a_stopped_merge_is_applied_exactly_once_when_repeated(spark, stored, st
 
 
 def test_recovery_restores_a_partition_that_a_stopped_rewrite_had_removed(spark, stored):
-    with crash(PartitionedTable, "replace"):
+    with crash(PartitionedTable, "_publish"):
         stored.merge(monthly(spark, (10, "2024-02")), added_up)
     for path in data_files(f"{stored.path}/year_month=2024-02"):
         path.unlink()

@@ -40,6 +40,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_start(day: ColumnOrName) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def utc_month(instant: ColumnOrName) -> Column:
     """The first day of a timestamp's UTC month: cheaper to group by than its label."""
     return F.trunc(utc_day(instant), "month")

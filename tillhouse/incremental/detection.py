@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import joined_labels
 from tillhouse.incremental.upsert import PURCHASE_KEY, latest_lines
 from tillhouse.operators.groups import latest_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import matching
 from tillhouse.plans.cleaning import normalize
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import PURCHASE_COLUMNS, store
@@ -28,7 +28,7 @@ def compare_with_history(feed: DataFrame, history: DataFrame) -> DataFrame:
     """
     delivered = feed.select(*PURCHASE_KEY).distinct()
     known = history.select(*PURCHASE_KEY, *PURCHASE_COLUMNS, "received_at")
-    known = normalize(latest_deliveries(lookup(known, delivered, PURCHASE_KEY, "left_semi")))
+    known = normalize(latest_deliveries(matching(known, delivered, "transaction_id")))
     known = known.select(*PURCHASE_KEY, F.struct(*PURCHASE_COLUMNS).alias("_known"))
 
     is_new = F.isnull("_known")

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.gold import update_gold
 from tillhouse.incremental.upsert import FEED_VERSION, PURCHASE_KEY, latest_lines, replace_purchases
-from tillhouse.jobs.layers import (
-    BRONZE_MONTH,
-    Layers,
-    bronze_table,
-    silver_table,
-    with_bronze_month,
-)
+from tillhouse.jobs.layers import Layers, bronze_table, silver_table, with_bronze_month
 from tillhouse.plans.cleaning import derive_features, to_bronze
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import PURCHASE_COLUMNS, require_columns
 
@@ -26,30 +20,36 @@ def merge_feed(
     """Take in the feed lines that landed since the last run, and ``before`` a time if one is given.
 
     The last line of each purchase replaces all stored rows of its id, or is inserted. Bronze,
-    Silver and Gold change only in the months concerned. Each layer catches up with the one before
-    it from stored records, so a run that failed anywhere is completed by running again.
+    Silver and Gold change only in the months concerned. The arrival window is recorded once both
+    layers hold it, and Gold catches up with Silver by itself, so a run that failed anywhere is
+    completed by running again.
     """
     require_columns(feed, (*PURCHASE_KEY, *PURCHASE_COLUMNS, *FEED_VERSION), "feed")
-    spark = feed.sparkSession
-    bronze = bronze_table(spark, layers.bronze)
-    if before is not None:
-        feed = feed.where(F.col("received_at") < before)
-    _take_in(feed, merchants, bronze)
-    with bronze.changes_unseen_by(layers.silver) as months:
-        if months:
-            rows = derive_features(bronze.read(months).drop(BRONZE_MONTH))
-            silver_table(spark, layers.silver).replace(months, rows)
-    update_gold(spark, layers.silver, layers.gold)
-
-
-def _take_in(feed: DataFrame, merchants: DataFrame, bronze: PartitionedTable) -> None:
-    """Merge the lines after the last recorded arrival window into Bronze, and record theirs."""
-    windows = bronze.ledger("arrival_windows")
+    spark, landed = feed.sparkSession, F.col("received_at")
+    windows = bronze_table(spark, layers.bronze).ledger("arrival_windows")
     after = windows.last().get("through_micros")
     if after is not None:
-        feed = feed.where(F.col("received_at") > F.timestamp_micros(F.lit(after)))
+        feed = feed.where(landed > F.timestamp_micros(F.lit(after)))
+    if before is not None:
+        feed = feed.where(landed < before)
+
     lines = materialize(latest_lines(feed), "feed-lines")
-    through = lines.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    through = lines.agg(F.max(F.unix_micros(landed))).first()[0]
     if through is not None:
-        replace_purchases(bronze, lines, with_bronze_month(to_bronze(lines, merchants)))
+        _upsert(lines, merchants, layers)
         windows.append(after_micros=after, through_micros=through)
+    update_gold(spark, layers.silver, layers.gold)
+
+
+def _upsert(lines: DataFrame, merchants: DataFrame, layers: Layers) -> None:
+    """Silver gets its own merge, since rebuilding it from Bronze would undo its corrections."""
+    spark = lines.sparkSession
+    bronze, silver = bronze_table(spark, layers.bronze), silver_table(spark, layers.silver)
+    rows = materialize(to_bronze(lines, merchants), "named-lines")
+    run_together(
+        spark,
+        [
+            lambda: replace_purchases(bronze, lines, with_bronze_month(rows)),
+            lambda: replace_purchases(silver, lines, derive_features(rows)),
+        ],
+    )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import matching
 from tillhouse.plans.cleaning import to_silver
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import PURCHASE_COLUMNS, require_columns, with_leading
@@ -40,13 +40,11 @@ class FileLoads:
             files = files.join(self.loaded_files(), "file_id", "left_anti")
         self._files.replace([run], files.withColumn(LOAD_RUN, F.lit(run)))
 
-        new_files = self._files.read([run]).select("file_id")
-        file_count, lowest = new_files.agg(F.count("*"), F.min("file_id")).first()
-        # File ids tend to rise, so this bound lets the scan skip most of the older feed.
-        recent = feed.where(F.col("file_id") >= F.lit(lowest))
-        rows = to_silver(lookup(recent, new_files, ["file_id"], "left_semi"), merchants)
+        new_files = self._files.read([run])
+        rows = to_silver(matching(feed, new_files, "file_id"), merchants)
         rows = with_leading(rows, feed.columns).withColumn(LOAD_RUN, F.lit(run))
         self._silver.replace([run], rows)
+        file_count = new_files.count()
         self._finished.append(files=file_count)
         return file_count
 

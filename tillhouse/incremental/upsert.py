@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import latest_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import conform
 
@@ -39,7 +39,7 @@ def replace_purchases(layer: PartitionedTable, ids: DataFrame, rows: DataFrame)
     layer.recover()
     stored = layer.read()
     ids = ids.select(*PURCHASE_KEY)
-    found = lookup(stored.select(*PURCHASE_KEY, layer.column), ids, PURCHASE_KEY, "left_semi")
+    found = matching(stored.select(*PURCHASE_KEY, layer.column), ids, "transaction_id")
     months = layer.partitions_of(found.select(layer.column).union(rows.select(layer.column)))
     kept = lookup(stored.where(layer.within(months)), ids, PURCHASE_KEY, "left_anti")
     layer.rewrite(months, conform(rows, stored.schema).unionByName(kept))

@@ -53,6 +53,11 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.seasonality(Tables(spark, data_dir).transactions)
 
 
+def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days of the week are strong or weak for each category."""
+    return trends.weekday_pattern(Tables(spark, data_dir).transactions)
+
+
 def city_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly sales with growth on the last month and the last year."""
     return trends.monthly_growth(Tables(spark, data_dir).transactions)

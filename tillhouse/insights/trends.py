@@ -3,6 +3,8 @@
 Purchases are totalled per period first, so the windows here are only as long as the calendar.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,42 +31,55 @@ def seasonality(transactions: DataFrame) -> DataFrame:
 
     Every month in which anything at all was sold counts, with 0 for a category that sold nothing.
     """
-    month = utc_month("purchase_date").alias("month")
-    monthly = (
+    return _cycle(transactions, utc_month, F.month, "month_of_year")
+
+
+def weekday_pattern(transactions: DataFrame) -> DataFrame:
+    """Like :func:`seasonality` for the UTC days of the week, from 1 for Monday to 7 for Sunday."""
+    return _cycle(transactions, utc_day, lambda day: F.weekday(day) + 1, "day_of_week")
+
+
+def _cycle(
+    transactions: DataFrame,
+    period_of: Callable[[str], Column],
+    phase_of: Callable[[str], Column],
+    phase: str,
+) -> DataFrame:
+    """Mean sales over the periods, such as months, that share a phase, such as being a December."""
+    period = period_of("purchase_date").alias("period")
+    periods = (
         having(transactions, "purchase_date")
-        .groupBy(category_or_unknown().alias("category"), month)
+        .groupBy(category_or_unknown().alias("category"), period)
         .agg(exact_sum("purchase_amount").alias("amount"))
-        .withColumn("month_of_year", F.month("month"))
+        .withColumn(phase, phase_of("period"))
     )
-    monthly = materialize(monthly, "category-months")
-    years = monthly.groupBy("month_of_year").agg(F.count_distinct("month").alias("years"))
-    observed = years.agg(_by_month_of_year("years")).scalar()
+    periods = materialize(periods, "category-periods")
+
+    def by_phase(value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(phase, value)))
+
+    occurrences = periods.groupBy(phase).agg(F.count_distinct("period").alias("occurrences"))
     totals = (
-        monthly.groupBy("category", "month_of_year")
+        periods.groupBy("category", phase)
         .agg(in_cents(exact_sum("amount")).alias("cents"))
         .groupBy("category")
-        .agg(_by_month_of_year("cents").alias("cents"))
-        .withColumn("observed", observed)
-        .select("category", "cents", F.explode("observed").alias("month_of_year", "years"))
+        .agg(by_phase("cents").alias("cents"))
+        .withColumn("observed", occurrences.agg(by_phase("occurrences")).scalar())
+        .select("category", "cents", F.explode("observed").alias(phase, "occurrences"))
     )
-    mean = or_zero(F.try_element_at("cents", "month_of_year")) / F.col("years")
+    mean = or_zero(F.try_element_at("cents", phase)) / F.col("occurrences")
     category = Window.partitionBy("category")
-    average_month = F.avg("mean").over(category)
-    rank = F.row_number().over(category.orderBy(*best_first("mean", "month_of_year")))
+    average = F.avg("mean").over(category)
+    rank = F.row_number().over(category.orderBy(*best_first("mean", phase)))
     return totals.withColumn("mean", mean).select(
         "category",
-        "month_of_year",
+        phase,
         (F.col("mean") / 100).alias("avg_sales"),
-        F.when(average_month > 0, F.col("mean") / average_month).alias("seasonal_index"),
+        F.when(average > 0, F.col("mean") / average).alias("seasonal_index"),
         (rank == 1).alias("is_peak"),
     )
 
 
-def _by_month_of_year(value: str) -> Column:
-    """Aggregate: a map with at most twelve entries."""
-    return F.map_from_entries(F.collect_list(F.struct("month_of_year", value)))
-
-
 def monthly_growth(transactions: DataFrame) -> DataFrame:
     """Each city's monthly sales with growth on the month and the year before, and a 3-month mean.
 

@@ -22,7 +22,7 @@ from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import PURCHASE_COLUMNS, require_columns
 
 # Bronze has no month column; this one exists only in its folder names.
-BRONZE_MONTH = "purchase_month"
+BRONZE_MONTH = "bronze_month"
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The report job: from the raw files to the eight report tables, without any stored layer."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,10 @@ def read_section(spark: SparkSession, report_path: str, name: str) -> DataFrame:
 def summarize_report(spark: SparkSession, report_path: str) -> DataFrame:
     """Row count and control total of each stored section."""
     sections = {
-        name: (read_section(spark, report_path, name), section.measure)
+        name: (partial(read_section, spark, report_path, name), section.measure)
         for name, section in SECTIONS.items()
     }
-    return control_totals("section", sections)
+    return control_totals(spark, "section", sections)
 
 
 def _merchant_sections(sales: Sales) -> dict[str, DataFrame]:
@@ -76,10 +77,10 @@ def _merchant_sections(sales: Sales) -> dict[str, DataFrame]:
 
 
 def _cell_sections(sales: Sales) -> dict[str, DataFrame]:
-    totals = TotalledSales(materialize(sales.by(*CELL_GRAIN), "cell-totals"))
-    cells = report.sales_cells(totals)
+    totals = materialize(sales.by(*CELL_GRAIN), "cell-totals")
+    cells = report.as_sales_cells(totals)
     return {
-        "report_peak_hours": report.peak_hours(totals),
+        "report_peak_hours": report.peak_hours(TotalledSales(totals)),
         "report_sales_cells": cells,
         "top_cities": report.top_cities(cells),
         "monthly_trend": report.monthly_trend(cells),

@@ -1,6 +1,6 @@
 """Views of what the jobs have stored. They only read, and take every figure from the files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.functions.money import exact_sum
 from tillhouse.jobs.layers import GOLD_TABLES, SALES_CELLS, Layers, read_bronze, read_silver
 from tillhouse.plans.cleaning import normalize
+from tillhouse.session import run_together
 
 # The column of each Gold table whose sum serves as its control total.
 _GOLD_MEASURES = {
@@ -36,28 +37,34 @@ _STACKED_COLUMNS = (
 )
 
 
-def control_totals(label: str, datasets: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per dataset: its name in column ``label``, its rows and the sum of its measure."""
-    totals = [
-        rows.agg(
+def control_totals(
+    spark: SparkSession, label: str, datasets: Mapping[str, tuple[Callable[[], DataFrame], str]]
+) -> DataFrame:
+    """One row per dataset: its name in column ``label``, its rows and the sum of its measure.
+
+    Each dataset is given as a reader and a measure; their folders are listed side by side.
+    """
+
+    def total(name: str) -> DataFrame:
+        read, measure = datasets[name]
+        return read().agg(
             F.lit(name).alias(label),
             F.count("*").alias("row_count"),
             exact_sum(measure).alias("measure_total"),
         )
-        for name, (rows, measure) in datasets.items()
-    ]
-    return reduce(DataFrame.union, totals)
+
+    return reduce(DataFrame.union, run_together(spark, [partial(total, name) for name in datasets]))
 
 
 def summarize_layers(spark: SparkSession, layers: Layers) -> DataFrame:
     """Row count and control total of Bronze, Silver and each Gold table."""
     datasets = {
-        "bronze": (read_bronze(spark, layers.bronze), "purchase_amount"),
-        "silver": (read_silver(spark, layers.silver), "purchase_amount"),
+        "bronze": (partial(read_bronze, spark, layers.bronze), "purchase_amount"),
+        "silver": (partial(read_silver, spark, layers.silver), "purchase_amount"),
     }
     for table in GOLD_TABLES:
-        datasets[table.name] = (table.read(spark, layers.gold), _GOLD_MEASURES[table.name])
-    return control_totals("dataset", datasets)
+        datasets[table.name] = (partial(table.read, spark, layers.gold), _GOLD_MEASURES[table.name])
+    return control_totals(spark, "dataset", datasets)
 
 
 def stack_gold(spark: SparkSession, gold_path: str) -> DataFrame:

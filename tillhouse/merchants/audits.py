@@ -38,6 +38,22 @@ def unnamed_ids(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
+def repairable_ids(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The unlisted ids that equal exactly one ``listed_id`` but for case and outer spaces."""
+    listed = (
+        listings(merchants)
+        .groupBy(plain_name("merchant_id").alias("plain_id"))
+        .agg(F.min("merchant_id").alias("listed_id"), F.max("merchant_id").alias("last_id"))
+        .where(F.col("listed_id") == F.col("last_id"))
+    )
+    return (
+        sales_per_id(transactions)
+        .join(listed, plain_name("merchant_id") == F.col("plain_id"))
+        .where(F.col("merchant_id") != F.col("listed_id"))
+        .select("merchant_id", "listed_id", "tx_count", "sales_amount")
+    )
+
+
 def repeated_ids(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """The ids that are listed more than once, with the rows and sales that this adds to a layer."""
     repeated = (

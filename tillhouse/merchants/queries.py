@@ -47,6 +47,12 @@ def name_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unnamed_ids(tables.transactions, tables.merchants)
 
 
+def merchant_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted merchant ids that only misspell a listed one, with the sales to win back."""
+    tables = Tables(spark, data_dir)
+    return audits.repairable_ids(tables.transactions, tables.merchants)
+
+
 def merchant_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated merchant ids inflate the rows and sales of every layer."""
     tables = Tables(spark, data_dir)

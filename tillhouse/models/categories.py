@@ -65,9 +65,7 @@ class CategoryModel:
         return scored.select(
             *purchases.columns,
             F.coalesce(best["category"], commonest["category"]).alias("predicted_category"),
-            F.coalesce(F.when(probability > 1, 1.0), probability, commonest["score"]).alias(
-                "confidence"
-            ),
+            F.round(F.coalesce(probability, commonest["score"]), 6).alias("confidence"),
         )
 
     def _own_evidence(self, purchases: DataFrame) -> DataFrame:

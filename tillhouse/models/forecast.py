@@ -60,7 +60,7 @@ def forecast_city_sales(transactions: DataFrame, cutoff: datetime, months: int =
             month_label(F.add_months(first_month, "offset")).alias("year_month"),
             or_zero("sales").alias("actual_sales"),
             "naive_sales",
-            F.greatest(F.col("share") * all_cities, F.lit(0.0)).alias("forecast_sales"),
+            F.greatest(F.round(F.col("share") * all_cities, 2), F.lit(0.0)).alias("forecast_sales"),
         )
     )
 

@@ -28,6 +28,7 @@ def recommend_cities(training: DataFrame, k: int = 3) -> DataFrame:
         F.when(F.col("of_peers"), F.col("home_state")).alias("home_state"),
         "position",
     )
+    rankings = materialize(_rankings(presence), "rankings")
     keys = ["of_peers", "home_state", "position"]
     scores = (
         lookup(wanted, rankings, keys, "inner", match_nulls=True)

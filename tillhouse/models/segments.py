@@ -39,7 +39,8 @@ def segment_by_hours(
 
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    segmented = assigned.join(segments, "segment").select(
+    # At most k rows are broadcast.
+    segmented = assigned.join(F.broadcast(segments), "segment").select(
         "merchant_id", "tx_count", "segment", distance.alias("distance")
     )
     too_small = profiles.where(F.isnull("profile")).select("merchant_id", "tx_count")
@@ -67,5 +68,5 @@ def _cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # The block solver fails when there are fewer distinct profiles than segments.
-    k_means = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="segment")
+    k_means = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment")
     return k_means.fit(points).transform(points)

@@ -64,6 +64,17 @@ def lookup(
     return join(spread, copied, [*keys, SALT], how).drop(SALT)
 
 
+def matching(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among some distinct ``ids``.
+
+    Ids tend to rise with time and the wanted ones tend to be recent. Their range is therefore
+    handed to the scan, which can then skip most files instead of feeding them to the join.
+    """
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return lookup(in_range, ids.select(key), [key], "left_semi")
+
+
 def _join_skipping_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hour_of_label
-from tillhouse.functions.money import money_sum, rounded_mean
+from tillhouse.functions.money import MONEY, money_sum, rounded_mean
 from tillhouse.operators.ranking import best_first, top_k
 from tillhouse.plans import gold
 from tillhouse.plans.sales import Sales
@@ -67,9 +67,14 @@ def popularity_preview(popularity: DataFrame, rows: int = PREVIEW_ROWS) -> DataF
 
 def sales_cells(sales: Sales, grain: Sequence[str] = gold.CELL_GRAIN) -> DataFrame:
     """Sales as money, count and rounded mean installments per cell of the ``grain``."""
-    return sales.by(*grain, amount_sum=money_sum).select(
+    return as_sales_cells(sales.by(*grain, amount_sum=money_sum), grain)
+
+
+def as_sales_cells(totals: DataFrame, grain: Sequence[str] = gold.CELL_GRAIN) -> DataFrame:
+    """The columns of :func:`sales_cells`, from totals that are already at the ``grain``."""
+    return totals.select(
         *grain,
-        F.col("amount").alias("sales_amount"),
+        F.col("amount").try_cast(MONEY).alias("sales_amount"),
         F.col("tx_count").alias("sales_count"),
         rounded_mean("installment_total", "tx_count").alias("avg_installments"),
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import MICROS_PER_SECOND, micros_between, month_label, utc_month
 from tillhouse.functions.columns import floor_div, or_zero, sum_where
+from tillhouse.operators.groups import GroupTotal, with_group_totals
 from tillhouse.operators.quantiles import at_percent, values_at
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import having
+from tillhouse.sources.tables import PURCHASE_COLUMNS, having
 
 
 def reconcile_deliveries(files: DataFrame, feed: DataFrame) -> DataFrame:
@@ -37,6 +38,27 @@ def reconcile_deliveries(files: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(feed: DataFrame) -> DataFrame:
+    """The files whose lines are exactly those of a file that arrived earlier under another id.
+
+    Loading both would count their purchases twice. Files are compared by a 128-bit fingerprint that
+    is built up line by line, so no file is ever brought together.
+    """
+    line = F.to_json(F.struct("line_no", "transaction_id", *PURCHASE_COLUMNS))
+    halves = {f"half_{seed}": F.xxhash64(F.lit(seed), line) for seed in range(2)}
+    lines = feed.withColumns(halves).select("file_id", "received_at", *halves).distinct()
+    files = lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.max("received_at").alias("arrived_at"),
+        *(F.bit_xor(half).alias(half) for half in halves),
+    )
+    first = GroupTotal(F.min, F.struct("arrived_at", "file_id"), list(halves))
+    compared = with_group_totals(materialize(files, "fingerprints"), "file_id", first=first)
+    return compared.where(F.col("file_id") != F.col("first.file_id")).select(
+        "file_id", "line_count", "arrived_at", F.col("first.file_id").alias("original_file_id")
+    )
+
+
 def delivery_gaps(files: DataFrame) -> DataFrame:
     """The runs of days for which an acquirer has sent no file.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import categories, deliveries, layouts, profile, quarantine
+from tillhouse.quality import categories, deliveries, layouts, profile, quarantine, values
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import PURCHASE_COLUMNS, Tables
 
@@ -30,6 +30,11 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_deliveries(tables.feed_files, tables.feed)
 
 
+def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier file under a new id."""
+    return deliveries.resent_files(Tables(spark, data_dir).feed)
+
+
 def missing_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days for which a sender has delivered no file."""
     return deliveries.delivery_gaps(Tables(spark, data_dir).feed_files)
@@ -54,3 +59,18 @@ def missing_category_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_category_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants that cause missing categories, worst first."""
     return categories.missing_by_merchant(Tables(spark, data_dir).transactions)
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that are only another spelling of a commoner one."""
+    return values.category_variants(Tables(spark, data_dir).transactions)
+
+
+def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases and sales that put a city in another state than usual."""
+    return values.misplaced_cities(Tables(spark, data_dir).transactions)
+
+
+def implausible_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases whose amount is far beyond what is usual in their category."""
+    return values.implausible_amounts(Tables(spark, data_dir).transactions)

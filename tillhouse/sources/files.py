@@ -24,13 +24,13 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
-    def count(self) -> int:
-        """The number of files and folders that the path matches."""
-        return len(self._fs.globStatus(self._path) or ())
-
     def exists(self) -> bool:
         """Whether anything lies here."""
-        return self.count() > 0
+        return bool(self._fs.globStatus(self._path))
+
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of exactly that name."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
 
     def names(self) -> list[str]:
         """The names of the matches in alphabetical order."""

@@ -1,6 +1,7 @@
 """The stored record of what a job has done, from which a later run knows where to continue."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,11 @@ class Ledger:
         self._folder = Location(spark, path)
 
     def __len__(self) -> int:
-        return (self._folder / "*.json").count()
+        """Found by bisection, because a stream leaves too many entries to list for every batch."""
+        bound = 1
+        while not self._lacks(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=self._lacks)
 
     def append(self, **entry: Any) -> None:
         """Add an entry at the end."""
@@ -32,6 +37,9 @@ class Ledger:
         length = len(self)
         return self._read(length - 1) if length else {}
 
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.holds(_file_name(number))
+
     def _read(self, number: int) -> Entry:
         return json.loads((self._folder / _file_name(number)).read_text())
 

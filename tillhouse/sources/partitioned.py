@@ -41,8 +41,10 @@ class PartitionedTable:
         return Location(self.spark, f"{self.path}/{self.column}=*").exists()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
-        rows = self.spark.read.parquet(self.path)
+        """The stored rows, of all partitions or of the given ones without listing the others."""
+        wanted = set(map(self._folder, partitions or ()))
+        folders = wanted and wanted & set(map(self._folder, self.stored_partitions()))
+        rows = self.spark.read.option("basePath", self.path).parquet(*folders or [self.path])
         rows = rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
         return rows if partitions is None else rows.where(self.within(partitions))
 
@@ -52,11 +54,11 @@ class PartitionedTable:
         named = column.isin([partition for partition in partitions if partition is not None])
         return named | column.isNull() if None in partitions else named
 
-    def stored_partitions(self) -> list[str]:
-        """The partitions that have a folder, as text and without that of null."""
+    def stored_partitions(self) -> list[str | None]:
+        """The partitions that have a folder, as text."""
         folders = Location(self.spark, f"{self.path}/{self.column}=*").names()
         values = [folder.removeprefix(f"{self.column}=") for folder in folders]
-        return [value for value in values if value != _NULL_PARTITION]
+        return [None if value == _NULL_PARTITION else value for value in values]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into, in order and with null last."""
@@ -77,24 +79,14 @@ class PartitionedTable:
         if not self.exists():
             self._write_empty(rows, None)
 
-    def replace(
-        self, partitions: Collection[Partition], rows: DataFrame, label: str | None = None
-    ) -> None:
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make the given partitions hold exactly ``rows``; files of the others stay untouched.
 
         ``rows`` must not be computed from those partitions, so that a stopped call can simply be
         repeated. Use :meth:`rewrite` where they are.
         """
-        if partitions:
-            before = {partition: self._first_file(partition) for partition in partitions}
-            self._write(rows.where(self.within(partitions)), "dynamic")
-            # A dynamic overwrite skips partitions that get no rows, and so keeps their old ones.
-            for partition, file in before.items():
-                if file and file == self._first_file(partition):
-                    self._write_empty(rows, partition)
-            self._changes.append(partitions=list(partitions), label=label)
-        if not self.exists():
-            self._write_empty(rows, None)
+        self.recover()
+        self._publish(partitions, rows, label=None)
 
     def rewrite(
         self, partitions: Collection[Partition], rows: DataFrame, label: str | None = None
@@ -107,12 +99,12 @@ class PartitionedTable:
         if self._changes.last().get("staged"):
             raise RuntimeError(f"{self.path} has an unfinished rewrite; recover it before reading")
         if not partitions:
-            self.replace(partitions, rows)
+            self._publish(partitions, rows, label)
             return
         staged = Location(self.spark, self.record_path("staged")).new_folder("rows")
         rows.write.mode("append").parquet(staged.uri)
         self._changes.append(partitions=list(partitions), label=label, staged=staged.name)
-        self.replace(partitions, self.spark.read.schema(rows.schema).parquet(staged.uri), label)
+        self._publish(partitions, self.spark.read.schema(rows.schema).parquet(staged.uri), label)
         staged.remove()
 
     def recover(self) -> str | None:
@@ -120,7 +112,7 @@ class PartitionedTable:
         change = self._changes.last()
         if change.get("staged"):
             rows = self.spark.read.parquet(self.record_path(f"staged/{change['staged']}"))
-            self.replace(change["partitions"], rows, change["label"])
+            self._publish(change["partitions"], rows, change["label"])
         return change.get("label")
 
     def merge(
@@ -164,6 +156,20 @@ class PartitionedTable:
     def _changes(self) -> Ledger:
         return self.ledger("changes")
 
+    def _publish(
+        self, partitions: Collection[Partition], rows: DataFrame, label: str | None
+    ) -> None:
+        if partitions:
+            before = {partition: self._first_file(partition) for partition in partitions}
+            self._write(rows.where(self.within(partitions)), "dynamic")
+            # A dynamic overwrite skips partitions that get no rows, and so keeps their old ones.
+            for partition, file in before.items():
+                if file and file == self._first_file(partition):
+                    self._write_empty(rows, partition)
+            self._changes.append(partitions=list(partitions), label=label)
+        if not self.exists():
+            self._write_empty(rows, None)
+
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"
 

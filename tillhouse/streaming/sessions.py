@@ -67,4 +67,5 @@ class TradingSessions(StreamJob):
         if not reaches:
             return []
         earliest = min(reaches.values())
-        return sorted({*reaches, *(m for m in self._sessions.stored_partitions() if m >= earliest)})
+        stored = self._sessions.stored_partitions()
+        return sorted({*reaches, *(month for month in stored if month and month >= earliest)})
