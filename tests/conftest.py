@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 from tillhouse.session import build_session, session_settings
 
+# On tiny inputs the time goes into set-up per query, task and file, which these settings trim.
+_LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -17,14 +26,12 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimizing compiler's work.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tillhouse-tests", settings)
+    session = build_session("tillhouse-tests", {**settings, **_LOW_OVERHEAD})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

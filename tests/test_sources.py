@@ -113,6 +113,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_on("yarn", None))
 
 
+def test_only_a_local_session_gets_a_temporary_folder():
+    session = session_on("local[2]", None)
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_csv_values_stay_text(spark, tmp_path: Path):
     header = "merchant_id,merchant_name\n"
     (tmp_path / "a.csv").write_text(header + '007,"A, \\"B\\" \\\\"\n\n  \n8," "\n9,""\n')

@@ -1,7 +1,5 @@
 """The layer jobs run on a data folder. Each call stores its layers in a new scratch folder."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import catalog, layers, summaries
@@ -10,6 +8,8 @@ from tillhouse.plans.sales import SilverSales
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Tables
 
+SCRATCH_DATABASE = "tillhouse_scratch"
+
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as the transformation job stores it from Bronze."""
@@ -41,8 +41,7 @@ def catalog_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking.overwrite(SilverSales(layers.read_silver(spark, paths.silver)), paths.gold)
     names = (catalog.SILVER_TABLE, catalog.GOLD_TABLE_NAMES[ranking.name])
     folders = catalog.layer_tables(paths.silver, paths.gold)
-    database = _scratch_database(spark, {name: folders[name] for name in names})
-    return catalog.query(spark, database, catalog.LEADER_SHARE_SQL)
+    return _answer(spark, {name: folders[name] for name in names}, catalog.LEADER_SHARE_SQL)
 
 
 def adhoc_catalog_sql(
@@ -51,8 +50,7 @@ def adhoc_catalog_sql(
     """The stored answer to SQL over the published tables; by default installments at peak hours."""
     paths = _stored_silver(spark, data_dir)
     layers.publish(spark, paths.silver, paths.gold)
-    database = _scratch_database(spark, catalog.layer_tables(paths.silver, paths.gold))
-    return catalog.extract(spark, database, sql, scratch_folder(spark, "extract"))
+    return _answer(spark, catalog.layer_tables(paths.silver, paths.gold), sql)
 
 
 def _scratch_layers(spark: SparkSession) -> Layers:
@@ -65,7 +63,7 @@ def _stored_silver(spark: SparkSession, data_dir: str) -> Layers:
     return paths
 
 
-def _scratch_database(spark: SparkSession, tables: dict[str, str]) -> str:
-    database = f"tillhouse_{uuid4().hex}"
-    catalog.register_tables(spark, database, tables, scratch_folder(spark, "database"))
-    return database
+def _answer(spark: SparkSession, tables: dict[str, str], sql: str) -> DataFrame:
+    """The answer is stored, because the next call points the tables at its own folders."""
+    catalog.register_tables(spark, SCRATCH_DATABASE, tables, scratch_folder(spark, "database"))
+    return catalog.extract(spark, SCRATCH_DATABASE, sql, scratch_folder(spark, "answer"))

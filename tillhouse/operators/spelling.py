@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters between the points at which the long head and tail of a text are hashed.
-_STRIDE = 64
+_MIN_STRETCH = 64
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -19,17 +18,19 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     without_character = _blanked(texts, width=1)
     partners = without_character.unionByName(_blanked(texts, width=0))
     is_insertion = F.col("b.width") == 0
+    # The optimizer doesn't see that blanking multiplies the rows, and might broadcast them.
     pairs = (
         without_character.alias("a")
         .join(partners.alias("b").hint("merge"), "form")
         .where(is_insertion | (F.col("a.id") < F.col("b.id")))
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
-        .distinct()
+        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), "b.width")
+        .agg(F.min("a.place").alias("place"))
     )
+    place = F.col("place")
     return (
         pairs.join(texts.toDF("id_a", "text_a"), "id_a")
         .join(texts.toDF("id_b", "text_b"), "id_b")
-        .where(F.levenshtein("text_a", "text_b", threshold=1) == 1)
+        .where(_around("text_a", place, 1) == _around("text_b", place, F.col("width")))
         .select("text_a", "text_b")
     )
 
@@ -37,23 +38,27 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 def _blanked(texts: DataFrame, width: int) -> DataFrame:
     """For each place in each text, a hash of what surrounds ``width`` characters at that place.
 
-    What lies beyond the place's stretch of the text is hashed once for all places of the stretch,
-    which keeps very long texts cheap.
+    A long text is cut into stretches, and what lies outside a stretch is hashed once for all of its
+    places. That brings the cost for ``n`` characters down from ``n**2`` to ``n**1.5``.
     """
-    text, start, near, at = F.col("text"), F.col("start"), F.col("near"), F.col("at")
-    starts = F.sequence(F.lit(0), F.length(text) - width, F.lit(_STRIDE))
-    stretches = texts.withColumn("start", F.explode(starts)).select(
-        "id",
-        _surroundings(text, start, _STRIDE + width).alias("far"),
-        F.substring(text, start + 1, _STRIDE + width).alias("near"),
+    last_place = F.length("text") - width
+    length = F.greatest(F.sqrt(last_place).cast("int"), F.lit(_MIN_STRETCH))
+    start, stretch, at = F.col("start"), F.col("stretch"), F.col("at")
+    stretches = (
+        texts.withColumn("stretch", length)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_place, stretch)))
+        .withColumn("far", F.xxhash64(_around("text", start, stretch + width)))
+        .withColumn("near", F.substring("text", start + 1, stretch + width))
     )
-    places = F.sequence(F.lit(0), F.least(F.length(near) - width, F.lit(_STRIDE - 1)))
+    places = F.sequence(F.lit(0), F.least(F.length("near") - width, stretch - 1))
     return stretches.withColumn("at", F.explode(places)).select(
         "id",
         F.lit(width).alias("width"),
-        F.xxhash64("far", _surroundings(near, at, width)).alias("form"),
+        (start + at).alias("place"),
+        F.xxhash64("far", _around("near", at, width)).alias("form"),
     )
 
 
-def _surroundings(text: Column, offset: Column, width: int) -> Column:
-    return F.xxhash64(F.left(text, offset), F.substr(text, offset + width + 1))
+def _around(text: str, offset: Column, width: Column | int) -> Column:
+    head, tail = F.left(text, offset), F.substr(text, offset + width + 1)
+    return F.struct(head.alias("head"), tail.alias("tail"))

@@ -6,7 +6,7 @@ Silver, or of totals that a job or a stream keeps up to date.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +81,11 @@ class RawSales(Sales):
 
     transactions: DataFrame
     merchants: DataFrame
+    _known_weights: dict[bool, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+
+    def of(self, transactions: DataFrame) -> "RawSales":
+        """The sales of other purchases of the same layout, reusing the work on the merchants."""
+        return replace(self, transactions=transactions)
 
     def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
         coded = {key: _TIME_KEYS[key] for key in keys if key in _TIME_KEYS}
@@ -88,7 +93,9 @@ class RawSales(Sales):
         purchases = normalize(self.transactions).withColumns({**_measures(), **numbers})
 
         by_name = "merchant_name" in keys
-        weights = self._weights(by_name)
+        if by_name not in self._known_weights:
+            self._known_weights[by_name] = self._weights(by_name)
+        weights = self._known_weights[by_name]
         if fits_broadcast(weights):
             weights = F.broadcast(weights)
         else:

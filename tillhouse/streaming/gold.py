@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.jobs.layers import TOP_MERCHANTS
 from tillhouse.plans import gold
-from tillhouse.plans.sales import RawSales, TotalledSales
+from tillhouse.plans.sales import RawSales, Sales, TotalledSales
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import PURCHASE_COLUMNS
 from tillhouse.streaming.base import PURCHASE_SCHEMA, StreamJob
@@ -28,11 +28,17 @@ class _RunningTotals(StreamJob):
         return PartitionedTable(self.spark, f"{self.output}/totals")
 
     def _writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": arriving.select(*PURCHASE_COLUMNS).writeStream.foreachBatch(self._add)}
+        purchases = arriving.select(*PURCHASE_COLUMNS)
+        sales = RawSales(purchases, self.merchants)
 
-    def _add(self, purchases: DataFrame, batch_id: int) -> None:
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self._add(sales.of(batch), batch_id)
+
+        return {"totals": purchases.writeStream.foreachBatch(add)}
+
+    def _add(self, sales: Sales, batch_id: int) -> None:
         self._totals.merge(
-            RawSales(purchases, self.merchants).by(*self.grain),
+            sales.by(*self.grain),
             lambda totals: TotalledSales(totals).by(*self.grain),
             label=f"batch-{batch_id}",
         )
@@ -61,8 +67,8 @@ class LiveTopMerchants(_RunningTotals):
     def read(self) -> DataFrame:
         return TOP_MERCHANTS.read(self.spark, self.output)
 
-    def _add(self, purchases: DataFrame, batch_id: int) -> None:
-        super()._add(purchases, batch_id)
+    def _add(self, sales: Sales, batch_id: int) -> None:
+        super()._add(sales, batch_id)
         ranking = TOP_MERCHANTS.by_month(self.spark, self.output)
         with self._totals.changes_unseen_by(ranking.path) as months:
             ranking.replace(months, gold.top_merchants(TotalledSales(self._totals.read(months))))
