@@ -62,6 +62,16 @@ def test_lookup_spreads_exact_copies(spark, as_if_large):
     assert largest_task_share(lookup(copies, spark.range(2).toDF("key"), ["key"])) < 0.3
 
 
+def test_a_row_goes_to_the_same_task_in_whatever_order_it_is_read(spark, skewed, as_if_large):
+    labels = table(spark, "key string, label int", [("hot", 1)])
+
+    def tasks_of_hot_rows(order):
+        joined = lookup(skewed.sortWithinPartitions(order), labels, ["key"], "inner")
+        return rows_of(joined.select("id", F.spark_partition_id()))
+
+    assert_same_rows(tasks_of_hot_rows(F.asc("id")), tasks_of_hot_rows(F.desc("id")))
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

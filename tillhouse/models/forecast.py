@@ -14,15 +14,14 @@ from tillhouse.functions.calendar import (
 )
 from tillhouse.functions.columns import or_zero, sum_where
 from tillhouse.functions.money import exact_sum
-from tillhouse.models.features import split_at
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import having
 
 # The weight of a month in a city's share, relative to the month after it.
 _MONTHLY_DECAY = 0.8
 
-# Amounts count as at most this multiple of the 99th percentile, so no freak sale makes a trend.
-_OUTLIER_FACTOR = 5
+# Amounts are capped this many doublings above the 99th percentile, so no freak sale makes a trend.
+_OUTLIER_DOUBLINGS = 2
 
 
 def forecast_city_sales(transactions: DataFrame, cutoff: datetime, months: int = 3) -> DataFrame:
@@ -37,16 +36,7 @@ def forecast_city_sales(transactions: DataFrame, cutoff: datetime, months: int =
     if start != utc_midnight(start.year, start.month, 1):
         raise ValueError("the cutoff must be the start of a UTC month")
     first_month = utc_month(F.lit(cutoff))
-    located = having(transactions, "city_id", "purchase_date")
-    monthly = (
-        located.groupBy("city_id", utc_month("purchase_date").alias("month"))
-        .agg(
-            exact_sum("purchase_amount").alias("sales"),
-            or_zero(exact_sum(_without_outliers(split_at(located, cutoff)[0]))).alias("regular"),
-        )
-        .withColumn("offset", month_number("month") - month_number(first_month))
-    )
-    monthly = materialize(monthly, "city-months")
+    monthly = _city_months(transactions, first_month)
     history = monthly.where(F.col("offset") < 0)
 
     horizon = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
@@ -65,13 +55,31 @@ def forecast_city_sales(transactions: DataFrame, cutoff: datetime, months: int =
     )
 
 
-def _without_outliers(training: DataFrame) -> Column:
+def _city_months(transactions: DataFrame, first_month: Column) -> DataFrame:
+    """Each city's ``sales`` by ``offset`` in months, and ``regular`` ones with outliers capped.
+
+    One scan also counts the amounts by their power of two, which suffices to set and apply the cap.
+    """
     amount = F.col("purchase_amount").cast("double")
-    # Powers of two make a tiny histogram, and one that doesn't depend on the order of the rows.
-    sizes = training.groupBy(F.ceil(F.log2(F.abs(amount) + 1)).alias("size")).count()
-    usual_maximum = F.pow(2, F.percentile("size", 0.99, F.col("count")))
-    limit = F.lit(sizes.agg(usual_maximum * _OUTLIER_FACTOR).first()[0])
-    return F.when(F.abs(amount) > limit, F.signum(amount) * limit).otherwise(amount)
+    size = F.ceil(F.log2(F.abs(amount) + 1)).alias("size")
+    sizes = (
+        having(transactions, "city_id", "purchase_date")
+        .groupBy("city_id", utc_month("purchase_date").alias("month"), size)
+        .agg(
+            exact_sum(amount).alias("sales"),
+            F.count("*").alias("count"),
+            F.sum(F.signum(amount)).alias("net_count"),
+        )
+        .withColumn("offset", month_number("month") - month_number(first_month))
+    )
+    sizes = materialize(sizes, "city-months")
+    usual = sizes.where(F.col("offset") < 0).agg(F.percentile("size", 0.99, F.col("count")))
+    limit = F.lit(usual.first()[0]) + _OUTLIER_DOUBLINGS
+    capped = F.when(F.col("size") > limit, F.col("net_count") * F.pow(2, limit))
+    return sizes.groupBy("city_id", "offset").agg(
+        exact_sum("sales").alias("sales"),
+        or_zero(exact_sum(F.coalesce(capped, "sales"))).alias("regular"),
+    )
 
 
 def _recency() -> Column:
