@@ -7,8 +7,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import crash, data_files, merchants, purchases, raw_inputs
+from tests.builders import crash, data_files, feed_lines, merchants, purchases, raw_inputs
 from tests.comparing import assert_same_rows, rows_of
+from tillhouse.incremental.files import FileLoads
 from tillhouse.jobs import catalog, layers, refresh, report, summaries
 from tillhouse.jobs.layers import GOLD_TABLES, SALES_CELLS, GoldTable, Layers
 from tillhouse.plans import report as sections
@@ -146,6 +147,15 @@ def test_registering_again_shows_refreshed_data(spark, paths, database):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_tables_of_any_layout_can_be_registered(spark, database, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("by_load", "undated")}
+    FileLoads(spark, folders["by_load"]).load(feed_lines(spark, {}), merchants(spark))
+    layers.write_silver(purchases(spark, ROWS[2]), merchants(spark), folders["undated"])
+    catalog.register_tables(spark, database, folders)
+    sql = "SELECT year_month FROM by_load UNION ALL SELECT year_month FROM undated"
+    assert_same_rows(catalog.query(spark, database, sql), [("2024-01",), (None,)])
+
+
 def test_dropping_a_published_table_leaves_its_files(spark, paths, database):
     files = data_files(paths.silver)
     spark.sql(f"DROP TABLE {database}.{catalog.SILVER_TABLE}")

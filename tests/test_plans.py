@@ -77,7 +77,7 @@ def test_answers_worked_out_by_hand(spark, question):
     assert_same_rows(question(sales), ANSWERS[question])
 
 
-@pytest.mark.parametrize("keys", [("city_id", "merchant_name"), ("year_month", "hour")])
+@pytest.mark.parametrize("keys", [("is_installment", "merchant_name"), ("year_month", "hour")])
 def test_every_source_of_sales_gives_the_same_totals(spark, awkward_dir, any_size, keys):
     tables = Tables(spark, awkward_dir)
     raw = RawSales(tables.transactions, tables.merchants)

@@ -95,17 +95,16 @@ def _register(spark: SparkSession, table: str, folder: Location) -> None:
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; replacing it would lose its data")
         spark.sql(f"DROP TABLE {table}")
-    columns = dict(spark.read.parquet(folder.uri).dtypes)
-    by_month = (folder / "year_month=*").exists()
-    if by_month:
-        columns["year_month"] = "string"
-    declared = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
-    spark.sql(
-        f"CREATE TABLE {table} ({declared}) USING parquet"
-        f"{' PARTITIONED BY (year_month)' if by_month else ''}"
-        f" LOCATION {_literal(folder.absolute())}"
+    # A partition column that holds only null has no type of its own.
+    declared = ", ".join(
+        f"{quoted(name)} {'string' if data_type == 'void' else data_type}"
+        for name, data_type in spark.read.parquet(folder.uri).dtypes
     )
-    if by_month:
+    partition = (folder / "*=*").first_name()
+    layout = f"PARTITIONED BY ({quoted(partition.partition('=')[0])})" if partition else ""
+    place = _literal(folder.absolute())
+    spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet {layout} LOCATION {place}")
+    if partition:
         spark.catalog.recoverPartitions(table)
 
 

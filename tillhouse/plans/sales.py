@@ -16,7 +16,7 @@ from tillhouse.functions.calendar import hour_label, month_label, utc_hour, utc_
 from tillhouse.functions.columns import weighted_sum
 from tillhouse.functions.money import exact_sum
 from tillhouse.operators.joins import fits_broadcast
-from tillhouse.plans.cleaning import listings, name_or_id, normalize
+from tillhouse.plans.cleaning import is_installment, listings, name_or_id, normalize
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 
@@ -90,6 +90,8 @@ class RawSales(Sales):
     def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
         coded = {key: _TIME_KEYS[key] for key in keys if key in _TIME_KEYS}
         numbers = {key: time.number("purchase_date") for key, time in coded.items()}
+        if "is_installment" in keys:
+            numbers["is_installment"] = is_installment().cast("int")
         purchases = normalize(self.transactions).withColumns({**_measures(), **numbers})
 
         by_name = "merchant_name" in keys

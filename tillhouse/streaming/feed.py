@@ -16,7 +16,10 @@ _RECORD = ("transaction_id", *PURCHASE_COLUMNS)
 
 @dataclass(frozen=True)
 class SilverIngest(StreamJob):
-    """Append arriving feed lines to ``silver``, typed and named."""
+    """Append arriving feed lines to ``silver``, typed and named.
+
+    The ``merchants`` are fixed while the job runs; start it again to use a newer export.
+    """
 
     schema: ClassVar[str] = FEED_SCHEMA
 
