@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.builders import changes, feed_lines, purchases, raw_inputs
+from tests.builders import changes, feed_lines, merchant_changes, purchases, raw_inputs
 from tests.comparing import rows_of
 from tillhouse.cli import main
+from tillhouse.merchants.directory import MerchantDirectory
 from tillhouse.registry import named_queries
-from tillhouse.sources.tables import store
+from tillhouse.sources.tables import Tables, store
 
 
 @pytest.fixture
@@ -48,6 +49,28 @@ def test_the_layers_one_at_a_time(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "gold" / "q2"))) == [("Beta", 7, 10.0)]
 
 
+@pytest.mark.parametrize(
+    "command, inputs, stored",
+    [
+        ("quarantine", ["transaction_feed"], "rejected"),
+        ("check-layouts", ["feed_files"], "alerts"),
+        ("detect-changes", ["transaction_feed", "card_transactions"], ""),
+        ("unify", ["card_transactions"], ""),
+    ],
+)
+def test_checks_store_their_results(spark, run, awkward_dir, tmp_path, command, inputs, stored):
+    assert run(command, *map(Tables(spark, awkward_dir).path, inputs), tmp_path) == 0
+    assert not spark.read.parquet(str(tmp_path / stored)).isEmpty()
+
+
+def test_merchant_changes_are_merged_into_a_list(spark, run, tmp_path):
+    raw = raw_inputs(purchases(spark), tmp_path / "raw")
+    store(merchant_changes(spark, {"op": "delete"}), str(tmp_path / "log"))
+    run("merge-merchants", tmp_path / "log", tmp_path / "list", "--merchants", raw.merchants)
+    remaining = MerchantDirectory(spark, str(tmp_path / "list")).read()
+    assert rows_of(remaining) == [("M2", "Beta", "kept", None)]
+
+
 def test_a_stream_by_name(spark, run, tmp_path):
     raw = raw_inputs(purchases(spark, {}), tmp_path / "raw")
     with pytest.raises(ValueError, match="merchants"):

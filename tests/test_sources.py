@@ -66,6 +66,15 @@ def test_recovery_restores_a_partition_that_a_stopped_rewrite_had_removed(spark,
     assert_same_rows(stored.read(), [(1, "2024-01"), (12, "2024-02"), (3, None)])
 
 
+@pytest.mark.parametrize("layout", [[], ["n"]])
+def test_a_folder_in_another_layout_is_not_changed_in_part(spark, tmp_path, layout):
+    rows, path = monthly(spark, *FIRST_ROWS), str(tmp_path / "foreign")
+    rows.write.parquet(path, partitionBy=layout or None)
+    with pytest.raises(ValueError, match="not partitioned by year_month"):
+        PartitionedTable(spark, path).replace(["2024-01"], rows)
+    assert spark.read.parquet(path).count() == len(FIRST_ROWS)
+
+
 def test_changes_stay_unseen_until_a_dependent_has_handled_them(spark, stored):
     stored.replace(["2024-02"], monthly(spark))
     with pytest.raises(ZeroDivisionError), stored.changes_unseen_by("/one"):

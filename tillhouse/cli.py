@@ -1,7 +1,8 @@
 """The command line: ``python -m tillhouse --help``.
 
 Each command is a function below. Its parameters become the command's arguments and its docstring
-the help, so a scheduler can run any job with nothing but paths.
+the help, so a scheduler can run any job with nothing but paths. ``**export`` stands for the two
+switches that say how to take the merchant export.
 """
 
 import argparse
@@ -11,13 +12,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import corrections, feed, files, gold, months
+from tillhouse.incremental import corrections, detection, feed, files, gold, months
 from tillhouse.jobs import catalog, layers, refresh, report, summaries
-from tillhouse.jobs.layers import Layers, RawInputs
+from tillhouse.jobs.layers import Layers, RawInputs, read_merchants
+from tillhouse.merchants.directory import MerchantDirectory
+from tillhouse.quality import generations, layouts, quarantine
 from tillhouse.registry import STREAMS, named_queries
 from tillhouse.session import build_session
 from tillhouse.sources.files import check_paths
-from tillhouse.sources.merchant_csv import read_merchant_csv
 from tillhouse.sources.tables import store
 
 Command = Callable[..., int | None]
@@ -28,17 +30,22 @@ _ARGUMENT_HELP = {
     "transactions": "raw purchases: a Parquet file or folder",
     "merchants": "the merchant export: a CSV file or folder",
     "lines": "the lines of the delivered files: a Parquet file or folder",
-    "changes": "logged corrections: a Parquet file or folder",
+    "changes": "the log of changes: a Parquet file or folder",
+    "register": "the register of delivered files: a Parquet file or folder",
     "bronze_path": "the Bronze folder",
     "silver_path": "the Silver folder",
     "gold_path": "the folder of the Gold tables q1 to q5",
     "data_dir": "a folder with the input tables as <name>.parquet",
-    "multi_line": "allow line breaks in quoted CSV fields",
-    "one_name_per_id": "never count a purchase twice because its merchant is listed twice",
     "before": "take only what landed before this ISO date or time, by default in UTC",
     "month_list": "months such as 2024-11,2024-12; 'undated' stands for rows without a date",
     "interval": "keep running with a batch every so often, such as '5 minutes'",
     "output": "the folder for the result",
+    "text": "a SQL query over silver_transactions, q1_top5_merchants and so on",
+    "job": f"one of {', '.join(STREAMS)}",
+}
+_EXPORT_SWITCHES = {
+    "--multi-line": "allow line breaks in quoted CSV fields",
+    "--one-name-per-id": "never count a purchase twice because its merchant is listed twice",
 }
 
 
@@ -47,12 +54,9 @@ def _command(name: str) -> Callable[[Command], Command]:
 
 
 @_command("ingest")
-def _ingest(
-    spark, transactions, merchants, bronze_path, *, multi_line=False, one_name_per_id=False
-):
+def _ingest(spark, transactions, merchants, bronze_path, **export):
     """Replace Bronze from the raw files."""
-    inputs = RawInputs(transactions, merchants, multi_line, one_name_per_id)
-    layers.ingest(spark, inputs, bronze_path)
+    layers.ingest(spark, RawInputs(transactions, merchants, **export), bronze_path)
 
 
 @_command("transform")
@@ -68,19 +72,9 @@ def _publish(spark, silver_path, gold_path):
 
 
 @_command("refresh")
-def _refresh(
-    spark,
-    transactions,
-    merchants,
-    bronze_path,
-    silver_path,
-    gold_path,
-    *,
-    multi_line=False,
-    one_name_per_id=False,
-):
+def _refresh(spark, transactions, merchants, bronze_path, silver_path, gold_path, **export):
     """Replace all three layers from the raw files."""
-    inputs = RawInputs(transactions, merchants, multi_line, one_name_per_id)
+    inputs = RawInputs(transactions, merchants, **export)
     refresh.refresh(spark, inputs, Layers(bronze_path, silver_path, gold_path), on_stored=_announce)
 
 
@@ -101,10 +95,9 @@ def _reconcile(spark, transactions, bronze_path, silver_path, gold_path):
 
 
 @_command("report")
-def _report(spark, transactions, merchants, output, *, multi_line=False, one_name_per_id=False):
+def _report(spark, transactions, merchants, output, **export):
     """Store the eight sections of the business report, straight from the raw files."""
-    inputs = RawInputs(transactions, merchants, multi_line, one_name_per_id)
-    report.write_report(spark, inputs, output)
+    report.write_report(spark, RawInputs(transactions, merchants, **export), output)
 
 
 @_command("sql")
@@ -119,36 +112,33 @@ def _sql(spark, silver_path, gold_path, text, *, database="tillhouse", output=No
 
 @_command("merge-feed")
 def _merge_feed(
-    spark, lines, merchants, bronze_path, silver_path, gold_path, *, before=None, multi_line=False
+    spark, lines, merchants, bronze_path, silver_path, gold_path, *, before=None, **export
 ):
     """Merge newly delivered feed lines into all three layers."""
-    feed.merge_feed(
-        spark.read.parquet(lines),
-        read_merchant_csv(spark, merchants, multi_line=multi_line),
-        Layers(bronze_path, silver_path, gold_path),
-        _instant(before),
-    )
+    listed = read_merchants(spark, merchants, **export)
+    paths = Layers(bronze_path, silver_path, gold_path)
+    feed.merge_feed(spark.read.parquet(lines), listed, paths, _instant(before))
 
 
 @_command("load-files")
-def _load_files(spark, lines, merchants, silver_path, *, before=None, multi_line=False):
+def _load_files(spark, lines, merchants, silver_path, *, before=None, **export):
     """Append the delivered files that are not loaded yet to an append-only Silver."""
-    listed = read_merchant_csv(spark, merchants, multi_line=multi_line)
+    listed = read_merchants(spark, merchants, **export)
     loads = files.FileLoads(spark, silver_path)
     print(f"loaded {loads.load(spark.read.parquet(lines), listed, _instant(before))} files")
 
 
 @_command("correct")
-def _correct(spark, changes, merchants, silver_path, *, multi_line=False):
+def _correct(spark, changes, merchants, silver_path, **export):
     """Merge logged corrections and cancellations into Silver."""
-    listed = read_merchant_csv(spark, merchants, multi_line=multi_line)
+    listed = read_merchants(spark, merchants, **export)
     corrections.merge_corrections(spark.read.parquet(changes), listed, silver_path)
 
 
 @_command("rerun")
-def _rerun(spark, transactions, merchants, silver_path, month_list, *, multi_line=False):
+def _rerun(spark, transactions, merchants, silver_path, month_list, **export):
     """Rebuild single months of Silver from the raw files."""
-    listed = read_merchant_csv(spark, merchants, multi_line=multi_line)
+    listed = read_merchants(spark, merchants, **export)
     chosen = [None if month == "undated" else month for month in month_list.split(",")]
     months.rerun_months(spark.read.parquet(transactions), listed, silver_path, chosen)
 
@@ -159,13 +149,55 @@ def _update_gold(spark, silver_path, gold_path):
     gold.update_gold(spark, silver_path, gold_path)
 
 
+@_command("detect-changes")
+def _detect_changes(spark, lines, transactions, output):
+    """Store the feed lines that are new or changed against the history."""
+    check_paths(spark, {"lines": lines, "transactions": transactions}, {"output": output})
+    delivered, history = spark.read.parquet(lines), spark.read.parquet(transactions)
+    detection.detect_changes(delivered, history, output).groupBy("status").count().show()
+
+
+@_command("quarantine")
+def _quarantine(spark, lines, output):
+    """Split feed lines into those with readable values and those without."""
+    check_paths(spark, {"lines": lines}, {"output": output})
+    verdicts = quarantine.quarantine(spark.read.parquet(lines), output)
+    verdicts.groupBy("accepted", "reasons").count().show(truncate=False)
+
+
+@_command("check-layouts")
+def _check_layouts(spark, register, output):
+    """Store the files to hold back, the versions of each sender's layout, and alerts on them."""
+    check_paths(spark, {"register": register}, {"output": output})
+    delivered = spark.read.parquet(register)
+    layouts.hold_back_files(delivered, output).groupBy("finding").count().show()
+    layouts.track_layouts(delivered, output).groupBy("change_kind").count().show()
+
+
+@_command("unify")
+def _unify(spark, transactions, output):
+    """Copy purchase files of all schema generations into one table with the current schema."""
+    check_paths(spark, {"transactions": transactions}, {"output": output})
+    store(generations.read_generations(spark, transactions), output)
+
+
+@_command("merge-merchants")
+def _merge_merchants(spark, changes, output, *, merchants=None, **export):
+    """Merge logged merchant changes into a stored list, after starting it anew from an export."""
+    directory = MerchantDirectory(spark, output)
+    if merchants:
+        check_paths(spark, {"changes": changes, "merchants": merchants}, {"output": output})
+        directory.reset(read_merchants(spark, merchants, **export))
+    directory.apply(spark.read.parquet(changes))
+
+
 @_command("stream")
-def _stream(spark, job, inbox, output, *, merchants=None, interval=None, multi_line=False):
+def _stream(spark, job, inbox, output, *, merchants=None, interval=None, **export):
     """Run a streaming job over the Parquet files that arrive in a folder."""
     options = {}
     if "merchants" in inspect.signature(STREAMS[job]).parameters:
         check_paths(spark, {"merchants": merchants}, {})
-        options["merchants"] = read_merchant_csv(spark, merchants, multi_line=multi_line)
+        options["merchants"] = read_merchants(spark, merchants, **export)
     STREAMS[job](spark, inbox, output, **options).run(interval)
 
 
@@ -191,22 +223,26 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description="Card-purchase analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    choices = {"job": STREAMS, "name": named_queries()}
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            flag, details = parameter.name, {"help": _ARGUMENT_HELP.get(parameter.name)}
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                flag = f"--{flag.replace('_', '-')}"
-                action = "store_true" if parameter.default is False else "store"
-                details.update(action=action, default=parameter.default)
-            elif flag in choices:
-                details.update(choices=choices[flag], metavar=flag)
-            command.add_argument(flag, **details)
+            _add_arguments(command, parameter)
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
 
+def _add_arguments(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, explanation = parameter.name, _ARGUMENT_HELP.get(parameter.name)
+    if parameter.kind is parameter.VAR_KEYWORD:
+        for switch, effect in _EXPORT_SWITCHES.items():
+            command.add_argument(switch, action="store_true", help=effect)
+    elif parameter.kind is parameter.KEYWORD_ONLY:
+        command.add_argument(f"--{name}", default=parameter.default, help=explanation)
+    else:
+        choices = {"job": STREAMS, "name": named_queries()}.get(name)
+        command.add_argument(name, choices=choices, metavar=name, help=explanation)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 

@@ -1,7 +1,8 @@
 """Bring Gold up to date after months of Silver have been merged into, corrected or rerun.
 
 Silver records which months were replaced, and how far each table here has caught up with that. So
-the calls need no arguments about what changed, and a stopped one is finished by the next.
+the calls need no arguments about what changed, and a stopped one is finished by the next. After
+Silver has been replaced whole, publish Gold in full instead.
 """
 
 from pyspark.sql import SparkSession

@@ -60,14 +60,20 @@ class RawInputs:
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The purchases and the merchants. Fails if a needed column is missing."""
         transactions = spark.read.parquet(self.transactions)
-        merchants = read_merchant_csv(spark, self.merchants, multi_line=self.multi_line)
         require_columns(transactions, PURCHASE_COLUMNS, "transactions")
-        require_columns(merchants, ("merchant_id", "merchant_name"), "merchants")
-        if self.one_name_per_id:
-            merchants = cleaning.one_name_per_id(merchants)
+        merchants = read_merchants(spark, self.merchants, self.multi_line, self.one_name_per_id)
         return transactions, merchants
 
 
+def read_merchants(
+    spark: SparkSession, path: str, multi_line: bool = False, one_name_per_id: bool = False
+) -> DataFrame:
+    """The merchant export for any job that names purchases, with the options of ``RawInputs``."""
+    merchants = read_merchant_csv(spark, path, multi_line=multi_line)
+    require_columns(merchants, ("merchant_id", "merchant_name"), "merchants")
+    return cleaning.one_name_per_id(merchants) if one_name_per_id else merchants
+
+
 @dataclass(frozen=True)
 class GoldTable:
     """One Gold table: its folder, its question and, if it is stored by month, its column order."""

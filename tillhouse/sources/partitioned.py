@@ -109,6 +109,7 @@ class PartitionedTable:
 
     def recover(self) -> str | None:
         """Complete a rewrite that stopped halfway. Returns the label of the latest change."""
+        self._require_own_layout()
         change = self._changes.last()
         if change.get("staged"):
             rows = self.spark.read.parquet(self.record_path(f"staged/{change['staged']}"))
@@ -156,6 +157,12 @@ class PartitionedTable:
     def _changes(self) -> Ledger:
         return self.ledger("changes")
 
+    def _require_own_layout(self) -> None:
+        """Partitions added beside data in another layout would hide that data from every reader."""
+        entry = Location(self.spark, f"{self.path}/{{*=*,*.parquet}}").first_name()
+        if entry and not entry.startswith(f"{self.column}="):
+            raise ValueError(f"{self.path} is not partitioned by {self.column}; replace it whole")
+
     def _publish(
         self, partitions: Collection[Partition], rows: DataFrame, label: str | None
     ) -> None:
