@@ -1,42 +1,35 @@
-"""Results stay right when shuffle files and cached blocks vanish in the middle of a job."""
+"""No job relies on shuffle files or cached blocks surviving from one of its steps to the next."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows, rows_of
 from tillhouse.registry import named_queries
 
 
-@contextmanager
-def losing_the_executor(spark, first_pause: float = 0.2) -> Iterator[None]:
-    """Make Spark forget what the executor holds, as it does when one dies, at growing intervals."""
-    context, finished = spark.sparkContext._jsc.sc(), Event()
-
-    def keep_losing() -> None:
-        pause = first_pause
-        while not finished.wait(pause):
-            context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
-            for cached in context.getRDDStorageInfo():
-                context.env().blockManager().removeRdd(cached.id())
-            pause *= 1.5
-
-    thread = Thread(target=keep_losing)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
+def lose_the_executor(spark) -> None:
+    """Make Spark forget what the executor holds, as it does when one dies."""
+    context = spark.sparkContext._jsc.sc()
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        context.env().blockManager().removeRdd(cached)
 
 
 @pytest.mark.parametrize(
-    "name", ["silver_transform", "merchant_name_history", "city_merchant_importance"]
+    "name", ["merchant_name_history", "merchant_successor_rollup", "city_merchant_importance"]
 )
-def test_salted_joins_range_blocks_and_cached_links(spark, awkward_dir, as_if_large, name):
-    query = named_queries()[name]
+def test_losing_the_executor_before_every_step(spark, awkward_dir, as_if_large, name):
+    query, write = named_queries()[name], DataFrameWriter.parquet
     expected = rows_of(query(spark, awkward_dir))
-    with losing_the_executor(spark):
-        assert_same_rows(query(spark, awkward_dir), expected)
+
+    def lose_and_write(writer, path):
+        lose_the_executor(spark)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", lose_and_write):
+        result = query(spark, awkward_dir)
+    for _ in range(2):
+        lose_the_executor(spark)
+        assert_same_rows(result, expected)

@@ -34,13 +34,14 @@ def merge_spans(
     keys: Sequence[str],
     bounds: tuple[str, str],
     max_pause: timedelta,
+    earlier: DataFrame | None = None,
     **totals: Callable[[str], Column],
 ) -> DataFrame:
     """Merge the time spans of each group that overlap or lie at most ``max_pause`` apart.
 
     ``bounds`` names the columns with the first and the last instant; a single event has both equal.
-    ``totals`` gives for further columns the aggregate that adds them up. The result can be merged
-    again with more spans.
+    ``totals`` gives for further columns the aggregate that adds them up. An ``earlier`` result can
+    be given to merge the spans into.
 
     Spans that start within the same stretch of ``max_pause`` belong together anyway, so they are
     merged before the shuffle. However busy a group is, its window sees one row per such stretch.
@@ -50,7 +51,9 @@ def merge_spans(
     merged = [F.min(first).alias(first), F.max(last).alias(last)]
     merged += [total(name).alias(name) for name, total in totals.items()]
     stretch = floor_div(F.unix_micros(first), pause)
-    pieces = spans.groupBy(*keys, stretch.alias("_stretch")).agg(*merged)
+    pieces = spans.groupBy(*keys, stretch.alias("_stretch")).agg(*merged).drop("_stretch")
+    if earlier is not None:
+        pieces = pieces.unionByName(earlier)
 
     in_time = Window.partitionBy(*keys).orderBy(first)
     reach = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))

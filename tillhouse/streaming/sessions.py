@@ -51,11 +51,9 @@ class TradingSessions(StreamJob):
         if stored.recover() == label:
             return
         months = self._months_within_reach(spans)
-        if stored.exists():
-            spans = spans.unionByName(stored.read(months).drop(stored.column))
-        sessions = merge_spans(
-            spans, ["merchant_id"], _BOUNDS, self.max_pause, tx_count=F.sum, sales_amount=exact_sum
-        )
+        earlier = stored.read(months).drop(stored.column) if stored.exists() else None
+        totals = {"tx_count": F.sum, "sales_amount": exact_sum}
+        sessions = merge_spans(spans, ["merchant_id"], _BOUNDS, self.max_pause, earlier, **totals)
         sessions = sessions.withColumn(stored.column, year_month("last_purchase"))
         stored.rewrite(months, sessions, label)
 
