@@ -34,6 +34,7 @@ def city_merchant_importance(transactions: DataFrame, steps: int = 10) -> DataFr
         cities.withColumns({"node_type": F.lit("city"), "score": F.col("even")}),
         allowMissingColumns=True,
     )
+    # Each merchant is counted in exactly one of its cities.
     node_count = cities.agg(F.count("*") + F.sum("first_city_of")).scalar()
     score = (F.col("score") / node_count).alias("score")
     return nodes.select("node_type", "merchant_id", "city_id", "neighbour_count", score)

@@ -171,21 +171,28 @@ def publish(
 ) -> None:
     """The analytics job: replace the five Gold tables from the stored Silver.
 
-    Each table scans only its own few columns of Silver. They are written side by side, unless
-    ``one_by_one`` is set to spare a shared cluster. ``on_stored`` is told of each finished table.
+    Four tables scan their own few columns of Silver, and the peak hours add up the stored cells.
+    They are written side by side, unless ``one_by_one`` is set to spare a shared cluster.
+    ``on_stored`` is told of each finished table.
     """
     check_paths(spark, {"silver": silver_path}, {"gold": gold_path})
-    sales = SilverSales(read_silver(spark, silver_path))
+    silver = SilverSales(read_silver(spark, silver_path))
 
-    def replace(table: GoldTable) -> None:
+    def replace(table: GoldTable, sales: Sales = silver) -> None:
         table.overwrite(sales, gold_path)
         on_stored(table.name)
 
+    def cells_and_hours() -> None:
+        replace(SALES_CELLS)
+        replace(PEAK_HOURS, gold.sales_of_cells(SALES_CELLS.read(spark, gold_path)))
+
+    by_merchant = (TOP_MERCHANTS, AVERAGE_SALE, MERCHANT_POPULARITY)
+    writes = [*(partial(replace, table) for table in by_merchant), cells_and_hours]
     if one_by_one:
-        for table in GOLD_TABLES:
-            replace(table)
+        for write in writes:
+            write()
     else:
-        run_together(spark, [partial(replace, table) for table in GOLD_TABLES])
+        run_together(spark, writes)
 
 
 def build_layers(transactions: DataFrame, merchants: DataFrame, layers: Layers) -> None:

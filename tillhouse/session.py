@@ -15,9 +15,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Where the merchants of each shuffle partition prove this small, purchases join without a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Late purchases leave small files in older months. Weighed at the default 4 MB each, those fill
+    # some tasks with next to nothing while the others get all the rows.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default INT96, this encoding has statistics that let date filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+}
+
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -26,9 +32,16 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "tillhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Results don't depend on the defaults, the time zone included."""
+    """Get or create a session. The defaults yield to ``settings`` and to ``spark-submit --conf``.
+
+    Results don't depend on them, the time zone included.
+    """
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
