@@ -8,29 +8,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``edges`` (``a``, ``b``): columns ``node`` and ``component``.
 
-    The label is some member of the component. Nodes that are linked only to themselves get no row.
-    Each pass merges every node into its neighbour of least hash, which shrinks any graph by a
-    constant factor on average (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    The label is the least node of the component. Nodes linked only to themselves get no row.
+    The first passes merge every node into its least neighbour, which finishes shallow graphs. Later
+    ones go by hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    edges = materialize(_distinct_edges(edges), "edges")
-    while not merges or not edges.isEmpty():
-        # Two passes under the same hash collapse a star, however many leaves it has.
-        merge = materialize(_least_neighbours(edges, seed=len(merges) // 2), "merges")
-        contracted = _relabel(_relabel(edges, "a", merge), "b", merge)
-        edges = materialize(_distinct_edges(contracted), "edges")
-        merges.append(merge)
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "component", labels), "components")
-    return labels.select("node", "component")
+    with Workspace(edges.sparkSession) as work:
+        merges = []
+        edges = work.step(_distinct_edges(edges), "edges")
+        while not merges or not edges.isEmpty():
+            # Two passes under the same order collapse a star, however many leaves it has.
+            merge = work.step(_least_neighbours(edges, seed=len(merges) // 2), "merges")
+            contracted = _relabel(_relabel(edges, "a", merge), "b", merge)
+            edges = work.step(_distinct_edges(contracted), "edges")
+            merges.append(merge)
+        went_by_hash = len(merges) > 2
+        labels = merges.pop()
+        while merges:
+            labels = work.step(_relabel(merges.pop(), "component", labels), "components")
+        if went_by_hash:
+            least = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
+            labels = _relabel(labels, "component", least)
+        return work.result(labels.select("node", "component"), "components")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -40,7 +45,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def hashed(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        order = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(order.alias("hash"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(hashed("a"), hashed("b")).alias("least")
@@ -62,18 +68,20 @@ def follow_links(links: DataFrame) -> DataFrame:
     so a pass in which none arrives proves that the remaining ones never will.
     """
     start = links.withColumns({"hops": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
-    paths = materialize(start, "paths")
     arrived = F.col("arrived")
-    under_way, before = paths.count(), None
-    while under_way not in (0, before):
-        advanced = _advance(paths.where(~arrived), paths)
-        paths = materialize(paths.where(arrived).unionByName(advanced), "paths")
-        under_way, before = paths.where(~arrived).count(), under_way
-    return paths.select(
-        "node",
-        F.when(arrived, F.col("target")).alias("end"),
-        F.when(arrived, F.col("hops")).alias("hops"),
-    )
+    with Workspace(links.sparkSession) as work:
+        paths = work.step(start, "paths")
+        under_way, before = paths.count(), None
+        while under_way not in (0, before):
+            advanced = _advance(paths.where(~arrived), paths)
+            paths = work.step(paths.where(arrived).unionByName(advanced), "paths")
+            under_way, before = paths.where(~arrived).count(), under_way
+        ends = paths.select(
+            "node",
+            F.when(arrived, F.col("target")).alias("end"),
+            F.when(arrived, F.col("hops")).alias("hops"),
+        )
+        return work.result(ends, "path-ends")
 
 
 def _advance(under_way: DataFrame, paths: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
 
 Unlike cached blocks, they survive the loss of any executor. They last until the application ends,
-because the DataFrames that jobs return read from them lazily.
+because the DataFrames that jobs return read from them lazily. Those of a :class:`Workspace` go as
+soon as the job has no more use for them.
 """
 
 import tempfile
@@ -9,11 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import run_together
-from tillhouse.sources.files import Location
+from tillhouse.session import run_together, session_settings
+from tillhouse.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -29,9 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach."""
-    folder = Location(spark, shared_folder(spark)).new_folder(purpose)
-    folder.remove_on_exit()
-    return folder.uri
+    return _new_folder(spark, purpose).uri
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -40,10 +42,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``. As the copy is Parquet, later steps also read only
     the columns that they need, and the optimizer learns its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def materialize_together(**tables: DataFrame) -> list[DataFrame]:
@@ -51,3 +50,44 @@ def materialize_together(**tables: DataFrame) -> list[DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(materialize, rows, purpose) for purpose, rows in tables.items()]
     return run_together(spark, writes)
+
+
+class Workspace:
+    """The steps of one job, each written once, and removed when the ``with`` block ends.
+
+    Shuffle files are freed after each step, so a job of many steps needs about the disk of its
+    largest. Whatever leaves the block must come from :meth:`result`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+    def step(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize ``rows`` until the block ends."""
+        self._folders.append(_new_folder(self._spark, purpose))
+        with session_settings(self._spark, _FREE_SHUFFLES):
+            return _written(rows, self._folders[-1].uri)
+
+    def result(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize ``rows`` until the application ends."""
+        with session_settings(self._spark, _FREE_SHUFFLES):
+            return materialize(rows, purpose)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = Location(spark, shared_folder(spark)).new_folder(purpose)
+    folder.remove_on_exit()
+    return folder
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
