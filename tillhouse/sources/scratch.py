@@ -76,6 +76,11 @@ class Workspace:
         with session_settings(self._spark, _FREE_SHUFFLES):
             return _written(rows, self._folders[-1].uri)
 
+    def keep_only_latest(self) -> None:
+        """Remove all steps but the last one written. Nothing may read them afterwards."""
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+
     def result(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Materialize ``rows`` until the application ends."""
         with session_settings(self._spark, _FREE_SHUFFLES):
