@@ -3,10 +3,16 @@
 Where an operator returns long texts, these report their digests instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import exact_dedup, near_dedup
+from tillhouse.llm.decontamination import flag_contaminated
+from tillhouse.llm.language_id import fit_languages, identify_languages
+from tillhouse.llm.main_text.extraction import extract_main_text, fit_page_model
+from tillhouse.llm.mixing import mix_documents
+from tillhouse.llm.personal_data.patterns import CERTAIN_KINDS
+from tillhouse.llm.personal_data.scan import find_personal_data, fit_span_model
 from tillhouse.llm.similarity import Similarity
 from tillhouse.llm.substrings.dedup import remove_repeats
 from tillhouse.sources.tables import Tables
@@ -36,5 +42,50 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, data_dir), similarity).drop("text_tag")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by a model trained on the pages that mark theirs up."""
+    pages = Tables(spark, data_dir).read("pages")
+    return extract_main_text(pages, fit_page_model(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "confidence"
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a passage of the benchmark."""
+    return flag_contaminated(_documents(spark, data_dir), Tables(spark, data_dir).read("benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its calibrated probability and whether it is drawn into the mixture."""
+    return mix_documents(_documents(spark, data_dir)).drop("text_tag")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of its certain spans, and a list of all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    documents = _documents(spark, data_dir)
+    return find_personal_data(documents, fit_span_model(documents)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kind(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A third of them is held out, to measure the accuracy on."""
+    documents = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("documents")
