@@ -96,9 +96,13 @@ class _Search:
         pairs = leaders.join(nodes, "doc_id").withColumn("partner_doc_id", F.explode("leaders"))
         pairs = self._work.step(pairs.drop("leaders"), "pairs")
         pairs = lookup(pairs, partners, ["partner_doc_id"], "inner")
-        return pairs.mapInArrow(self._similarity.screen_pairs, pairs.schema).select(
-            "doc_id", "cell", "partner_cell", F.array("partner_doc_id").alias("partners")
+        possible = pairs.mapInArrow(self._similarity.screen_pairs, pairs.schema)
+        both_ends = F.stack(
+            F.lit(2),
+            *("doc_id", "cell", "partner_cell", F.array("partner_doc_id")),
+            *("partner_doc_id", "partner_cell", "cell", F.array().cast("array<bigint>")),
         )
+        return possible.select(both_ends.alias("doc_id", "cell", "partner_cell", "partners"))
 
     def remaining_candidates(self) -> DataFrame:
         """The possible links between a bucket's other members that would join components."""
@@ -122,18 +126,9 @@ class _Search:
     def link(self, candidates: DataFrame) -> None:
         """Check the candidates on full sets and merge the components that they join."""
         cells = ("cell", "partner_cell")
-        own = F.struct("doc_id", "partners")
-        theirs = F.transform(
-            "partners",
-            lambda it: F.struct(it.alias("doc_id"), F.slice("partners", 1, 0).alias("partners")),
-        )
-        needed = candidates.select(
-            F.least(*cells).alias("low"),
-            F.greatest(*cells).alias("high"),
-            F.inline(F.array_append(theirs, own)),
-        )
+        low, high = F.least(*cells).alias("low"), F.greatest(*cells).alias("high")
         tiles = (
-            needed.groupBy("low", "high", "doc_id")
+            candidates.groupBy(low, high, "doc_id")
             .agg(F.flatten(F.collect_set("partners")).alias("partners"))
             .join(self._texts.join(self.components, "doc_id"), "doc_id")
         )

@@ -112,7 +112,8 @@ class Similarity:
         """The possible links between two blocks of a bucket, or within one, that join components.
 
         A pair counts only in the first band in which its sketches agree. Returns rows of
-        ``CANDIDATE_SCHEMA``: a document and its possible partners in one cell.
+        ``CANDIDATE_SCHEMA``: a document and its possible partners in one cell. Each partner has a
+        row for the document's cell in turn, if only with an empty list.
         """
         ids, cells, sizes, components, blocks = (
             tile[name].to_numpy() for name in ("doc_id", "cell", "n_shingles", "component", "block")
@@ -131,9 +132,10 @@ class Similarity:
             estimate = JointEstimate(registers[one], registers[other], sizes[one], sizes[other])
             possible = estimate.may_reach(self.percent / 100, self.risk)
             one, other = one[possible], other[possible]
-            keys = zip(ids[one].tolist(), cells[one].tolist(), cells[other].tolist())
-            for key, partner in zip(keys, ids[other].tolist()):
-                partners.setdefault(key, []).append(partner)
+            columns = (values.tolist() for values in (ids[one], cells[one], ids[other], cells[other]))
+            for doc_id, cell, partner, partner_cell in zip(*columns):
+                partners.setdefault((doc_id, cell, partner_cell), []).append(partner)
+                partners.setdefault((partner, partner_cell, cell), [])
         rows = [dict(zip(_CANDIDATES.names, (*key, found))) for key, found in partners.items()]
         return pa.Table.from_pylist(rows, _CANDIDATES)
 
