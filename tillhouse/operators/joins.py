@@ -1,5 +1,6 @@
 """Joins that neither overload one task with a hot key nor broadcast a table of unknown size."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,15 @@ from tillhouse.functions.columns import quoted
 
 SALT = "_salt"
 
-_MAX_SALTS = 1024
+_AMPLE_SALTS = 1024
+_MAX_FILTER_SLOTS = 1 << 20
 _HOT_KEY_SAMPLE = 0.01
 
 
 def salt_count(spark: SparkSession, per_partition: int = 16) -> int:
     """Into how many pieces a hot key is split: enough for hashing to deal them out evenly."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * per_partition, _MAX_SALTS)
+    return max(partitions, min(partitions * per_partition, _AMPLE_SALTS))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,8 +59,7 @@ def lookup(
     join = join_matching_nulls if match_nulls else _join_skipping_nulls
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys, how)
-    salts = salt_count(rows.sparkSession)
-    pieces = F.when(_among_commonest(rows, keys, salts), salts).otherwise(1)
+    pieces = _pieces_per_key(rows, keys, salt_count(rows.sparkSession))
     spread = rows.withColumn(SALT, F.pmod(_stable_scatter(rows, keys), pieces))
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join(spread, copied, [*keys, SALT], how).drop(SALT)
@@ -75,30 +76,65 @@ def matching(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return lookup(in_range, ids.select(key), [key], "left_semi")
 
 
+def possibly_among(ids: DataFrame, key: str) -> Column:
+    """True wherever ``key`` is one of the ``ids``, and seldom elsewhere, without any join.
+
+    It looks the key up in a Bloom filter that grows with the ids up to 8 MB.
+    """
+    slots = min(1 + ids.count(), _MAX_FILTER_SLOTS)
+    hashed = f"xxhash64({quoted(key)})"
+    slot = F.expr(f"int(pmod({hashed}, {slots}))")
+    bits = F.expr(f"shiftleft(1L, int({hashed} >>> 58)) | shiftleft(1L, int({hashed} >>> 52) & 63)")
+    blank = ids.sparkSession.range(slots).select(F.col("id").cast("int"), F.lit(0))
+    marks = ids.select(slot.alias("slot"), bits.alias("bits")).union(blank)
+    filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    in_order = filled.agg(F.sort_array(F.collect_list(F.struct("slot", "bits")))["bits"])
+    return F.get(in_order.scalar(), slot).bitwiseAND(bits) == bits
+
+
 def _join_skipping_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
     return left.join(right, list(keys), how)
 
 
-def _among_commonest(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
-    """Whether a key is one of the ``count`` commonest; any other holds under 1/count of the rows.
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str], salts: int) -> Column:
+    """Into how many pieces a key is cut so that none holds over 1/``salts`` of the rows.
 
     The sample decides only where rows are joined, never which.
     """
     # Written as SQL, because a thousand literals would each cost a call into the JVM.
     fingerprint = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
     sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
-    commonest = sample.groupBy(F.expr(fingerprint)).count().orderBy(F.desc("count")).take(count)
-    return F.expr(f"{fingerprint} IN ({', '.join(str(row[0]) for row in commonest) or 'NULL'})")
+    counts = sample.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
+    needed = F.floor(F.col("count") * 4 * salts / counts.agg(F.sum("count")).scalar())
+    common = counts.where(F.col("count") > 1).select("fingerprint", needed.alias("needed"))
+    tiers = defaultdict(list)
+    # The shares add up to 1, so at most 4 * salts keys come back.
+    for value, pieces in common.where(F.col("needed") > 0).collect():
+        tiers[min(1 << pieces.bit_length(), salts)].append(str(value))
+    cases = [f"WHEN {fingerprint} IN ({', '.join(tier)}) THEN {n}" for n, tier in tiers.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+
+def _has_row_index(rows: DataFrame) -> bool:
+    """Whether each row stems from one row of a Parquet file, by projections and filters alone."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
 
 
 def _stable_scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of one key, even exact copies in different input splits.
 
     Unlike a random number it doesn't depend on row order, so a task that is run again after the
-    loss of an executor sends every row where it went the first time.
+    loss of an executor sends every row where it went the first time. A row's place in its file is
+    best, as later filters can pass it on their way to the scan.
     """
+    if _has_row_index(rows):
+        source = rows.metadataColumn("_metadata")
+        return F.hash(source["file_name"], source["row_index"])
     others = [
         field.name
         for field in rows.schema
