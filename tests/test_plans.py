@@ -2,13 +2,16 @@
 
 import re
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import merchants, micros, purchases, table
+from tests.builders import merchants, micros, purchases, raw_inputs, table
 from tests.comparing import assert_same_rows, rows_of
-from tillhouse.plans import cleaning, gold, queries
+from tillhouse.jobs.report import read_section, write_report
+from tillhouse.operators.joins import possibly_among
+from tillhouse.plans import cleaning, gold, queries, report
 from tillhouse.plans.sales import RawSales, SilverSales, TotalledSales
 from tillhouse.sources.tables import Tables
 
@@ -153,10 +156,43 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
-def test_popularity_scans_three_columns_of_the_purchases_once(spark, awkward_dir, any_size, capsys):
+def test_popularity_counts_from_three_columns_of_the_purchases(spark, awkward_dir, any_size, capsys):
     plan = executed_plan(queries.merchant_popularity(spark, awkward_dir), capsys)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan))
-    assert sorted(scans) == ["merchant_id,category,city_id", "merchant_id,merchant_name"]
+    shares = "city_id,category,category_tx_count,city_tx_total,category_share"
+    assert sorted(scans) == [shares, "merchant_id,category,city_id", "merchant_id,merchant_name"]
+
+
+def test_popularity_shuffles_once_where_the_shares_fit_a_broadcast(spark, awkward_dir, capsys):
+    plan = executed_plan(queries.merchant_popularity(spark, awkward_dir), capsys)
+    assert plan.count("Exchange hashpartitioning(city_id") == 1
+
+
+def test_a_filter_on_named_purchases_reaches_the_scan(spark, awkward_dir, as_if_large, capsys):
+    names = queries.enrich_merchants(spark, awkward_dir).where("city_id = 7").select("merchant_name")
+    plan = executed_plan(names, capsys)
+    assert "EqualTo(city_id,7)" in plan and "transaction_id" not in plan
+
+
+def test_only_ids_that_may_repeat_are_shuffled_by_merchant(spark, awkward_dir, as_if_large, capsys):
+    plan = executed_plan(queries.sales_cells(spark, awkward_dir), capsys)
+    assert re.search(r"CASE WHEN .*[Ss]ubquery.* THEN merchant_id#\d+ END AS merchant_id", plan)
+    ids = spark.range(20_000)
+    candidates = ids.where(possibly_among(ids.where("id % 40 = 0"), "id"))
+    assert candidates.where("id % 40 = 0").count() == 500 and candidates.count() < 600
+
+
+def test_huge_totals_are_exact_under_every_plan(spark, any_size, tmp_path):
+    one = purchases(spark, {"purchase_amount": "9999999999.99"})
+    raw = raw_inputs(one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_001)))), tmp_path)
+    sales, total = RawSales(*raw.read(spark)), Decimal("200009999999799.99")
+    assert gold.top_merchants(sales).first().purchase_total == float(total)
+    assert report.peak_hours(sales).first().total_sales == total
+    assert report.sales_cells(sales).first().sales_amount == total
+    write_report(spark, raw, str(tmp_path / "report"))
+    in_money = ("report_peak_hours", "report_sales_cells", "top_cities", "monthly_trend")
+    for section in (*in_money, "hourly_activity"):
+        assert total in tuple(read_section(spark, str(tmp_path / "report"), section).first())
 
 
 def test_many_merchants_are_not_broadcast(spark, awkward_dir, as_if_large, capsys):

@@ -2,10 +2,11 @@
 
 The layers store amounts as doubles. Adding those directly makes the last digits, and with them
 every tie in a ranking, depend on partitioning. Decimals cure that but aggregate several times
-slower. So an amount is split into a whole number of cents, which doubles add without error up to
-2**53, and a remainder, which is zero unless the amount has more than two decimals.
+slower. So an amount is split into whole units and the cents beside them, which doubles add without
+error up to 2**53 units. The cents are whole unless the amount has more than two decimals.
 
-A total is again the double nearest to its exact value, so totals can be totalled the same way.
+A total is the double nearest to its exact value. Beyond 2**46 a double no longer shows every cent,
+so totals that are added up again should be carried in their two parts.
 """
 
 from pyspark.sql import Column
@@ -22,25 +23,34 @@ def _split(amount: ColumnOrName) -> tuple[Column, Column]:
     return cents, value - cents / 100
 
 
-def _add(cents: Column, remainder: Column, weight: Column | None) -> Column:
-    return weighted_sum(cents, weight) / 100 + weighted_sum(remainder, weight)
+def units_and_cents(amount: ColumnOrName) -> tuple[Column, Column]:
+    """The two parts of an amount, each of which can be summed exactly in any number of steps."""
+    value = as_column(amount).cast("double")
+    units = F.rint(value)
+    beside = (value - units) * 100
+    return units, F.when(_split(value)[1] == 0, F.rint(beside)).otherwise(beside)
+
+
+def as_amount(units: ColumnOrName, cents: ColumnOrName) -> Column:
+    """The double nearest to the amount that two parts stand for."""
+    units, cents = as_column(units), as_column(cents)
+    return F.when(F.abs(units) < 2**46, (units * 100 + cents) / 100).otherwise(units + cents / 100)
+
+
+def as_money(units: ColumnOrName, cents: ColumnOrName) -> Column:
+    """That amount as a decimal with two places. Null if it doesn't fit."""
+    small_change = (as_column(cents) / 100).try_cast("decimal(32,8)")
+    return (as_column(units).try_cast("decimal(24,0)") + small_change).try_cast(MONEY)
 
 
 def exact_sum(amount: ColumnOrName, weight: Column | None = None) -> Column:
     """Aggregate: the sum as a double, rows counting ``weight`` times. Null without values."""
-    cents, remainder = _split(amount)
-    return _add(cents, remainder, weight)
+    return as_amount(*(weighted_sum(part, weight) for part in units_and_cents(amount)))
 
 
 def money_sum(amount: ColumnOrName, weight: Column | None = None) -> Column:
-    """Aggregate: like :func:`exact_sum`, as a decimal with two places. Null if it doesn't fit.
-
-    Whole units are added apart from the cents, since a decimal shows more digits than one double.
-    """
-    cents, remainder = _split(amount)
-    units = F.rint(cents / 100)
-    small_change = _add(cents - units * 100, remainder, weight).try_cast("decimal(32,8)")
-    return (weighted_sum(units, weight).try_cast("decimal(24,0)") + small_change).try_cast(MONEY)
+    """Aggregate: like :func:`exact_sum`, as a decimal with two places. Null if it doesn't fit."""
+    return as_money(*(weighted_sum(part, weight) for part in units_and_cents(amount)))
 
 
 def exact_multiple(amount: ColumnOrName, factor: Column | int) -> Column:

@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.layers import RawInputs
 from tillhouse.jobs.summaries import control_totals
@@ -68,7 +69,8 @@ def summarize_report(spark: SparkSession, report_path: str) -> DataFrame:
 
 
 def _merchant_sections(sales: Sales) -> dict[str, DataFrame]:
-    totals = TotalledSales(materialize(sales.by(*MERCHANT_GRAIN), "merchant-totals"))
+    needed = sales.by(*MERCHANT_GRAIN).drop("amount").withColumn("installment_total", F.lit(0))
+    totals = TotalledSales(materialize(needed, "merchant-totals"))
     return {
         "report_top_merchants": report.top_merchants(totals),
         "report_average_sale": report.average_sale(totals),

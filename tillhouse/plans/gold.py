@@ -3,12 +3,13 @@
 Merchants are grouped by name, so ids that share a name count as one. Null keys form groups.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.groups import GroupTotal, with_group_totals
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_k
-from tillhouse.plans.sales import Sales, TotalledSales
+from tillhouse.plans.sales import Sales, TotalledSales, amount_parts
+from tillhouse.sources.scratch import materialize
 
 MONTH_AND_CITY = ("year_month", "city_id")
 
@@ -52,22 +53,18 @@ def category_share(sales: Sales) -> DataFrame:
         "category",
         F.col("tx_count").alias("category_tx_count"),
         F.sum("tx_count").over(Window.partitionBy("city_id")).alias("city_tx_total"),
-    ).withColumn("category_share", _share_of_city())
+    ).withColumn("category_share", F.col("category_tx_count") / F.col("city_tx_total"))
 
 
 def merchant_popularity(sales: Sales) -> DataFrame:
     """Question 4: transactions per merchant, city and category, beside the category's city share.
 
-    Purchases without a city keep their count but get no share.
+    Purchases without a city keep their count but get no share. The shares are written first, so
+    that their size is known, and are then broadcast if they fit.
     """
     keys = ("city_id", "category", "merchant_name")
-    in_city = F.when(F.isnotnull("city_id"), F.col("tx_count"))
-    return with_group_totals(
-        sales.by(*keys).select(*keys, "tx_count"),
-        spread_by="merchant_name",
-        category_tx_count=GroupTotal(F.sum, in_city, ["city_id", "category"]),
-        city_tx_total=GroupTotal(F.sum, in_city, ["city_id"]),
-    ).withColumn("category_share", _share_of_city())
+    shares = materialize(category_share(sales), "category-shares")
+    return lookup(sales.by(*keys).select(*keys, "tx_count"), shares, keys[:2], match_nulls=True)
 
 
 def sales_cells(sales: Sales) -> DataFrame:
@@ -88,13 +85,9 @@ def as_sales_cells(totals: DataFrame) -> DataFrame:
 def sales_of_cells(cells: DataFrame) -> Sales:
     """Stored sales cells as sales at their grain. They don't tell how many rows had an amount."""
     measures = {
-        "amount": F.col("sales_amount"),
+        **amount_parts("sales_amount"),
         "tx_count": F.col("sales_count"),
         "amount_count": F.lit(None).cast("bigint"),
         "installment_total": F.rint(F.col("avg_installments") * F.col("sales_count")),
     }
     return TotalledSales(cells.withColumns(measures))
-
-
-def _share_of_city() -> Column:
-    return F.col("category_tx_count") / F.col("city_tx_total")

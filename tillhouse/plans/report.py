@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hour_of_label
-from tillhouse.functions.money import MONEY, money_sum, rounded_mean
+from tillhouse.functions.money import as_money, rounded_mean
 from tillhouse.operators.ranking import best_first, top_k
 from tillhouse.plans import gold
-from tillhouse.plans.sales import Sales
+from tillhouse.plans.sales import AMOUNT_PARTS, Sales
 
 PREVIEW_ROWS = 40
 
@@ -39,8 +39,8 @@ def by_average_sale(means: DataFrame) -> DataFrame:
 
 def peak_hours(sales: Sales, k: int = 3) -> DataFrame:
     """The ``k`` best-selling hours per category, with totals as money."""
-    totals = sales.by("category", "hour", amount_sum=money_sum)
-    totals = totals.select("category", "hour", F.col("amount").alias("total_sales"))
+    total = as_money(*AMOUNT_PARTS).alias("total_sales")
+    totals = sales.by("category", "hour").select("category", "hour", total)
     return top_k(totals, ["category"], "total_sales", "hour", k)
 
 
@@ -67,14 +67,14 @@ def popularity_preview(popularity: DataFrame, rows: int = PREVIEW_ROWS) -> DataF
 
 def sales_cells(sales: Sales, grain: Sequence[str] = gold.CELL_GRAIN) -> DataFrame:
     """Sales as money, count and rounded mean installments per cell of the ``grain``."""
-    return as_sales_cells(sales.by(*grain, amount_sum=money_sum), grain)
+    return as_sales_cells(sales.by(*grain), grain)
 
 
 def as_sales_cells(totals: DataFrame, grain: Sequence[str] = gold.CELL_GRAIN) -> DataFrame:
     """The columns of :func:`sales_cells`, from totals that are already at the ``grain``."""
     return totals.select(
         *grain,
-        F.col("amount").try_cast(MONEY).alias("sales_amount"),
+        as_money(*AMOUNT_PARTS).alias("sales_amount"),
         F.col("tx_count").alias("sales_count"),
         rounded_mean("installment_total", "tx_count").alias("avg_installments"),
     )

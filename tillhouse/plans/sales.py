@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hour_label, month_label, utc_hour, utc_month
 from tillhouse.functions.columns import weighted_sum
-from tillhouse.functions.money import exact_sum
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.functions.money import as_amount, units_and_cents
+from tillhouse.operators.joins import fits_broadcast, possibly_among
 from tillhouse.plans.cleaning import is_installment, listings, name_or_id, normalize
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 
-AmountSum = Callable[[str, Column | None], Column]
+AMOUNT_PARTS = ("amount_units", "amount_cents")
 
-_COUNTS = ("tx_count", "amount_count", "installment_total")
+_MEASURES = ("tx_count", "amount_count", "installment_total", *AMOUNT_PARTS)
 
 
 class _TimeKey(NamedTuple):
@@ -41,12 +41,13 @@ class Sales(ABC):
     """Purchases that can be totalled by the columns of Silver."""
 
     @abstractmethod
-    def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
-        """One row per combination of ``keys``, null keys included, with four additive measures.
+    def by(self, *keys: str) -> DataFrame:
+        """One row per combination of ``keys``, null keys included, with additive measures.
 
         ``amount`` is the sum of the amounts, null if there are none; ``tx_count`` counts the
         purchases and ``amount_count`` those with an amount; ``installment_total`` adds up their
-        installments. Measures that the caller doesn't use are never computed.
+        installments. ``AMOUNT_PARTS`` hold the amount exactly, however large, and are what coarser
+        totals are made of. Measures that the caller doesn't use are never computed.
         """
 
 
@@ -56,8 +57,8 @@ class TotalledSales(Sales):
 
     totals: DataFrame
 
-    def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
-        return _add_up(self.totals, keys, amount_sum)
+    def by(self, *keys: str) -> DataFrame:
+        return _add_up(self.totals, keys)
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ class SilverSales(Sales):
 
     silver: DataFrame
 
-    def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
-        return _add_up(self.silver.withColumns(_measures()), keys, amount_sum)
+    def by(self, *keys: str) -> DataFrame:
+        return _add_up(self.silver.withColumns(_measures()), keys)
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ class RawSales(Sales):
 
     The copies that a repeated merchant row would make become a weight. Where names play no part,
     only the few ids that are listed more than once are joined at all. If the merchants are too many
-    to broadcast, purchases are totalled per merchant first, which leaves no hot key in the join.
+    to broadcast, purchases are totalled per merchant first, which leaves no hot key in the join;
+    without names, all those whose id cannot be a repeated one are totalled as one merchant.
     """
 
     transactions: DataFrame
@@ -87,7 +89,7 @@ class RawSales(Sales):
         """The sales of other purchases of the same layout, reusing the work on the merchants."""
         return replace(self, transactions=transactions)
 
-    def by(self, *keys: str, amount_sum: AmountSum = exact_sum) -> DataFrame:
+    def by(self, *keys: str) -> DataFrame:
         coded = {key: _TIME_KEYS[key] for key in keys if key in _TIME_KEYS}
         numbers = {key: time.number("purchase_date") for key, time in coded.items()}
         if "is_installment" in keys:
@@ -102,12 +104,15 @@ class RawSales(Sales):
             weights = F.broadcast(weights)
         else:
             others = [key for key in keys if key not in ("merchant_id", "merchant_name")]
-            purchases = _add_up(purchases, ["merchant_id", *others], exact_sum)
+            if len(others) == len(keys):
+                repeated = possibly_among(weights, "merchant_id")
+                purchases = purchases.withColumn("merchant_id", F.when(repeated, F.col("merchant_id")))
+            purchases = _add_up(purchases, ["merchant_id", *others])
         weighted = purchases.join(weights, "merchant_id", "left")
         if by_name:
             weighted = weighted.withColumn("merchant_name", name_or_id("_listed_name"))
 
-        totals = _add_up(weighted, keys, amount_sum, F.coalesce("_copies", F.lit(1)))
+        totals = _add_up(weighted, keys, F.coalesce("_copies", F.lit(1)))
         return totals.withColumns({key: time.label(key) for key, time in coded.items()})
 
     def _weights(self, by_name: bool) -> DataFrame:
@@ -127,18 +132,21 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     return RawSales(tables.transactions, tables.merchants)
 
 
+def amount_parts(amount: str) -> dict[str, Column]:
+    """The ``AMOUNT_PARTS`` of an amount."""
+    return dict(zip(AMOUNT_PARTS, units_and_cents(amount)))
+
+
 def _measures() -> dict[str, Column]:
     """What a single purchase adds to each measure."""
     return {
-        "amount": F.col("purchase_amount"),
+        **amount_parts("purchase_amount"),
         "tx_count": F.lit(1),
         "amount_count": F.isnotnull("purchase_amount").cast("int"),
         "installment_total": F.col("installments"),
     }
 
 
-def _add_up(
-    rows: DataFrame, keys: Sequence[str], amount_sum: AmountSum, weight: Column | None = None
-) -> DataFrame:
-    counts = [weighted_sum(name, weight).alias(name) for name in _COUNTS]
-    return rows.groupBy(*keys).agg(amount_sum("amount", weight).alias("amount"), *counts)
+def _add_up(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
+    totals = rows.groupBy(*keys).agg(*(weighted_sum(name, weight).alias(name) for name in _MEASURES))
+    return totals.select(*keys, as_amount(*AMOUNT_PARTS).alias("amount"), *_MEASURES)
