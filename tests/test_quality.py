@@ -1,5 +1,6 @@
 """What the quality jobs store, and reading files of several schema generations."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,28 @@ def test_a_type_that_no_generation_has_is_named(spark, generations, tmp_path):
         rows.write.mode("append").parquet(str(tmp_path))
     with pytest.raises(ValueError, match="city_id is string instead of bigint$"):
         read_generations(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("stored_as", ["decimal(10,2)", "absent"])
+def test_a_misfit_that_merges_with_its_neighbours_is_named(spark, generations, tmp_path, stored_as):
+    misfit = generations[2].drop("purchase_amount")
+    if stored_as != "absent":
+        misfit = misfit.withColumn("purchase_amount", F.lit(1).cast(stored_as))
+    for rows in (generations[2], misfit):
+        rows.write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="purchase_amount is (absent|decimal.10,2.) instead"):
+        read_generations(spark, str(tmp_path))
+
+
+def test_more_interleaved_files_need_no_more_jobs(spark, generations, tmp_path):
+    scheduler, jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    layouts = [rows.toArrow() for rows in generations[1:]]
+    for count in (16, 64):
+        (folder := tmp_path / str(count)).mkdir()
+        for number in range(count):
+            pq.write_table(layouts[number % 2], folder / f"{number}.parquet")
+        before = scheduler.numTotalJobs()
+        rows = read_generations(spark, str(folder))
+        jobs.append(scheduler.numTotalJobs() - before)
+        assert_same_rows(rows.groupBy("schema_version").count(), [(2, count // 2), (3, count // 2)])
+    assert jobs[0] == jobs[1]

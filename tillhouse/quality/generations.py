@@ -1,17 +1,14 @@
 """Read purchase files that were written under different generations of the schema as one table."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.cleaning import normalize
+from tillhouse.sources.footers import file_schemas
 
 Layout = Mapping[str, str]
 
@@ -67,40 +64,30 @@ GENERATIONS = (
 def read_generations(spark: SparkSession, *paths: str) -> DataFrame:
     """All purchases under ``paths``, normalized, with their generation in ``schema_version``.
 
-    Generations are recognized by the files' own schemas and may be mixed within a folder, though a
-    folder per generation is quickest. Nothing is rewritten. A file that fits no generation fails
-    the read with the name of the column at fault.
+    Every file is judged by its own schema, so generations may be mixed within a folder. Nothing is
+    rewritten. A file that fits no generation fails the read with the name of the column at fault.
+    Only where one path mixes schemas does the reader have to be given its files by name.
     """
-    by_version = defaultdict(list)
-    for path in paths:
-        for generation, alike in _sort_files(spark, [path]):
-            by_version[generation.version] += alike
-    found = [each for each in GENERATIONS if each.version in by_version]
-    return reduce(DataFrame.union, (each.read(spark, by_version[each.version]) for each in found))
-
-
-def _sort_files(spark: SparkSession, paths: list[str]) -> Iterator[tuple[Generation, list[str]]]:
-    """Halve the paths until each part is of one generation. Spark's tasks read the footers."""
-    layout = _merged_layout(spark, paths)
-    generation = next((each for each in GENERATIONS if each.layout == layout), None)
-    if generation:
-        yield generation, paths
-        return
-    files = sorted(map(unquote, spark.read.parquet(*paths, recursiveFileLookup=True).inputFiles()))
-    if len(files) == 1:
-        raise ValueError(f"{files[0]} fits no generation of the schema: {_misfit(layout)}")
-    yield from _sort_files(spark, files[: len(files) // 2])
-    yield from _sort_files(spark, files[len(files) // 2 :])
-
-
-def _merged_layout(spark: SparkSession, paths: list[str]) -> Layout | None:
-    """The columns of all the files together, or ``None`` if their types conflict."""
-    try:
-        return dict(spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes)
-    except (AnalysisException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        return None
+    files = file_schemas(spark, paths)
+    kinds = files.groupBy("stored_schema").agg(F.min("file"), F.collect_set("root")).collect()
+    roots = [root for _, _, found_under in kinds for root in found_under]
+    parts = []
+    for schema, example, found_under in kinds:
+        generation = _generation_of(spark, example)
+        sources = [root for root in found_under if roots.count(root) == 1]
+        if len(sources) < len(found_under):
+            named = files.where((F.col("stored_schema") == schema) & ~F.col("root").isin(sources))
+            sources += named.select("file").toArrow()["file"].to_pylist()
+        parts.append(generation.read(spark, sources))
+    return reduce(DataFrame.union, parts or [GENERATIONS[-1].read(spark, paths)])
+
+
+def _generation_of(spark: SparkSession, file: str) -> Generation:
+    layout = dict(spark.read.parquet(file).dtypes)
+    for generation in GENERATIONS:
+        if generation.layout == layout:
+            return generation
+    raise ValueError(f"{file} fits no generation of the schema: {_misfit(layout)}")
 
 
 def _misfit(layout: Layout) -> str:
