@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import data_files, merchants, micros, purchases
+from tests.builders import changes, data_files, merchants, micros, purchases
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tillhouse.definitions import sql_definition
 from tillhouse.sources.tables import Tables
@@ -115,3 +115,29 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.read()) == [(1, "food", "2024-01", "1200", 10.0, 1, 0.0)]
+
+
+def partition_files(folder, pattern):
+    files = data_files(folder).items()
+    return {path: time for path, time in files if path.match(f"{pattern}/*")}
+
+
+def test_an_old_purchase_leaves_the_sessions_of_later_months_alone(spark, tmp_path):
+    job = new_job(TradingSessions, spark, tmp_path)
+    monthly = [{"purchase_date": f"2024-0{month}-15T12:00"} for month in (1, 2, 3)]
+    deliver(job, purchases(spark, *monthly, {"merchant_id": "M2"}))
+    later = partition_files(job.output, "end_month=2024-0[23]")
+    deliver(job, purchases(spark, {"purchase_date": "2024-01-15T13:00"}))
+    assert len(later) == 2 and partition_files(job.output, "end_month=2024-0[23]") == later
+    assert sorted(row.tx_count for row in job.read().collect()) == [1, 1, 1, 2]
+
+
+def test_one_change_rewrites_one_range_of_bounded_size(spark, tmp_path):
+    job = ChangeMerge(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", range_rows=40)
+    ids = [*range(150), *range(2**40, 2**40 + 50)]
+    deliver(job, changes(spark, *({"transaction_id": number} for number in ids)))
+    before = partition_files(job.output, "from_id=*")
+    deliver(job, changes(spark, {"transaction_id": 77, "op": "delete", "change_id": 999}))
+    rewritten = partition_files(job.output, "from_id=*").keys() - before.keys()
+    assert 0 < spark.read.parquet(*map(str, rewritten)).count() <= 40
+    assert_same_rows(job.read().select("transaction_id", "is_deleted"), [(n, n == 77) for n in ids])

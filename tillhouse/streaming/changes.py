@@ -1,23 +1,20 @@
 """The latest state of each corrected purchase, from changes that repeat and come out of order."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.columns import floor_div
 from tillhouse.incremental.upsert import deciding_changes, is_delete
 from tillhouse.plans.cleaning import normalize
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import PURCHASE_COLUMNS
 from tillhouse.streaming.base import CHANGE_SCHEMA, StreamJob
 
-# Corrections concern recent purchases, whose ids lie close together. Storing runs of ids in the
-# same bucket thus keeps a batch to a few of them. These two numbers are part of the stored layout.
-_IDS_PER_RUN = 2**30
-_BUCKETS = 4096
+_LEAST_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -25,16 +22,22 @@ class ChangeMerge(StreamJob):
     """Keeps one row per purchase in ``latest``, from its newest change.
 
     A deleted purchase keeps a row without values, so that an older change cannot revive it.
+
+    Corrections concern recent purchases, whose ids lie close together, so rows are stored in ranges
+    of ids, each named by its lower end. A range that outgrows ``range_rows`` is split. A batch thus
+    rewrites a bounded number of rows for each range that it touches.
     """
 
     schema: ClassVar[str] = CHANGE_SCHEMA
 
+    range_rows: int = 2_000_000
+
     def read(self) -> DataFrame:
         return self._latest.read().drop(self._latest.column)
 
     @property
     def _latest(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.output}/latest", "bucket", "bigint")
+        return PartitionedTable(self.spark, f"{self.output}/latest", "from_id", "bigint")
 
     def _writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         states = normalize(arriving).select(
@@ -43,9 +46,40 @@ class ChangeMerge(StreamJob):
             "changed_at",
             is_delete().alias("is_deleted"),
             *(F.when(~is_delete(), F.col(name)).alias(name) for name in PURCHASE_COLUMNS),
-            F.pmod(floor_div("transaction_id", _IDS_PER_RUN), _BUCKETS).alias(self._latest.column),
         )
         return {"latest": states.writeStream.foreachBatch(self._merge)}
 
     def _merge(self, states: DataFrame, batch_id: int) -> None:
-        self._latest.merge(states, deciding_changes)
+        stored = self._latest
+        stored.recover()
+        starts = {_LEAST_ID, *(int(start) for start in stored.stored_partitions() if start)}
+        states = states.withColumn(stored.column, _range_start(starts))
+        stored.merge(states, deciding_changes)
+        self._split(stored.read(stored.partitions_of(states)))
+
+    def _split(self, touched: DataFrame) -> None:
+        """Cut the ranges that have grown too large into pieces that are about half full."""
+        stored = self._latest
+        sizes = touched.groupBy(stored.column).count()
+        large = dict(sizes.where(F.col("count") > self.range_rows).collect())
+        if large:
+            rows, pieces = stored.read(large), 2 * sum(large.values()) // self.range_rows
+            shares = [number / pieces for number in range(1, pieces)]
+            cuts = rows.agg(F.percentile_approx("transaction_id", shares, 100 * pieces)).first()[0]
+            # Percentiles of huge ids are rounded, so each cut moves up to the next stored id.
+            above = rows.groupBy(_range_start({_LEAST_ID, *cuts}).alias("cut")).min("transaction_id")
+            starts = sorted({*large, *(least for cut, least in above.collect() if cut > _LEAST_ID)})
+            stored.rewrite(starts, rows.withColumn(stored.column, _range_start(starts)))
+
+
+def _range_start(starts: Iterable[int]) -> Column:
+    """The greatest of the starts that is not above the row's id, by binary search."""
+    ordered = sorted(starts)
+    table = F.split(F.lit(",".join(map(str, ordered))), ",").cast("array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
+
+    def advance(place: Column, step: Column) -> Column:
+        reached = F.get(table, place + step) <= F.col("transaction_id")
+        return F.when(reached, place + step).otherwise(place)
+
+    return F.get(table, F.aggregate(steps, F.lit(0), advance))

@@ -4,18 +4,21 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.calendar import in_micros, year_month
 from tillhouse.functions.money import exact_sum
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import merge_spans
-from tillhouse.sources.partitioned import Partition, PartitionedTable
+from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import having
 from tillhouse.streaming.base import PURCHASE_SCHEMA, StreamJob
 
 _BOUNDS = ("first_purchase", "last_purchase")
+_KEY = ["merchant_id", "first_purchase"]
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,8 @@ class TradingSessions(StreamJob):
     """Keeps each merchant's sessions in ``sessions``; a pause over ``max_pause`` ends one.
 
     Spark's session windows would need a watermark, and could neither show open sessions nor let a
-    late purchase join two closed ones. So each batch is merged with the stored sessions instead.
+    late purchase join two closed ones. So each batch is merged with the stored sessions that it
+    reaches instead, and only the months that lose or gain a session are rewritten.
     """
 
     schema: ClassVar[str] = PURCHASE_SCHEMA
@@ -50,20 +54,37 @@ class TradingSessions(StreamJob):
         stored, label = self._sessions, f"batch-{batch_id}"
         if stored.recover() == label:
             return
-        months = self._months_within_reach(spans)
-        earlier = stored.read(months).drop(stored.column) if stored.exists() else None
+        months = stored.partitions_of(spans.select(_end_month().alias(stored.column)))
+        reached = unreached = None
+        if months and stored.exists():
+            reach = materialize(self._reach(spans), "session-reach")
+            reached = materialize(self._within(reach), "reached-sessions")
+            months = sorted({*months, *stored.partitions_of(reached)})
+            unreached = lookup(stored.read(months), reached.select(*_KEY), _KEY, "left_anti")
+            reached = reached.drop(stored.column)
         totals = {"tx_count": F.sum, "sales_amount": exact_sum}
-        sessions = merge_spans(spans, ["merchant_id"], _BOUNDS, self.max_pause, earlier, **totals)
-        sessions = sessions.withColumn(stored.column, year_month("last_purchase"))
-        stored.rewrite(months, sessions, label)
-
-    def _months_within_reach(self, spans: DataFrame) -> list[Partition]:
-        """The batch's own months, and all in which a session may end that it could join."""
-        first = F.unix_micros(F.min("first_purchase"))
-        reach = F.timestamp_micros(first - in_micros(self.max_pause))
-        reaches = dict(spans.groupBy(year_month("last_purchase")).agg(year_month(reach)).collect())
-        if not reaches:
-            return []
-        earliest = min(reaches.values())
-        stored = self._sessions.stored_partitions()
-        return sorted({*reaches, *(month for month in stored if month and month >= earliest)})
+        sessions = merge_spans(spans, ["merchant_id"], _BOUNDS, self.max_pause, reached, **totals)
+        sessions = sessions.withColumn(stored.column, _end_month())
+        stored.rewrite(months, sessions.unionByName(unreached) if unreached else sessions, label)
+
+    def _reach(self, spans: DataFrame) -> DataFrame:
+        """Per merchant, the ``periods`` in which a session would meet the batch: one per month."""
+        pause = in_micros(self.max_pause)
+        since = F.timestamp_micros(F.unix_micros(F.min("first_purchase")) - pause).alias("since")
+        until = F.timestamp_micros(F.unix_micros(F.max("last_purchase")) + pause).alias("until")
+        monthly = spans.groupBy("merchant_id", _end_month()).agg(F.struct(since, until).alias("period"))
+        return monthly.groupBy("merchant_id").agg(F.collect_list("period").alias("periods"))
+
+    def _within(self, reach: DataFrame) -> DataFrame:
+        """The stored sessions in those periods. Their outer limits let the scan skip most files."""
+        periods = reach.select(F.inline("periods"))
+        limits = periods.agg(F.unix_micros(F.min("since")), F.unix_micros(F.max("until"))).first()
+        since, until = (F.timestamp_micros(F.lit(limit)) for limit in limits)
+        first, last = map(F.col, _BOUNDS)
+        nearby = self._sessions.read().where((last >= since) & (first <= until))
+        meets = F.exists("periods", lambda period: (last >= period.since) & (first <= period.until))
+        return lookup(nearby, reach, ["merchant_id"], "inner").where(meets).drop("periods")
+
+
+def _end_month() -> Column:
+    return year_month("last_purchase")
