@@ -1,10 +1,13 @@
 """The stored merchant list, and names through time, on rows worked out by hand."""
 
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import merchant_changes, merchants, micros, purchases
+from tests.builders import data_files, merchant_changes, merchants, micros, purchases
 from tests.comparing import assert_same_rows
-from tillhouse.merchants import history, identity
+from tillhouse.merchants import audits, history, identity
 from tillhouse.merchants.directory import MerchantDirectory
 
 
@@ -22,7 +25,8 @@ def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path, orde
         [change(4, 1, "Stale"), change(5, 1, None, "M2"), change(6, 1, None, "M8")],
     ]
     directory = MerchantDirectory(spark, str(tmp_path))
-    directory.reset(merchants(spark, ("M1", "A"), ("M2", "B"), ("M3", "D"), ("M3", "C")), buckets=2)
+    listed = merchants(spark, ("M1", "A"), ("M2", "B"), ("M3", "D"), ("M3", "C"))
+    directory.reset(listed, bucket_rows=3)
     for number in order:
         directory.apply(merchant_changes(spark, *batches[number]))
     assert_same_rows(
@@ -72,3 +76,19 @@ def test_shared_names_chain_ids_together(spark):
     groups = identity.identity_groups(purchases(spark, {"merchant_id": "M2"}), listed)
     chained = [(member, "M1", 3, 1, 10.0) for member in ("M1", "M2", "M3")]
     assert_same_rows(groups, [*chained, ("a", "a", 1, 0, 0.0), ("M5", "M5", 1, 0, 0.0)])
+
+
+def test_a_change_rewrites_one_bucket_of_the_chosen_size(spark, tmp_path):
+    directory = MerchantDirectory(spark, str(tmp_path))
+    directory.reset(merchants(spark, *((f"M{n}", "A") for n in range(400))), bucket_rows=40)
+    before = data_files(tmp_path)
+    directory.apply(merchant_changes(spark, change(1, 5, "B")))
+    rewritten = data_files(tmp_path).keys() - before.keys()
+    assert 0 < spark.read.parquet(*map(str, rewritten)).count() < 60
+
+
+def test_the_pairs_of_one_name_are_made_by_many_tasks(spark):
+    spellings = ["".join(letters) for letters in product(*zip("abcdefghi", "ABCDEFGHI"))]
+    pairs = audits.similar_names(merchants(spark, *(("M1", name) for name in spellings)))
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 512 * 511 // 2 and max(per_task) < 0.4 * sum(per_task)

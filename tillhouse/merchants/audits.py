@@ -10,6 +10,8 @@ from tillhouse.operators.spelling import one_edit_pairs
 from tillhouse.plans.cleaning import listings
 from tillhouse.plans.sales import Sales
 
+_SPELLINGS_PER_BLOCK = 32
+
 
 def sales_per_id(transactions: DataFrame) -> DataFrame:
     """Count, sales and time span of each merchant id's purchases, before any join."""
@@ -101,7 +103,8 @@ def similar_names(merchants: DataFrame) -> DataFrame:
     """All pairs of stored names that probably mean one merchant, with their numbers of rows.
 
     ``distance`` is 0 if they differ only in outer spaces and the case of A to Z, and 1 if one
-    character is inserted, deleted or replaced besides.
+    character is inserted, deleted or replaced besides. A name's many spellings are cut into blocks,
+    whose pairs are made side by side.
     """
     spellings = (
         merchants.groupBy(F.col("merchant_name").alias("name"))
@@ -112,9 +115,17 @@ def similar_names(merchants: DataFrame) -> DataFrame:
     forms = spellings.groupBy("text").count()
     equal = forms.where(F.col("count") > 1).select("text", "text", F.lit(0))
     related = one_edit_pairs(forms).withColumn("distance", F.lit(1)).union(equal)
+    sizes = forms.select("text", F.ceil(F.col("count") / _SPELLINGS_PER_BLOCK)).toDF("text_b", "blocks")
+    blocks = spellings.toDF("text_b", "b").join(sizes, "text_b")
+    blocks = blocks.select("text_b", "b", F.pmod(F.xxhash64("b.name"), "blocks").alias("block"))
+    # A fixed number of partitions, since adaptive execution sees only the small input of the join.
+    partitions = int(merchants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        related.join(spellings.toDF("text_a", "a"), "text_a")
-        .join(spellings.toDF("text_b", "b"), "text_b")
+        related.join(sizes, "text_b")
+        .join(spellings.toDF("text_a", "a"), "text_a")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .repartition(partitions, "text_b", "block")
+        .join(blocks, ["text_b", "block"])
         .where((F.col("distance") == 1) | (F.col("a.name") < F.col("b.name")))
     )
     first, second = F.least("a", "b"), F.greatest("a", "b")

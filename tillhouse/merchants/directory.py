@@ -12,6 +12,8 @@ from tillhouse.plans.cleaning import listings, name_or_id, one_name_per_id
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import with_leading
 
+BUCKET_ROWS = 250_000
+
 
 def attach_one_name(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add each merchant's smallest name without multiplying any purchase.
@@ -66,8 +68,9 @@ class MerchantDirectory:
         self._table = PartitionedTable(spark, path, "bucket", "int")
         self._layout = self._table.ledger("layout")
 
-    def reset(self, merchants: DataFrame, buckets: int = 8) -> None:
-        """Start again from a merchant export."""
+    def reset(self, merchants: DataFrame, bucket_rows: int = BUCKET_ROWS) -> None:
+        """Start again from a merchant export, with about ``bucket_rows`` of its rows per bucket."""
+        buckets = 1 + merchants.count() // bucket_rows
         rows = listed_states(merchants).withColumn("is_listed", F.lit(True))
         self._table.overwrite(_in_buckets(rows, buckets))
         self._layout.append(buckets=buckets)
