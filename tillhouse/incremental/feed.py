@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.gold import update_gold
-from tillhouse.incremental.upsert import FEED_VERSION, PURCHASE_KEY, latest_lines, replace_purchases
+from tillhouse.incremental.upsert import (
+    FEED_VERSION,
+    PURCHASE_KEY,
+    AppliedVersions,
+    applied_lines,
+    latest_lines,
+    replace_purchases,
+)
 from tillhouse.jobs.layers import Layers, bronze_table, silver_table, with_bronze_month
+from tillhouse.operators.joins import matching
 from tillhouse.plans.cleaning import derive_features, to_bronze
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -17,30 +25,43 @@ from tillhouse.sources.tables import PURCHASE_COLUMNS, require_columns
 def merge_feed(
     feed: DataFrame, merchants: DataFrame, layers: Layers, before: datetime | None = None
 ) -> None:
-    """Take in the feed lines that landed since the last run, and ``before`` a time if one is given.
+    """Take in the feed lines that no run has yet, and only those ``before`` a time if one is given.
 
     The last line of each purchase replaces all stored rows of its id, or is inserted. Bronze,
-    Silver and Gold change only in the months concerned. The arrival window is recorded once both
-    layers hold it, and Gold catches up with Silver by itself, so a run that failed anywhere is
-    completed by running again.
+    Silver and Gold change only in the months concerned.
+
+    Progress is kept per file, not as a mark in time, because a line can become visible after later
+    ones. A file is read again if its lines have changed, and a line counts only if it is newer than
+    the one applied for its purchase. All this is recorded once both layers hold the lines, and Gold
+    catches up with Silver by itself, so a run that failed anywhere is completed by running again.
     """
     require_columns(feed, (*PURCHASE_KEY, *PURCHASE_COLUMNS, *FEED_VERSION), "feed")
-    spark, landed = feed.sparkSession, F.col("received_at")
-    windows = bronze_table(spark, layers.bronze).ledger("arrival_windows")
-    after = windows.last().get("through_micros")
-    if after is not None:
-        feed = feed.where(landed > F.timestamp_micros(F.lit(after)))
+    spark = feed.sparkSession
+    bronze = bronze_table(spark, layers.bronze)
+    processed = AppliedVersions(bronze, "processed_files", "content", ["landed_until"])
     if before is not None:
-        feed = feed.where(landed < before)
+        feed = feed.where(F.col("received_at") < before)
 
-    lines = materialize(latest_lines(feed), "feed-lines")
-    through = lines.agg(F.max(F.unix_micros(landed))).first()[0]
-    if through is not None:
+    files = materialize(processed.news(_arrival_windows(feed)), "feed-files")
+    if not files.isEmpty():
+        applied = applied_lines(bronze)
+        lines = materialize(applied.news(latest_lines(matching(feed, files, "file_id"))), "feed-lines")
         _upsert(lines, merchants, layers)
-        windows.append(after_micros=after, through_micros=through)
+        applied.record(lines)
+        processed.record(files, "landed_from")
     update_gold(spark, layers.silver, layers.gold)
 
 
+def _arrival_windows(feed: DataFrame) -> DataFrame:
+    """When each file's lines landed, and a ``content`` that differs once a line is added."""
+    content = F.struct("file_id", F.count("*").alias("lines"), F.sum("line_no").alias("line_sum"))
+    return feed.groupBy("file_id").agg(
+        content.alias("content"),
+        F.min("received_at").alias("landed_from"),
+        F.max("received_at").alias("landed_until"),
+    )
+
+
 def _upsert(lines: DataFrame, merchants: DataFrame, layers: Layers) -> None:
     """Silver gets its own merge, since rebuilding it from Bronze would undo its corrections."""
     spark = lines.sparkSession

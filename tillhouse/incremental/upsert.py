@@ -1,12 +1,16 @@
 """Replace purchases by id in a layer that is stored by month."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import latest_per_key
 from tillhouse.operators.joins import lookup, matching
+from tillhouse.sources.files import Location
 from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.sources.tables import conform
+from tillhouse.sources.tables import PURCHASE_COLUMNS, conform
 
 PURCHASE_KEY = ["transaction_id"]
 
@@ -30,6 +34,53 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, PURCHASE_KEY, CHANGE_VERSION)
 
 
+def corrected_rows(changes: DataFrame) -> DataFrame:
+    """The purchases as the given deciding changes leave them."""
+    return changes.where(~is_delete()).select(*PURCHASE_KEY, *PURCHASE_COLUMNS)
+
+
+@dataclass(frozen=True)
+class AppliedVersions:
+    """The versions of each ``key`` that a layer has taken in, kept among its records.
+
+    They are recorded after the layer holds them. What a stopped job left unrecorded is still news.
+    """
+
+    layer: PartitionedTable
+    name: str
+    key: str
+    version: Sequence[str]
+
+    def read(self) -> DataFrame | None:
+        """Every recorded row, or ``None`` before the first."""
+        spark, path = self.layer.spark, self.layer.record_path(self.name)
+        return spark.read.parquet(path) if Location(spark, f"{path}/*.parquet").exists() else None
+
+    def news(self, rows: DataFrame) -> DataFrame:
+        """The rows that are newer than every recorded version of their key."""
+        applied, version = self.read(), F.struct(*self.version)
+        if applied is None:
+            return rows
+        applied = applied.select(self.key, version).toDF("applied_key", "applied_version")
+        outdated = (F.col(self.key) == F.col("applied_key")) & (version <= F.col("applied_version"))
+        return rows.join(applied, outdated, "left_anti")
+
+    def record(self, rows: DataFrame, *more_columns: str) -> None:
+        """Note that the layer now holds these rows."""
+        noted = rows.select(self.key, *self.version, *more_columns)
+        noted.write.mode("append").parquet(self.layer.record_path(self.name))
+
+
+def applied_lines(layer: PartitionedTable) -> AppliedVersions:
+    """The feed lines that a layer has taken in."""
+    return AppliedVersions(layer, "applied_lines", *PURCHASE_KEY, FEED_VERSION)
+
+
+def applied_corrections(silver: PartitionedTable) -> AppliedVersions:
+    """The logged changes that Silver has taken in."""
+    return AppliedVersions(silver, "applied_corrections", *PURCHASE_KEY, CHANGE_VERSION)
+
+
 def replace_purchases(layer: PartitionedTable, ids: DataFrame, rows: DataFrame) -> None:
     """Remove every stored row of the given distinct ``ids`` and add ``rows``.
 
