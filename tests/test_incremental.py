@@ -2,18 +2,31 @@
 
 import pytest
 
-from tests.builders import changes, crash, data_files, feed_lines, merchants, purchases, utc
-from tests.comparing import assert_same_rows
+from tests.builders import (
+    changes,
+    crash,
+    data_files,
+    feed_lines,
+    merchant_changes,
+    merchants,
+    purchases,
+    utc,
+)
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tillhouse.definitions import sql_definition
 from tillhouse.incremental import detection, months
 from tillhouse.incremental.corrections import merge_corrections
 from tillhouse.incremental.feed import merge_feed
 from tillhouse.incremental.files import FileLoads
+from tillhouse.incremental.gate import GatedIngest
 from tillhouse.incremental.gold import update_gold
+from tillhouse.incremental.renames import MerchantRenames
 from tillhouse.jobs import layers
 from tillhouse.jobs.layers import GOLD_TABLES, Layers
-from tillhouse.plans.cleaning import to_silver
+from tillhouse.plans.cleaning import to_bronze, to_silver
 from tillhouse.plans.sales import RawSales
 from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.tables import Tables
 
 UNTOUCHED = {"transaction_id": 1, "purchase_date": "2023-06-01"}
 HISTORY = [
@@ -141,7 +154,7 @@ def test_reruns_replace_exactly_their_months(spark, listed, silver_path):
     assert months.finished_reruns(spark, silver_path) == [window, window]
 
 
-def test_corrections_survive_a_feed_merge_and_return_after_a_rerun(spark, listed, paths):
+def test_corrections_survive_a_feed_merge_and_a_rerun(spark, listed, paths):
     history, correction = purchases(spark, *HISTORY), changes(spark, MOVED)
     layers.build_layers(history, listed, paths)
     merge_corrections(correction, listed, paths.silver)
@@ -150,9 +163,61 @@ def test_corrections_survive_a_feed_merge_and_return_after_a_rerun(spark, listed
     assert_silver_of(spark, paths.silver, listed, *corrected, {"transaction_id": 9})
 
     months.rerun_months(history, listed, paths.silver, ["2024-01"])
-    merge_corrections(correction, listed, paths.silver)
     assert_silver_of(spark, paths.silver, listed, *corrected)
 
+    merge_corrections(changes(spark, {"transaction_id": 3, "op": "delete"}), listed, paths.silver)
+    months.rerun_months(history, listed, paths.silver, ["2024-02", None])
+    assert_silver_of(spark, paths.silver, listed, UNTOUCHED, MOVED)
+
+
+def test_lines_that_appear_after_later_ones_are_merged(spark, listed, paths):
+    layers.build_layers(purchases(spark, *HISTORY), listed, paths)
+    first = {**MOVED, "received_at": "2025-01-05"}
+    merge_feed(feed_lines(spark, first), listed, paths)
+    at_the_same_time = {"transaction_id": 7, "received_at": "2025-01-05", "file_id": 2}
+    in_the_first_file = {"transaction_id": 8, "received_at": "2025-01-02"}
+    outdated = {"transaction_id": 2, "received_at": "2025-01-04", "file_id": 3}
+    merge_feed(feed_lines(spark, first, at_the_same_time, in_the_first_file, outdated), listed, paths)
+
+    merged = [UNTOUCHED, HISTORY[3], first, at_the_same_time, in_the_first_file]
+    bronze = layers.read_bronze(spark, paths.bronze)
+    assert_same_rows(bronze, to_bronze(purchases(spark, *merged), listed))
+    assert_silver_of(spark, paths.silver, listed, *merged)
+    assert_gold_of(spark, paths.gold, listed, *merged)
+
+
+@pytest.mark.parametrize("step", [3, 6])
+def test_a_stopped_rename_takes_back_copies_exactly_once(spark, listed, paths, tmp_path, step):
+    history = [*HISTORY, HISTORY[3], {"transaction_id": 4, "merchant_id": "M3"}]
+    layers.build_layers(purchases(spark, *history), listed, paths)
+    before, renames = untouched_files(tmp_path), MerchantRenames(spark, listed, paths)
+    renamed = {"merchant_id": "M2", "merchant_name": "Bravo", "changed_at": "2025-01-02"}
+    with crash(Ledger, "append", on_call=step):
+        renames.apply(merchant_changes(spark, renamed))
+    outdated = {"merchant_id": "M2", "op": "delete"}
+    renames.apply(merchant_changes(spark, outdated, {"merchant_id": "M3", "merchant_name": "New"}))
+
+    changed = merchants(spark, ("M1", "Alpha"), ("M2", "Bravo"), ("M3", "New"))
+    assert_same_rows(renames.merchants(), changed)
+    bronze = layers.read_bronze(spark, paths.bronze)
+    assert_same_rows(bronze, to_bronze(purchases(spark, *history), changed))
+    assert_silver_of(spark, paths.silver, changed, *history)
+    assert_gold_of(spark, paths.gold, changed, *history)
+    assert untouched_files(tmp_path) == before
+
+
+def test_a_held_file_is_checked_again_and_a_failed_run_repeated(spark, awkward_dir, tmp_path):
+    tables, gate = Tables(spark, awkward_dir), GatedIngest(spark, str(tmp_path))
+    inputs = tables.feed_files, tables.merchants
+    gate.run(tables.feed, tables.feed_files.where("file_id > 20"), tables.merchants)
+    with crash(Ledger, "append", on_call=4):
+        gate.run(tables.feed, *inputs)
+    gate.run(tables.feed, *inputs)
+    assert_matches_sql(gate.account(), sql_definition("gated_feed_ingest"), awkward_dir)
+    kept_out = gate.kept_out()
+    assert kept_out.where("reasons IS NULL").isEmpty()
+    assert kept_out.select(tables.feed.columns).subtract(tables.feed).isEmpty()
+
 
 def test_a_misspelt_month_is_refused(spark, listed, tmp_path):
     with pytest.raises(ValueError, match="2024-1"):

@@ -130,7 +130,7 @@ def test_only_a_local_session_gets_a_temporary_folder():
 
 def test_csv_values_stay_text(spark, tmp_path: Path):
     header = "merchant_id,merchant_name\n"
-    (tmp_path / "a.csv").write_text(header + '007,"A, \\"B\\" \\\\"\n\n  \n8," "\n9,""\n')
+    (tmp_path / "a.csv").write_text(header + '007,"A, \\"B\\" \\\\"\n\n \t\n8," "\n9,""\n')
     (tmp_path / "b.csv").write_text(header + "short\n long ,É,surplus\n", encoding="utf-8")
     assert_same_rows(
         read_merchant_csv(spark, str(tmp_path)),

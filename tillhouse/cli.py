@@ -13,9 +13,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import corrections, detection, feed, files, gold, months
-from tillhouse.jobs import catalog, layers, refresh, report, summaries
+from tillhouse.incremental.gate import GatedIngest
+from tillhouse.incremental.renames import MerchantRenames
+from tillhouse.insights.refunds import settle_refunds
+from tillhouse.jobs import catalog, compaction, layers, refresh, report, summaries
 from tillhouse.jobs.layers import Layers, RawInputs, read_merchants
-from tillhouse.merchants.directory import MerchantDirectory
+from tillhouse.merchants.directory import BUCKET_ROWS, MerchantDirectory
 from tillhouse.quality import generations, layouts, quarantine
 from tillhouse.registry import STREAMS, named_queries
 from tillhouse.session import build_session
@@ -32,6 +35,9 @@ _ARGUMENT_HELP = {
     "lines": "the lines of the delivered files: a Parquet file or folder",
     "changes": "the log of changes: a Parquet file or folder",
     "register": "the register of delivered files: a Parquet file or folder",
+    "cards": "the card of each purchase: a Parquet file or folder",
+    "bucket_rows": "about how many merchants a change rewrites, for a list that starts anew",
+    "target_mb": "the size to aim at for each file, in MiB",
     "bronze_path": "the Bronze folder",
     "silver_path": "the Silver folder",
     "gold_path": "the folder of the Gold tables q1 to q5",
@@ -128,6 +134,35 @@ def _load_files(spark, lines, merchants, silver_path, *, before=None, **export):
     print(f"loaded {loads.load(spark.read.parquet(lines), listed, _instant(before))} files")
 
 
+@_command("load-checked")
+def _load_checked(spark, lines, register, merchants, silver_path, **export):
+    """Merge the good lines of complete, well-formed files into Silver, and account for the rest."""
+    gate, listed = GatedIngest(spark, silver_path), read_merchants(spark, merchants, **export)
+    gate.run(spark.read.parquet(lines), spark.read.parquet(register), listed)
+    gate.account().groupBy("outcome").count().show()
+
+
+@_command("rename")
+def _rename(spark, changes, merchants, bronze_path, silver_path, gold_path, **export):
+    """Carry logged merchant changes into the layers that were built with the given export."""
+    listed = read_merchants(spark, merchants, **export)
+    renames = MerchantRenames(spark, listed, Layers(bronze_path, silver_path, gold_path))
+    renames.apply(spark.read.parquet(changes))
+
+
+@_command("compact")
+def _compact(spark, silver_path, *, target_mb=compaction.TARGET_FILE_BYTES >> 20):
+    """Merge the small files of Silver's months."""
+    compaction.compact_silver(spark, silver_path, int(target_mb) << 20).show(truncate=False)
+
+
+@_command("match-refunds")
+def _match_refunds(spark, transactions, cards, output):
+    """Store each refund with the purchase that it returns, and the net sales per month."""
+    check_paths(spark, {"transactions": transactions, "cards": cards}, {"output": output})
+    settle_refunds(spark.read.parquet(transactions), spark.read.parquet(cards), output)
+
+
 @_command("correct")
 def _correct(spark, changes, merchants, silver_path, **export):
     """Merge logged corrections and cancellations into Silver."""
@@ -182,12 +217,12 @@ def _unify(spark, transactions, output):
 
 
 @_command("merge-merchants")
-def _merge_merchants(spark, changes, output, *, merchants=None, **export):
+def _merge_merchants(spark, changes, output, *, merchants=None, bucket_rows=BUCKET_ROWS, **export):
     """Merge logged merchant changes into a stored list, after starting it anew from an export."""
     directory = MerchantDirectory(spark, output)
     if merchants:
         check_paths(spark, {"changes": changes, "merchants": merchants}, {"output": output})
-        directory.reset(read_merchants(spark, merchants, **export))
+        directory.reset(read_merchants(spark, merchants, **export), int(bucket_rows))
     directory.apply(spark.read.parquet(changes))
 
 
@@ -237,7 +272,7 @@ def _add_arguments(command: argparse.ArgumentParser, parameter: inspect.Paramete
         for switch, effect in _EXPORT_SWITCHES.items():
             command.add_argument(switch, action="store_true", help=effect)
     elif parameter.kind is parameter.KEYWORD_ONLY:
-        command.add_argument(f"--{name}", default=parameter.default, help=explanation)
+        command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=explanation)
     else:
         choices = {"job": STREAMS, "name": named_queries()}.get(name)
         command.add_argument(name, choices=choices, metavar=name, help=explanation)

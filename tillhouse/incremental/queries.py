@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import utc_midnight
 from tillhouse.incremental import corrections, detection, feed, files, gold, months
+from tillhouse.incremental.gate import GatedIngest
+from tillhouse.incremental.renames import MerchantRenames
 from tillhouse.incremental.upsert import PURCHASE_KEY
 from tillhouse.jobs import layers, summaries
 from tillhouse.jobs.layers import SALES_CELLS, Layers
@@ -94,6 +96,47 @@ def top_merchants_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_update_after_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_until: datetime = utc_midnight(2024, 12, 15),
+    batches: int = 2,
+) -> DataFrame:
+    """The five Gold tables, stacked, kept current through late months and logged corrections."""
+    tables, paths = Tables(spark, data_dir), Layers.under(scratch_folder(spark, "layers"))
+    transactions, merchants = tables.transactions, tables.merchants
+    on_time = transactions.where(F.col("received_at") < loaded_until)
+    layers.write_silver(on_time, merchants, paths.silver)
+    layers.publish(spark, paths.silver, paths.gold)
+    late = months.late_months(transactions, loaded_until)
+    months.rerun_months(transactions, merchants, paths.silver, late)
+    gold.update_gold(spark, paths.silver, paths.gold)
+    for batch in in_batches(tables.transaction_changes, "change_id", batches):
+        corrections.merge_corrections(batch, merchants, paths.silver)
+        gold.update_gold(spark, paths.silver, paths.gold)
+    return summaries.stack_gold(spark, paths.gold)
+
+
+def merchant_change_refresh(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """The five Gold tables, stacked, after merchant changes are carried into the stored layers."""
+    tables, paths = Tables(spark, data_dir), Layers.under(scratch_folder(spark, "layers"))
+    merchants = tables.merchants
+    layers.build_layers(tables.transactions, merchants, paths)
+    renames = MerchantRenames(spark, merchants, paths)
+    for batch in in_batches(tables.merchant_changes, "change_id", batches):
+        renames.apply(batch)
+    return summaries.stack_gold(spark, paths.gold)
+
+
+def gated_feed_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """What became of every feed line when whole files are checked and merged into Silver."""
+    tables, gate = Tables(spark, data_dir), GatedIngest(spark, scratch_folder(spark, "silver"))
+    register, merchants = tables.feed_files, tables.merchants
+    for lines in in_batches(tables.feed, "file_id", runs):
+        gate.run(lines, register, merchants)
+    return gate.account()
+
+
 def _correctable(tables: Tables) -> DataFrame:
     """The history in the columns that a logged change carries."""
     return tables.transactions.select(*PURCHASE_KEY, *PURCHASE_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.insights import advice, cities, demand, estimates, importance, leaders, trends
+from tillhouse.insights.refunds import settle_refunds
 from tillhouse.plans.sales import read_sales
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Tables, store
@@ -121,3 +122,9 @@ def city_merchant_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where more or less is sold than local taste, local trend and season explain."""
     return demand.expected_demand(Tables(spark, data_dir).transactions)
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the purchase that it returns. Net sales per month are stored beside them."""
+    tables, output_path = Tables(spark, data_dir), scratch_folder(spark, "refunds")
+    return settle_refunds(tables.transactions, tables.transaction_cards, output_path)

@@ -1,6 +1,6 @@
 """Enforce column types at ingestion, instead of letting unreadable values turn null unnoticed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import joined_labels
@@ -17,16 +17,18 @@ _REASONS = {
 }
 
 
-def split_by_readability(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readable lines, typed and defaulted, and the others as delivered with their ``reasons``.
+def unreadable_values(feed: DataFrame) -> Column:
+    """The reasons why a line cannot be typed, or null if it can.
 
     A null is a missing value and fine; only a value that is there but cannot be read is bad.
     """
-    unreadable = {
-        _REASONS[name]: F.isnotnull(name) & value.isNull()
-        for name, value in typed_values(feed).items()
-    }
-    judged = feed.withColumn("reasons", joined_labels(unreadable))
+    typed = typed_values(feed).items()
+    return joined_labels({_REASONS[name]: F.isnotnull(name) & value.isNull() for name, value in typed})
+
+
+def split_by_readability(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable lines, typed and defaulted, and the others as delivered with ``reasons``."""
+    judged = feed.withColumn("reasons", unreadable_values(feed))
     accepted = normalize(judged.where(F.isnull("reasons")).drop("reasons"))
     return accepted, judged.where(F.isnotnull("reasons"))
 

@@ -60,6 +60,12 @@ class PartitionedTable:
         values = [folder.removeprefix(f"{self.column}=") for folder in folders]
         return [None if value == _NULL_PARTITION else value for value in values]
 
+    def file_sizes(self) -> DataFrame:
+        """Each partition with the number of its data ``files`` and their ``bytes``."""
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        by_partition = reader.load(self.path).groupBy(F.col(self.column).cast(self.column_type))
+        return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into, in order and with null last."""
         values = [row[0] for row in rows.select(self.column).distinct().collect()]
@@ -116,6 +122,11 @@ class PartitionedTable:
             self._publish(change["partitions"], rows, change["label"])
         return change.get("label")
 
+    def has_change(self, label: str) -> bool:
+        """Whether a rewrite of that label has happened since the table was last replaced whole."""
+        self.recover()
+        return any(change["label"] == label for change in self._changes.entries())
+
     def merge(
         self,
         rows: DataFrame,
@@ -183,11 +194,12 @@ class PartitionedTable:
     def _first_file(self, partition: Partition) -> str | None:
         return Location(self.spark, f"{self._folder(partition)}/*.parquet").first_name()
 
+    def _into_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.column) if self.rebalance else rows
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.rebalance:
-            rows = rows.hint("rebalance", self.column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.column).parquet(self.path)
+        writer = self._into_files(rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").partitionBy(self.column).parquet(self.path)
 
     def _write_empty(self, like: DataFrame, partition: Partition) -> None:
         """Leave a file without rows, which keeps the schema readable even in an empty table."""

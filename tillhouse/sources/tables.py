@@ -64,6 +64,11 @@ class Tables:
         """Corrections and cancellations of purchases, repeated and out of order."""
         return self.read("transaction_changes")
 
+    @property
+    def transaction_cards(self) -> DataFrame:
+        """The card that each purchase or refund was made with, where it is known."""
+        return self.read("transaction_cards")
+
     @property
     def merchant_changes(self) -> DataFrame:
         """Renames, closures, takeovers and sign-ups of merchants, repeated and out of order."""
