@@ -42,7 +42,9 @@ def sample_rows(data_root: Path, table: str, scale: str = "sf0.001") -> list[dic
 
 def prose(rng: random.Random, count: int) -> list[str]:
     """Random words, too varied to repeat by chance."""
-    return ["".join(rng.choices("abcdefghiklmnoprstué", k=rng.randint(3, 11))) for _ in range(count)]
+    return [
+        "".join(rng.choices("abcdefghiklmnoprstué", k=rng.randint(3, 11))) for _ in range(count)
+    ]
 
 
 def edited(rng: random.Random, words: list[str], changes: int) -> list[str]:

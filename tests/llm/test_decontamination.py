@@ -27,8 +27,12 @@ def words_of(text: str) -> list[str]:
 def overlap(text: str, item: str) -> bool:
     ours, theirs = words_of(text), words_of(item)
     for shift in range(-len(theirs), len(ours)):
-        equal = [0 <= n + shift < len(ours) and ours[n + shift] == it for n, it in enumerate(theirs)]
-        if any(sum(equal[start : start + 13]) >= min(11, len(theirs)) for start in range(len(equal))):
+        equal = [
+            0 <= n + shift < len(ours) and ours[n + shift] == it for n, it in enumerate(theirs)
+        ]
+        if any(
+            sum(equal[start : start + 13]) >= min(11, len(theirs)) for start in range(len(equal))
+        ):
             return len(theirs) >= 8
     return False
 
@@ -53,7 +57,9 @@ def test_odd_rows(spark):
     rng = random.Random(1)
     item, nameless = (" ".join(prose(rng, 16)) for _ in range(2))
     halves = [" ".join(item.split()[part]) for part in (slice(8), slice(8, None))]
-    items = benchmark(spark, [(7, item), (3, item), (3, item), (4, None), (5, ""), (None, nameless)])
+    items = benchmark(
+        spark, [(7, item), (3, item), (3, item), (4, None), (5, ""), (None, nameless)]
+    )
     texts = [None, "", "word " * 300_000 + item, nameless, *halves]
     table = with_clashing_columns(documents(spark, [*enumerate(texts), (1, ""), (None, item)]))
     clean = [(doc_id, False, 0, None) for doc_id in (0, 1, 1, 4, 5)]

@@ -49,7 +49,9 @@ def test_foreign_and_odd_texts(spark, data_root, model):
     # Made-up gibberish in three scripts.
     foreign = ["".join(rng.choices(script, k=900)) for script in ("kqxzjvwy ", "джзилм ", "山川日月")]
     texts = [french, french.upper() * 300, None, "", "12 + 34 !", *foreign]
-    table = with_clashing_columns(documents(spark, [*enumerate(texts), (0, french), (None, french)]))
+    table = with_clashing_columns(
+        documents(spark, [*enumerate(texts), (0, french), (None, french)])
+    )
     rows = sorted(identify_languages(table, model).collect())
     assert [row.lang_pred for row in rows[:6]] == ["fr"] * 3 + ["und"] * 3
     assert all(row.lang_pred in model.languages for row in rows[6:])

@@ -23,8 +23,8 @@ from tillhouse.sources.tables import Tables
 LAYOUTS = {
     "semantic": (
         "<header><h1>{line}</h1><nav>{links}</nav></header><main><article><header><h1>{title}</h1>"
-        "</header>{start}<aside>{filler}</aside><div class='ad-slot'>{line}</div>{end}<footer>{line}"
-        "</footer></article><section id=comments><article>{filler}</article><article>{filler}"
+        "</header>{start}<aside>{filler}</aside><div class='ad-slot'>{line}</div>{end}<footer>"
+        "{line}</footer></article><section id=comments><article>{filler}</article><article>{filler}"
         "</article><form><label>{line}</label></form></section></main><footer>{line}</footer>"
     ),
     "named boxes": (
@@ -59,7 +59,9 @@ def made_up_pages(spark, layouts: list[str], count: int, seed: int):
             end="".join(f"<p>{text}" for text in body[1:]),
             line=sentence(2, 9),
             filler=f"<p>{sentence(8, 30)}</p>",
-            links="<ul>" + "".join(f"<li><a href=/>{sentence(1, 3)}</a>" for _ in range(5)) + "</ul>",
+            links="<ul>" + "".join(
+                f"<li><a href=/>{sentence(1, 3)}</a>" for _ in range(5)
+            ) + "</ul>",
         )
         rows.append((page_id, None, html, "\n\n".join([title, *body])))
     return spark.createDataFrame(rows, "page_id bigint, url string, html string, truth string")
@@ -104,7 +106,9 @@ def test_labels_teach_a_convention_that_the_prior_does_not_know(spark):
 
 def test_broken_markup_and_odd_rows(spark, model):
     cases = {
-        "<article><p>a &amp;lt; b&#33;\n\t<B>c</b>d<br>e<br> <br>f &copy</ARTICLE>x": "a &lt; b! cd e\n\nf ©",
+        "<article><p>a &amp;lt; b&#33;\n\t<B>c</b>d<br>e<br> <br>f &copy</ARTICLE>x": (
+            "a &lt; b! cd e\n\nf ©"
+        ),
         "<article><p title='>'>1 < 2<!-- <p>no --><script>'</p>'</script> ok</div>": "1 < 2 ok",
         "<article><p>see <a href=/>this</a><p hidden>no<p>end<style>never closed": "see this\n\nend",
         f"<article>&#{'9' * 5000};</article>": "�",
@@ -114,7 +118,9 @@ def test_broken_markup_and_odd_rows(spark, model):
         **dict.fromkeys(("<nav><a href=/>Home</a></nav>", "<a " * 50_000, "", None), ""),
     }
     rows = [(n, "u", html) for n, html in enumerate(cases)] + [(None, None, "")] * 2
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame(rows, "page_id int, url string, html string")
+    )
     expected = [(page_id, url, cases[html]) for page_id, url, html in rows]
     assert_same_rows(extract_main_text(pages, model).drop("confidence"), expected)
     assert extract_main_text(pages.limit(0), fit_page_model(pages.limit(0))).isEmpty()
@@ -127,4 +133,6 @@ def test_the_query_on_the_sample_table(spark, data_root):
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
         expected.append((row["page_id"], row["url"], text, len(text)))
-    assert_same_rows(queries.main_texts(spark, str(data_root / "sf0.1")).drop("confidence"), expected)
+    assert_same_rows(
+        queries.main_texts(spark, str(data_root / "sf0.1")).drop("confidence"), expected
+    )

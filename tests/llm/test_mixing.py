@@ -30,7 +30,9 @@ def test_expected_and_drawn_tokens_meet_three_marginals(spark, as_if_large):
     for column, tolerance in (("probability", 1e-4), ("selected", 0.04)):
         tokens = mixed.n_tokens * mixed[column] / budget
         for dimension, shares in targets.items():
-            assert dict(tokens.groupby(mixed[dimension]).sum()) == pytest.approx(shares, abs=tolerance)
+            assert dict(tokens.groupby(mixed[dimension]).sum()) == pytest.approx(
+                shares, abs=tolerance
+            )
 
 
 def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
@@ -39,7 +41,9 @@ def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens bigint")
     raked = calibrate(cells, Mixture(0.31, source={"tiny": 1, "small": 1, "large": 1, "absent": 5}))
     expected = {"tiny": 1, "small": 150 / 190, "large": 150 / 600, "unnamed": 0}
-    assert {row.source: row.probability for row in raked.collect()} == pytest.approx(expected, abs=1e-3)
+    assert {row.source: row.probability for row in raked.collect()} == pytest.approx(
+        expected, abs=1e-3
+    )
 
 
 def test_odd_rows(spark):

@@ -70,7 +70,9 @@ def test_groups_around_the_threshold(spark, as_if_large, width, percent, block):
 def test_short_long_and_missing_texts_and_the_exact_threshold(spark):
     rng = random.Random(5)
     words, other, long = prose(rng, 22), prose(rng, 22), prose(rng, 150_000)
-    texts = [None, "", " \n", "", "One", "one ", "one two", "ONE\ttwo", "É", "é", "a a a a", "a a a"]
+    texts = [
+        None, "", " \n", "", "One", "one ", "one two", "ONE\ttwo", "É", "é", "a a a a", "a a a"
+    ]
     parts = [words, words[:19], other, other[:18], long, long[:140_000], long[:100_000]]
     rows = list(enumerate([*texts, *map(" ".join, parts)]))
     found = near_duplicates(documents(spark, rows), Similarity(3, 85))

@@ -45,7 +45,9 @@ def brute_force(text: str) -> list[tuple]:
 
 def test_certain_spans_on_random_mixtures_of_their_parts():
     rng = random.Random(0)
-    parts = [*"@..--+  ()\n𝒳_", "a", "b.c", "1", "25", "256", "007", ".1.2", "4111111111111111", "+49 30"]
+    parts = [
+        *"@..--+  ()\n𝒳_", "a", "b.c", "1", "25", "256", "007", ".1.2", "4111111111111111", "+49 30"
+    ]
     kinds = set()
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
@@ -106,6 +108,8 @@ def test_the_query_on_the_sample_table(spark, data_root):
     for row in rows:
         spans = brute_force(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert row.base_sha256 == sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
+        assert row.base_sha256 == sha256(
+            listed.encode()
+        ).hexdigest() and row.spans.startswith(listed)
         assert list(row[1:5]) == [sum(it[0] == kind for it in spans) for kind in PLAIN_PATTERNS]
         assert not row.spans or re.search("[0-9]", texts[row.doc_id])

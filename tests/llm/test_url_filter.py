@@ -31,7 +31,9 @@ def test_hosts_paths_and_the_longest_rule(spark, any_size):
     long = "a." * 50_000 + "net"
     cases = {
         "http://Example.COM/en/1?x=/#y": ("example.com", "/en/1", "example.com/en/", "block"),
-        "https://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://a.www.example.com/en/": (
+            "a.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?to=http://b.net/es/": ("example.com", "", None, "allow"),

@@ -100,14 +100,17 @@ def benchmark_overlaps(
     """The documents (``doc_id``, ``text``) that overlap an item (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, the number of verified ``hits``, and the words that they span,
-    from ``first_word`` to before ``end_word``. Wording that items share counts for the least of them.
+    from ``first_word`` to before ``end_word``. Wording that items share counts for the least of
+    them.
 
-    Null and empty texts overlap nothing, and texts of any length are searched whole. Rows that share
-    an id are judged together, and an item without an id still counts. Documents without an id are
-    left out, other columns are ignored, and an empty table on either side gives no rows.
+    Null and empty texts overlap nothing, and texts of any length are searched whole. Rows that
+    share an id are judged together, and an item without an id still counts. Documents without an id
+    are left out, other columns are ignored, and an empty table on either side gives no rows.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string"))
+    items = benchmark.select(
+        F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string")
+    )
     with Workspace(spark) as work:
         item_seeds = items.dropna(subset="text").mapInArrow(seeds.seeds, _SEED_SCHEMA)
         index = item_seeds.groupBy("seed", F.col("context").alias("item_context")).agg(
@@ -159,7 +162,9 @@ def _overlap(seeds: SpacedSeeds) -> Column:
         ((ours[place] == theirs[place]) & (ours[place] != 0)).cast("int")
         for place in range(seeds.margin + seeds.window)
     ]
-    windows = [reduce(add, equal[shift : shift + seeds.window]) for shift in range(seeds.margin + 1)]
+    windows = [
+        reduce(add, equal[shift : shift + seeds.window]) for shift in range(seeds.margin + 1)
+    ]
     needed = F.least("item_words", F.lit(seeds.window - seeds.substitutions))
     return F.array_max(F.array(*windows)) >= needed
 

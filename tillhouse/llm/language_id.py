@@ -36,7 +36,8 @@ _CLUSTERING_PASSES = 10
 # With this many distinct n-grams, half of a text's squared weight is sampling noise.
 _NOISE_GRAMS = 500
 _PREDICTION_SCHEMA = (
-    "doc_id bigint, text_tag int, lang_pred string, score double, closeness double, rejected boolean"
+    "doc_id bigint, text_tag int, lang_pred string, score double, closeness double, "
+    "rejected boolean"
 )
 
 

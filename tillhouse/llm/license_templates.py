@@ -89,7 +89,7 @@ _GRANTS = {
 
 
 def standard_wordings() -> list[tuple[str, str]]:
-    """Each licence with each of its wordings: identifier tag, titles, one-line notices and grant."""
+    """Each licence with each of its wordings: tag, titles, one-line notices and grant."""
     named = [(license_id, name) for license_id, names in _NAMES.items() for name in names]
     return [
         *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),

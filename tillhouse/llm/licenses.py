@@ -21,7 +21,17 @@ from tillhouse.sources.scratch import Workspace
 MIN_SIMILARITY = 0.6
 
 # Parts of words that mark a sentence as licence wording.
-_CUES = ("licen", "copyright", "rights", "permi", "redistribut", "warrant", "public domain", "cc by", "cc0")
+_CUES = (
+    "cc by",
+    "cc0",
+    "copyright",
+    "licen",
+    "permi",
+    "public domain",
+    "redistribut",
+    "rights",
+    "warrant",
+)
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _TITLE_LINES = r"^\s*([^\n]*\n?[^\n]*)"
 
@@ -32,13 +42,14 @@ def scan_licenses(
     """Match files (``doc_id``, ``path``, ``text``) to ``templates`` (``license``, ``text``).
 
     Returns per row ``doc_id``, ``path``, its ``license``, the ``origin`` of that (``own``,
-    ``inherited`` or ``none``), the ``similarity`` of the match and the ``license_path`` where it was
-    made. Any grant outranks a bare reservation of rights; then the best match wins, and ties go to
-    the smaller licence and path.
+    ``inherited`` or ``none``), the ``similarity`` of the match and the ``license_path`` where it
+    was made. Any grant outranks a bare reservation of rights; then the best match wins, and ties go
+    to the smaller licence and path.
 
     A null or empty text can only inherit, a file without a path cannot, and a licence file that
     matches nothing passes nothing on. Texts of any length are searched whole. Repeated rows get the
-    same answer. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    same answer. Rows without an id are left out, other columns are ignored, and no rows give no
+    rows.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
@@ -72,7 +83,9 @@ def _notices(files: DataFrame) -> DataFrame:
         {
             "text": F.lower(text),
             "governs": F.col("path").rlike(_LICENSE_FILE),
-            "directory": F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/"),
+            "directory": F.array_join(
+                F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/"
+            ),
         }
     )
     picked = F.when(_has_cue(text), F.filter(F.split(text, r"\n|(?<=\w\w[.!?])\s"), _has_cue))
@@ -81,7 +94,9 @@ def _notices(files: DataFrame) -> DataFrame:
     notices = F.array_distinct(F.flatten(F.array_compact(F.array(header, whole))))
     noticed = placed.withColumn("sentences", picked).withColumn("notices", notices)
     wording = F.when(F.size("notices") > 0, F.unhex(F.sha2(F.to_json("notices"), 256)))
-    return noticed.select("doc_id", "path", "directory", "governs", "notices", wording.alias("wording"))
+    return noticed.select(
+        "doc_id", "path", "directory", "governs", "notices", wording.alias("wording")
+    )
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -89,7 +104,9 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
     pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
     terms = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
-    counted = passages.select(*keys, words.alias("words")).select(*keys, terms).groupBy(*keys, "term")
+    counted = passages.select(
+        *keys, words.alias("words")
+    ).select(*keys, terms).groupBy(*keys, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
 
 

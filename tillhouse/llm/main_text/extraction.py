@@ -58,9 +58,9 @@ def extract_main_text(pages: DataFrame, model: Potentials) -> DataFrame:
     than not, and as ``confidence`` the mean probability of the decisions on its blocks. Character
     references are decoded, white space in a block is one space, and an empty line parts the blocks.
 
-    A null page is the empty page, and one without an article has the empty text. Pages of any length
-    and depth are read whole. Repeated rows and those without id or URL are treated like any other,
-    other columns are ignored, and no rows give no rows.
+    A null page is the empty page, and one without an article has the empty text. Pages of any
+    length and depth are read whole. Repeated rows and those without id or URL are treated like any
+    other, other columns are ignored, and no rows give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,7 +99,7 @@ def _sum_product(
 
 
 def _normalised(log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities along the last axis, and the logarithm of the total that they were scaled by."""
+    """Probabilities along the last axis, and the logarithm of the total they were scaled by."""
     top = log_weights.max(axis=-1, keepdims=True)
     weights = np.exp(log_weights - top)
     total = weights.sum(axis=-1, keepdims=True)

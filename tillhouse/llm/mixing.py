@@ -29,8 +29,8 @@ class Mixture:
 
     A target is either weights by value, with 0 for the values that it doesn't name, or an exponent
     to which the present shares are raised: 1 keeps them and 0 makes them equal. Null counts as the
-    value ``unknown``. A value that has too few tokens is taken whole, and the others make up for it.
-    Raking ends when no probability moves by ``tolerance``, or else after about ``max_sweeps``.
+    value ``unknown``. A value that has too few tokens is taken whole, and the others make up for
+    it. Raking ends when no probability moves by ``tolerance``, or else after about ``max_sweeps``.
     """
 
     fraction: float = 0.6
@@ -53,8 +53,8 @@ def mix_documents(
 ) -> DataFrame:
     """Draw from the documents (``doc_id``, ``text``, ``source``, ``lang``) towards a mixture.
 
-    ``topic`` labels a row. Without it, long words are hashed into eight groups, and the group that a
-    text uses most stands in for its topic. Tokens are runs between white space. Returns per row
+    ``topic`` labels a row. Without it, long words are hashed into eight groups, and the group that
+    a text uses most stands in for its topic. Tokens are runs between white space. Returns per row
     ``doc_id``, ``text_tag``, its cell, ``n_tokens``, its ``probability`` and ``selected``.
 
     The draw depends only on the id and the seed, so repeated rows and retried tasks agree. A null
@@ -96,7 +96,9 @@ def calibrate(cells: DataFrame, mixture: Mixture) -> DataFrame:
             raked = work.step(raked, "raked")
             if raked.where(F.abs(_probability() - F.col("before")) > mixture.tolerance).isEmpty():
                 break
-        return work.result(raked.select(*DIMENSIONS, _probability().alias("probability")), "mixture")
+        return work.result(
+            raked.select(*DIMENSIONS, _probability().alias("probability")), "mixture"
+        )
 
 
 def _probability() -> Column:
@@ -149,7 +151,9 @@ def _describe(documents: DataFrame, topic: Column | None, topics: int = 8) -> Da
     )
     if topic is None:
         telling = F.filter("words", lambda word: F.octet_length(word) >= _TOPIC_WORD_BYTES)
-        rows = rows.withColumn("groups", F.transform(telling, lambda it: F.pmod(F.hash(it), topics)))
+        rows = rows.withColumn(
+            "groups", F.transform(telling, lambda it: F.pmod(F.hash(it), topics))
+        )
         outside = F.array(*(F.size(F.array_remove("groups", group)) for group in range(topics)))
         most_used = F.concat(F.lit("topic"), F.array_position(outside, F.array_min(outside)))
         rows = rows.withColumn("topic", most_used)

@@ -39,8 +39,8 @@ def near_duplicates(
     ``kept`` and ``text_tag``.
 
     A null text or one without words is linked with nothing, and texts of any length are read whole.
-    Of rows that share an id, the text with the least tag is judged. Rows without an id are left out,
-    other columns are ignored, and no rows give no rows.
+    Of rows that share an id, the text with the least tag is judged. Rows without an id are left
+    out, other columns are ignored, and no rows give no rows.
     """
     texts = tagged_texts(documents)
     with Workspace(documents.sparkSession) as work:
@@ -111,7 +111,8 @@ class _Search:
         placed = lookup(followers, self._divided_buckets(followers), ["bucket"], "inner")
         outer, inner, block = F.col("outer_blocks"), F.col("inner_blocks"), F.col("block")
         inside = (inner > 0) & (F.col("component") == F.col("largest"))
-        placed = placed.withColumn("block", F.when(inside, outer + _deal(inner)).otherwise(_deal(outer)))
+        own_block = F.when(inside, outer + _deal(inner)).otherwise(_deal(outer))
+        placed = placed.withColumn("block", own_block)
         last = F.when(inside, outer).otherwise(outer + inner) - 1
         tiles = (
             placed.join(self._nodes.withColumn("buckets", self._buckets()), "doc_id")
@@ -152,7 +153,9 @@ class _Search:
     def _share_buckets(self, sketches: DataFrame) -> DataFrame:
         """``bucket``, ``doc_id``, ``band`` and ``leader`` for buckets of more than one member."""
         banded = sketches.select("doc_id", F.posexplode(self._buckets()).alias("band", "bucket"))
-        buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+        buckets = banded.groupBy("bucket").agg(
+            F.min("doc_id").alias("leader"), F.count("*").alias("n")
+        )
         shared = self._work.step(buckets.where("n > 1").drop("n"), "buckets")
         return self._work.step(lookup(banded, shared, ["bucket"], "inner"), "members")
 

@@ -43,7 +43,9 @@ _ORDINARY_WORDS = _words(
     "this und united university version"
 )
 # Words that announce a number or code as one of a thing, not of a person.
-_IMPERSONAL_CUES = _words("build checksum commit invoice isbn order serial sha sku tracking version")
+_IMPERSONAL_CUES = _words(
+    "build checksum commit invoice isbn order serial sha sku tracking version"
+)
 
 _CAPITALISED = r"[A-ZÀ-Ý][a-zß-ÿ]{1,30}+"
 _AT = r"(?: ?[\[(]at[\])] ?| at )"
@@ -90,7 +92,8 @@ KINDS = (
     Kind(
         "local_phone",
         has_digit,
-        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?!\w)",
+        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
+        r"[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?!\w)",
         r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ .][0-9]{2}){4}",
         _words("call fax mobile phone tel telefon telephone teléfono tél téléphone"),
     ),

@@ -33,7 +33,9 @@ def certain_spans(text: str) -> list[Span]:
     if has_digit(text):
         checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, passes in checks:
-            spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])]
+            spans += [
+                Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])
+            ]
     return spans
 
 

@@ -18,7 +18,11 @@ from tillhouse.llm.arrays import small_batches
 from tillhouse.llm.corpus import texts
 from tillhouse.llm.personal_data.labelers import KINDS, LABELERS, TRAITS, propose
 from tillhouse.llm.personal_data.patterns import certain_spans
-from tillhouse.llm.personal_data.weak_supervision import estimate_accuracies, fit_classifier, sigmoid
+from tillhouse.llm.personal_data.weak_supervision import (
+    estimate_accuracies,
+    fit_classifier,
+    sigmoid,
+)
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})

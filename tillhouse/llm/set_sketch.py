@@ -74,7 +74,7 @@ class JointEstimate:
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
 
     def may_reach(self, threshold: float, risk: float) -> np.ndarray:
-        """False only where a similarity of ``threshold`` is ``risk`` times as likely as the best."""
+        """False where ``threshold`` is under ``risk`` times as likely as the best estimate."""
         best = self.most_likely()
         ratio = self.log_likelihood(np.maximum(best, threshold)) - self.log_likelihood(best)
         sizes_allow = np.minimum(self._u / self._v, self._v / self._u) >= threshold - 1e-9

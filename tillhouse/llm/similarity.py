@@ -132,7 +132,7 @@ class Similarity:
             estimate = JointEstimate(registers[one], registers[other], sizes[one], sizes[other])
             possible = estimate.may_reach(self.percent / 100, self.risk)
             one, other = one[possible], other[possible]
-            columns = (values.tolist() for values in (ids[one], cells[one], ids[other], cells[other]))
+            columns = (it.tolist() for it in (ids[one], cells[one], ids[other], cells[other]))
             for doc_id, cell, partner, partner_cell in zip(*columns):
                 partners.setdefault((doc_id, cell, partner_cell), []).append(partner)
                 partners.setdefault((partner, partner_cell, cell), [])

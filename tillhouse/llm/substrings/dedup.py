@@ -60,7 +60,9 @@ def _covered_ranges(encoded: DataFrame, windows: Windows, memory: Memory) -> Dat
         search = partial(repeated_ranges, windows=windows, memory=memory)
         found = _shards(distinct, encoded).mapInArrow(search, RANGE_SCHEMA)
         # A shard sees one copy of a piece, and that once per phase.
-        copied = distinct.where("copied").select("digest", F.lit(0), F.col("length") - windows.length)
+        copied = distinct.where("copied").select(
+            "digest", F.lit(0), F.col("length") - windows.length
+        )
         ends = F.min("first").alias("first"), F.max("last").alias("last")
         whole = work.step(found.union(copied).groupBy("digest").agg(*ends), "repeats")
         span = F.struct(
@@ -72,7 +74,9 @@ def _covered_ranges(encoded: DataFrame, windows: Windows, memory: Memory) -> Dat
         return work.result(ranges.select(*DOCUMENT_KEY, _merged(F.col("ranges"))), "spans")
 
 
-def _pieces_with_repeated_anchor(encoded: DataFrame, windows: Windows, work: Workspace) -> DataFrame:
+def _pieces_with_repeated_anchor(
+    encoded: DataFrame, windows: Windows, work: Workspace
+) -> DataFrame:
     spark = encoded.sparkSession
     common_grams = spark.sparkContext.broadcast(_common_grams(encoded, windows))
 
@@ -126,7 +130,9 @@ def _merged(ranges: Column) -> Column:
         ranges, lambda it, i: (i == F.size(ranges) - 1) | (it.end < F.get(ranges, i + 1).start)
     )
     return F.zip_with(
-        starts, ends, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end"))
+        starts, ends, lambda first, last: F.struct(
+            first.start.alias("start"), last.end.alias("end")
+        )
     ).alias("spans")
 
 

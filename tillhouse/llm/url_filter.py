@@ -53,12 +53,12 @@ def judge_urls(
     outcomes: DataFrame,
     policy: ReputationPolicy = ReputationPolicy(),
 ) -> DataFrame:
-    """Judge pages (``page_id``, ``url``) by ``rules`` and by labelled ``outcomes`` (``url``, ``bad``).
+    """Judge pages (``page_id``, ``url``) by ``rules`` and known ``outcomes`` (``url``, ``bad``).
 
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains where the page's path
-    starts with its own. The longest rule that fits decides; on ties the longer host, then ``block``.
-    Without one the reputation decides. Returns per row ``page_id``, ``host``, ``path``, ``rule``,
-    ``verdict``, and the host's ``bad_share`` and its ``lower_bound``.
+    starts with its own. The longest rule that fits decides; on ties the longer host, then
+    ``block``. Without one the reputation decides. Returns per row ``page_id``, ``host``, ``path``,
+    ``rule``, ``verdict``, and the host's ``bad_share`` and its ``lower_bound``.
 
     A URL that is null or has no ``://`` has an empty host and path. Rules and outcomes with a null
     count for nothing, and repeated outcomes count each time. Without outcomes only rules block.
@@ -93,7 +93,7 @@ def _host() -> Column:
 
 
 def _fitting_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rules`` of each host and of the domains above it, in a form that sorts by precedence."""
+    """The ``rules`` of each host and the domains above it, in a form that sorts by precedence."""
     host = F.translate("host", _UPPER_CASE, _UPPER_CASE.lower())
     rule = F.struct(
         F.length(F.concat("host", "path")), F.length("host"), "verdict", host.alias("host"), "path"
@@ -110,7 +110,7 @@ def _fitting_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _with_levels(rows: DataFrame, policy: ReputationPolicy) -> DataFrame:
-    """Add the host without user and port as ``site``, its registered ``domain`` and its ``suffix``."""
+    """Add the host without user and port as ``site``, its registered ``domain`` and ``suffix``."""
     one, two, three = (F.substring_index("site", ".", -labels) for labels in (1, 2, 3))
     is_long, is_address = two.isin(*policy.long_suffixes), F.col("site").rlike(r"^(\[|[0-9.]+$)")
     site = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
@@ -127,7 +127,9 @@ def _reputations(
 ) -> DataFrame:
     """``host``, the posterior mean ``bad_share`` and its ``lower_bound``."""
     labelled = outcomes.select("url", F.col("bad").cast("int")).dropna()
-    evidence = _with_levels(labelled.select(_host().alias("host"), F.lit(1).alias("n"), "bad"), policy)
+    evidence = _with_levels(
+        labelled.select(_host().alias("host"), F.lit(1).alias("n"), "bad"), policy
+    )
     rated, strength = _with_levels(hosts, policy), {}
     for index, level in enumerate(_LEVELS):
         sums = F.sum("n").alias("n"), F.sum("bad").alias("bad")
@@ -143,10 +145,10 @@ def _reputations(
     n, bad = evidence.agg(or_zero(F.sum("n")), or_zero(F.sum("bad"))).first()
     share = F.lit((bad + 1) / (n + 2))
     for level, child in (("suffix", "domain"), ("domain", "site"), ("site", None)):
-        n, bad = (
-            or_zero(f"{level}_counts.{count}") - (or_zero(f"{child}_counts.up.{count}") if child else 0)
-            for count in ("n", "bad")
-        )
+        n, bad = or_zero(f"{level}_counts.n"), or_zero(f"{level}_counts.bad")
+        if child:
+            # A member's own pages must not also shape its prior.
+            n, bad = n - or_zero(f"{child}_counts.up.n"), bad - or_zero(f"{child}_counts.up.bad")
         share = (bad + strength[level] * share) / (n + strength[level])
     rated = rated.select("host", share.alias("bad_share"), (n + strength["site"]).alias("weight"))
     return rated.select("host", "bad_share", _lower_bound(policy.confidence).alias("lower_bound"))
