@@ -1,8 +1,9 @@
 """Turn a raw corpus into a training mixture, in five stages.
 
 Each stage takes the documents that the one before it kept and returns those that it keeps, with all
-their columns. Its result is written as Parquet and read again, so a failure costs at most one stage.
-Rows without ``doc_id`` leave at the first stage; each operator states how it treats other odd rows.
+their columns. Its result is written as Parquet and read again, so a failure costs at most one
+stage. Rows without ``doc_id`` leave at the first stage; each operator states how it treats other
+odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
