@@ -24,7 +24,9 @@ def test_only_crowded_months_are_rewritten_and_only_once(spark, silver_path):
     rows = rows_of(read_silver(spark, silver_path))
     lone = data_files(f"{silver_path}/year_month=2023-06")
     months = compact_silver(spark, silver_path, target_bytes=10_000).collect()
-    assert {row.year_month: row.row_count for row in months} == {"2024-01": 30, None: 12, "2023-06": 1}
+    assert {row.year_month: row.row_count for row in months} == {
+        "2024-01": 30, None: 12, "2023-06": 1
+    }
     assert all(row.files_after <= math.ceil(row.bytes_before / 10_000) < 6 for row in months)
     assert_same_rows(read_silver(spark, silver_path), rows)
     assert data_files(f"{silver_path}/year_month=2023-06") == lone

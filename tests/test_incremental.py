@@ -177,7 +177,9 @@ def test_lines_that_appear_after_later_ones_are_merged(spark, listed, paths):
     at_the_same_time = {"transaction_id": 7, "received_at": "2025-01-05", "file_id": 2}
     in_the_first_file = {"transaction_id": 8, "received_at": "2025-01-02"}
     outdated = {"transaction_id": 2, "received_at": "2025-01-04", "file_id": 3}
-    merge_feed(feed_lines(spark, first, at_the_same_time, in_the_first_file, outdated), listed, paths)
+    merge_feed(
+        feed_lines(spark, first, at_the_same_time, in_the_first_file, outdated), listed, paths
+    )
 
     merged = [UNTOUCHED, HISTORY[3], first, at_the_same_time, in_the_first_file]
     bronze = layers.read_bronze(spark, paths.bronze)

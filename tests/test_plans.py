@@ -156,7 +156,9 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
-def test_popularity_counts_from_three_columns_of_the_purchases(spark, awkward_dir, any_size, capsys):
+def test_popularity_counts_from_three_columns_of_the_purchases(
+    spark, awkward_dir, any_size, capsys
+):
     plan = executed_plan(queries.merchant_popularity(spark, awkward_dir), capsys)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan))
     shares = "city_id,category,category_tx_count,city_tx_total,category_share"
@@ -169,7 +171,9 @@ def test_popularity_shuffles_once_where_the_shares_fit_a_broadcast(spark, awkwar
 
 
 def test_a_filter_on_named_purchases_reaches_the_scan(spark, awkward_dir, as_if_large, capsys):
-    names = queries.enrich_merchants(spark, awkward_dir).where("city_id = 7").select("merchant_name")
+    names = queries.enrich_merchants(spark, awkward_dir).where("city_id = 7").select(
+        "merchant_name"
+    )
     plan = executed_plan(names, capsys)
     assert "EqualTo(city_id,7)" in plan and "transaction_id" not in plan
 
@@ -184,7 +188,9 @@ def test_only_ids_that_may_repeat_are_shuffled_by_merchant(spark, awkward_dir, a
 
 def test_huge_totals_are_exact_under_every_plan(spark, any_size, tmp_path):
     one = purchases(spark, {"purchase_amount": "9999999999.99"})
-    raw = raw_inputs(one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_001)))), tmp_path)
+    raw = raw_inputs(
+        one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_001)))), tmp_path
+    )
     sales, total = RawSales(*raw.read(spark)), Decimal("200009999999799.99")
     assert gold.top_merchants(sales).first().purchase_total == float(total)
     assert report.peak_hours(sales).first().total_sales == total

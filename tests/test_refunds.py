@@ -37,7 +37,9 @@ def test_matches_and_net_sales(spark, any_size, tmp_path):
         {
             "transaction_id": number,
             "merchant_id": rng.choice(["M1"] * 6 + ["M2", "", None]),
-            "purchase_date": rng.choice([None, *(f"2024-{month:02d}-01" for month in range(1, 13))]),
+            "purchase_date": rng.choice(
+                [None, *(f"2024-{month:02d}-01" for month in range(1, 13))]
+            ),
             "purchase_amount": Decimal(rng.choice([-30, -20, -10, -10, 0, 10, 20, 50, 95])) / 100,
         }
         for number in range(900)

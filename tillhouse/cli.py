@@ -272,7 +272,9 @@ def _add_arguments(command: argparse.ArgumentParser, parameter: inspect.Paramete
         for switch, effect in _EXPORT_SWITCHES.items():
             command.add_argument(switch, action="store_true", help=effect)
     elif parameter.kind is parameter.KEYWORD_ONLY:
-        command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=explanation)
+        command.add_argument(
+            f"--{name.replace('_', '-')}", default=parameter.default, help=explanation
+        )
     else:
         choices = {"job": STREAMS, "name": named_queries()}.get(name)
         command.add_argument(name, choices=choices, metavar=name, help=explanation)

@@ -45,7 +45,9 @@ def merge_feed(
     files = materialize(processed.news(_arrival_windows(feed)), "feed-files")
     if not files.isEmpty():
         applied = applied_lines(bronze)
-        lines = materialize(applied.news(latest_lines(matching(feed, files, "file_id"))), "feed-lines")
+        lines = materialize(
+            applied.news(latest_lines(matching(feed, files, "file_id"))), "feed-lines"
+        )
         _upsert(lines, merchants, layers)
         applied.record(lines)
         processed.record(files, "landed_from")

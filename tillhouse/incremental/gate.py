@@ -39,7 +39,9 @@ class GatedIngest:
     def __init__(self, spark: SparkSession, silver_path: str):
         self._silver = silver_table(spark, silver_path)
         self._files, self._lines = (
-            PartitionedTable(spark, self._silver.record_path(name), LOAD_RUN, "int", rebalance=False)
+            PartitionedTable(
+                spark, self._silver.record_path(name), LOAD_RUN, "int", rebalance=False
+            )
             for name in ("checked_files", "checked_lines")
         )
         self._runs = self._silver.ledger("gated_runs")
@@ -65,7 +67,9 @@ class GatedIngest:
         applied = applied_lines(self._silver)
         good = latest_lines(lines.where(~kept_out).select(*_FEED_COLUMNS))
         news = materialize(applied.news(good), "good-lines")
-        replace_purchases(self._silver, news, materialize(to_silver(news, merchants), "named-lines"))
+        replace_purchases(
+            self._silver, news, materialize(to_silver(news, merchants), "named-lines")
+        )
         applied.record(news)
         self._runs.append(run=run)
 

@@ -1,8 +1,8 @@
 """Carry merchant renames, closures and sign-ups into the stored layers, without the raw purchases.
 
 A merchant that was listed several times left each of its purchases that often. Its first change
-takes those copies back, which must happen exactly once. So a batch is stored and numbered before any
-layer changes, each layer remembers the number, and a stopped batch is finished before the next.
+takes those copies back, which must happen exactly once. So a batch is stored and numbered before
+any layer changes, each layer remembers the number, and a stopped batch is finished before the next.
 """
 
 from functools import partial
@@ -24,12 +24,14 @@ from tillhouse.sources.tables import require_columns, store
 
 
 class MerchantRenames:
-    """The merchant changes of some layers. ``merchants`` is the export that they were built with."""
+    """The merchant changes of some layers. ``merchants`` is the export they were built with."""
 
     def __init__(self, spark: SparkSession, merchants: DataFrame, layers: Layers):
         self._spark, self._merchants, self._layers = spark, merchants, layers
         self._bronze = bronze_table(spark, layers.bronze)
-        self._applied = AppliedVersions(self._bronze, "applied_renames", "merchant_id", CHANGE_VERSION)
+        self._applied = AppliedVersions(
+            self._bronze, "applied_renames", "merchant_id", CHANGE_VERSION
+        )
         self._batches = self._bronze.ledger("rename_batches")
 
     def apply(self, changes: DataFrame) -> None:
@@ -40,7 +42,9 @@ class MerchantRenames:
         """
         require_columns(changes, ("merchant_id", *CHANGE_VERSION, "op", "merchant_name"), "changes")
         self._finish_batch()
-        news = self._applied.news(latest_per_key(changed_states(changes), ["merchant_id"], CHANGE_VERSION))
+        news = self._applied.news(
+            latest_per_key(changed_states(changes), ["merchant_id"], CHANGE_VERSION)
+        )
         copies = self.merchants().groupBy("merchant_id").agg(F.count("*").alias("copies"))
         label = f"renames-{len(self._batches)}"
         batch = store(news.join(copies, "merchant_id", "left"), self._bronze.record_path(label))
@@ -77,7 +81,9 @@ def _rename(layer: PartitionedTable, batch: DataFrame, label: str) -> None:
         F.col("merchant_name").alias("_new_name"),
         F.coalesce("copies", F.lit(1)).alias("_copies"),
     )
-    concerned = lookup(stored.select("merchant_id", layer.column), renames, ["merchant_id"], "left_semi")
+    concerned = lookup(
+        stored.select("merchant_id", layer.column), renames, ["merchant_id"], "left_semi"
+    )
     months, copies = layer.partitions_of(concerned), F.col("_copies")
     name = F.when(copies.isNull(), F.col("merchant_name")).otherwise(name_or_id("_new_name"))
     rows = lookup(stored.where(layer.within(months)), renames, ["merchant_id"])

@@ -38,7 +38,9 @@ def settle_refunds(transactions: DataFrame, cards: DataFrame, output_path: str)
         year_month("purchase_date").alias("year_month"), "purchase_amount"
     )
     returns = matches.select("sale_month", -F.col("refund_amount"))
-    net = sales.union(returns).groupBy("year_month").agg(F.sum("purchase_amount").alias("net_sales"))
+    net = sales.union(returns).groupBy("year_month").agg(
+        F.sum("purchase_amount").alias("net_sales")
+    )
     store(net, f"{output_path}/net_sales")
     return matches
 
@@ -46,7 +48,9 @@ def settle_refunds(transactions: DataFrame, cards: DataFrame, output_path: str)
 def _match(payments: DataFrame) -> DataFrame:
     amount = F.col("purchase_amount")
     matchable = having(payments, "card_id", "purchase_date").where(F.col("merchant_id") != "")
-    refunded = matchable.where(amount < 0).groupBy(*_ACCOUNT).agg(F.max("purchase_date").alias("until"))
+    refunded = matchable.where(amount < 0).groupBy(*_ACCOUNT).agg(
+        F.max("purchase_date").alias("until")
+    )
     events = lookup(matchable, materialize(refunded, "refunded-accounts"), _ACCOUNT, "inner")
     events = events.where(F.col("purchase_date") <= F.col("until"))
     ordered = events.repartition(*_ACCOUNT).sortWithinPartitions(

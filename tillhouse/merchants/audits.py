@@ -115,7 +115,9 @@ def similar_names(merchants: DataFrame) -> DataFrame:
     forms = spellings.groupBy("text").count()
     equal = forms.where(F.col("count") > 1).select("text", "text", F.lit(0))
     related = one_edit_pairs(forms).withColumn("distance", F.lit(1)).union(equal)
-    sizes = forms.select("text", F.ceil(F.col("count") / _SPELLINGS_PER_BLOCK)).toDF("text_b", "blocks")
+    sizes = forms.select("text", F.ceil(F.col("count") / _SPELLINGS_PER_BLOCK)).toDF(
+        "text_b", "blocks"
+    )
     blocks = spellings.toDF("text_b", "b").join(sizes, "text_b")
     blocks = blocks.select("text_b", "b", F.pmod(F.xxhash64("b.name"), "blocks").alias("block"))
     # A fixed number of partitions, since adaptive execution sees only the small input of the join.

@@ -27,7 +27,9 @@ def allocate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     current, lots = None, _Lots()
     for batch in batches:
         found = []
-        for account, row_id, quantity, label in zip(*(column.to_pylist() for column in batch.columns)):
+        for account, row_id, quantity, label in zip(
+            *(column.to_pylist() for column in batch.columns)
+        ):
             if account != current:
                 current, lots = account, _Lots()
             if quantity > 0:

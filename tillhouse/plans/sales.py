@@ -106,7 +106,9 @@ class RawSales(Sales):
             others = [key for key in keys if key not in ("merchant_id", "merchant_name")]
             if len(others) == len(keys):
                 repeated = possibly_among(weights, "merchant_id")
-                purchases = purchases.withColumn("merchant_id", F.when(repeated, F.col("merchant_id")))
+                purchases = purchases.withColumn(
+                    "merchant_id", F.when(repeated, F.col("merchant_id"))
+                )
             purchases = _add_up(purchases, ["merchant_id", *others])
         weighted = purchases.join(weights, "merchant_id", "left")
         if by_name:
@@ -148,5 +150,7 @@ def _measures() -> dict[str, Column]:
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    totals = rows.groupBy(*keys).agg(*(weighted_sum(name, weight).alias(name) for name in _MEASURES))
+    totals = rows.groupBy(*keys).agg(
+        *(weighted_sum(name, weight).alias(name) for name in _MEASURES)
+    )
     return totals.select(*keys, as_amount(*AMOUNT_PARTS).alias("amount"), *_MEASURES)

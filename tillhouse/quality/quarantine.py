@@ -23,7 +23,9 @@ def unreadable_values(feed: DataFrame) -> Column:
     A null is a missing value and fine; only a value that is there but cannot be read is bad.
     """
     typed = typed_values(feed).items()
-    return joined_labels({_REASONS[name]: F.isnotnull(name) & value.isNull() for name, value in typed})
+    return joined_labels(
+        {_REASONS[name]: F.isnotnull(name) & value.isNull() for name, value in typed}
+    )
 
 
 def split_by_readability(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -25,7 +25,9 @@ def file_schemas(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     whole files for them instead. A file that is no Parquet has a null schema.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listed = (reader.load(root).select(F.lit(root).alias("root"), "path", "content") for root in roots)
+    listed = (
+        reader.load(root).select(F.lit(root).alias("root"), "path", "content") for root in roots
+    )
     files = reduce(DataFrame.union, listed)
     schemas = materialize(files.drop("content").mapInArrow(_read_schemas, _SCHEMA), "footers")
     if schemas.where(F.isnull("stored_schema")).isEmpty():
@@ -41,7 +43,9 @@ def _read_schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             paths = batch["path"].to_pylist()
             sources = (path.removeprefix("file:").replace("s3a://", "s3://", 1) for path in paths)
         schemas = pa.array(map(_stored_schema, sources), pa.string())
-        yield pa.record_batch({"root": batch["root"], "file": batch["path"], "stored_schema": schemas})
+        yield pa.record_batch(
+            {"root": batch["root"], "file": batch["path"], "stored_schema": schemas}
+        )
 
 
 def _stored_schema(source: str | pa.BufferReader) -> str | None:

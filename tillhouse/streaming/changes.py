@@ -67,7 +67,9 @@ class ChangeMerge(StreamJob):
             shares = [number / pieces for number in range(1, pieces)]
             cuts = rows.agg(F.percentile_approx("transaction_id", shares, 100 * pieces)).first()[0]
             # Percentiles of huge ids are rounded, so each cut moves up to the next stored id.
-            above = rows.groupBy(_range_start({_LEAST_ID, *cuts}).alias("cut")).min("transaction_id")
+            above = rows.groupBy(_range_start({_LEAST_ID, *cuts}).alias("cut")).min(
+                "transaction_id"
+            )
             starts = sorted({*large, *(least for cut, least in above.collect() if cut > _LEAST_ID)})
             stored.rewrite(starts, rows.withColumn(stored.column, _range_start(starts)))
 

@@ -72,7 +72,9 @@ class TradingSessions(StreamJob):
         pause = in_micros(self.max_pause)
         since = F.timestamp_micros(F.unix_micros(F.min("first_purchase")) - pause).alias("since")
         until = F.timestamp_micros(F.unix_micros(F.max("last_purchase")) + pause).alias("until")
-        monthly = spans.groupBy("merchant_id", _end_month()).agg(F.struct(since, until).alias("period"))
+        monthly = spans.groupBy("merchant_id", _end_month()).agg(
+            F.struct(since, until).alias("period")
+        )
         return monthly.groupBy("merchant_id").agg(F.collect_list("period").alias("periods"))
 
     def _within(self, reach: DataFrame) -> DataFrame:
