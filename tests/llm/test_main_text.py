@@ -110,8 +110,10 @@ def test_broken_markup_and_odd_rows(spark, model):
             "a &lt; b! cd e\n\nf ©"
         ),
         "<article><p title='>'>1 < 2<!-- <p>no --><script>'</p>'</script> ok</div>": "1 < 2 ok",
-        "<article><p>see <a href=/>this</a><p hidden>no<p>end<style>never closed": "see this\n\nend",
+        "<article><p>see <a href=/>this</a><p hidden>no<p>end<style>left open": "see this\n\nend",
         f"<article>&#{'9' * 5000};</article>": "�",
+        f"<main><h1>T</h1><p>Brief.</main><div>{'Long notice. ' * 20}</div>": "T\n\nBrief.",
+        "<div id=content><h1>T</h1><div>One.</div><div>Two.</div></div>end": "T\n\nOne.\n\nTwo.",
         "<div>" * 5000 + "<article>deep": "deep",
         "<article>" + "<p>Oh." * 30_000: "\n\n".join(["Oh."] * 30_000),
         "Only text, without any markup at all.": "Only text, without any markup at all.",

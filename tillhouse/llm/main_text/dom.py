@@ -19,7 +19,7 @@ def _names(text: str) -> frozenset[str]:
 # The elements that start a block. All others are inline, and only their text counts.
 _TAG_ROLES = {
     "article": ARTICLE,
-    "main": REGION,
+    "main": ARTICLE,
     "h1": HEADLINE,
     **dict.fromkeys(_names("aside button dialog footer form header menu nav"), FURNITURE),
     **dict.fromkeys(_names("center details div fieldset section table tbody td tr"), BOX),

@@ -86,7 +86,7 @@ class Forest:
 
     def marked_up_content(self) -> np.ndarray:
         """The texts of a page's only article that lie in no furniture; none if it has several."""
-        articles = (self.role == ARTICLE) & ~self.in_furniture
+        articles = self._innermost((self.role == ARTICLE) & ~self.in_furniture)
         only = self._of_page(self.sum_below(articles)) == 1
         return self.is_text & only & self.any_above(articles) & ~self.in_furniture
 
@@ -111,6 +111,9 @@ class Forest:
     def _of_page(self, values: np.ndarray) -> np.ndarray:
         return values[self.roots][self.page]
 
+    def _innermost(self, flags: np.ndarray) -> np.ndarray:
+        return flags & (self.sum_below(flags) == 1)
+
     def _levels(self) -> list[np.ndarray]:
         depth, ancestor = (self.role != ROOT).astype(int), self.parent
         while depth[ancestor].any():
@@ -119,8 +122,7 @@ class Forest:
 
     def _correct_roles(self) -> None:
         """A box around one text is a paragraph, and a form around the whole article only a box."""
-        innermost = self.sum_below(~self.is_text) == 1
-        self.role[(self.role == BOX) & innermost & (self._blocks == 1)] = PROSE
+        self.role[(self.role == BOX) & self._innermost(~self.is_text) & (self._blocks == 1)] = PROSE
         plain = self._chars - self._linked
         regions = self.sum_below(np.isin(self.role, (ARTICLE, REGION)))
         holds_most = (2 * plain > self._of_page(plain)) & self._has_headline
@@ -131,7 +133,7 @@ class Forest:
         """1 around and 2 beside an article that has a headline or most of the page's free text."""
         free = self.sum_below(self._chars * (self.is_text & ~self.in_furniture))
         leads = self._has_headline | (2 * free > self._of_page(free))
-        articles = (self.role == ARTICLE) & ~self.in_furniture & leads
+        articles = self._innermost((self.role == ARTICLE) & ~self.in_furniture & leads)
         held = self.sum_below(articles)
         return np.select([self.any_above(articles), held > 0, self._of_page(held) > 0], [0, 1, 2])
 
