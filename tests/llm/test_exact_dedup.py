@@ -7,8 +7,10 @@ from hashlib import sha256
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, with_clashing_columns
+from tillhouse.definitions import sql_definition
+from tillhouse.llm import queries
 from tillhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, text_identities
 
 
@@ -62,3 +64,9 @@ def test_dropping_keeps_one_whole_row_per_text(spark, any_size):
 
 def test_no_rows(spark):
     assert judged(spark, []).isEmpty() and drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_query_on_the_sample_table(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    found = queries.exact_duplicates(spark, data_dir)
+    assert_matches_sql(found, sql_definition("exact_duplicates"), data_dir)

@@ -18,7 +18,7 @@ from tillhouse.sources.scratch import Workspace, materialize
 BLOCK_BYTES = 2048
 
 _COMMON_UNITS = 4096
-_COMMON_UNIT_SAMPLE = 0.01
+_SAMPLE_SHARE, _SAMPLE_DOCUMENTS = 0.01, 50_000
 _PLACE = [*DOCUMENT_KEY, "digest", "position", "last_position"]
 
 
@@ -73,10 +73,11 @@ def text_identities(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Dat
     """Per document a ``level`` and a ``name``, both equal exactly when the normalised texts are."""
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
+    share = min(_SAMPLE_SHARE, _SAMPLE_DOCUMENTS / max(documents.count(), 1))
     with Workspace(documents.sparkSession) as work:
         units, finished = _blocks(tagged_texts(documents), block_bytes), []
         while True:
-            named = work.step(_name(units), "names")
+            named = work.step(_name(units, _common_names(units, share)), "names")
             done = F.col("last_position") == 0
             finished.append(named.where(done).withColumn("level", F.lit(len(finished))))
             if named.where(~done).isEmpty():
@@ -117,14 +118,14 @@ def _pairs(named: DataFrame) -> DataFrame:
     )
 
 
-def _name(units: DataFrame) -> DataFrame:
+def _name(units: DataFrame, common_names: DataFrame) -> DataFrame:
     """Replace each ``unit`` by a ``name``: its hash bucket and its rank among the bucket's units.
 
     The commonest units would crowd one bucket. They take negative names from a small dictionary
     before the shuffle, and pass through it without their content, spread by document.
     """
     common = F.col("common_name")
-    marked = units.join(F.broadcast(_common_names(units)), "unit", "left")
+    marked = units.join(F.broadcast(common_names), "unit", "left")
     placed = marked.withColumns(
         {
             "bucket": F.when(common.isNull(), F.hash("unit")).otherwise(F.hash(*_PLACE)),
@@ -136,9 +137,9 @@ def _name(units: DataFrame) -> DataFrame:
     return placed.select(*_PLACE, "n_rows", name.alias("name"))
 
 
-def _common_names(units: DataFrame) -> DataFrame:
+def _common_names(units: DataFrame, share: float) -> DataFrame:
     """At most ``_COMMON_UNITS`` units. The sample decides how a unit is named, never whether."""
-    counts = units.where(draw("doc_id") < _COMMON_UNIT_SAMPLE).groupBy("unit").count()
+    counts = units.where(draw("doc_id") < share).groupBy("unit").count()
     commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "unit")
     name = -F.row_number().over(Window.orderBy("unit")).cast("bigint")
     return commonest.limit(_COMMON_UNITS).select("unit", name.alias("common_name"))
