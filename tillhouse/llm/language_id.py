@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import from_binary, small_batches, to_binary
 from tillhouse.llm.corpus import DOCUMENT_KEY, among, draw, tagged_texts, texts, without
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Workspace, materialize
 
 UNDETERMINED = "und"
@@ -64,15 +65,8 @@ def fit_languages(
     """
     lang = F.col("lang").cast("string")
     usable = texts(labelled, "lang").where(lang.isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
-
-    def first_drawn(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("draw", draw("doc_id")).withColumn("place", place)
-        return placed.where(F.col("place") <= sample_per_language)
-
     with Workspace(labelled.sparkSession) as work:
-        # Drawing the ids first keeps all other texts out of the shuffle.
-        drawn = work.step(first_drawn(usable.drop("text")).select("doc_id"), "drawn")
+        drawn = _draw_ids(usable.select("doc_id", lang.alias("lang")), sample_per_language, work)
         sample = among(usable, drawn).groupBy("doc_id", lang.alias("lang"))
         counted = sample.agg(F.min("text").alias("text")).mapInArrow(
             _count_features, "doc_id bigint, lang string, features array<int>, counts array<int>"
@@ -137,6 +131,17 @@ def drop_unidentified(
     return without(documents, materialize(rejected.select(*DOCUMENT_KEY), "rejected"))
 
 
+def _draw_ids(labels: DataFrame, per_language: int, work: Workspace) -> DataFrame:
+    """The ids of least draw in each language, of which only about twice as many are sorted."""
+    labels = work.step(labels.distinct(), "labels")
+    counts = work.step(labels.groupBy("lang").count(), "label-counts")
+    counted = lookup(labels, counts, ["lang"]).withColumn("draw", draw("doc_id"))
+    shortlist = counted.where(F.col("draw") * F.col("count") < 2 * per_language + 100)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    drawn = shortlist.withColumn("place", place).where(F.col("place") <= per_language)
+    return work.step(drawn.select("doc_id"), "drawn")
+
+
 def _letters() -> np.ndarray:
     """Every code point that is a letter, and 0 in place of all others."""
     points = np.arange(0x110000, dtype=np.uint32)
