@@ -6,6 +6,8 @@ stage. Rows without ``doc_id`` leave at the first stage; each operator states ho
 odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import drop_contaminated
@@ -13,8 +15,10 @@ from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.language_id import drop_unidentified, fit_languages
 from tillhouse.llm.mixing import sample_mixture
 from tillhouse.llm.near_dedup import drop_near_duplicates
+from tillhouse.session import build_session
+from tillhouse.sources.files import check_paths
 from tillhouse.sources.scratch import Workspace
-from tillhouse.sources.tables import Tables
+from tillhouse.sources.tables import Tables, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = work.step(stage(spark, docs, sf_dir), name)
             work.keep_only_latest()
         return work.result(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the result")
+    paths, spark = parser.parse_args(), build_session("tillhouse-corpus")
+    check_paths(spark, {"data": paths.data_dir}, {"output": paths.output})
+    store(run(spark, paths.data_dir), paths.output)
+
+
+if __name__ == "__main__":
+    main()
