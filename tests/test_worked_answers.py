@@ -121,7 +121,11 @@ def test_the_best_state_is_the_smaller_on_a_tie_and_never_null(dated_sales):
 def test_seasonality(monthly):
     assert_same_rows(
         trends.seasonality(monthly),
-        [("food", 1, 40.0, 4 / 3, True), ("food", 2, 20.0, 2 / 3, False), ("food", 4, 30.0, 1.0, False)],
+        [
+            ("food", 1, 40.0, 4 / 3, True),
+            ("food", 2, 20.0, 2 / 3, False),
+            ("food", 4, 30.0, 1.0, False),
+        ],
     )
 
 
