@@ -90,7 +90,8 @@ def _notices(files: DataFrame) -> DataFrame:
     )
     picked = F.when(_has_cue(text), F.filter(F.split(text, r"\n|(?<=\w\w[.!?])\s"), _has_cue))
     header = F.array_append(sentences, F.array_join(sentences, " "))
-    whole = F.when(F.col("governs"), F.array(text, F.regexp_extract(text, _TITLE_LINES, 1)))
+    title = F.regexp_extract(text, _TITLE_LINES, 1)
+    whole = F.when(F.col("governs") & sentences.isNotNull(), F.array(text, title))
     notices = F.array_distinct(F.flatten(F.array_compact(F.array(header, whole))))
     noticed = placed.withColumn("sentences", picked).withColumn("notices", notices)
     wording = F.when(F.size("notices") > 0, F.unhex(F.sha2(F.to_json("notices"), 256)))

@@ -120,9 +120,9 @@ def _goals(cells: DataFrame, dimension: str, mixture: Mixture) -> DataFrame:
     target, tokens, share = getattr(mixture, dimension), F.col("tokens"), F.col("share")
     values = cells.groupBy(dimension).agg(F.sum(tokens).alias("tokens"))
     if isinstance(target, Mapping):
-        weights = [(value, float(weight)) for value, weight in target.items()]
-        named = cells.sparkSession.createDataFrame(weights, f"{dimension} string, share double")
-        values = values.join(named, dimension, "left").fillna({"share": 0.0})
+        entries = (F.lit(it) for value, weight in target.items() for it in (value, float(weight)))
+        named = F.create_map(*entries).cast("map<string, double>")[F.col(dimension)]
+        values = values.withColumn("share", F.coalesce(named, F.lit(0.0)))
     else:
         values = values.withColumn("share", F.pow(tokens, float(target)))
     # Values run out in this order. Taking the first ones whole leaves a level for the others, and
