@@ -54,7 +54,7 @@ class GatedIngest:
         require_columns(feed, _FEED_COLUMNS, "feed")
         feed, run = feed.select(*_FEED_COLUMNS), len(self._runs) + 1
         if not self._silver.exists():
-            self._silver.overwrite(to_silver(feed.limit(0), merchants))
+            self._silver.replace([], to_silver(feed.limit(0), merchants))
         if run > 1:
             passed = self._finished(self._files).where(F.isnull("held")).select("file_id")
             feed = lookup(feed, passed, ["file_id"], "left_anti")

@@ -69,7 +69,8 @@ def summarize_report(spark: SparkSession, report_path: str) -> DataFrame:
 
 
 def _merchant_sections(sales: Sales) -> dict[str, DataFrame]:
-    needed = sales.by(*MERCHANT_GRAIN).drop("amount").withColumn("installment_total", F.lit(0))
+    unused = {"installment_total": F.lit(None).cast("bigint")}
+    needed = sales.by(*MERCHANT_GRAIN).drop("amount").withColumns(unused)
     totals = TotalledSales(materialize(needed, "merchant-totals"))
     return {
         "report_top_merchants": report.top_merchants(totals),

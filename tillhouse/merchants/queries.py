@@ -17,11 +17,13 @@ def enrich_one_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.attach_one_name(purchases, tables.merchants)
 
 
-def merchant_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def merchant_upsert(
+    spark: SparkSession, data_dir: str, batches: int = 2, bucket_rows: int = directory.BUCKET_ROWS
+) -> DataFrame:
     """The stored merchant list after the logged changes are merged into it batch by batch."""
     tables = Tables(spark, data_dir)
     stored = directory.MerchantDirectory(spark, scratch_folder(spark, "merchants"))
-    stored.reset(tables.merchants)
+    stored.reset(tables.merchants, bucket_rows)
     for batch in in_batches(tables.merchant_changes, "change_id", batches):
         stored.apply(batch)
     return stored.read()

@@ -12,8 +12,8 @@ from tillhouse.functions.calendar import in_micros, year_month
 from tillhouse.functions.money import exact_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import merge_spans
-from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.partitioned import Partition, PartitionedTable
+from tillhouse.sources.scratch import Workspace
 from tillhouse.sources.tables import having
 from tillhouse.streaming.base import PURCHASE_SCHEMA, StreamJob
 
@@ -51,21 +51,26 @@ class TradingSessions(StreamJob):
         return {"sessions": spans.writeStream.foreachBatch(self._merge)}
 
     def _merge(self, spans: DataFrame, batch_id: int) -> None:
-        stored, label = self._sessions, f"batch-{batch_id}"
-        if stored.recover() == label:
-            return
+        label = f"batch-{batch_id}"
+        if self._sessions.recover() != label:
+            with Workspace(self.spark) as work:
+                self._sessions.rewrite(*self._merged(spans, work), label)
+
+    def _merged(self, spans: DataFrame, work: Workspace) -> tuple[list[Partition], DataFrame]:
+        """The months that lose or gain a session, and all the sessions that they then hold."""
+        stored = self._sessions
         months = stored.partitions_of(spans.select(_end_month().alias(stored.column)))
         reached = unreached = None
         if months and stored.exists():
-            reach = materialize(self._reach(spans), "session-reach")
-            reached = materialize(self._within(reach), "reached-sessions")
+            reach = work.step(self._reach(spans), "session-reach")
+            reached = work.step(self._within(reach), "reached-sessions")
             months = sorted({*months, *stored.partitions_of(reached)})
             unreached = lookup(stored.read(months), reached.select(*_KEY), _KEY, "left_anti")
             reached = reached.drop(stored.column)
         totals = {"tx_count": F.sum, "sales_amount": exact_sum}
         sessions = merge_spans(spans, ["merchant_id"], _BOUNDS, self.max_pause, reached, **totals)
         sessions = sessions.withColumn(stored.column, _end_month())
-        stored.rewrite(months, sessions.unionByName(unreached) if unreached else sessions, label)
+        return months, sessions if unreached is None else sessions.unionByName(unreached)
 
     def _reach(self, spans: DataFrame) -> DataFrame:
         """Per merchant, the ``periods`` in which a session would meet the batch: one per month."""
