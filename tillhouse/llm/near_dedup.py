@@ -128,11 +128,10 @@ class _Search:
         """Check the candidates on full sets and merge the components that they join."""
         cells = ("cell", "partner_cell")
         low, high = F.least(*cells).alias("low"), F.greatest(*cells).alias("high")
-        tiles = (
-            candidates.groupBy(low, high, "doc_id")
-            .agg(F.flatten(F.collect_set("partners")).alias("partners"))
-            .join(self._texts.join(self.components, "doc_id"), "doc_id")
-        )
+        partners = F.flatten(F.collect_set("partners")).alias("partners")
+        needed = self._work.step(candidates.groupBy(low, high, "doc_id").agg(partners), "needed")
+        # The leader of a large group is needed in every cell of that group.
+        tiles = lookup(needed, self._texts.join(self.components, "doc_id"), ["doc_id"], "inner")
         confirm = self._similarity.confirm_tile
         links = tiles.groupBy("low", "high").applyInArrow(lambda tile: confirm(tile), LINK_SCHEMA)
         merges = connected_components(links).toDF("component", "merged")
