@@ -81,7 +81,7 @@ class Forest:
             "paragraphs": is_container * (1 + paragraphs),
             "headline": (is_container & self._has_headline).astype(int),
             "around_richest": (self.sum_below(richest) > richest).astype(int),
-            "outside_article": self._outside_article(),
+            "article": self._place_to_article(),
         }
 
     def marked_up_content(self) -> np.ndarray:
@@ -129,13 +129,14 @@ class Forest:
         holds_main = (regions > 0) | (self._of_page(regions) == 0)
         self.role[(self.role == FURNITURE) & holds_most & holds_main] = BOX
 
-    def _outside_article(self) -> np.ndarray:
-        """1 around and 2 beside an article that has a headline or most of the page's free text."""
+    def _place_to_article(self) -> np.ndarray:
+        """1 at, 2 around and 3 beside an article with a headline or most of the free text."""
         free = self.sum_below(self._chars * (self.is_text & ~self.in_furniture))
         leads = self._has_headline | (2 * free > self._of_page(free))
         articles = self._innermost((self.role == ARTICLE) & ~self.in_furniture & leads)
         held = self.sum_below(articles)
-        return np.select([self.any_above(articles), held > 0, self._of_page(held) > 0], [0, 1, 2])
+        places = [articles, self.any_above(articles), held > 0, self._of_page(held) > 0]
+        return np.select(places, [1, 0, 2, 3])
 
     def _paragraph_shares(self, is_container: np.ndarray) -> np.ndarray:
         """A text belongs to the nearest container above it that holds more than that one text."""

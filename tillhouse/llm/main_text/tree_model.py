@@ -16,6 +16,8 @@ from tillhouse.llm.main_text.forest import BOILERPLATE, CONTENT, STATES, Forest
 Potentials = dict[str, np.ndarray]
 
 _NEVER = -30.0
+# For markup that must outweigh the evidence of thousands of blocks below it.
+_CERTAIN = 1e5
 _PRIOR_PRECISION = 2.0
 _STEPS = 60
 _STEP_SIZE = 0.3
@@ -33,9 +35,9 @@ def prior_potentials() -> Potentials:
     edges[FURNITURE, CONTENT, BOILERPLATE] = -0.5
     roles = [
         [0, -3, _NEVER],  # root
-        [0, 9, 0],  # article
+        [0, 3, 0],  # article
         [0, 1.5, 0],  # region
-        [-1000, -1000, 0],  # furniture, however much text it holds
+        [-_CERTAIN, -_CERTAIN, 0],  # furniture
         [-1, 0, 0],  # box
         [_NEVER, 0, 0],  # prose
         [_NEVER, 2, 0],  # headline
@@ -49,7 +51,7 @@ def prior_potentials() -> Potentials:
         "paragraphs": for_content(-0.7, -0.7, 0, 5),
         "headline": for_content(1),
         "around_richest": np.array([[0, 0, 0], [1.0, 0, -2]]),
-        "outside_article": np.array([[0, 0, 0], [0, -1000.0, -5], [0, -2, 0]]),
+        "article": np.array([[0, 0, 0], [0, _CERTAIN, 0], [0, -_CERTAIN, -5], [0, -2, 0]]),
     }
 
 
@@ -73,14 +75,21 @@ def train(examples: Sequence[tuple[Forest, np.ndarray]]) -> Potentials:
             slopes["edges"] += _sum_by(forest.role, seen_pairs - expected_pairs, len(ROLES))
             for name, classes in features.items():
                 slopes[name] += _sum_by(classes, seen - expected, len(prior[name]))
+        _hold_baselines(slopes)
         for name, slope in slopes.items():
-            if name not in ("edges", "role"):
-                slope[0] = 0
             squares[name] += slope**2
             potentials[name] += _STEP_SIZE * slope / np.sqrt(squares[name])
     return potentials
 
 
+def _hold_baselines(slopes: Potentials) -> None:
+    """Keep the neutral cases at 0, so that a node's number of children is no evidence by itself."""
+    for name in slopes.keys() - {"edges", "role"}:
+        slopes[name][0] = 0
+    slopes["edges"][:, STATES, (BOILERPLATE, CONTENT, BOILERPLATE)] = 0
+    slopes["role"][[PROSE, TEXT]] = 0
+
+
 def _sum_product(
     forest: Forest, features: dict[str, np.ndarray], potentials: Potentials
 ) -> tuple[np.ndarray, np.ndarray]:
