@@ -34,8 +34,11 @@ def fit_page_model(
     usable = pages.select(F.col("html").cast("string"), label.alias("label")).where(
         F.octet_length(F.concat("html", "label")).between(1, max_page_bytes)
     )
+    # Without the shortlist, every task would send its own first pages to be compared.
+    drawn = draw("html", "label")
+    shortlist = usable.where(drawn * usable.count() < 2 * max_pages + 100).distinct()
     labelled = []
-    for html, main_text in usable.orderBy(draw("html", "label")).take(max_pages):
+    for html, main_text in shortlist.orderBy(drawn).take(max_pages):
         page = Page(html)
         if label_column:
             blocks = set(main_text.split("\n\n")) - {""}
