@@ -101,16 +101,9 @@ class RawSales(Sales):
             self._known_weights[by_name] = self._weights(by_name)
         weights = self._known_weights[by_name]
         if fits_broadcast(weights):
-            weights = F.broadcast(weights)
+            weighted = purchases.join(F.broadcast(weights), "merchant_id", "left")
         else:
-            others = [key for key in keys if key not in ("merchant_id", "merchant_name")]
-            if len(others) == len(keys):
-                repeated = possibly_among(weights, "merchant_id")
-                purchases = purchases.withColumn(
-                    "merchant_id", F.when(repeated, F.col("merchant_id"))
-                )
-            purchases = _add_up(purchases, ["merchant_id", *others])
-        weighted = purchases.join(weights, "merchant_id", "left")
+            weighted = _join_to_totals(purchases, weights, keys)
         if by_name:
             weighted = weighted.withColumn("merchant_name", name_or_id("_listed_name"))
 
@@ -149,6 +142,20 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _join_to_totals(purchases: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals per merchant and the other ``keys``, with the merchant's weights."""
+    others = [key for key in keys if key not in ("merchant_id", "merchant_name")]
+    merchant_id = F.col("merchant_id")
+    if len(others) == len(keys):
+        repeated = possibly_among(weights, "merchant_id")
+        purchases = purchases.withColumn("merchant_id", F.when(repeated, merchant_id))
+    # Totals without an id match nothing, and a second key keeps them from meeting in one task.
+    spread = F.when(merchant_id.isNull(), F.hash(merchant_id, *others)).otherwise(0)
+    totals = _add_up(purchases, ["merchant_id", *others]).withColumn("_spread", spread)
+    weights = weights.withColumn("_spread", merchant_id.isNull().cast("int"))
+    return totals.join(weights, ["merchant_id", "_spread"], "left")
+
+
 def _add_up(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
     totals = rows.groupBy(*keys).agg(
         *(weighted_sum(name, weight).alias(name) for name in _MEASURES)
