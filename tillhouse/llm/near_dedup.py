@@ -16,7 +16,7 @@ partners rather than once per partner.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import DOCUMENT_KEY, among, tagged_texts, without
+from tillhouse.llm.corpus import DOCUMENT_KEY, among, draw, tagged_texts, without
 from tillhouse.llm.similarity import CANDIDATE_SCHEMA, LINK_SCHEMA, SKETCH_SCHEMA, Similarity
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -194,4 +194,5 @@ def _least_per(sketches: DataFrame, key: str) -> DataFrame:
 
 
 def _deal(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    """Blocks and cells are ranges of the same draw, so that a block meets few cells of a group."""
+    return F.least(F.floor(draw("doc_id") * blocks), blocks - 1)
