@@ -46,6 +46,29 @@ def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
     )
 
 
+def test_cells_beyond_one_task_get_the_same_probabilities(spark, as_if_large):
+    rng = random.Random(2)
+    rows = [
+        (f"host{host}", lang, rng.choice(["art", "law"]), int(rng.paretovariate(0.7)))
+        for host in range(400)
+        for lang in ["en", "de"][: rng.randint(1, 2)]
+    ]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens bigint")
+    mixture = Mixture(0.2, max_sweeps=2)
+    together, apart = (
+        {tuple(row[:3]): row.probability for row in calibrate(cells, mixture, limit).collect()}
+        for limit in (len(rows), 1)
+    )
+    assert apart == pytest.approx(together)
+    assert 0 < sum(probability == 1 for probability in apart.values()) < len(rows)
+
+
+@pytest.mark.parametrize("target", [-1, float("nan"), {"web": float("inf")}])
+def test_impossible_targets_are_refused(target):
+    with pytest.raises(ValueError, match="finite and not negative"):
+        Mixture(source=target)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "several  words\there", None, None, None),

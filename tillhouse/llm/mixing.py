@@ -5,8 +5,10 @@ cells' weights to one marginal after the other until all hold at once, with no w
 1, and each document is then drawn with the probability of its cell.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from tillhouse.sources.scratch import Workspace, materialize
 
 DIMENSIONS = ("source", "lang", "topic")
 UNKNOWN = "unknown"
+CELLS_PER_TASK = 1_000_000
 
 _SWEEPS_PER_STEP = 6
-_CELLS_PER_TASK = 1_000_000
+_ROUNDING_ERROR = 1e-12
 _TOPIC_WORD_BYTES = 6
 
 
@@ -30,7 +33,7 @@ class Mixture:
     A target is either weights by value, with 0 for the values that it doesn't name, or an exponent
     to which the present shares are raised: 1 keeps them and 0 makes them equal. Null counts as the
     value ``unknown``. A value that has too few tokens is taken whole, and the others make up for
-    it. Raking ends when no probability moves by ``tolerance``, or else after about ``max_sweeps``.
+    it. Raking ends when no probability moves by ``tolerance``, or else after ``max_sweeps``.
     """
 
     fraction: float = 0.6
@@ -44,8 +47,9 @@ class Mixture:
     def __post_init__(self) -> None:
         targets = [getattr(self, dimension) for dimension in DIMENSIONS]
         weights = [it.values() if isinstance(it, Mapping) else [it] for it in targets]
-        if not 0 < self.fraction <= 1 or any(weight < 0 for some in weights for weight in some):
-            raise ValueError("fraction must lie in (0, 1], and no target may be negative")
+        usable = all(0 <= weight < inf for some in weights for weight in some)
+        if not 0 < self.fraction <= 1 or not usable:
+            raise ValueError("fraction must lie in (0, 1], and targets be finite and not negative")
 
 
 def mix_documents(
@@ -80,19 +84,26 @@ def sample_mixture(
     return without(documents, materialize(passed_over.select(*DOCUMENT_KEY), "not-drawn"))
 
 
-def calibrate(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    """The sampling ``probability`` of each cell that has ``tokens``."""
+def calibrate(
+    cells: DataFrame, mixture: Mixture, cells_per_task: int = CELLS_PER_TASK
+) -> DataFrame:
+    """The sampling ``probability`` of each cell that has ``tokens``.
+
+    Up to ``cells_per_task`` cells are raked in one task without any shuffle. With more, as when
+    every host is a source, each marginal is aggregated and joined back, so that the cells of a
+    common language never meet in one task. The probabilities are the same either way.
+    """
     with Workspace(cells.sparkSession) as work:
         cells = raked = work.step(cells.where(F.col("tokens") > 0), "cells")
-        # A table that fits one task is raked there without any shuffle.
-        tasks = 1 + cells.count() // _CELLS_PER_TASK
+        few = cells.count() <= cells_per_task
+        with_drawn = _drawn_by_window if few else partial(_drawn_by_join, work=work)
         for dimension in DIMENSIONS:
-            raked = raked.join(_goals(cells.coalesce(tasks), dimension, mixture), dimension)
+            raked = lookup(raked, _goals(cells, dimension, mixture, work), [dimension], "inner")
         raked = work.step(raked.withColumn("weight", F.lit(float(mixture.fraction))), "goals")
-        for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_STEP):
-            raked = raked.coalesce(tasks)
-            for _ in range(_SWEEPS_PER_STEP):
-                raked = _sweep(raked)
+        for remaining in range(mixture.max_sweeps, 0, -_SWEEPS_PER_STEP):
+            raked = raked.coalesce(1) if few else raked
+            for _ in range(min(remaining, _SWEEPS_PER_STEP)):
+                raked = _sweep(raked, with_drawn)
             raked = work.step(raked, "raked")
             if raked.where(F.abs(_probability() - F.col("before")) > mixture.tolerance).isEmpty():
                 break
@@ -105,35 +116,60 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
-def _sweep(cells: DataFrame) -> DataFrame:
+def _sweep(cells: DataFrame, with_drawn: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Scale the weights to each marginal in turn. Sources come last, and so win any conflict."""
     cells = cells.withColumn("before", _probability())
     for dimension in reversed(DIMENSIONS):
-        drawn = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(dimension))
-        factor = F.coalesce(F.try_divide(f"{dimension}_goal", drawn), F.lit(0.0))
-        cells = cells.withColumn("weight", F.col("weight") * factor)
+        factor = F.coalesce(F.try_divide(f"{dimension}_goal", "drawn"), F.lit(0.0))
+        scaled = with_drawn(cells, dimension).withColumn("weight", F.col("weight") * factor)
+        cells = scaled.drop("drawn")
     return cells
 
 
-def _goals(cells: DataFrame, dimension: str, mixture: Mixture) -> DataFrame:
+def _drawn() -> Column:
+    return F.sum(F.col("tokens") * _probability())
+
+
+def _drawn_by_window(cells: DataFrame, dimension: str) -> DataFrame:
+    return cells.withColumn("drawn", _drawn().over(Window.partitionBy(dimension)))
+
+
+def _drawn_by_join(cells: DataFrame, dimension: str, work: Workspace) -> DataFrame:
+    cells = work.step(cells, "weights")
+    work.keep_only_latest()
+    marginal = work.step(cells.groupBy(dimension).agg(_drawn().alias("drawn")), "marginal")
+    return lookup(cells, marginal, [dimension], "inner")
+
+
+def _goals(cells: DataFrame, dimension: str, mixture: Mixture, work: Workspace) -> DataFrame:
     """The tokens wanted of each value: in proportion to its target, but no more than it has."""
-    target, tokens, share = getattr(mixture, dimension), F.col("tokens"), F.col("share")
-    values = cells.groupBy(dimension).agg(F.sum(tokens).alias("tokens"))
+    target = getattr(mixture, dimension)
     if isinstance(target, Mapping):
         entries = (F.lit(it) for value, weight in target.items() for it in (value, float(weight)))
         named = F.create_map(*entries).cast("map<string, double>")[F.col(dimension)]
-        values = values.withColumn("share", F.coalesce(named, F.lit(0.0)))
+        share = F.coalesce(named, F.lit(0.0))
     else:
-        values = values.withColumn("share", F.pow(tokens, float(target)))
-    # Values run out in this order. Taking the first ones whole leaves a level for the others, and
-    # the highest of these levels is the one that spends the budget.
-    scarcest = Window.orderBy(F.try_divide(tokens, share).asc_nulls_last(), dimension)
-    everything = Window.partitionBy()
-    left = mixture.fraction * F.sum(tokens).over(everything) - F.sum(tokens).over(scarcest) + tokens
-    sharing = F.when(share > 0, F.sum(share).over(everything) - F.sum(share).over(scarcest) + share)
-    levelled = values.withColumn("level", F.try_divide(left, sharing))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levelled.select(dimension, F.least(tokens, share * level).alias(f"{dimension}_goal"))
+        share = F.pow("tokens", float(target))
+    totals = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+    values = work.step(totals.withColumn("share", share), "shares")
+    goal = F.least("tokens", F.col("share") * _level(values, mixture.fraction))
+    return values.select(dimension, goal.alias(f"{dimension}_goal"))
+
+
+def _level(values: DataFrame, fraction: float) -> float:
+    """The tokens per unit of ``share`` at which the values give a ``fraction`` of all tokens.
+
+    Taking whole the values that run out at one level leaves a higher level for the others. This is
+    Newton's method on a concave, piecewise linear function, so a few aggregates reach its root.
+    """
+    tokens, share, level = F.col("tokens"), F.col("share"), 0.0
+    while True:
+        whole = tokens <= share * level
+        left = fraction * F.sum(tokens) - F.sum(F.when(whole, tokens).otherwise(0))
+        (raised,) = values.agg(F.try_divide(left, F.sum(F.when(~whole, share)))).first()
+        if raised is None or raised <= level * (1 + _ROUNDING_ERROR):
+            return level
+        level = raised
 
 
 def _describe(documents: DataFrame, topic: Column | None, topics: int = 8) -> DataFrame:
