@@ -1,6 +1,7 @@
 """Languages are told apart on held-out texts, and foreign ones are rejected."""
 
 import random
+from math import log
 from zlib import crc32
 
 import pytest
@@ -43,6 +44,14 @@ def test_a_language_has_several_centroids(model):
     assert min(map(model.languages.count, ("de", "en", "es", "fr"))) > 1
 
 
+def test_weights_count_every_labelled_text_whatever_the_sample(spark):
+    rows = [(doc_id, "a" if doc_id else "b", "aa") for doc_id in range(9)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    weights = sorted(set(fit_languages(table, sample_per_language=1).idf))
+    # The blank is in all nine texts, the n-grams of "a" in eight, those of "b" in one.
+    assert weights == pytest.approx([1 + log(10 / (1 + texts)) for texts in (9, 8, 1, 0)])
+
+
 def test_foreign_and_odd_texts(spark, data_root, model):
     rng = random.Random(0)
     french = next(row["text"] for row in sample_rows(data_root, "documents") if row["lang"] == "fr")

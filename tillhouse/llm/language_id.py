@@ -36,6 +36,8 @@ _TEXTS_PER_CENTROID = 25
 _CLUSTERING_PASSES = 10
 # With this many distinct n-grams, half of a text's squared weight is sampling noise.
 _NOISE_GRAMS = 500
+# Every n-gram counts as seen in this share of the texts, so rare ones weigh alike at any size.
+_IDF_SMOOTHING = 2.5e-4
 _PREDICTION_SCHEMA = (
     "doc_id bigint, text_tag int, lang_pred string, score double, closeness double, "
     "rejected boolean"
@@ -59,9 +61,11 @@ def fit_languages(
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
     centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Learn from at most ``sample_per_language`` whole texts of each ``lang``, drawn by ``doc_id``.
+    """Learn the languages of whole texts that have a ``lang``.
 
-    Rows without an id, a language or a letter teach nothing, and an id counts once per language.
+    The IDF weights count all those rows. The centroids are fitted to at most
+    ``sample_per_language`` of each language, drawn by ``doc_id``, where an id counts once. Rows
+    without an id, a language or a letter teach nothing.
     """
     lang = F.col("lang").cast("string")
     usable = texts(labelled, "lang").where(lang.isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -71,11 +75,7 @@ def fit_languages(
         counted = sample.agg(F.min("text").alias("text")).mapInArrow(
             _count_features, "doc_id bigint, lang string, features array<int>, counts array<int>"
         )
-        counted = work.step(counted, "language-sample")
-        frequencies = counted.select(F.explode("features").alias("feature")).groupBy("feature")
-        seen, in_texts = frequencies.count().toArrow(), np.zeros(_FEATURES)
-        in_texts[seen["feature"].to_numpy()] = seen["count"].to_numpy()
-        idf = (1 + np.log((1 + counted.count()) / (1 + in_texts))).astype(np.float32)
+        idf = _inverse_frequencies(usable)
         cluster = partial(_cluster, idf=idf, most=centroids_per_language)
         fitted = counted.groupBy("lang").applyInArrow(
             lambda group: cluster(group), "lang string, centroid binary, usual_cosine double"
@@ -142,6 +142,28 @@ def _draw_ids(labels: DataFrame, per_language: int, work: Workspace) -> DataFram
     return work.step(drawn.select("doc_id"), "drawn")
 
 
+def _inverse_frequencies(documents: DataFrame) -> np.ndarray:
+    """Each feature's IDF weight over all texts. A task hands on at most one count per feature."""
+    partial_counts = documents.select("text").mapInArrow(_count_texts, "feature bigint, n bigint")
+    seen = partial_counts.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_FEATURES + 1)
+    counts[seen["feature"].to_numpy()] = seen["n"].to_numpy()
+    in_texts, total = counts[:_FEATURES], counts[_FEATURES]
+    smoothing = max(1.0, total * _IDF_SMOOTHING)
+    return (1 + np.log((smoothing + total) / (smoothing + in_texts))).astype(np.float32)
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each feature occurs. One feature beyond the last counts every text."""
+    letters, counts = _letters(), np.zeros(_FEATURES + 1, np.int64)
+    for batch in small_batches(batches, "text", size=1 << 20):
+        counts[_FEATURES] += len(batch)
+        for text in batch["text"].to_pylist():
+            counts[_features(text, letters)[0]] += 1
+    seen = np.flatnonzero(counts)
+    yield pa.record_batch({"feature": seen, "n": counts[seen]})
+
+
 def _letters() -> np.ndarray:
     """Every code point that is a letter, and 0 in place of all others."""
     points = np.arange(0x110000, dtype=np.uint32)
