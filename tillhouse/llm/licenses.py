@@ -105,10 +105,8 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
     pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
     terms = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
-    counted = passages.select(
-        *keys, words.alias("words")
-    ).select(*keys, terms).groupBy(*keys, "term")
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    occurrences = passages.select(*keys, words.alias("words")).select(*keys, terms)
+    return occurrences.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _vocabulary(templates: DataFrame, count: int) -> DataFrame:
