@@ -13,10 +13,20 @@ from tillhouse.operators.joins import fits_broadcast
 DOCUMENT_KEY = ["doc_id", "text_tag"]
 
 
+def having_id(documents: DataFrame) -> DataFrame:
+    """The rows that have a ``doc_id``, with all their columns."""
+    return documents.where(F.col("doc_id").isNotNull())
+
+
+def text_or_empty() -> Column:
+    """``text``, with null as empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def texts(documents: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` with null as empty, and any ``more`` columns."""
-    identified = documents.where(F.col("doc_id").isNotNull())
-    return identified.select(F.col("doc_id").cast("bigint"), _text().alias("text"), *more)
+    text = text_or_empty().alias("text")
+    return having_id(documents).select(F.col("doc_id").cast("bigint"), text, *more)
 
 
 def tagged_texts(documents: DataFrame) -> DataFrame:
@@ -26,7 +36,7 @@ def tagged_texts(documents: DataFrame) -> DataFrame:
 
 def text_tag() -> Column:
     """The second part of ``DOCUMENT_KEY``."""
-    return F.hash(_text())
+    return F.hash(text_or_empty())
 
 
 def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
@@ -49,14 +59,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
 def _filter(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     key = {"doc_id": F.col("doc_id"), "text_tag": text_tag()}
     shared = [name for name in key if name in listed.columns]
     wanted = listed.select(*(F.col(name).alias(f"listed_{name}") for name in shared))
     condition = [key[name] == wanted[f"listed_{name}"] for name in shared]
     table = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    return documents.where(F.col("doc_id").isNotNull()).join(table, condition, how)
+    return having_id(documents).join(table, condition, how)

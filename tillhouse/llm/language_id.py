@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import from_binary, small_batches, to_binary
-from tillhouse.llm.corpus import DOCUMENT_KEY, among, draw, tagged_texts, texts, without
+from tillhouse.llm.corpus import among, draw, having_id, tagged_texts, text_or_empty, texts
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import Workspace, materialize
+from tillhouse.sources.scratch import Workspace
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
@@ -126,9 +126,20 @@ def identify_languages(
 def drop_unidentified(
     documents: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS
 ) -> DataFrame:
-    """The documents, with all their columns, that :func:`identify_languages` does not reject."""
-    rejected = identify_languages(documents, model, min_closeness).where("rejected")
-    return without(documents, materialize(rejected.select(*DOCUMENT_KEY), "rejected"))
+    """The documents, with all their columns, that :func:`identify_languages` does not reject.
+
+    Each row is judged where it is read, so nothing is shuffled, however many are rejected.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("double")
+    def closeness(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fitted, letters = LanguageModel(*shared.value), _letters()
+        for batch in batches:
+            judged = (_nearest(*_features(text.as_py(), letters), fitted) for text in batch)
+            yield pa.array(np.fromiter((value for _, _, value in judged), float))
+
+    return having_id(documents).where(closeness(text_or_empty()) >= min_closeness)
 
 
 def _draw_ids(labels: DataFrame, per_language: int, work: Workspace) -> DataFrame:
