@@ -10,6 +10,8 @@ import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import edited, prose, with_clashing_columns
 from tests.test_executor_loss import lose_the_executor
+from tillhouse.llm.language_id import fit_languages, identify_languages
+from tillhouse.llm.mixing import mix_documents
 from tillhouse.sources.tables import Tables, store
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -64,6 +66,22 @@ def test_the_mixture_is_drawn_from_unchanged_rows_and_favours_the_small_source(s
     assert mixed.where("source IS NULL").count() > 0.3 * mixed.count()
 
 
+def test_stages_that_judge_in_place_keep_what_their_operators_report(stage_results):
+    documents, identified, *_, filtered, mixed = stage_results
+    accepted = identify_languages(documents, fit_languages(documents)).where("NOT rejected")
+    assert_same_rows(identified.select("doc_id"), accepted.select("doc_id"))
+    selected = mix_documents(filtered).where("selected")
+    assert_same_rows(mixed.select("doc_id"), selected.select("doc_id"))
+
+
+@pytest.mark.parametrize("name", ["language_id", "source_mixing"])
+def test_stages_that_judge_in_place_neither_shuffle_nor_join_ids(spark, data_dir, capsys, name):
+    documents = Tables(spark, data_dir).read("documents")
+    dict(corpus_pipeline.STAGES)[name](spark, documents, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "hashpartitioning" not in plan and "Join [doc_id" not in plan
+
+
 def test_a_run_that_loses_its_executor_before_every_step(spark, data_dir, stage_results):
     write = DataFrameWriter.parquet
 

@@ -13,7 +13,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import DOCUMENT_KEY, draw, text_tag, without
+from tillhouse.llm.corpus import DOCUMENT_KEY, draw, having_id, text_or_empty, text_tag
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Workspace, materialize
 
@@ -66,22 +66,19 @@ def mix_documents(
     drawn. Texts of any length count whole, and tied topics go to the first. Rows without an id are
     left out, other columns are ignored, and no rows give no rows.
     """
-    described = materialize(_describe(documents, topic), "token-counts")
-    cells = described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
-    weighted = lookup(described, calibrate(cells, mixture), DIMENSIONS)
-    probability = F.coalesce("probability", F.lit(0.0))
-    selected = draw("doc_id", seed=mixture.seed) < probability
-    return weighted.select(
-        *described.columns, probability.alias("probability"), selected.alias("selected")
-    )
+    described = materialize(_describe(documents, topic).drop("row"), "token-counts")
+    return _with_selection(described, mixture)
 
 
 def sample_mixture(
     documents: DataFrame, mixture: Mixture = Mixture(), topic: Column | None = None
 ) -> DataFrame:
-    """The documents, with all their columns, that :func:`mix_documents` selects."""
-    passed_over = mix_documents(documents, mixture, topic).where(~F.col("selected"))
-    return without(documents, materialize(passed_over.select(*DOCUMENT_KEY), "not-drawn"))
+    """The documents, with all their columns, that :func:`mix_documents` selects.
+
+    They are read once for the totals and once for the draw. As long as the cells fit a broadcast,
+    no text is shuffled.
+    """
+    return _with_selection(_describe(documents, topic), mixture).where("selected").select("row.*")
 
 
 def calibrate(
@@ -112,6 +109,17 @@ def calibrate(
         )
 
 
+def _with_selection(described: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the ``probability`` of each document's cell, and whether it is ``selected``."""
+    cells = described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    weighted = lookup(described, calibrate(cells, mixture), DIMENSIONS)
+    probability = F.coalesce("probability", F.lit(0.0))
+    selected = draw("doc_id", seed=mixture.seed) < probability
+    return weighted.select(
+        *described.columns, probability.alias("probability"), selected.alias("selected")
+    )
+
+
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
@@ -173,11 +181,14 @@ def _level(values: DataFrame, fraction: float) -> float:
 
 
 def _describe(documents: DataFrame, topic: Column | None, topics: int = 8) -> DataFrame:
+    """Each document's key, cell and ``n_tokens``, and all its own columns as ``row``."""
+
     def label(value: Column) -> Column:
         return F.coalesce(value.cast("string"), F.lit(UNKNOWN))
 
-    words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\s"), "")
-    rows = documents.where(F.col("doc_id").isNotNull()).select(
+    words = F.array_remove(F.split(text_or_empty(), r"\s"), "")
+    rows = having_id(documents).select(
+        F.struct("*").alias("row"),
         F.col("doc_id").cast("bigint"),
         text_tag().alias("text_tag"),
         label(F.col("source")).alias("source"),
@@ -193,4 +204,5 @@ def _describe(documents: DataFrame, topic: Column | None, topics: int = 8) -> Da
         outside = F.array(*(F.size(F.array_remove("groups", group)) for group in range(topics)))
         most_used = F.concat(F.lit("topic"), F.array_position(outside, F.array_min(outside)))
         rows = rows.withColumn("topic", most_used)
-    return rows.select(*DOCUMENT_KEY, *DIMENSIONS, F.size("words").cast("bigint").alias("n_tokens"))
+    n_tokens = F.size("words").cast("bigint").alias("n_tokens")
+    return rows.select(*DOCUMENT_KEY, *DIMENSIONS, n_tokens, "row")
