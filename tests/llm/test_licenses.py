@@ -18,6 +18,72 @@ GPL_HEADER = """/* Copyright (C) 2020 A. Nobody. All rights reserved.
  * (at your option) any later version. */
 int main() { return 0; }"""
 
+BSD_3_HEADER = """Copyright 2010 the V8 project authors. All rights reserved.
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+    * Redistributions of source code must retain the above copyright
+      notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above
+      copyright notice, this list of conditions and the following
+      disclaimer in the documentation and/or other materials provided
+      with the distribution.
+    * Neither the name of Google Inc. nor the names of its
+      contributors may be used to endorse or promote products derived
+      from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+GPL_2_OPENING = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.,
+ 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+                            Preamble
+
+  The licenses for most software are designed to take away your
+freedom to share and change it.  By contrast, the GNU General Public
+License is intended to guarantee your freedom to share and change free
+software--to make sure the software is free for all its users.  This
+General Public License applies to most of the Free Software
+Foundation's software and to any other program whose authors commit to
+using it.  (Some other Free Software Foundation software is covered by
+the GNU Lesser General Public License instead.)  You can apply it to
+your programs, too.
+"""
+
+GPL_2_HEADING = """
+                    GNU GENERAL PUBLIC LICENSE
+   TERMS AND CONDITIONS FOR COPYING, DISTRIBUTION AND MODIFICATION
+"""
+
+GPL_2_APPENDIX = """
+    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
 
 def scan(spark, rows):
     files = spark.createDataFrame(list(rows), "doc_id bigint, path string, text string")
@@ -83,5 +149,35 @@ def test_the_nearest_licence_file_is_inherited(spark, any_size):
     assert_same_rows(found, [(n, *tree[path, text]) for n, path, text in rows])
 
 
+def test_wrapped_headers_are_compared_whole(spark):
+    two_clauses = re.sub(r"(?s) +\* Neither.*?permission\.\n", "", BSD_3_HEADER)
+    code = "total = add(total, price)\n" * 200
+    cases = {"This is free and unencumbered software released into the public\ndomain": "Unlicense"}
+    for header, expected in ((BSD_3_HEADER, "BSD-3-Clause"), (two_clauses, "BSD-2-Clause")):
+        layouts = (
+            header,
+            "".join(f"// {line}\r\n" for line in header.splitlines()) + code,
+            header.replace("    * ", "\n* "),
+            code + header.replace("\n\n", "\n") + code,
+        )
+        cases.update(dict.fromkeys(layouts, expected))
+    rows = sorted(scan(spark, [(n, f"f{n}", text) for n, text in enumerate(cases)]).collect())
+    assert [row.license for row in rows] == list(cases.values())
+    assert min(row.similarity for row in rows) > 0.9
+
+
+def test_a_title_is_read_with_its_version_line(spark):
+    texts = (
+        GPL_2_OPENING,
+        GPL_2_OPENING + GPL_2_APPENDIX,
+        GPL_2_OPENING + GPL_2_HEADING,
+        GPL_2_OPENING.replace("LICENSE\n", "LICENSE\n\n"),
+    )
+    rows = [(n, f"{n}/COPYING", text) for n, text in enumerate(texts)]
+    rows += [(n + len(texts), f"{n}/src/main.c", "int x;") for n in range(len(texts))]
+    found = scan(spark, rows).select("license", "origin")
+    assert_same_rows(found, [("GPL-2.0", "own"), ("GPL-2.0", "inherited")] * len(texts))
+
+
 def test_no_rows(spark):
     assert scan(spark, []).isEmpty()

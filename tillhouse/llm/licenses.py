@@ -1,10 +1,11 @@
 """Tell under which licence each file of a tree stands, in Spark SQL alone.
 
-Sentences with licence wording are picked from anywhere in a text. Each of them, all of them
-together, and for licence files the whole text and its title, are compared with the templates by the
-cosine of sparse TF-IDF vectors over words and word pairs. The comparison is a join on terms, made
-once per distinct set of notices. A file without a licence of its own inherits that of the licence
-file in its nearest ancestor directory, found by joining directories on their path prefixes.
+Cue words only locate a notice. What is compared are the paragraphs, sentences and lines around
+them, unwrapped, alone and in runs of adjacent ones, and for licence files also the whole text.
+These passages are matched with the templates by the cosine of sparse TF-IDF vectors over words and
+word pairs. The comparison is a join on terms, made once per distinct passage. A file without a
+licence of its own inherits that of the licence file in its nearest ancestor directory, found by
+joining directories on their path prefixes.
 """
 
 from functools import reduce
@@ -20,20 +21,20 @@ from tillhouse.sources.scratch import Workspace
 
 MIN_SIMILARITY = 0.6
 
-# Parts of words that mark a sentence as licence wording.
-_CUES = (
-    "cc by",
-    "cc0",
-    "copyright",
-    "licen",
-    "permi",
-    "public domain",
-    "redistribut",
-    "rights",
-    "warrant",
-)
+# Parts of words that mark licence wording, and phrases that do so even across a line break.
+_CUES = ("cc0", "copyright", "licen", "permi", "redistribut", "rights", "warrant")
+_CUE_PHRASES = r"cc\W++by|public\W++domain"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-_TITLE_LINES = r"^\s*([^\n]*\n?[^\n]*)"
+_WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+
+# A line that holds only comment marks counts as blank.
+_BLANK_LINE = r"\n[^\p{L}0-9\n]*+\n"
+_SENTENCE_END = r"(?<=\w\w[.!?])\s"
+_UNIT_ENDS = {
+    "paragraph": _BLANK_LINE,
+    "sentence": f"{_BLANK_LINE}|{_SENTENCE_END}",
+    "line": rf"\n|{_SENTENCE_END}",
+}
 
 
 def scan_licenses(
@@ -43,8 +44,9 @@ def scan_licenses(
 
     Returns per row ``doc_id``, ``path``, its ``license``, the ``origin`` of that (``own``,
     ``inherited`` or ``none``), the ``similarity`` of the match and the ``license_path`` where it
-    was made. Any grant outranks a bare reservation of rights; then the best match wins, and ties go
-    to the smaller licence and path.
+    was made. A match yields to a passage around it that grants another licence. Any grant outranks
+    a bare reservation of rights; then the best match wins, and ties go to the smaller licence and
+    path.
 
     A null or empty text can only inherit, a file without a path cannot, and a licence file that
     matches nothing passes nothing on. Texts of any length are searched whole. Repeated rows get the
@@ -54,9 +56,9 @@ def scan_licenses(
     if templates is None:
         templates = standard_templates(files.sparkSession)
     with Workspace(files.sparkSession) as work:
-        scanned = work.step(_notices(texts(files, "path")), "notices")
+        scanned = work.step(_located(texts(files, "path")), "files")
         matches = _best_matches(scanned, templates, min_similarity, work)
-        own = work.step(lookup(scanned.drop("notices"), matches, ["wording"]), "own-licenses")
+        own = work.step(lookup(scanned.drop("text"), matches, ["wording"]), "own-licenses")
         inherited = work.step(_inherited(own), "inherited-licenses")
         is_own, inherits = F.col("own").isNotNull(), F.col("inherited").isNotNull()
         found = F.coalesce("own", "inherited.own")
@@ -72,12 +74,20 @@ def scan_licenses(
 
 
 def _has_cue(text: Column) -> Column:
-    return reduce(or_, (text.contains(cue) for cue in _CUES))
+    return reduce(or_, (text.contains(cue) for cue in _CUES)) | text.rlike(_CUE_PHRASES)
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Each file's place in the tree, its ``notices``, and a digest of them as ``wording``."""
-    text, sentences = F.col("text"), F.col("sentences")
+
+def _located(files: DataFrame) -> DataFrame:
+    """Each file's place in the tree and, if it has a cue, its ``text`` and a digest ``wording``."""
+    text = F.col("text")
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     placed = files.withColumns(
         {
@@ -88,24 +98,65 @@ def _notices(files: DataFrame) -> DataFrame:
             ),
         }
     )
-    picked = F.when(_has_cue(text), F.filter(F.split(text, r"\n|(?<=\w\w[.!?])\s"), _has_cue))
-    header = F.array_append(sentences, F.array_join(sentences, " "))
-    title = F.regexp_extract(text, _TITLE_LINES, 1)
-    whole = F.when(F.col("governs") & sentences.isNotNull(), F.array(text, title))
-    notices = F.array_distinct(F.flatten(F.array_compact(F.array(header, whole))))
-    noticed = placed.withColumn("sentences", picked).withColumn("notices", notices)
-    wording = F.when(F.size("notices") > 0, F.unhex(F.sha2(F.to_json("notices"), 256)))
-    return noticed.select(
-        "doc_id", "path", "directory", "governs", "notices", wording.alias("wording")
+    cued = placed.withColumn("text", F.when(_has_cue(text), text))
+    wording = _digest(F.concat(F.col("governs").eqNullSafe(True).cast("string"), text))
+    return cued.select("doc_id", "path", "directory", "governs", "text", wording.alias("wording"))
+
+
+def _units(scanned: DataFrame) -> DataFrame:
+    """Each ``wording`` cut up at each ``level``: the words from ``start`` to before ``end``."""
+    distinct = scanned.where(F.col("wording").isNotNull()).groupBy("wording")
+    distinct = distinct.agg(F.first("text").alias("text"), F.first("governs").alias("governs"))
+    cuts = {level: F.split("text", ends) for level, ends in _UNIT_ENDS.items()}
+    cuts["file"] = F.when(F.col("governs"), F.array("text"))
+    levels = F.map_from_arrays(F.lit(list(cuts)), F.array(*cuts.values()))
+    units = (
+        distinct.select("wording", F.explode(levels).alias("level", "units"))
+        .select("wording", "level", F.posexplode("units").alias("place", "unit"))
+        .withColumns({"words": _words("unit"), "cued": _has_cue(F.col("unit"))})
+        .where(F.size("words") > 0)
     )
+    end = F.sum(F.size("words")).over(Window.partitionBy("wording", "level").orderBy("place"))
+    start = (F.col("end") - F.size("words")).alias("start")
+    text = F.array_join("words", " ").alias("text")
+    return units.withColumn("end", end).select("wording", "level", "cued", start, "end", text)
+
+
+def _passages(units: DataFrame, reach: int) -> DataFrame:
+    """The ``text``, ``start`` and ``end`` of all that may be a notice in each ``wording``.
+
+    A run of units opens at or just before a cue and closes at or just after one. Its last unit
+    starts within ``reach`` words of its first, and no unit is shortened.
+    """
+    cued, start = F.col("cued"), F.col("start")
+    in_order = Window.partitionBy("wording", "level").orderBy("start")
+    marked = units.withColumns(
+        {
+            "opens": cued | F.lead(cued, default=False).over(in_order),
+            "closes": cued | F.lag(cued, default=False).over(in_order),
+        }
+    )
+    opened = marked.withColumn("opened", F.max(F.when(F.col("opens"), start)).over(in_order))
+    ahead = F.collect_list(F.struct("end", "closes", "text")).over(in_order.rangeBetween(0, reach))
+    taken = F.filter("ahead", lambda unit: unit["end"] <= F.col("end"))
+    runs = (
+        opened.where(start - F.col("opened") <= reach)
+        .withColumn("ahead", ahead)
+        .where("opens")
+        .withColumn("end", F.explode(F.filter("ahead", lambda unit: unit["closes"])["end"]))
+        .select("wording", "start", "end", F.array_join(taken["text"], " ").alias("text"))
+    )
+    # All sentences with a cue, however far apart. With its gaps, this passage encloses no other.
+    sentences = units.where(cued & (F.col("level") == "sentence")).groupBy("wording")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], " ")
+    return runs.union(sentences.agg(F.min(start), F.min(start), joined))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and word pair in each ``text``."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
     pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
     terms = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
-    occurrences = passages.select(*keys, words.alias("words")).select(*keys, terms)
+    occurrences = passages.select(*keys, _words("text").alias("words")).select(*keys, terms)
     return occurrences.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -129,12 +180,30 @@ def _best_matches(
 ) -> DataFrame:
     """For each ``wording`` its best match as ``own``, in a form that sorts the better one first."""
     templates = work.step(templates.select("license", "text").dropna().distinct(), "templates")
+    longest = templates.agg(F.max(F.size(_words("text")))).first()[0] or 0
+    # Room for the longest template and as many words again of names, numbering and additions.
+    passages = _passages(work.step(_units(scanned), "units"), reach=2 * longest)
+    passages = work.step(passages.withColumn("notice", _digest(F.col("text"))), "passages")
+    closest = _closest_templates(passages, templates, min_similarity, work)
+    matched = lookup(passages.drop("text"), closest, ["notice"], "inner")
+    # Of the matches that start no later, the one that ends last encloses this one, or is this one.
+    earlier = Window.partitionBy("wording", "own.reserved").orderBy("start")
+    outermost = F.min(F.struct(-F.col("end"), "start", "own")).over(earlier)["own"]
+    judged = matched.withColumn("agrees", F.col("own.license") == outermost["license"])
+    # Words that yield once, like a title without its version, yield throughout their file.
+    notices = judged.groupBy("wording", "notice", "own").agg(F.bool_and("agrees").alias("agrees"))
+    upheld = notices.where("agrees")
+    return work.step(upheld.groupBy("wording").agg(F.min("own").alias("own")), "matches")
+
+
+def _closest_templates(
+    passages: DataFrame, templates: DataFrame, min_similarity: float, work: Workspace
+) -> DataFrame:
+    """For each distinct ``notice`` that is close enough to a template, the best as ``own``."""
     count = templates.count()
     vocabulary = work.step(_vocabulary(templates, count), "vocabulary")
-    distinct = scanned.where(F.col("wording").isNotNull()).select(
-        "wording", F.posexplode("notices").alias("notice", "text")
-    )
-    terms = work.step(_term_frequencies(distinct.distinct(), "wording", "notice"), "terms")
+    distinct = passages.groupBy("notice").agg(F.first("text").alias("text"))
+    terms = work.step(_term_frequencies(distinct, "notice"), "terms")
 
     own_weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), count))
     # A notice's product with itself, which gives its norm, is summed under a null template.
@@ -146,16 +215,16 @@ def _best_matches(
     products = (
         lookup(terms, vocabulary, ["term"])
         .select("*", F.inline(F.coalesce(F.concat("weights", itself), itself)))
-        .groupBy("wording", "notice", "license", "template")
+        .groupBy("notice", "license", "template")
         .agg(F.sum(own_weight * F.col("weight")).alias("product"))
     )
     squared_norm = F.max(F.when(F.col("template").isNull(), F.col("product")))
-    norm = F.sqrt(squared_norm.over(Window.partitionBy("wording", "notice")))
+    norm = F.sqrt(squared_norm.over(Window.partitionBy("notice")))
     # Rounded, so that the order of summing cannot decide a tie.
     scored = products.withColumn("distance", F.round(1 - F.col("product") / norm, 9))
     match = F.struct((F.col("license") == RIGHTS_RESERVED).alias("reserved"), "distance", "license")
     close = scored.where(F.col("template").isNotNull() & (F.col("distance") <= 1 - min_similarity))
-    return work.step(close.groupBy("wording").agg(F.min(match).alias("own")), "matches")
+    return work.step(close.groupBy("notice").agg(F.min(match).alias("own")), "closest")
 
 
 def _inherited(files: DataFrame) -> DataFrame:
