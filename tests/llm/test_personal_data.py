@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.corpora import documents, sample_rows, with_clashing_columns
 from tillhouse.llm import queries
-from tillhouse.llm.personal_data.labelers import LABELERS
+from tillhouse.llm.personal_data.labelers import KINDS, LABELERS
 from tillhouse.llm.personal_data.patterns import certain_spans
 from tillhouse.llm.personal_data.scan import find_personal_data, fit_span_model
 from tillhouse.llm.personal_data.weak_supervision import estimate_accuracies, fit_classifier
@@ -96,6 +96,24 @@ def test_what_is_masked_and_what_is_left(spark):
     assert sorted(map(tuple, found.collect())) == sorted((n, cases[text]) for n, text in rows)
 
 
+def test_long_secrets_and_plainly_spelled_addresses_are_masked(spark):
+    # The keys and the address are made up for the test.
+    keys = ("sk-" + "a7f3d9" * 21, "sk-" + "b82" * 50_000, "sk-" + "c" * 200 + "94")
+    cases = {f'token = "{key}"': 'token = "[SECRET]"' for key in keys}
+    cases["Email me: jane at example.com"] = "Email me: [MASKED_EMAIL]"
+    table = documents(spark, enumerate(cases))
+    found = sorted(find_personal_data(table, fit_span_model(table)).collect())
+    assert [row.masked_text for row in found] == list(cases.values())
+
+
+@pytest.mark.parametrize("at", [" at ", "[at]", "(at)", " [at) ", "(at]"])
+@pytest.mark.parametrize("dot", [".", " dot ", "[dot]", " (dot) "])
+def test_the_quick_test_passes_every_spelling_of_an_address(at, dot):
+    kind = next(kind for kind in KINDS if kind.name == "masked_email")
+    text = f"jane{at}example{dot}com"
+    assert re.fullmatch(kind.pattern, text) and kind.worth_searching(text)
+
+
 def test_no_rows(spark):
     empty = documents(spark, [])
     assert find_personal_data(empty, fit_span_model(empty)).isEmpty()

@@ -69,7 +69,7 @@ class Kind(NamedTuple):
 KINDS = (
     Kind(
         "masked_email",
-        lambda text: any(mark in text for mark in ("at]", "(at)", " dot ")),
+        lambda text: any(mark in text for mark in ("at]", "at)", " at ")),
         rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[\w-]{{1,63}}+){{1,5}}",
         r".*[\[(]at[\])].*",
         _words("contact courriel correo email mail write"),
@@ -114,7 +114,7 @@ KINDS = (
     Kind(
         "secret",
         has_digit,
-        r"(?<![\w-])(?=[A-Za-z_-]{0,128}+[0-9])[A-Za-z0-9_-]{20,128}+(?![\w-])",
+        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![\w-])",
         None,
         _words("apikey bearer key passwd password secret token"),
     ),
