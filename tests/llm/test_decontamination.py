@@ -33,7 +33,7 @@ def overlap(text: str, item: str) -> bool:
         if any(
             sum(equal[start : start + 13]) >= min(11, len(theirs)) for start in range(len(equal))
         ):
-            return len(theirs) >= 8
+            return bool(theirs)
     return False
 
 
@@ -53,6 +53,21 @@ def test_substituted_and_partial_passages(spark, any_size):
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_items_shorter_than_the_masks_count_where_they_appear_whole(spark):
+    rng = random.Random(2)
+    items = {count: prose(rng, count) for count in range(1, 8)}
+    texts, expected = [], []
+    for count, item in items.items():
+        expected += [(len(texts), count, 1, 0, count), (len(texts) + 1, count, 1, 9, 9 + count)]
+        texts += [item, [*prose(rng, 9), *item, *prose(rng, 9)], edited(rng, item, 1)]
+    texts += [items[6][:3], items[6][3:]]
+    found = benchmark_overlaps(
+        documents(spark, enumerate(", ".join(words).upper() for words in texts)),
+        benchmark(spark, [(0, "?!"), *((count, " ".join(item)) for count, item in items.items())]),
+    )
+    assert_same_rows(found, expected)
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     item, nameless = (" ".join(prose(rng, 16)) for _ in range(2))

@@ -3,10 +3,11 @@
 A *spaced seed* hashes only the words that a mask selects from a run. Seeds of the documents are
 joined with those of the benchmark, and each hit is verified on the words around it, which travel
 with the seed, so no text is shuffled. A bit filter of bounded size, which never hides a hit, keeps
-nearly all other seeds out of the join.
+nearly all other seeds out of the join. An item shorter than the masks is one seed of all its words,
+and documents are also hashed in runs of each length that such items have.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -36,7 +37,7 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     The masks must hit every such overlap wherever its substitutions fall, which is checked. An item
-    too short for that counts where it appears whole; one shorter than the masks is no evidence.
+    too short for that counts where it appears whole, however few words it has.
     Words are runs of letters and digits, compared without regard to case.
     """
 
@@ -61,14 +62,31 @@ class SpacedSeeds:
         """How far a window can reach beyond either end of a seed."""
         return self.window - len(self.masks[0])
 
+    def item_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The seeds of each ``id`` and ``text``; a text shorter than the masks is hashed whole."""
+        length = len(self.masks[0])
+        for batch in small_batches(batches, "text"):
+            counts = _words(batch["text"]).counts
+            yield from self.seeds([batch.filter(counts >= length)])
+            for count in np.unique(counts[(counts > 0) & (counts < length)]).tolist():
+                yield from self.seeds([batch.filter(counts == count)], short_runs=[count])
+
     def seeds(
-        self, batches: Iterator[pa.RecordBatch], admitted: np.ndarray | None = None
+        self,
+        batches: Iterable[pa.RecordBatch],
+        admitted: np.ndarray | None = None,
+        short_runs: Sequence[int] = (),
     ) -> Iterator[pa.RecordBatch]:
-        """The seeds of each ``id`` and ``text``; with a filter, those that pass it."""
+        """The seeds of each ``id`` and ``text``; with a filter, those that pass it.
+
+        Each run of words whose length is among ``short_runs`` is a seed too.
+        """
+        masks = [*enumerate(self.masks), *((len(self.masks) + n, "1" * n) for n in short_runs)]
         for batch in small_batches(batches, "text"):
             words, counts = _words(batch["text"])
-            ends, starts = np.cumsum(counts), max(len(words) - len(self.masks[0]) + 1, 0)
-            for number, mask in enumerate(self.masks):
+            ends = np.cumsum(counts)
+            for number, mask in masks:
+                starts = max(len(words) - len(mask) + 1, 0)
                 hashes = np.full(starts, number, np.uint64)
                 for offset in _offsets(mask):
                     hashes = hashes * GOLDEN + words[offset : offset + starts]
@@ -112,19 +130,24 @@ def benchmark_overlaps(
         F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string")
     )
     with Workspace(spark) as work:
-        item_seeds = items.dropna(subset="text").mapInArrow(seeds.seeds, _SEED_SCHEMA)
+        item_seeds = items.dropna(subset="text").mapInArrow(seeds.item_seeds, _SEED_SCHEMA)
         index = item_seeds.groupBy("seed", F.col("context").alias("item_context")).agg(
             F.min("id").alias("item_id"), F.min("n_words").alias("item_words")
         )
         index = work.step(index, "benchmark-seeds")
         admitted = spark.sparkContext.broadcast(_bit_filter(index))
+        item_words, length = F.col("item_words"), len(seeds.masks[0])
+        short = index.where(item_words < length).select(item_words).distinct()
+        short_runs = [row.item_words for row in short.collect()]
         hits = texts(documents).toDF("id", "text")
-        hits = hits.mapInArrow(lambda batches: seeds.seeds(batches, admitted.value), _SEED_SCHEMA)
+        hits = hits.mapInArrow(
+            lambda batches: seeds.seeds(batches, admitted.value, short_runs), _SEED_SCHEMA
+        )
         verified = lookup(work.step(hits, "hits"), index, ["seed"], "inner").where(_overlap(seeds))
         overlaps = verified.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
             F.count("*").alias("hits"),
             F.min("position").alias("first_word"),
-            (F.max("position") + len(seeds.masks[0])).alias("end_word"),
+            F.max(F.col("position") + F.least(item_words, F.lit(length))).alias("end_word"),
         )
         return work.result(overlaps, "overlaps")
 
