@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, edited, prose, sample_rows, with_clashing_columns
 from tillhouse.llm import queries
-from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicates, one_row_per_id
 from tillhouse.llm.set_sketch import JointEstimate, merge, sketch
 from tillhouse.llm.similarity import Similarity
 
@@ -87,6 +87,25 @@ def test_dropping_keeps_whole_rows(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, "a B"), (4, None), (5, None)])
 
 
+def test_all_texts_of_one_id_are_compared(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(prose(rng, 60)) for _ in range(4))
+    originals = [(1, a), (1, b), (2, c), (2, None)]
+    copies = [(2, f"{a} x"), (2, f"{b} x"), (3, f"{c} x"), (3, b)]
+    table = documents(spark, [*originals, *copies, (4, d), (4, f"{d} x")])
+    kept = drop_near_duplicates(table)
+    assert_same_rows(kept.where("doc_id < 4"), originals)
+    assert kept.where("doc_id = 4").count() == 1
+
+
+def test_an_id_is_reported_by_the_text_that_reaches_the_least_id(spark):
+    judged = spark.createDataFrame(
+        [(1, 10, 1, True, 5), (1, 11, 1, False, 6), (2, 20, 2, True, 3), (2, 12, 1, False, 4)],
+        "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean, text_tag int",
+    )
+    assert_same_rows(one_row_per_id(judged), [(1, 10, 1, True), (2, 12, 1, False)])
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 

@@ -1,10 +1,11 @@
 """Near duplicates by banded SetSketch registers, joint estimates and a check on the full sets.
 
-Documents with equal shingle sets are reduced to one. Those that agree in a band of registers share
-a *bucket*, which is searched in two steps without any cap:
+Documents with equal shingle sets are reduced to one *node*, numbered in order of id and text tag.
+Nodes that agree in a band of registers share a *bucket*, which is searched in two steps without any
+cap:
 
-1. Each member is compared with the bucket's least id. This joins most of a group of near copies at
-   a cost in proportion to its size.
+1. Each member is compared with the bucket's least node. This joins most of a group of near copies
+   at a cost in proportion to its size.
 2. Where a bucket still spans several components, the members outside its largest component are
    compared with all others, in *tiles* of two blocks of bounded size.
 
@@ -16,10 +17,10 @@ partners rather than once per partner.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import DOCUMENT_KEY, among, draw, tagged_texts, without
+from tillhouse.llm.corpus import DOCUMENT_KEY, draw, tagged_texts, without
 from tillhouse.llm.similarity import CANDIDATE_SCHEMA, LINK_SCHEMA, SKETCH_SCHEMA, Similarity
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.sources.scratch import Workspace, materialize
 
 BLOCK_DOCUMENTS = 512
@@ -35,33 +36,43 @@ def near_duplicates(
 ) -> DataFrame:
     """Group the documents (``doc_id``, ``text``) that a chain of near copies connects.
 
-    Returns per id ``doc_id``, ``n_shingles``, ``component_id`` (the least id that it reaches),
-    ``kept`` and ``text_tag``.
+    Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that it
+    reaches), ``kept`` (true for the least id and tag of each group) and ``text_tag``.
 
     A null text or one without words is linked with nothing, and texts of any length are read whole.
-    Of rows that share an id, the text with the least tag is judged. Rows without an id are left
-    out, other columns are ignored, and no rows give no rows.
+    Rows that repeat both id and text are one document, and different texts of one id are separate
+    ones. Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     texts = tagged_texts(documents)
     with Workspace(documents.sparkSession) as work:
         sketched = texts.mapInArrow(similarity.sketch_texts, SKETCH_SCHEMA)
-        sketches = work.step(_least_per(sketched, "doc_id"), "sketches")
-        distinct = work.step(_least_per(sketches.where("n_shingles > 0"), "digest"), "sets")
+        sketches = work.step(sketched, "sketches")
+        distinct = _least_per(sketches.where("n_shingles > 0"), "digest").orderBy(*DOCUMENT_KEY)
+        distinct = work.step(distinct.withColumn("node", F.monotonically_increasing_id()), "sets")
         search = _Search(distinct, texts, similarity, block_documents, work)
         search.link(search.leader_candidates())
         search.link(search.remaining_candidates())
-        by_set = lookup(distinct, search.components, ["doc_id"]).select(
-            "digest", F.coalesce("component", "doc_id").alias("component")
-        )
-        component = F.coalesce("component", "doc_id")
+        key = F.struct(*DOCUMENT_KEY)
+        firsts = distinct.select(F.col("node").alias("component"), key.alias("first"))
+        linked = lookup(search.components.where("node != component"), firsts, ["component"])
+        first = F.coalesce("first", key)
+        by_set = lookup(distinct, work.step(linked, "linked"), ["node"])
+        by_set = by_set.select("digest", first.alias("first"))
         judged = lookup(sketches.drop("registers"), by_set, ["digest"]).select(
             "doc_id",
             "n_shingles",
-            component.alias("component_id"),
-            (component == F.col("doc_id")).alias("kept"),
+            first["doc_id"].alias("component_id"),
+            (first == key).alias("kept"),
             "text_tag",
         )
-        return work.result(judged, "near-duplicates")
+        return work.result(judged.distinct(), "near-duplicates")
+
+
+def one_row_per_id(judged: DataFrame) -> DataFrame:
+    """Of each id's rows of :func:`near_duplicates`, the one that reaches the least id."""
+    row = F.min_by(F.struct("n_shingles", "component_id"), F.struct("component_id", "text_tag"))
+    least = judged.groupBy("doc_id").agg(row.alias("row")).select("doc_id", "row.*")
+    return least.withColumn("kept", F.col("component_id") == F.col("doc_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,31 +94,34 @@ class _Search:
     ):
         self._similarity, self._block_documents, self._work = similarity, block_documents, work
         self._members = self._share_buckets(sketches)
-        self._nodes = self._place_in_cells(sketches)
-        self._texts = work.step(among(texts, self._nodes.select(*DOCUMENT_KEY)), "texts")
-        self.components = self._nodes.select("doc_id", F.col("doc_id").alias("component"))
+        nodes = self._place_in_cells(sketches)
+        self._nodes = nodes.drop(*DOCUMENT_KEY)
+        keys = work.step(nodes.select(*DOCUMENT_KEY, "node"), "keys")
+        numbered = texts.join(F.broadcast(keys) if fits_broadcast(keys) else keys, DOCUMENT_KEY)
+        self._texts = work.step(numbered.select("node", "text"), "texts")
+        self.components = self._nodes.select("node", F.col("node").alias("component"))
 
     def leader_candidates(self) -> DataFrame:
         """The possible links of each member to the leaders of its buckets."""
-        followers = self._members.where(F.col("doc_id") != F.col("leader"))
-        nodes = self._nodes.drop("text_tag")
+        followers = self._members.where(F.col("node") != F.col("leader"))
+        nodes = self._nodes
         partners = nodes.toDF(*(f"partner_{name}" for name in nodes.columns))
-        leaders = followers.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-        pairs = leaders.join(nodes, "doc_id").withColumn("partner_doc_id", F.explode("leaders"))
+        leaders = followers.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+        pairs = leaders.join(nodes, "node").withColumn("partner_node", F.explode("leaders"))
         pairs = self._work.step(pairs.drop("leaders"), "pairs")
-        pairs = lookup(pairs, partners, ["partner_doc_id"], "inner")
+        pairs = lookup(pairs, partners, ["partner_node"], "inner")
         possible = pairs.mapInArrow(self._similarity.screen_pairs, pairs.schema)
         both_ends = F.stack(
             F.lit(2),
-            *("doc_id", "cell", "partner_cell", F.array("partner_doc_id")),
-            *("partner_doc_id", "partner_cell", "cell", F.array().cast("array<bigint>")),
+            *("node", "cell", "partner_cell", F.array("partner_node")),
+            *("partner_node", "partner_cell", "cell", F.array().cast("array<bigint>")),
         )
-        return possible.select(both_ends.alias("doc_id", "cell", "partner_cell", "partners"))
+        return possible.select(both_ends.alias("node", "cell", "partner_cell", "partners"))
 
     def remaining_candidates(self) -> DataFrame:
         """The possible links between a bucket's other members that would join components."""
-        followers = self._members.where(F.col("doc_id") != F.col("leader")).drop("leader")
-        followers = self._work.step(followers.join(self.components, "doc_id"), "followers")
+        followers = self._members.where(F.col("node") != F.col("leader")).drop("leader")
+        followers = self._work.step(followers.join(self.components, "node"), "followers")
         placed = lookup(followers, self._divided_buckets(followers), ["bucket"], "inner")
         outer, inner, block = F.col("outer_blocks"), F.col("inner_blocks"), F.col("block")
         inside = (inner > 0) & (F.col("component") == F.col("largest"))
@@ -115,10 +129,10 @@ class _Search:
         placed = placed.withColumn("block", own_block)
         last = F.when(inside, outer).otherwise(outer + inner) - 1
         tiles = (
-            placed.join(self._nodes.withColumn("buckets", self._buckets()), "doc_id")
+            placed.join(self._nodes.withColumn("buckets", self._buckets()), "node")
             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
             .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
-            .drop("other", "largest", "outer_blocks", "inner_blocks", "text_tag")
+            .drop("other", "largest", "outer_blocks", "inner_blocks")
         )
         screen = self._similarity.screen_tile
         grouped = tiles.groupBy("band", "bucket", "low", "high")
@@ -129,14 +143,14 @@ class _Search:
         cells = ("cell", "partner_cell")
         low, high = F.least(*cells).alias("low"), F.greatest(*cells).alias("high")
         partners = F.flatten(F.collect_set("partners")).alias("partners")
-        needed = self._work.step(candidates.groupBy(low, high, "doc_id").agg(partners), "needed")
+        needed = self._work.step(candidates.groupBy(low, high, "node").agg(partners), "needed")
         # The leader of a large group is needed in every cell of that group.
-        tiles = lookup(needed, self._texts.join(self.components, "doc_id"), ["doc_id"], "inner")
+        tiles = lookup(needed, self._texts.join(self.components, "node"), ["node"], "inner")
         confirm = self._similarity.confirm_tile
         links = tiles.groupBy("low", "high").applyInArrow(lambda tile: confirm(tile), LINK_SCHEMA)
         merges = connected_components(links).toDF("component", "merged")
         merged = lookup(self.components, merges, ["component"]).select(
-            "doc_id", F.coalesce("merged", "component").alias("component")
+            "node", F.coalesce("merged", "component").alias("component")
         )
         self.components = self._work.step(merged, "components")
 
@@ -150,18 +164,18 @@ class _Search:
         )
 
     def _share_buckets(self, sketches: DataFrame) -> DataFrame:
-        """``bucket``, ``doc_id``, ``band`` and ``leader`` for buckets of more than one member."""
-        banded = sketches.select("doc_id", F.posexplode(self._buckets()).alias("band", "bucket"))
+        """``bucket``, ``node``, ``band`` and ``leader`` for buckets of more than one member."""
+        banded = sketches.select("node", F.posexplode(self._buckets()).alias("band", "bucket"))
         buckets = banded.groupBy("bucket").agg(
-            F.min("doc_id").alias("leader"), F.count("*").alias("n")
+            F.min("node").alias("leader"), F.count("*").alias("n")
         )
         shared = self._work.step(buckets.where("n > 1").drop("n"), "buckets")
         return self._work.step(lookup(banded, shared, ["bucket"], "inner"), "members")
 
     def _place_in_cells(self, sketches: DataFrame) -> DataFrame:
         """The members' sketches with a ``cell``: a block of those with the same least leader."""
-        homes = self._members.groupBy("doc_id").agg(F.min("leader").alias("home"))
-        nodes = self._work.step(sketches.drop("digest").join(homes, "doc_id"), "homes")
+        homes = self._members.groupBy("node").agg(F.min("leader").alias("home"))
+        nodes = self._work.step(sketches.drop("digest").join(homes, "node"), "homes")
         room = F.sum(F.ceil(F.col("n_shingles") / _USUAL_SHINGLES))
         blocks = nodes.groupBy("home").agg(F.ceil(room / self._block_documents).alias("blocks"))
         crowded = self._work.step(blocks.where("blocks > 1"), "crowded")
@@ -195,4 +209,4 @@ def _least_per(sketches: DataFrame, key: str) -> DataFrame:
 
 def _deal(blocks: Column) -> Column:
     """Blocks and cells are ranges of the same draw, so that a block meets few cells of a group."""
-    return F.least(F.floor(draw("doc_id") * blocks), blocks - 1)
+    return F.least(F.floor(draw("node") * blocks), blocks - 1)

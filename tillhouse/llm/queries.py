@@ -39,7 +39,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group of texts that share 85% of their three-word shingles."""
     similarity = Similarity(shingle_words=3, percent=85)
-    return near_dedup.near_duplicates(_documents(spark, data_dir), similarity).drop("text_tag")
+    judged = near_dedup.near_duplicates(_documents(spark, data_dir), similarity)
+    return near_dedup.one_row_per_id(judged)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

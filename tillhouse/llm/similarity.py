@@ -20,12 +20,12 @@ from tillhouse.llm.arrays import (
 from tillhouse.llm.set_sketch import REGISTERS, JointEstimate, sketch
 
 SKETCH_SCHEMA = "doc_id bigint, text_tag int, n_shingles bigint, digest binary, registers binary"
-CANDIDATE_SCHEMA = "doc_id bigint, cell bigint, partner_cell bigint, partners array<bigint>"
+CANDIDATE_SCHEMA = "node bigint, cell bigint, partner_cell bigint, partners array<bigint>"
 LINK_SCHEMA = "a bigint, b bigint"
 
 _CANDIDATES = pa.schema(
     {
-        "doc_id": pa.int64(),
+        "node": pa.int64(),
         "cell": pa.int64(),
         "partner_cell": pa.int64(),
         "partners": pa.list_(pa.int64()),
@@ -116,7 +116,7 @@ class Similarity:
         row for the document's cell in turn, if only with an empty list.
         """
         ids, cells, sizes, components, blocks = (
-            tile[name].to_numpy() for name in ("doc_id", "cell", "n_shingles", "component", "block")
+            tile[name].to_numpy() for name in ("node", "cell", "n_shingles", "component", "block")
         )
         band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
         order = ids if low == high else blocks
@@ -133,8 +133,8 @@ class Similarity:
             possible = estimate.may_reach(self.percent / 100, self.risk)
             one, other = one[possible], other[possible]
             columns = (it.tolist() for it in (ids[one], cells[one], ids[other], cells[other]))
-            for doc_id, cell, partner, partner_cell in zip(*columns):
-                partners.setdefault((doc_id, cell, partner_cell), []).append(partner)
+            for node, cell, partner, partner_cell in zip(*columns):
+                partners.setdefault((node, cell, partner_cell), []).append(partner)
                 partners.setdefault((partner, partner_cell, cell), [])
         rows = [dict(zip(_CANDIDATES.names, (*key, found))) for key, found in partners.items()]
         return pa.Table.from_pylist(rows, _CANDIDATES)
@@ -145,7 +145,7 @@ class Similarity:
         Returns rows of ``LINK_SCHEMA`` that tie each component to the least one that it reaches.
         """
         batches = small_batches(tile.to_batches(), "text")
-        ids = tile["doc_id"].to_pylist()
+        ids = tile["node"].to_pylist()
         sets = dict(zip(ids, (it for batch in batches for it in self.shingle_sets(batch["text"]))))
         component = dict(zip(ids, tile["component"].to_pylist()))
         parent = {label: label for label in component.values()}
@@ -156,10 +156,10 @@ class Similarity:
                 label = parent[label]
             return label
 
-        for doc_id, partners in zip(ids, tile["partners"]):
+        for node, partners in zip(ids, tile["partners"]):
             for partner in partners.values.to_numpy().tolist():
-                mine, theirs = root(component[doc_id]), root(component[partner])
-                if mine != theirs and self.links(sets[doc_id], sets[partner]):
+                mine, theirs = root(component[node]), root(component[partner])
+                if mine != theirs and self.links(sets[node], sets[partner]):
                     parent[max(mine, theirs)] = min(mine, theirs)
         joined = [label for label in parent if parent[label] != label]
         roots = [root(label) for label in joined]
