@@ -1,12 +1,16 @@
 """Refunds are matched as a plain loop matches them, and net sales lose no cent."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
+
 from tests.builders import purchases, table
 from tests.comparing import assert_same_rows
 from tillhouse.insights.refunds import settle_refunds
+from tillhouse.operators.allocation import allocate_in_order
 
 
 def plain_loop(rows: list[dict], cards: dict) -> list[tuple]:
@@ -59,3 +63,25 @@ def test_matches_and_net_sales(spark, any_size, tmp_path):
     for match in expected:
         net[match[-1]] -= match[3]
     assert_same_rows(spark.read.parquet(str(tmp_path / "net_sales")), net.items())
+
+
+def test_a_large_account_is_matched_without_holding_its_purchases_in_memory():
+    count = 60_000
+    quantities = [*range(1, count + 1), -1, -count, -count, -1]
+    rows = [
+        {"account": "a", "id": number, "quantity": quantity, "label": f"month {number % 2}"}
+        for number, quantity in enumerate(quantities)
+    ]
+    batches = pa.Table.from_pylist(rows).to_batches(1000)
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(list(allocate_in_order(iter(batches))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [tuple(row.values()) for row in found.to_pylist()] == [
+        (count, 0, "month 0", 0),
+        (count + 1, count - 1, "month 1", 0),
+        (count + 3, count - 2, "month 0", count - 2),
+    ]
+    assert peak < 4 << 20

@@ -2,7 +2,8 @@
 
 Each match changes what is left for the next refund, so the purchases of one card at one merchant
 must be gone through in order. Spark sorts them, and a task streams through its share with only the
-current card's purchases in memory. Cards without a refund at a merchant never reach that step.
+current card's purchases at hand, on disk if they are many. Cards without a refund at a merchant
+never reach that step.
 """
 
 from pyspark.sql import DataFrame

@@ -1,9 +1,10 @@
 """Take withdrawals from earlier lots, in one pass over the sorted rows of a partition."""
 
+import mmap
+import os
 import sys
-from collections import defaultdict
+import tempfile
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +17,8 @@ ALLOCATION_SCHEMA = "id bigint, lot_id bigint, lot_label string, remainder bigin
 _ALLOCATION = pa.struct(
     {"id": pa.int64(), "lot_id": pa.int64(), "lot_label": pa.string(), "remainder": pa.int64()}
 )
+_ARRAY_BYTES_IN_MEMORY = 1 << 18
+_FIRST_CAPACITY = 8
 
 
 def allocate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,48 +36,135 @@ def allocate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if account != current:
                 current, lots = account, _Lots()
             if quantity > 0:
-                lots.open((row_id, label), quantity)
-            elif taken := lots.take(-quantity):
+                lots.open(row_id, label, quantity)
+            elif quantity and (taken := lots.take(-quantity)):
                 found.append((row_id, *taken))
         yield pa.RecordBatch.from_struct_array(pa.array(found, _ALLOCATION))
 
 
 class _Lots:
-    """An account's remainders under a tree of maxima, so that each step takes logarithmic time."""
+    """An account's remainders under a tree of maxima, so that each step takes logarithmic time.
+
+    Lots are numbered from 1. All but the distinct labels is kept in arrays that spill to disk.
+    """
 
     def __init__(self) -> None:
-        self._names: list[tuple[int, str]] = []
-        self._levels: list[list[int]] = [[]]
-        self._by_remainder: dict[int, list[int]] = defaultdict(list)
+        self._count = 0
+        self._ids, self._label_codes = _zeros(_FIRST_CAPACITY), _zeros(_FIRST_CAPACITY)
+        self._maxima = _zeros(2 * _FIRST_CAPACITY)
+        self._by_remainder = _Heaps()
+        self._labels: list[str] = []
+        self._codes: dict[str, int] = {}
 
-    def open(self, name: tuple[int, str], quantity: int) -> None:
-        self._names.append(name)
-        self._set(len(self._names) - 1, quantity)
+    def open(self, lot_id: int, label: str, quantity: int) -> None:
+        self._count += 1
+        if self._count == len(self._ids):
+            self._grow()
+        if label not in self._codes:
+            self._codes[label] = len(self._labels)
+            self._labels.append(label)
+        self._ids[self._count], self._label_codes[self._count] = lot_id, self._codes[label]
+        self._set(self._count, quantity)
 
     def take(self, quantity: int) -> tuple[int, str, int] | None:
-        remainders = self._levels[0]
-        if not remainders or self._levels[-1][0] < quantity:
+        if self._maxima[1] < quantity:
             return None
-        equal = self._by_remainder[quantity]
-        while equal and remainders[-equal[0]] != quantity:
-            heappop(equal)
-        lot = -equal[0] if equal else self._latest_covering(quantity)
-        self._set(lot, remainders[lot] - quantity)
-        return *self._names[lot], remainders[lot]
+        lot = self._by_remainder.latest(quantity) or self._latest_covering(quantity)
+        remainder = self._maxima[len(self._ids) + lot]
+        # Either way, no later lot has this remainder.
+        self._by_remainder.pop(remainder)
+        self._set(lot, remainder - quantity)
+        return self._ids[lot], self._labels[self._label_codes[lot]], remainder - quantity
 
     def _latest_covering(self, quantity: int) -> int:
-        node = 0
-        for level in self._levels[-2::-1]:
-            right = 2 * node + 1
-            node = right if right < len(level) and level[right] >= quantity else right - 1
-        return node
+        node = 1
+        while node < len(self._ids):
+            node = 2 * node + (self._maxima[2 * node + 1] >= quantity)
+        return node - len(self._ids)
 
     def _set(self, lot: int, remainder: int) -> None:
-        heappush(self._by_remainder[remainder], -lot)
-        node, value = lot, remainder
-        for level in self._levels:
-            level[node : node + 1] = [value]
-            node //= 2
-            value = max(level[2 * node : 2 * node + 2])
-        if len(self._levels[-1]) > 1:
-            self._levels.append([value])
+        self._by_remainder.push(remainder, lot)
+        maxima, node, value = self._maxima, len(self._ids) + lot, remainder
+        while node and maxima[node] != value:
+            maxima[node] = value
+            node, value = node // 2, max(value, maxima[node ^ 1])
+
+    def _grow(self) -> None:
+        maxima, width = _zeros(2 * len(self._maxima)), len(self._ids)
+        maxima[1] = self._maxima[1]
+        while width:
+            maxima[2 * width : 3 * width] = self._maxima[width : 2 * width]
+            width //= 2
+        self._maxima = maxima
+        self._ids, self._label_codes = _doubled(self._ids), _doubled(self._label_codes)
+
+
+class _Heaps:
+    """For each remainder a skew heap of its lots, found through a hash table. Lot 0 is none."""
+
+    def __init__(self) -> None:
+        self._used_slots = 0
+        self._keys, self._tops = _zeros(2 * _FIRST_CAPACITY), _zeros(2 * _FIRST_CAPACITY)
+        self._left, self._right = _zeros(_FIRST_CAPACITY), _zeros(_FIRST_CAPACITY)
+
+    def latest(self, remainder: int) -> int:
+        return self._tops[self._slot(remainder)]
+
+    def pop(self, remainder: int) -> None:
+        slot = self._slot(remainder)
+        top = self._tops[slot]
+        self._tops[slot] = self._merge(self._left[top], self._right[top])
+        self._left[top] = self._right[top] = 0
+
+    def push(self, remainder: int, lot: int) -> None:
+        if not remainder:
+            return
+        if lot == len(self._left):
+            self._left, self._right = _doubled(self._left), _doubled(self._right)
+        if 2 * self._used_slots >= len(self._keys):
+            self._grow()
+        slot = self._slot(remainder)
+        self._used_slots += not self._keys[slot]
+        self._keys[slot], self._tops[slot] = remainder, self._merge(self._tops[slot], lot)
+
+    def _slot(self, remainder: int) -> int:
+        # A tuple's hash scatters round amounts, whereas a number's hash is the number.
+        slot = hash((remainder,)) % len(self._keys)
+        while self._keys[slot] not in (0, remainder):
+            slot = (5 * slot + 1) % len(self._keys)
+        return slot
+
+    def _merge(self, one: int, other: int) -> int:
+        top = parent = max(one, other)
+        rest = min(one, other)
+        while rest:
+            child, rest = max(self._right[parent], rest), min(self._right[parent], rest)
+            self._right[parent], self._left[parent] = self._left[parent], child
+            parent = child
+        return top
+
+    def _grow(self) -> None:
+        keys, tops = self._keys, self._tops
+        self._keys, self._tops, self._used_slots = _zeros(2 * len(keys)), _zeros(2 * len(keys)), 0
+        for remainder, top in zip(keys, tops):
+            if top:
+                slot = self._slot(remainder)
+                self._keys[slot], self._tops[slot] = remainder, top
+                self._used_slots += 1
+
+
+def _zeros(count: int) -> memoryview:
+    """64-bit integers. Many are mapped from an unnamed file in the executor's scratch space."""
+    size = 8 * count
+    if size <= _ARRAY_BYTES_IN_MEMORY:
+        return memoryview(bytearray(size)).cast("q")
+    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+    with tempfile.TemporaryFile(dir=folder if os.path.isdir(folder) else None) as file:
+        file.truncate(size)
+        return memoryview(mmap.mmap(file.fileno(), size)).cast("q")
+
+
+def _doubled(numbers: memoryview) -> memoryview:
+    longer = _zeros(2 * len(numbers))
+    longer[: len(numbers)] = numbers
+    return longer
