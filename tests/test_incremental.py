@@ -208,6 +208,30 @@ def test_a_stopped_rename_takes_back_copies_exactly_once(spark, listed, paths, t
     assert untouched_files(tmp_path) == before
 
 
+def test_a_stopped_rename_keeps_other_jobs_out_until_it_is_finished(spark, listed, paths):
+    layers.build_layers(purchases(spark, *HISTORY), listed, paths)
+    renames = MerchantRenames(spark, listed, paths)
+    first = merchant_changes(spark, {"merchant_id": "M2", "merchant_name": "Bravo"})
+    with crash(Ledger, "append", on_call=4):
+        renames.apply(first)
+    with pytest.raises(RuntimeError, match="reserved for renames-0"):
+        merge_corrections(changes(spark, MOVED), listed, paths.silver)
+    renames.apply(first)
+    assert_silver_of(spark, paths.silver, renames.merchants(), *HISTORY)
+
+
+def test_a_rename_keeps_a_correction_in_silver_alone(spark, listed, paths):
+    history = purchases(spark, {"city_id": None, "state_id": 7})
+    corrected = {"city_id": 7, "state_id": None}
+    layers.build_layers(history.drop("received_at"), listed, paths)
+    merge_corrections(changes(spark, corrected), listed, paths.silver)
+    renames = MerchantRenames(spark, listed, paths)
+    renames.apply(merchant_changes(spark, {"merchant_name": "Able"}))
+    bronze = to_bronze(history.drop("received_at"), merchants(spark, ("M1", "Able")))
+    assert_same_rows(layers.read_bronze(spark, paths.bronze), bronze)
+    assert_silver_of(spark, paths.silver, renames.merchants(), corrected)
+
+
 def test_a_held_file_is_checked_again_and_a_failed_run_repeated(spark, awkward_dir, tmp_path):
     tables, gate = Tables(spark, awkward_dir), GatedIngest(spark, str(tmp_path))
     inputs = tables.feed_files, tables.merchants

@@ -5,7 +5,8 @@ the calls need no arguments about what changed, and a stopped one is finished by
 Silver has been replaced whole, publish Gold in full instead.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.layers import (
     AVERAGE_SALE,
@@ -21,13 +22,17 @@ from tillhouse.plans.sales import Sales, SilverSales, TotalledSales
 from tillhouse.session import run_together
 from tillhouse.sources.partitioned import PartitionedTable
 
+# Below this many purchases per total, keeping totals costs more than reading the purchases again.
+_PURCHASES_PER_TOTAL = 4
+
 
 def update_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
-    """Update all five published Gold tables, reading only the months of Silver that changed.
+    """Update all five published Gold tables for the months of Silver that changed.
 
     The tables that span all months are rebuilt from monthly totals: the peak hours from the sales
     cells, and the two merchant tables from totals that are kept beside Silver. The first update
-    after a full refresh computes those for every month.
+    that needs those computes them for every month. Where they would be nearly as many as the
+    purchases, the merchant tables scan their few columns of Silver instead.
     """
     silver = silver_table(spark, silver_path)
 
@@ -39,12 +44,13 @@ def update_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
         PEAK_HOURS.overwrite(sales_of_cells(SALES_CELLS.read(spark, gold_path)), gold_path)
 
     def merchant_tables() -> None:
-        totals = _merchant_totals(silver)
+        condensed = _totals_condense(silver.read(months))
+        sales = _merchant_totals(silver) if condensed else SilverSales(silver.read())
         run_together(
             spark,
             [
-                lambda: AVERAGE_SALE.overwrite(totals, gold_path),
-                lambda: MERCHANT_POPULARITY.overwrite(totals, gold_path),
+                lambda: AVERAGE_SALE.overwrite(sales, gold_path),
+                lambda: MERCHANT_POPULARITY.overwrite(sales, gold_path),
             ],
         )
 
@@ -63,7 +69,13 @@ def update_months(spark: SparkSession, table: GoldTable, silver_path: str, gold_
             stored.replace(months, table.question(SilverSales(silver.read(months))))
 
 
+def _totals_condense(purchases: DataFrame) -> bool:
+    groups = F.approx_count_distinct(F.xxhash64(*MERCHANT_GRAIN))
+    return purchases.agg(groups * _PURCHASES_PER_TOTAL <= F.count("*")).first()[0]
+
+
 def _merchant_totals(silver: PartitionedTable) -> Sales:
+    """The totals keep their own progress, so they also catch up on updates that passed them by."""
     totals = PartitionedTable(silver.spark, silver.record_path("merchant_totals"))
     full_builds = totals.ledger("full_builds")
     with silver.changes_unseen_by(totals.path) as months:

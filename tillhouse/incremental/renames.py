@@ -3,23 +3,27 @@
 A merchant that was listed several times left each of its purchases that often. Its first change
 takes those copies back, which must happen exactly once. So a batch is stored and numbered before
 any layer changes, each layer remembers the number, and a stopped batch is finished before the next.
+
+Where Bronze and Silver hold the same purchases, neither needs a staged copy: Bronze is replaced
+from Silver's rows, and then Silver from Bronze's. Silver is reserved meanwhile, so after a stop the
+batch has to be applied again before other jobs can update Silver.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.incremental.gold import update_gold
 from tillhouse.incremental.upsert import CHANGE_VERSION, AppliedVersions
-from tillhouse.jobs.layers import Layers, bronze_table, silver_table
+from tillhouse.jobs.layers import Layers, bronze_table, silver_table, with_bronze_month
 from tillhouse.merchants.directory import changed_states
 from tillhouse.operators.groups import latest_per_key
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleaning import listings, name_or_id
+from tillhouse.operators.joins import lookup, split_by_match
+from tillhouse.plans.cleaning import FEATURES, derive_features, listings, name_or_id
 from tillhouse.session import run_together
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.partitioned import Partition, PartitionedTable
 from tillhouse.sources.tables import require_columns, store
 
 
@@ -65,31 +69,89 @@ class MerchantRenames:
     def _finish_batch(self) -> None:
         if label := self._batches.last().get("unfinished"):
             batch = self._spark.read.parquet(self._bronze.record_path(label))
-            tables = (self._bronze, silver_table(self._spark, self._layers.silver))
-            run_together(self._spark, [partial(_rename, table, batch, label) for table in tables])
+            silver = silver_table(self._spark, self._layers.silver)
+            _rename_layers(self._bronze, silver, batch, label)
             self._applied.record(batch, "is_active", "merchant_name")
             self._batches.append(finished=label)
 
 
+def _rename_layers(
+    bronze: PartitionedTable, silver: PartitionedTable, batch: DataFrame, label: str
+) -> None:
+    """Each layer is computed from the other if they agree, and else from a staged copy."""
+    months = silver.reserved_for(label)
+    if not (months or bronze.has_change(label) or silver.has_change(label)):
+        if months := _months_in_step(bronze, silver, batch):
+            silver.reserve(months, label)
+    if not months:
+        rewrites = [partial(_rename, layer, batch, label) for layer in (bronze, silver)]
+        run_together(bronze.spark, rewrites)
+        return
+    if not bronze.has_change(label):
+        rows = _renamed(silver.read(months).drop(*FEATURES), batch)
+        bronze.replace(months, with_bronze_month(rows), label)
+    silver.replace(months, derive_features(bronze.read(months).drop(bronze.column)), label)
+
+
 def _rename(layer: PartitionedTable, batch: DataFrame, label: str) -> None:
     """Rewrite the months in which the batch's merchants have purchases."""
-    if layer.has_change(label):
-        return
-    stored = layer.read()
-    renames = batch.select(
+    if not layer.has_change(label):
+        months = _concerned_months(layer, batch)
+        layer.rewrite(months, _renamed(layer.read(months), batch), label)
+
+
+def _months_in_step(
+    bronze: PartitionedTable, silver: PartitionedTable, batch: DataFrame
+) -> list[Partition]:
+    """The months that the batch concerns if both layers have the same rows there, or else none."""
+    spark, both = bronze.spark, (bronze, silver)
+    purchases = bronze.read().drop(bronze.column)
+    hashable = not any("map<" in kind or "variant" in kind for _, kind in purchases.dtypes)
+    if not hashable or purchases.dtypes != silver.read().drop(*FEATURES).dtypes:
+        return []
+    months, others = run_together(spark, [partial(_concerned_months, it, batch) for it in both])
+    if months != others:
+        return []
+    sums = [partial(_checksum, layer.read(months), purchases.columns) for layer in both]
+    in_bronze, in_silver = run_together(spark, sums)
+    return months if in_bronze == in_silver else []
+
+
+def _checksum(rows: DataFrame, names: list[str]) -> Row:
+    """A hash skips nulls, so their places are hashed too."""
+    columns = list(map(quoted, names))
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns))
+    return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)"))).first()
+
+
+def _concerned_months(layer: PartitionedTable, batch: DataFrame) -> list[Partition]:
+    stored = layer.read().select("merchant_id", layer.column)
+    renames = _renames_for(stored, batch)
+    candidates, _ = split_by_match(stored, renames, "merchant_id")
+    return layer.partitions_of(lookup(candidates, renames, ["merchant_id"], "left_semi"))
+
+
+def _renamed(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows under their new names, without the copies that the batch takes back."""
+    renames, copies = _renames_for(stored, batch), F.col("_copies")
+    name = F.when(copies.isNull(), F.col("merchant_name")).otherwise(name_or_id("_new_name"))
+    columns = list(map(quoted, stored.columns))
+
+    candidates, others = split_by_match(stored, renames, "merchant_id")
+    rows = lookup(candidates, renames, ["merchant_id"]).withColumn("merchant_name", name)
+    single = rows.where(copies.isNull() | (copies == 1))
+
+    repeated = renames.where(copies > 1)
+    candidates, _ = split_by_match(stored, repeated, "merchant_id")
+    rows = lookup(candidates, repeated, ["merchant_id"], "inner").withColumn("merchant_name", name)
+    counted = rows.groupBy(*columns).agg(F.ceil(F.count("*") / F.max(copies)).alias("_purchases"))
+    restored = counted.withColumn("_purchase", F.explode(F.sequence(F.lit(1), "_purchases")))
+    return single.select(*columns).union(restored.select(*columns)).union(others)
+
+
+def _renames_for(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return batch.select(
         F.col("merchant_id").try_cast(stored.schema["merchant_id"].dataType),
         F.col("merchant_name").alias("_new_name"),
         F.coalesce("copies", F.lit(1)).alias("_copies"),
     )
-    concerned = lookup(
-        stored.select("merchant_id", layer.column), renames, ["merchant_id"], "left_semi"
-    )
-    months, copies = layer.partitions_of(concerned), F.col("_copies")
-    name = F.when(copies.isNull(), F.col("merchant_name")).otherwise(name_or_id("_new_name"))
-    rows = lookup(stored.where(layer.within(months)), renames, ["merchant_id"])
-    rows, columns = rows.withColumn("merchant_name", name), list(map(quoted, stored.columns))
-    multiplied = rows.where(copies > 1).groupBy(*columns)
-    counted = multiplied.agg(F.ceil(F.count("*") / F.max(copies)).alias("_purchases"))
-    restored = counted.withColumn("_purchase", F.explode(F.sequence(F.lit(1), "_purchases")))
-    single = rows.where(copies.isNull() | (copies == 1))
-    layer.rewrite(months, single.select(*columns).union(restored.select(*columns)), label)

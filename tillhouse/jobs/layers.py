@@ -18,7 +18,7 @@ from tillhouse.plans.sales import Sales, SilverSales
 from tillhouse.session import run_together
 from tillhouse.sources.files import check_paths
 from tillhouse.sources.merchant_csv import read_merchant_csv
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.partitioned import PartitionedTable, compact_writer
 from tillhouse.sources.tables import PURCHASE_COLUMNS, require_columns
 
 # Bronze has no month column; this one exists only in its folder names.
@@ -92,7 +92,8 @@ class GoldTable:
         if self.monthly_columns:
             self.by_month(answer.sparkSession, gold_path).overwrite(answer)
         else:
-            answer.write.mode("overwrite").parquet(f"{gold_path}/{self.name}")
+            with compact_writer(answer) as writer:
+                writer.mode("overwrite").parquet(f"{gold_path}/{self.name}")
 
     def read(self, spark: SparkSession, gold_path: str) -> DataFrame:
         """The stored table."""
@@ -127,8 +128,7 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The rows of Silver: the columns of Bronze, then month, hour and the installment flag."""
     rows = silver_table(spark, path).read()
-    features = ("year_month", "hour", "is_installment")
-    return rows.select(*map(quoted, rows.drop(*features).columns), *features)
+    return rows.select(*map(quoted, rows.drop(*cleaning.FEATURES).columns), *cleaning.FEATURES)
 
 
 def with_bronze_month(bronze: DataFrame) -> DataFrame:
