@@ -9,6 +9,7 @@ from tests.measuring import measured
 from tillhouse.incremental.corrections import merge_corrections
 from tillhouse.incremental.gold import update_gold
 from tillhouse.incremental.renames import MerchantRenames
+from tillhouse.incremental.upsert import replace_purchases
 from tillhouse.jobs import layers
 from tillhouse.jobs.layers import AVERAGE_SALE, MERCHANT_POPULARITY, Layers
 from tillhouse.plans.cleaning import to_silver
@@ -89,3 +90,16 @@ def test_shared_settings_last_until_the_last_block_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key) == "7"
     assert spark.conf.get(key, None) is None
+
+
+def test_an_upsert_leaves_other_purchases_unshuffled(spark, as_if_large, history, listed, paths):
+    history = history.withColumn("transaction_id", F.nullif("transaction_id", F.lit(3)))
+    layers.write_silver(history, listed, paths.silver)
+    is_amended = F.col("transaction_id").eqNullSafe(7)
+    amended = history.where(is_amended).withColumn("category", F.lit("fuel"))
+    rows = to_silver(amended, listed)
+    with measured(spark) as work:
+        replace_purchases(layers.silver_table(spark, paths.silver), amended, rows)
+    assert 0 < work.shuffled < MEMO_BYTES / 10
+    expected = to_silver(history.where(~is_amended).union(amended), listed)
+    assert_same_rows(layers.read_silver(spark, paths.silver), expected)
