@@ -14,7 +14,8 @@ from tillhouse.jobs import layers
 from tillhouse.jobs.layers import AVERAGE_SALE, MERCHANT_POPULARITY, Layers
 from tillhouse.plans.cleaning import to_silver
 from tillhouse.plans.sales import SilverSales
-from tillhouse.session import SharedSettings
+from tillhouse.session import SharedSettings, session_settings
+from tillhouse.sources.tables import store
 
 ROWS = 10_000
 MEMO_BYTES = 128 * ROWS
@@ -103,3 +104,15 @@ def test_an_upsert_leaves_other_purchases_unshuffled(spark, as_if_large, history
     assert 0 < work.shuffled < MEMO_BYTES / 10
     expected = to_silver(history.where(~is_amended).union(amended), listed)
     assert_same_rows(layers.read_silver(spark, paths.silver), expected)
+
+
+def test_common_merchants_are_named_without_a_shuffle(spark, history, listed, paths, tmp_path):
+    idle = [(f"M{number}", f"Shop {number}") for number in range(3, 2000)]
+    export = listed.union(merchants(spark, ("M1", None), *idle))
+    export = store(export, str(tmp_path / "export"))
+    history = store(history, str(tmp_path / "history"))
+    too_small_for_the_export = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with session_settings(spark, too_small_for_the_export), measured(spark) as work:
+        layers.write_silver(history, export, paths.silver)
+    assert 0 < work.shuffled < MEMO_BYTES / 5
+    assert_same_rows(layers.read_silver(spark, paths.silver), to_silver(history, export))
