@@ -116,3 +116,14 @@ def test_common_merchants_are_named_without_a_shuffle(spark, history, listed, pa
         layers.write_silver(history, export, paths.silver)
     assert 0 < work.shuffled < MEMO_BYTES / 5
     assert_same_rows(layers.read_silver(spark, paths.silver), to_silver(history, export))
+
+
+def test_months_are_written_without_holding_rows_for_a_sort(spark, history, listed, tmp_path):
+    rows = store(to_silver(history, listed).orderBy("memo"), str(tmp_path / "mixed"))
+    silver = layers.silver_table(spark, str(tmp_path / "silver"))
+    with measured(spark) as work:
+        silver.overwrite(rows)
+        silver.rewrite(["2024-01", "2024-02"], silver.read())
+    assert work.memory == 0
+    assert len(data_files(silver.path)) == 2
+    assert_same_rows(layers.read_silver(spark, silver.path), rows)
