@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, edited, prose, sample_rows, with_clashing_columns
+from tests.measuring import measured
 from tillhouse.llm import queries
 from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicates, one_row_per_id
 from tillhouse.llm.set_sketch import JointEstimate, merge, sketch
@@ -106,6 +107,18 @@ def test_an_id_is_reported_by_the_text_that_reaches_the_least_id(spark):
     assert_same_rows(one_row_per_id(judged), [(1, 10, 1, True), (2, 12, 1, False)])
 
 
+def test_texts_without_a_candidate_are_not_shuffled(spark, as_if_large):
+    rng = random.Random(7)
+    # Made-up texts of long random words, which don't compress.
+    texts = [" ".join(rng.randbytes(200).hex() for _ in range(60)) for _ in range(200)]
+    rows = list(enumerate([*texts, f"{texts[0]} x"]))
+    table = documents(spark, rows).localCheckpoint()
+    with measured(spark) as work:
+        found = near_duplicates(table, Similarity(3, 85))
+    assert 0 < work.shuffled < sum(map(len, texts)) / 3
+    assert_same_rows(found.drop("text_tag"), brute_force(rows, 3, 85))
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
