@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The bytes that all stages shuffled and wrote, and the most execution memory of one."""
+    """The bytes that all stages shuffled and wrote, and the most execution memory of one.
+
+    ``gathered`` is the most rows that a single task got from a shuffle.
+    """
 
     shuffled: int = 0
     written: int = 0
     memory: int = 0
+    gathered: int = 0
 
 
 @contextmanager
@@ -31,3 +35,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             work.shuffled += stage.shuffleWriteBytes()
             work.written += stage.outputBytes()
             work.memory = max(work.memory, stage.peakExecutionMemory())
+            if stage.shuffleReadRecords() > work.gathered:
+                tasks = context.statusStore().taskList(stage_id, stage.attemptId(), 1 << 20)
+                for task in map(tasks.apply, range(tasks.size())):
+                    read = task.taskMetrics().get().shuffleReadMetrics()
+                    work.gathered = max(work.gathered, read.recordsRead())

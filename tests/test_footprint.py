@@ -1,5 +1,6 @@
 """The layer jobs write, shuffle and hold no more than they need."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from tillhouse.incremental.gold import update_gold
 from tillhouse.incremental.renames import MerchantRenames
 from tillhouse.incremental.upsert import replace_purchases
 from tillhouse.jobs import layers
-from tillhouse.jobs.layers import AVERAGE_SALE, MERCHANT_POPULARITY, Layers
+from tillhouse.jobs.layers import AVERAGE_SALE, MERCHANT_POPULARITY, TOP_MERCHANTS, Layers
+from tillhouse.operators.sizing import in_small_tasks
 from tillhouse.plans.cleaning import to_silver
 from tillhouse.plans.sales import SilverSales
 from tillhouse.session import SharedSettings, session_settings
@@ -45,6 +47,24 @@ def history(spark):
     return repeated.withColumns(varying).drop("id")
 
 
+@pytest.fixture
+def scattered(history):
+    """The same purchases, each at a made-up merchant of its own."""
+    return history.withColumn("merchant_id", F.substring("memo", 1, 24)).drop("memo")
+
+
+@pytest.fixture
+def outgrown_session(spark):
+    """A session whose one shuffle partition is far too few for the size that it wants of each."""
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def test_rising_ids_and_times_take_little_room(history, listed, paths):
     layers.write_silver(history.drop("memo"), listed, paths.silver)
     assert sum(path.stat().st_size for path in data_files(paths.silver)) < 3 * ROWS
@@ -127,3 +147,27 @@ def test_months_are_written_without_holding_rows_for_a_sort(spark, history, list
     assert work.memory == 0
     assert len(data_files(silver.path)) == 2
     assert_same_rows(layers.read_silver(spark, silver.path), rows)
+
+
+def test_a_ranking_takes_more_tasks_as_silver_grows(
+    spark, outgrown_session, scattered, listed, paths
+):
+    layers.write_silver(scattered, listed, paths.silver)
+    sales = SilverSales(layers.read_silver(spark, paths.silver))
+    with measured(spark) as work:
+        TOP_MERCHANTS.overwrite(sales, paths.gold)
+    assert 0 < work.gathered < ROWS / 4
+    assert_same_rows(TOP_MERCHANTS.read(spark, paths.gold), TOP_MERCHANTS.question(sales))
+
+
+def test_a_large_file_is_shared_among_tasks(spark, paths):
+    digests = [F.unhex(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512)) for part in range(8)]
+    made_up = {"year_month": F.lit("2024-01"), "memo": F.concat(*digests)}
+    silver = layers.silver_table(spark, paths.silver)
+    silver.overwrite(spark.range(140_000, numPartitions=1).withColumns(made_up))
+    (file,) = data_files(paths.silver)
+    assert pq.read_metadata(file).num_row_groups > 1
+    rows, one_core = silver.read(), {"spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, one_core), in_small_tasks(rows):
+        counts = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 140_000 and max(counts) < 100_000

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import year_month
 from tillhouse.functions.columns import quoted
+from tillhouse.operators.sizing import in_small_tasks
 from tillhouse.plans import cleaning, gold
 from tillhouse.plans.sales import Sales, SilverSales
 from tillhouse.session import run_together
@@ -89,11 +90,12 @@ class GoldTable:
     def overwrite(self, sales: Sales, gold_path: str) -> None:
         """Replace the table with the answer for ``sales``."""
         answer = self.question(sales)
-        if self.monthly_columns:
-            self.by_month(answer.sparkSession, gold_path).overwrite(answer)
-        else:
-            with compact_writer(answer) as writer:
-                writer.mode("overwrite").parquet(f"{gold_path}/{self.name}")
+        with in_small_tasks(answer):
+            if self.monthly_columns:
+                self.by_month(answer.sparkSession, gold_path).overwrite(answer)
+            else:
+                with compact_writer(answer) as writer:
+                    writer.mode("overwrite").parquet(f"{gold_path}/{self.name}")
 
     def read(self, spark: SparkSession, gold_path: str) -> DataFrame:
         """The stored table."""
