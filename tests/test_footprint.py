@@ -65,6 +65,12 @@ def outgrown_session(spark):
         yield
 
 
+def assert_gold_follows_silver(spark, paths):
+    sales = SilverSales(layers.read_silver(spark, paths.silver))
+    for table in layers.GOLD_TABLES:
+        assert_same_rows(table.read(spark, paths.gold), table.question(sales))
+
+
 def test_rising_ids_and_times_take_little_room(history, listed, paths):
     layers.write_silver(history.drop("memo"), listed, paths.silver)
     assert sum(path.stat().st_size for path in data_files(paths.silver)) < 3 * ROWS
@@ -164,10 +170,20 @@ def test_a_large_file_is_shared_among_tasks(spark, paths):
     digests = [F.unhex(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512)) for part in range(8)]
     made_up = {"year_month": F.lit("2024-01"), "memo": F.concat(*digests)}
     silver = layers.silver_table(spark, paths.silver)
-    silver.overwrite(spark.range(140_000, numPartitions=1).withColumns(made_up))
+    silver.overwrite(spark.range(280_000, numPartitions=1).withColumns(made_up))
     (file,) = data_files(paths.silver)
     assert pq.read_metadata(file).num_row_groups > 1
     rows, one_core = silver.read(), {"spark.sql.files.minPartitionNum": "1"}
     with session_settings(spark, one_core), in_small_tasks(rows):
         counts = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(counts) == 140_000 and max(counts) < 100_000
+    assert sum(counts) == 280_000 and max(counts) < 160_000
+
+
+def test_gold_is_published_in_small_tasks(spark, outgrown_session, scattered, listed, paths):
+    layers.write_silver(scattered, listed, paths.silver)
+    settings = spark.conf.getAll
+    with measured(spark) as work:
+        layers.publish(spark, paths.silver, paths.gold)
+    assert 0 < work.gathered < ROWS / 4
+    assert spark.conf.getAll == settings
+    assert_gold_follows_silver(spark, paths)

@@ -178,7 +178,8 @@ def publish(
     ``on_stored`` is told of each finished table.
     """
     check_paths(spark, {"silver": silver_path}, {"gold": gold_path})
-    silver = SilverSales(read_silver(spark, silver_path))
+    purchases = read_silver(spark, silver_path)
+    silver = SilverSales(purchases)
 
     def replace(table: GoldTable, sales: Sales = silver) -> None:
         table.overwrite(sales, gold_path)
@@ -190,11 +191,12 @@ def publish(
 
     by_merchant = (TOP_MERCHANTS, AVERAGE_SALE, MERCHANT_POPULARITY)
     writes = [*(partial(replace, table) for table in by_merchant), cells_and_hours]
-    if one_by_one:
-        for write in writes:
-            write()
-    else:
-        run_together(spark, writes)
+    with in_small_tasks(purchases):
+        if one_by_one:
+            for write in writes:
+                write()
+        else:
+            run_together(spark, writes)
 
 
 def build_layers(transactions: DataFrame, merchants: DataFrame, layers: Layers) -> None:
