@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows
 from tests.measuring import measured
 from tillhouse.incremental.corrections import merge_corrections
 from tillhouse.incremental.gold import update_gold
+from tillhouse.incremental.months import rerun_months
 from tillhouse.incremental.renames import MerchantRenames
 from tillhouse.incremental.upsert import replace_purchases
 from tillhouse.jobs import layers
@@ -187,3 +188,13 @@ def test_gold_is_published_in_small_tasks(spark, outgrown_session, scattered, li
     assert 0 < work.gathered < ROWS / 4
     assert spark.conf.getAll == settings
     assert_gold_follows_silver(spark, paths)
+
+
+def test_gold_is_updated_in_small_tasks(spark, outgrown_session, scattered, listed, paths):
+    layers.write_silver(purchases(spark, {"purchase_date": "2024-01-05"}), listed, paths.silver)
+    layers.publish(spark, paths.silver, paths.gold)
+    rerun_months(scattered, listed, paths.silver, ["2024-01", "2024-02"])
+    with measured(spark) as work:
+        update_gold(spark, paths.silver, paths.gold)
+    assert 0 < work.gathered < ROWS / 4
+    assert_gold_follows_silver(spark, paths)

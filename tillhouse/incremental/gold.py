@@ -17,6 +17,7 @@ from tillhouse.jobs.layers import (
     GoldTable,
     silver_table,
 )
+from tillhouse.operators.sizing import in_small_tasks
 from tillhouse.plans.gold import MERCHANT_GRAIN, sales_of_cells
 from tillhouse.plans.sales import Sales, SilverSales, TotalledSales
 from tillhouse.session import run_together
@@ -56,7 +57,8 @@ def update_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
 
     with silver.changes_unseen_by(gold_path) as months:
         if months:
-            run_together(spark, [merchant_tables, cells_and_hours, ranking])
+            with in_small_tasks(silver.read()):
+                run_together(spark, [merchant_tables, cells_and_hours, ranking])
 
 
 def update_months(spark: SparkSession, table: GoldTable, silver_path: str, gold_path: str) -> None:
