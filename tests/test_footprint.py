@@ -8,7 +8,7 @@ from tests.builders import changes, data_files, merchant_changes, merchants, pur
 from tests.comparing import assert_same_rows
 from tests.measuring import measured
 from tillhouse.incremental.corrections import merge_corrections
-from tillhouse.incremental.gold import update_gold
+from tillhouse.incremental.gold import update_gold, update_months
 from tillhouse.incremental.months import rerun_months
 from tillhouse.incremental.renames import MerchantRenames
 from tillhouse.incremental.upsert import replace_purchases
@@ -198,3 +198,17 @@ def test_gold_is_updated_in_small_tasks(spark, outgrown_session, scattered, list
         update_gold(spark, paths.silver, paths.gold)
     assert 0 < work.gathered < ROWS / 4
     assert_gold_follows_silver(spark, paths)
+
+
+def test_cells_are_updated_in_small_tasks(spark, outgrown_session, scattered, listed, paths):
+    in_many_cities = scattered.withColumn("city_id", F.col("transaction_id") % 200)
+    layers.write_silver(in_many_cities, listed, paths.silver)
+    cells = layers.SALES_CELLS
+    cells.overwrite(SilverSales(layers.read_silver(spark, paths.silver)), paths.gold)
+    moved = changes(spark, {"transaction_id": 1, "purchase_date": "2024-02-02"})
+    merge_corrections(moved, listed, paths.silver)
+    with measured(spark) as work:
+        update_months(spark, cells, paths.silver, paths.gold)
+    assert 0 < work.gathered < ROWS / 4
+    sales = SilverSales(layers.read_silver(spark, paths.silver))
+    assert_same_rows(cells.read(spark, paths.gold), cells.question(sales))

@@ -68,7 +68,9 @@ def update_months(spark: SparkSession, table: GoldTable, silver_path: str, gold_
         raise FileNotFoundError(f"publish {stored.path} in full before updating it")
     with silver.changes_unseen_by(stored.path) as months:
         if months:
-            stored.replace(months, table.question(SilverSales(silver.read(months))))
+            purchases = silver.read(months)
+            with in_small_tasks(purchases):
+                stored.replace(months, table.question(SilverSales(purchases)))
 
 
 def _totals_condense(purchases: DataFrame) -> bool:
