@@ -212,3 +212,15 @@ def test_cells_are_updated_in_small_tasks(spark, outgrown_session, scattered, li
     assert 0 < work.gathered < ROWS / 4
     sales = SilverSales(layers.read_silver(spark, paths.silver))
     assert_same_rows(cells.read(spark, paths.gold), cells.question(sales))
+
+
+def test_an_old_id_does_not_send_all_ids_to_a_join(spark, as_if_large, scattered, listed, paths):
+    layers.write_silver(scattered, listed, paths.silver)
+    is_amended = F.col("transaction_id").isin(0, ROWS - 1)
+    amended = scattered.where(is_amended).withColumn("category", F.lit("fuel"))
+    rows = to_silver(amended, listed)
+    with measured(spark) as work:
+        replace_purchases(layers.silver_table(spark, paths.silver), amended, rows)
+    assert 0 < work.gathered < ROWS / 100
+    expected = to_silver(scattered.where(~is_amended).union(amended), listed)
+    assert_same_rows(layers.read_silver(spark, paths.silver), expected)
