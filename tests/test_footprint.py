@@ -8,6 +8,7 @@ from tests.builders import changes, data_files, merchant_changes, merchants, pur
 from tests.comparing import assert_same_rows
 from tests.measuring import measured
 from tillhouse.incremental.corrections import merge_corrections
+from tillhouse.incremental.files import FileLoads
 from tillhouse.incremental.gold import update_gold, update_months
 from tillhouse.incremental.months import rerun_months
 from tillhouse.incremental.renames import MerchantRenames
@@ -15,7 +16,7 @@ from tillhouse.incremental.upsert import replace_purchases
 from tillhouse.jobs import layers
 from tillhouse.jobs.layers import AVERAGE_SALE, MERCHANT_POPULARITY, TOP_MERCHANTS, Layers
 from tillhouse.operators.sizing import in_small_tasks
-from tillhouse.plans.cleaning import to_silver
+from tillhouse.plans.cleaning import to_bronze, to_silver
 from tillhouse.plans.sales import SilverSales
 from tillhouse.session import SharedSettings, session_settings
 from tillhouse.sources.tables import store
@@ -66,6 +67,15 @@ def outgrown_session(spark):
         yield
 
 
+@pytest.fixture
+def raw_files(scattered, tmp_path):
+    """The scattered purchases and an export of half their merchants, both read from files."""
+    export = scattered.where(F.col("transaction_id") % 2 == 0).select(
+        "merchant_id", F.concat(F.lit("Shop "), "transaction_id").alias("merchant_name")
+    )
+    return store(scattered, str(tmp_path / "history")), store(export, str(tmp_path / "export"))
+
+
 def assert_gold_follows_silver(spark, paths):
     sales = SilverSales(layers.read_silver(spark, paths.silver))
     for table in layers.GOLD_TABLES:
@@ -224,3 +234,39 @@ def test_an_old_id_does_not_send_all_ids_to_a_join(spark, as_if_large, scattered
     assert 0 < work.gathered < ROWS / 100
     expected = to_silver(scattered.where(~is_amended).union(amended), listed)
     assert_same_rows(layers.read_silver(spark, paths.silver), expected)
+
+
+@pytest.mark.parametrize(
+    ("write", "read", "expected"),
+    [
+        (layers.write_bronze, layers.read_bronze, to_bronze),
+        (layers.write_silver, layers.read_silver, to_silver),
+    ],
+)
+def test_naming_takes_more_tasks_as_the_purchases_grow(
+    spark, as_if_large, outgrown_session, raw_files, tmp_path, write, read, expected
+):
+    path = str(tmp_path / "layer")
+    with measured(spark) as work:
+        write(*raw_files, path)
+    assert 0 < work.gathered < ROWS / 4
+    assert_same_rows(read(spark, path), expected(*raw_files))
+
+
+def test_months_are_rerun_in_bounded_tasks(spark, as_if_large, outgrown_session, raw_files, paths):
+    settings = spark.conf.getAll
+    with measured(spark) as work:
+        rerun_months(*raw_files, paths.silver, ["2024-01", "2024-02"])
+    assert 0 < work.gathered < ROWS / 4
+    assert spark.conf.getAll == settings
+    assert_same_rows(layers.read_silver(spark, paths.silver), to_silver(*raw_files))
+
+
+def test_files_are_loaded_in_bounded_tasks(spark, as_if_large, outgrown_session, raw_files, paths):
+    history, export = raw_files
+    feed, loads = history.withColumn("file_id", F.lit(1)), FileLoads(spark, paths.silver)
+    with measured(spark) as work:
+        loads.load(feed, export)
+    assert 0 < work.gathered < ROWS / 4
+    expected = to_silver(feed, export)
+    assert_same_rows(loads.read().select(*expected.columns), expected)

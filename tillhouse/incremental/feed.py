@@ -16,6 +16,7 @@ from tillhouse.incremental.upsert import (
 )
 from tillhouse.jobs.layers import Layers, bronze_table, silver_table, with_bronze_month
 from tillhouse.operators.joins import matching
+from tillhouse.operators.sizing import in_bounded_joins
 from tillhouse.plans.cleaning import derive_features, to_bronze
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -68,7 +69,8 @@ def _upsert(lines: DataFrame, merchants: DataFrame, layers: Layers) -> None:
     """Silver gets its own merge, since rebuilding it from Bronze would undo its corrections."""
     spark = lines.sparkSession
     bronze, silver = bronze_table(spark, layers.bronze), silver_table(spark, layers.silver)
-    rows = materialize(to_bronze(lines, merchants), "named-lines")
+    with in_bounded_joins(lines, merchants):
+        rows = materialize(to_bronze(lines, merchants), "named-lines")
     run_together(
         spark,
         [

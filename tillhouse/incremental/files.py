@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import matching
+from tillhouse.operators.sizing import in_bounded_joins
 from tillhouse.plans.cleaning import to_silver
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import PURCHASE_COLUMNS, require_columns, with_leading
@@ -41,9 +42,10 @@ class FileLoads:
         self._files.replace([run], files.withColumn(LOAD_RUN, F.lit(run)))
 
         new_files = self._files.read([run])
-        rows = to_silver(matching(feed, new_files, "file_id"), merchants)
-        rows = with_leading(rows, feed.columns).withColumn(LOAD_RUN, F.lit(run))
-        self._silver.replace([run], rows)
+        with in_bounded_joins(feed, merchants):
+            rows = to_silver(matching(feed, new_files, "file_id"), merchants)
+            rows = with_leading(rows, feed.columns).withColumn(LOAD_RUN, F.lit(run))
+            self._silver.replace([run], rows)
         file_count = new_files.count()
         self._finished.append(files=file_count)
         return file_count

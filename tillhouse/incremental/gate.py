@@ -15,6 +15,7 @@ from tillhouse.incremental.upsert import (
 )
 from tillhouse.jobs.layers import silver_table
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import in_bounded_joins
 from tillhouse.plans.cleaning import to_silver
 from tillhouse.quality.deliveries import reconcile_deliveries
 from tillhouse.quality.layouts import layout_findings
@@ -67,9 +68,9 @@ class GatedIngest:
         applied = applied_lines(self._silver)
         good = latest_lines(lines.where(~kept_out).select(*_FEED_COLUMNS))
         news = materialize(applied.news(good), "good-lines")
-        replace_purchases(
-            self._silver, news, materialize(to_silver(news, merchants), "named-lines")
-        )
+        with in_bounded_joins(news, merchants):
+            named = materialize(to_silver(news, merchants), "named-lines")
+        replace_purchases(self._silver, news, named)
         applied.record(news)
         self._runs.append(run=run)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import year_month
 from tillhouse.functions.columns import quoted
-from tillhouse.operators.sizing import in_small_tasks
+from tillhouse.operators.sizing import in_bounded_joins, in_small_tasks
 from tillhouse.plans import cleaning, gold
 from tillhouse.plans.sales import Sales, SilverSales
 from tillhouse.session import run_together
@@ -140,14 +140,16 @@ def with_bronze_month(bronze: DataFrame) -> DataFrame:
 
 def write_bronze(transactions: DataFrame, merchants: DataFrame, bronze_path: str) -> None:
     """Replace Bronze with the given purchases, cleaned and named."""
-    rows = with_bronze_month(cleaning.to_bronze(transactions, merchants))
-    bronze_table(transactions.sparkSession, bronze_path).overwrite(rows)
+    with in_bounded_joins(transactions, merchants):
+        rows = with_bronze_month(cleaning.to_bronze(transactions, merchants))
+        bronze_table(transactions.sparkSession, bronze_path).overwrite(rows)
 
 
 def write_silver(transactions: DataFrame, merchants: DataFrame, silver_path: str) -> None:
     """Replace Silver straight from raw purchases, for set-ups that keep no Bronze."""
-    rows = cleaning.to_silver(transactions, merchants)
-    silver_table(transactions.sparkSession, silver_path).overwrite(rows)
+    with in_bounded_joins(transactions, merchants):
+        rows = cleaning.to_silver(transactions, merchants)
+        silver_table(transactions.sparkSession, silver_path).overwrite(rows)
 
 
 def ingest(spark: SparkSession, inputs: RawInputs, bronze_path: str) -> None:
